@@ -14,8 +14,10 @@ DRAW_RANGE = 2**63
 # Random text uses code points 65 to 122: the 52 letters and the six marks between "Z" and "a".
 _MARKS = "[\\]^_`"
 _BASE64_NON_LETTERS = "0123456789+/=\r\n"
-# One SHA-512 digest yields 77 usable characters on average; plan for fewer, and add a spare one.
-_CHARACTERS_PER_DIGEST = 74
+# A SHA-512 digest yields 77 usable characters on average. Planning for fewer, and for some spare
+# ones, leaves a margin of over eight standard deviations at any length.
+_CHARACTERS_PER_DIGEST = 72
+_SPARE_CHARACTERS = 24
 
 
 def draw(seed: str, *key: Column) -> Column:
@@ -46,7 +48,7 @@ def random_text(length: Column | int, seed: str, *key: Column) -> Column:
     """
     length = F.lit(length).cast("int")
     digests = F.transform(
-        F.sequence(F.lit(0), F.ceil(length / _CHARACTERS_PER_DIGEST)),
+        F.sequence(F.lit(1), F.ceil((length + _SPARE_CHARACTERS) / _CHARACTERS_PER_DIGEST)),
         lambda block: F.sha2(_seed_text(seed, *key, block), 512),
     )
     symbols = F.base64(F.unhex(F.array_join(digests, "")))

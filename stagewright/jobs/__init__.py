@@ -5,8 +5,26 @@ that changes tables works on its own copy in the shared folder and returns what
 there. For each job whose result is fixed, `sql/` states that result in DuckDB's SQL.
 """
 
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
 from importlib.resources import files
 
+from pyspark.sql import DataFrame, SparkSession
+
+
+def all_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every job of this package by its name."""
+    modules = (import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]
+    }
+
 
 def expected_sql(job_name: str) -> str:
     """The SQL that gives a job's result from the same tables, without Spark."""

@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType
 
-from stagewright.jobs.export import Export, empty_stage, run_number
+from stagewright.jobs.export import RECORDS, Export, empty_stage, run_number
 from stagewright.operators.actuals import INCREMENTAL
 from stagewright.operators.reconcile import compare_content
 from stagewright.operators.schema import stack_labelled
 from stagewright.plans.ledger import INITIAL
 from stagewright.plans.loading import load_resources, run_load
 from stagewright.plans.stage import Stage
-from stagewright.sources.resources import query_resource, table_resource
-from stagewright.spec import LOAD_ID
+from stagewright.sources.resources import (
+    Resource,
+    generator_resource,
+    query_resource,
+    table_resource,
+)
+from stagewright.spec import LOAD_ID, Field, TableSpec
 from stagewright.star import DICT1, DICT2, FACTS
 from stagewright.stores.jdbc import JdbcDatabase
 
@@ -26,6 +33,18 @@ FACTS_WITH_PARENT_VALUES = """
     LEFT JOIN dict2_data AS two ON two.dict_id = fact.dict2_id
 """
 
+FACTS_PER_PARENT = "SELECT dict1_id, count(*) AS fact_count FROM table_data GROUP BY dict1_id"
+
+ALIASES = TableSpec(
+    "dict1_aliases",
+    key=("record_id", "alias_no"),
+    fields=(
+        Field("record_id", LongType()),
+        Field("alias_no", IntegerType()),
+        Field("alias", StringType()),
+    ),
+)
+
 SALES_TABLES = ("region", "nation", "customer", "supplier", "part", "orders", "lineitem", "events")
 
 
@@ -63,6 +82,50 @@ def query_extract_load(
     return stage.rows(extract.table).drop(LOAD_ID)
 
 
+def limit_extract(spark: SparkSession, folder: str, limit: int = 100) -> DataFrame:
+    """Load just the most recently changed facts, as a first look at what a source is doing."""
+    order = "coalesce(modified, created) DESC, id"
+    sql = f"SELECT * FROM table_data ORDER BY {order} LIMIT {int(limit)}"
+    return query_extract_load(spark, folder, sql)
+
+
+def _alias_resource(export: Export) -> Resource:
+    """A resource written as a Python generator: one row per alias in a dictionary record."""
+
+    def aliases(record: dict) -> Iterator[dict]:
+        try:
+            listed = json.loads(record["payload"])["aliases"]
+        except (ValueError, TypeError, KeyError):
+            return
+        for alias_no, alias in enumerate(listed if isinstance(listed, list) else [], 1):
+            if isinstance(alias, str):
+                yield {"record_id": record["record_id"], "alias_no": alias_no, "alias": alias}
+
+    records = export.read(RECORDS).where(F.col("resource") == DICT1.name)
+    return generator_resource(ALIASES, records.distinct(), aliases, "replace")
+
+
+def custom_resource(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the aliases that a Python generator finds in the dictionary records, as a child table."""
+    stage = empty_stage(spark)
+    load_resources(stage, [_alias_resource(Export(spark, folder))])
+    return stage.rows(ALIASES).drop(LOAD_ID)
+
+
+def custom_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Load a table, a SQL query and a generator as one source, in one load; count each's rows."""
+    export, stage = Export(spark, folder), empty_stage(spark)
+    resources = [
+        table_resource(export.source(), DICT1, "replace"),
+        query_resource(export.source(), "dict1_usage", FACTS_PER_PARENT),
+        _alias_resource(export),
+    ]
+    load_id = load_resources(stage, resources).load_id
+    row_count = F.count("*").alias("row_count")
+    tables = [resource.table for resource in resources]
+    return stack_labelled({t.name: stage.rows_of(t, load_id).agg(row_count) for t in tables})
+
+
 def load_discovered_database(
     spark: SparkSession, folder: str, held: Sequence[str] = SALES_TABLES
 ) -> DataFrame:

@@ -6,7 +6,9 @@ from datetime import datetime
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stagewright.functions.seeded import random_hex, random_text
 from stagewright.jobs.export import Export, star_rows
 from stagewright.operators.sampling import KeySample
 from stagewright.operators.schema import stack_labelled
@@ -16,6 +18,7 @@ from stagewright.star import DICT1, DICT2, FACTS, TABLES
 from stagewright.stores.dataset import Dataset
 
 EXPORTED_AT = datetime(2024, 3, 1)
+CHANGED_AT = datetime(2024, 3, 1, 12)
 CHANGED_SHARES = {DICT1.name: Fraction(1, 2), DICT2.name: Fraction(1, 2), FACTS.name: Fraction(3, 10)}
 
 
@@ -38,7 +41,7 @@ def populate_source(
 
 
 def modify_source(
-    spark: SparkSession, folder: str, at: datetime = EXPORTED_AT.replace(hour=12), seed: int = 0
+    spark: SparkSession, folder: str, at: datetime = CHANGED_AT, seed: int = 0
 ) -> DataFrame:
     """Change half of each dictionary and three tenths of the facts; return all rows, marking those."""
     source = Export(spark, folder).source_copy()
@@ -48,6 +51,55 @@ def modify_source(
     return star_rows(marked, "changed")
 
 
+def populate_star(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
+    """Generate a new source as large as the export; report each table's size and range of keys."""
+    source = Dataset.scratch(spark, "source")
+    for table in TABLES:
+        source.declare(table.name, table.schema, table.comment)
+    seeding.populate(source, table_sizes(Export(spark, folder).source()), seed=seed)
+    keys = {table.name: source.read(table.name).select(*table.key).toDF("key") for table in TABLES}
+    summary = F.count("*").alias("row_count"), F.min("key").alias("first_key"), F.max("key").alias("last_key")
+    return stack_labelled({name: rows.agg(*summary) for name, rows in keys.items()})
+
+
+def modify_sample(
+    spark: SparkSession, folder: str, at: datetime = CHANGED_AT, seed: int = 0
+) -> DataFrame:
+    """Make one small transaction, of the default size, in the source; return the changed rows."""
+    source = Export(spark, folder).source_copy()
+    changes = seeding.modify(source, at=at, seed=seed)
+    return star_rows({t: source.read(t.name).where(changes[t.name].picked) for t in TABLES})
+
+
+def generate_dimension(spark: SparkSession, folder: str, at: datetime = EXPORTED_AT) -> DataFrame:
+    """A dictionary of labelled entries, as many as the export's stamped one has."""
+    size = Export(spark, folder).read(DICT1.name).count()
+    return seeding.generated_entries(spark, DICT1, range(1, size + 1), at)
+
+
+def generate_fact(
+    spark: SparkSession, folder: str, at: datetime = EXPORTED_AT, seed: int = 0
+) -> DataFrame:
+    """As many facts as the export has, spread evenly over dictionaries of the export's sizes."""
+    sizes = table_sizes(Export(spark, folder).source())
+    keys = {table: range(1, sizes[table.name] + 1) for table in TABLES}
+    comments = random_hex(f"{seed}:comments", F.col("id"))
+    return seeding.generated_facts(spark, keys, comments, at, seed)
+
+
+def assign_foreign_keys(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
+    """The facts with both parents drawn anew from the existing keys, which removes all skew."""
+    export = Export(spark, folder)
+    facts = export.read(FACTS.name)
+    return seeding.with_new_parents(facts, FACTS, export.source(), str(seed)).select(FACTS.columns)
+
+
+def generate_text(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
+    """The facts with each comment masked by random text of the same length."""
+    masked = random_text(F.length("comments"), f"{seed}:comments", F.col("id"))
+    return Export(spark, folder).read(FACTS.name).withColumn("comments", masked)
+
+
 def sample_keys(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
     """Two exact samples of fact keys: a 'fixed' 300, and a 'share' of three tenths."""
     facts = Export(spark, folder).read(FACTS.name)

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from stagewright.functions.literals import local_frame
 from stagewright.jobs.export import Export, empty_stage, loaded_by, run_number, star_rows
-from stagewright.operators.actuals import INCREMENTAL, LEDGER_BROADCAST_BYTES
-from stagewright.operators.joins import broadcast_if_small
+from stagewright.operators.actuals import INCREMENTAL
 from stagewright.plans.catch_up import catch_up
 from stagewright.plans.cycle import load_states
 from stagewright.plans.inventory import table_sizes
@@ -28,9 +27,7 @@ CURSOR_TABLE_NAMES = [table.name for table in CURSOR_TABLES]
 
 
 def _with_load_status(rows: DataFrame, stage: Stage) -> DataFrame:
-    statuses = stage.ledger.read().select(LOAD_ID, F.col("status").alias("load_status"))
-    statuses = broadcast_if_small(statuses, LEDGER_BROADCAST_BYTES)
-    return rows.join(statuses, LOAD_ID, "left").select(*rows.columns, "load_status")
+    return stage.ledger.annotate(rows, F.col("status").alias("load_status"))
 
 
 def initial_load(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,10 +51,10 @@ def stream_actual_view(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_change_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the volume and lateness of write requests per hour of transaction time."""
-    store = Dataset.scratch(spark, "monitor")
+    stage = empty_stage(spark, "monitor")
     deliveries = _request_deliveries(Export(spark, folder))
-    replay(deliveries, lambda stream: monitors.keep_hourly_counts(stream, store))
-    return store.read(monitors.HOURLY_COUNTS.name)
+    replay(deliveries, lambda stream: monitors.count_requests(stream, stage))
+    return monitors.hourly_counts(stage)
 
 
 def stream_parent_check(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,8 +16,9 @@ from stagewright.plans.inventory import count_relations
 from stagewright.plans.ledger import FULL
 from stagewright.plans.views import publish_actual_views, publish_live_view
 from stagewright.session import in_parallel
-from stagewright.spec import LOAD_ID
+from stagewright.spec import LOAD_ID, quarantine_name
 from stagewright.star import FACTS, TABLES
+from stagewright.stores.dataset import Dataset
 
 
 def full_sync_with_deletes(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,27 +68,34 @@ def purge_unfinished_loads(spark: SparkSession, folder: str) -> DataFrame:
         places = {
             "rows_before": export.staged(table),
             "rows_kept": stage.rows(table),
-            "rows_quarantined": stage.store.read(maintenance.quarantine_name(name)),
+            "rows_quarantined": stage.store.read(quarantine_name(name)),
         }
         counts = [F.count_if(F.col("place") == place).alias(place) for place in places]
         accounts[name] = stack_labelled(places, "place").groupBy(LOAD_ID).agg(*counts)
     return stack_labelled(accounts)
 
 
-def clear_stage(spark: SparkSession, folder: str) -> DataFrame:
-    """Empty every stage table, the ledger too; show each table and view before and after."""
-    stage = Export(spark, folder).stage_copy()
-    publish_actual_views(stage, TABLES)
-    dataset = stage.store
-    before = [
-        (name, size, dataset.read(name).dtypes) for name, _, size in count_relations(dataset).collect()
-    ]
+def _clear_and_report(dataset: Dataset) -> DataFrame:
+    sizes = count_relations(dataset).collect()
+    before = [(name, size, dataset.read(name).dtypes) for name, _, size in sizes]
     dataset.clear()
     kept = [(name, size, dataset.read(name).dtypes == types) for name, size, types in before]
-    earlier = local_frame(spark, kept, "relation_name string, rows_before bigint, schema_kept boolean")
+    schema = "relation_name string, rows_before bigint, schema_kept boolean"
     return (
         count_relations(dataset)
         .withColumnRenamed("row_count", "rows_after")
-        .join(earlier, "relation_name")
+        .join(local_frame(dataset.spark, kept, schema), "relation_name")
         .select("relation_name", "is_view", "rows_before", "rows_after", "schema_kept")
     )
+
+
+def clear_stage(spark: SparkSession, folder: str) -> DataFrame:
+    """Empty every stage table, the ledger too; show each table and view before and after."""
+    stage = Export(spark, folder).stage_copy()
+    publish_actual_views(stage, TABLES)
+    return _clear_and_report(stage.store)
+
+
+def clear_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Empty every source table; show each before and after."""
+    return _clear_and_report(Export(spark, folder).source_copy())

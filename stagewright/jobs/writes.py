@@ -13,8 +13,7 @@ from stagewright.operators.constraints import CHANGED_AT, OPERATION, REQUEST_ID,
 from stagewright.operators.merge import LAST_CHANGE
 from stagewright.operators.schema import stack_labelled
 from stagewright.plans import writes
-from stagewright.plans.maintenance import quarantine_name
-from stagewright.spec import Cursor, TableSpec
+from stagewright.spec import Cursor, TableSpec, quarantine_name
 from stagewright.star import FACTS
 from stagewright.stores.dataset import Dataset
 

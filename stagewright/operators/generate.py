@@ -7,10 +7,10 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagewright.files import materialize
+from stagewright.files import Spooler, materialize
 from stagewright.functions.seeded import draw_below
 from stagewright.operators.joins import broadcast_if_small, lookup
-from stagewright.operators.numbering import Spooler, number_rows
+from stagewright.operators.numbering import number_rows
 
 _ROWS_PER_TASK = 500_000
 _MIN_SLOTS = 65_536

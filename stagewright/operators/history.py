@@ -18,6 +18,7 @@ from stagewright.functions.compare import differing_fields, same_field, same_fie
 from stagewright.functions.literals import columns, local_frame
 from stagewright.operators.actuals import RECENCY, with_load_time
 from stagewright.operators.schema import stack
+from stagewright.operators.skew import without_hot_repeats
 from stagewright.spec import LOAD_ID, LOADED_AT, SNAPSHOT_AT, VALID_FROM, VALID_TO
 
 _STATE = "_state"
@@ -57,9 +58,9 @@ class States:
         """One state, which may be empty."""
         return cls(rows.withColumn(_STATE, F.lit(1)), (time,))
 
-    def without_repeats(self) -> States:
-        """Aggregate repeated rows away, so that no key brings more rows than there are states."""
-        return States(self.rows.dropDuplicates(), self.times)
+    def without_hot_repeats(self, key: Sequence[str]) -> States:
+        """For states that may repeat rows, as appended copies do."""
+        return States(without_hot_repeats(self.rows, key), self.times) if self.times else self
 
     def then(self, later: States) -> States:
         if not self.times:
@@ -175,13 +176,12 @@ def change_feed(states: States, key: Sequence[str], cursor: str) -> DataFrame:
 
 
 def _with_predecessor(staged: DataFrame, loads: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each key's rows in load order, with the values of the row before in `_before`.
-
-    Repeats are aggregated away first, so no key brings more rows to the window than there are loads.
-    """
-    rows = with_load_time(staged.distinct(), loads)
+    """Each key's rows, repeats once, with the row of the load before in `_before`."""
+    rows = with_load_time(without_hot_repeats(staged, key), loads)
     in_time = Window.partitionBy(*columns(key)).orderBy(*RECENCY)
-    return rows.withColumn("_before", F.lag(_values(_tracked(staged, key))).over(in_time))
+    before = F.lag(_values([staged.schema[LOAD_ID], *_tracked(staged, key)])).over(in_time)
+    is_repeat = F.col("_before")[LOAD_ID].eqNullSafe(F.col(LOAD_ID))
+    return rows.withColumn("_before", before).where(~is_repeat)
 
 
 def version_history(staged: DataFrame, loads: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -8,15 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stagewright.functions.literals import column, columns
-
-_HOT_KEY_SAMPLE = 0.01
-_MIN_SAMPLED_ROWS = 20
-_SALT = "_salt"
-
-
-def shuffle_width(rows: DataFrame) -> int:
-    """How many tasks a shuffle of this session is spread over."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+from stagewright.operators.skew import SALT, salted
 
 
 def is_small(rows: DataFrame, limit: int | None = None) -> bool:
@@ -37,36 +29,14 @@ def broadcast_if_small(rows: DataFrame, limit: int | None = None) -> DataFrame:
     return F.broadcast(rows) if is_small(rows, limit) else rows
 
 
-def hot_keys(rows: DataFrame, key: Sequence[str]) -> list[int]:
-    """Hashes of the keys that would each fill over half of a shuffle partition, found by sampling.
-
-    There can be no more than two per partition. They only steer the layout of a join, so a key that
-    the sample misjudges costs time and never a row.
-    """
-    most = 2 * shuffle_width(rows)
-    hashes = rows.select(F.xxhash64(*columns(key)).alias("hash")).sample(_HOT_KEY_SAMPLE, seed=0)
-    counts = dict(hashes.rollup("hash").count().orderBy(F.desc("count")).take(most + 1))
-    threshold = max(counts.pop(None, 0) / most, _MIN_SAMPLED_ROWS)
-    return sorted(value for value, count in counts.items() if count > threshold)
-
+def narrowed_to(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The table's rows whose key is in the batch, if the batch is small; otherwise all of them.
 
-def _salted(
-    rows: DataFrame, other: DataFrame, key: Sequence[str], like: DataFrame | None
-) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Spread the hot keys of `rows` over many salts, and copy their rows of `other` to each.
-
-    The salt comes from the input partition: unlike a hash of the row it separates identical copies,
-    and unlike `rand` it is the same when a lost task is run again.
+    Ahead of a join that keeps the batch's rows, this spares a large table the shuffle.
     """
-    hot = hot_keys(rows if like is None else like, key)
-    if not hot:
-        return rows, other, list(key)
-    ways = shuffle_width(rows)
-    typed_key = [column(part).try_cast(rows.schema[part].dataType) for part in key]
-    is_hot = F.xxhash64(*typed_key).isin(hot)
-    salt = F.when(is_hot, F.spark_partition_id() % ways).otherwise(0)
-    salts = F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))
-    return rows.withColumn(_SALT, salt), other.withColumn(_SALT, F.explode(salts)), [*key, _SALT]
+    if is_small(table) or not is_small(batch):
+        return table
+    return table.join(F.broadcast(batch.select(columns(key))), list(key), "left_semi")
 
 
 def lookup(
@@ -79,41 +49,44 @@ def lookup(
     """Join rows, whose key may be heavily skewed, to entries that hold each key once.
 
     `how` is 'left', 'inner', 'left_semi' or 'left_anti'. Small entries are broadcast; otherwise the
-    hot keys are salted. They are looked for in `like`, if given: a frame with about the same spread
-    of keys as `rows` that is cheaper to scan.
+    hot keys are `salted`.
     """
     if is_small(entries):
         return rows.join(F.broadcast(entries), list(key), how)
-    rows, entries, salted_key = _salted(rows, entries, key, like)
-    return rows.join(entries, salted_key, how).drop(_SALT)
+    rows, entries, salted_key = salted(rows, entries, key, like)
+    return rows.join(entries, salted_key, how).drop(SALT)
 
 
 def lookup_as_of(
     rows: DataFrame,
     versions: DataFrame,
     key: Sequence[str],
-    time: str,
+    order: Sequence[str],
     like: DataFrame | None = None,
 ) -> DataFrame:
     """Add to each row the values of its key's latest version at or before the row's time.
 
-    `versions` holds each key and time once. Both sides are sorted into one timeline per key and the
-    values are carried forward, so the work grows with rows plus versions and never with their
-    product. Hot keys are salted as in `lookup`.
+    `order` names the time column of both sides, then the columns that rank versions of equal time.
+    Both sides are sorted into one timeline per key and the values are carried forward, so the work
+    grows with rows plus versions and never with their product. Hot keys are `salted`.
     """
-    values = [name for name in versions.columns if name not in (*key, time)]
-    events = versions.select(*columns([*key, time]), F.struct(*columns(values)).alias("_version"))
-    probes, events, salted_key = _salted(rows, events, key, like)
-    is_probe = F.col("_version").isNull()
+    time = order[0]
+    values = [name for name in versions.columns if name not in (*key, *order)]
+    events = versions.select(
+        *columns([*key, time]),
+        F.struct(*columns(order)).alias("_rank"),
+        F.struct(*columns(values)).alias("_version"),
+    )
+    probes, events, salted_key = salted(rows, events, key, like)
     so_far = (
         Window.partitionBy(*columns(salted_key))
-        .orderBy(column(time), is_probe)
+        .orderBy(column(time), F.asc_nulls_last("_rank"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
         probes.unionByName(events, allowMissingColumns=True)
         .withColumn("_current", F.last("_version", ignorenulls=True).over(so_far))
-        .where(is_probe)
+        .where(F.col("_rank").isNull())
         .select(*columns(rows.columns), "_current.*")
     )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from stagewright.functions.compare import any_null, comparable_columns, same_fields
 from stagewright.functions.literals import column, columns
 from stagewright.operators.actuals import latest_per_key
-from stagewright.operators.joins import broadcast_if_small, lookup, side_by_side
+from stagewright.operators.joins import (
+    broadcast_if_small,
+    is_small,
+    lookup,
+    narrowed_to,
+    side_by_side,
+)
 from stagewright.operators.schema import stack
 from stagewright.spec import LOAD_ID, TableSpec
 
@@ -43,27 +49,27 @@ def upsert(target: DataFrame, winners: DataFrame, key: Sequence[str]) -> DataFra
 
 def label_changes(winners: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add `last_change`: 'updated' if the target holds the winner's key, else 'inserted'."""
-    held = target.select(*columns(key), F.lit("updated").alias(LAST_CHANGE)).distinct()
+    held = narrowed_to(target.select(columns(key)), winners, key).distinct()
+    held = held.withColumn(LAST_CHANGE, F.lit("updated"))
     return winners.join(held, list(key), "left").fillna({LAST_CHANGE: "inserted"})
 
 
-def upsert_newer(
-    target: DataFrame, winners: DataFrame, key: Sequence[str], order: Sequence[str]
+def fold_in(
+    target: DataFrame,
+    batch: DataFrame,
+    key: Sequence[str],
+    settle: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Like `upsert` for a target with one row per key, but only a greater `order` replaces a row.
+    """Merge a batch into a target with one row per key; `settle` reduces a key's rows to one.
 
-    Batches can then be applied in any order and any number of times with the same result.
+    If `settle` picks by the rows' own values, batches can be applied in any order and any number of
+    times. With a small batch, the rows of a large target that it does not touch are not shuffled.
     """
-    rank = F.struct(*columns(order))
-
-    def against(rows: DataFrame, rivals: DataFrame) -> DataFrame:
-        ranks = broadcast_if_small(rivals.select(*columns(key), rank.alias("_rival")))
-        return rows.join(ranks, list(key), "left")
-
-    unopposed = F.col("_rival").isNull()
-    kept = against(target, winners).where(unopposed | (rank >= F.col("_rival")))
-    taken = against(winners, target).where(unopposed | (rank > F.col("_rival")))
-    return stack([kept, taken]).drop("_rival")
+    if is_small(target) or not is_small(batch):
+        return settle(stack([target, batch]))
+    keys = F.broadcast(batch.select(columns(key)))
+    touched, untouched = (target.join(keys, list(key), how) for how in ("left_semi", "left_anti"))
+    return stack([untouched, settle(stack([touched, batch]))])
 
 
 def update_by_key(target: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:

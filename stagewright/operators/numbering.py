@@ -6,22 +6,20 @@ Each range is then counted on its own and shifted by the total of the ranges bef
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stagewright.files import materialize
+from stagewright.files import Spooler, materialize
 from stagewright.functions.literals import columns
 
 _RANGE = "_range"
 # `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
 _POSITION_MASK = 2**33 - 1
 
-Spooler = Callable[[DataFrame], DataFrame]
-
 
 class Counted(NamedTuple):
     """A frame, and the last row number or running total in it."""

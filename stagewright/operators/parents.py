@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from stagewright.files import materialize
 from stagewright.functions.literals import column, columns
 from stagewright.functions.times import whole_seconds_between
-from stagewright.operators.actuals import actual_rows, latest_per_key, rows_of_loads, with_load_time
+from stagewright.operators.actuals import RECENCY, actual_rows, rows_of_loads, with_load_time
 from stagewright.operators.constraints import parent_keys
 from stagewright.operators.joins import lookup, lookup_as_of
 from stagewright.operators.schema import stack, stack_labelled
+from stagewright.operators.skew import without_hot_repeats
 from stagewright.spec import LOAD_ID, LOADED_AT, ForeignKey, TableSpec
 
 Tables = Mapping[str, DataFrame]
@@ -60,10 +61,10 @@ def point_in_time_join(
     versions = staged[facts.name].select(columns([*facts.key, LOAD_ID, *links])).distinct()
     joined = with_load_time(versions, loads)
     for link in facts.foreign_keys:
-        entries = with_load_time(staged[link.parent.name], loads)
-        entries = latest_per_key(entries, [link.parent_key, LOADED_AT], [LOAD_ID])
-        entries = parent_keys(link, entries, F.col(LOADED_AT), values[link.column])
-        joined = lookup_as_of(joined, entries, [link.column], LOADED_AT, like=staged[facts.name])
+        entries = without_hot_repeats(staged[link.parent.name], link.parent.key)
+        entries = with_load_time(entries, loads)
+        entries = parent_keys(link, entries, *columns(RECENCY), values[link.column])
+        joined = lookup_as_of(joined, entries, [link.column], RECENCY, like=staged[facts.name])
     return joined
 
 

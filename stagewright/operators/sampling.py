@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from stagewright.functions.literals import columns, typed_literal
 from stagewright.functions.seeded import DRAW_RANGE, draw
-from stagewright.operators.joins import shuffle_width
 from stagewright.operators.numbering import offset_of
+from stagewright.operators.skew import shuffle_width
 
 _SLICES_PER_TASK = 4
 

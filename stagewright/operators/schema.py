@@ -45,6 +45,8 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
     Numbers are widened where no value can change. Any other difference in type is an error.
     """
+    if rows.schema.simpleString() == schema.simpleString():
+        return rows
     given = _by_name(rows.schema)
     selected = []
     for field in schema.toNullable():
@@ -55,7 +57,7 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
                 f"but arrives as {found.dataType.simpleString()}"
             )
         value = column(found.name) if found else F.lit(None)
-        selected.append(value.cast(field.dataType).alias(field.name, metadata=field.metadata))
+        selected.append(value.cast(field.dataType).alias(field.name))
     return rows.select(selected)
 
 

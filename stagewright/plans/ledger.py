@@ -8,12 +8,18 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, TimestampNTZType
 
-from stagewright.functions.literals import local_frame, zoneless
-from stagewright.operators.actuals import COMPLETED, INCREMENTAL, completed_loads
+from stagewright.functions.literals import columns, local_frame, zoneless
+from stagewright.operators.actuals import (
+    COMPLETED,
+    INCREMENTAL,
+    LEDGER_BROADCAST_BYTES,
+    completed_loads,
+)
+from stagewright.operators.joins import broadcast_if_small
 from stagewright.operators.schema import conform
 from stagewright.spec import LOAD_ID, Field, TableSpec
 from stagewright.stores.base import Store
@@ -60,6 +66,12 @@ class Ledger:
     def completed(self, until: datetime | None = None) -> DataFrame:
         return completed_loads(self.read(), until=until)
 
+    def annotate(self, staged: DataFrame, *details: Column | str) -> DataFrame:
+        """Staged rows with some columns of their load's entry; null for an unlisted load."""
+        entries = broadcast_if_small(self.read().select(LOAD_ID, *details), LEDGER_BROADCAST_BYTES)
+        annotated = staged.join(entries, LOAD_ID, "left")
+        return annotated.select(columns([*staged.columns, *entries.columns[1:]]))
+
     def record(
         self,
         load_id: str,

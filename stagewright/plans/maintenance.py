@@ -11,12 +11,7 @@ from stagewright.operators.actuals import compacted, with_load_time
 from stagewright.operators.history import States, build_history
 from stagewright.operators.schema import stack
 from stagewright.plans.stage import Stage
-from stagewright.spec import LOAD_ID, LOADED_AT, VALID_FROM, VALID_TO, TableSpec
-
-
-def quarantine_name(name: str) -> str:
-    """The table that keeps what was refused by, or removed from, the table of this name."""
-    return f"{name}_quarantine"
+from stagewright.spec import LOAD_ID, LOADED_AT, VALID_FROM, VALID_TO, TableSpec, quarantine_name
 
 
 def _shrink(stage: Stage, table: TableSpec, kept: DataFrame) -> None:
@@ -45,7 +40,7 @@ def collapse_to_actual(stage: Stage, table: TableSpec) -> None:
 def adopt_as_history(stage: Stage, table: TableSpec) -> None:
     """Rewrite a table that every load appended in full as its type-2 history."""
     copies = with_load_time(stage.rows(table), stage.ledger.completed())
-    states = States.of(copies, LOADED_AT, [LOAD_ID]).without_repeats()
+    states = States.of(copies, LOADED_AT, [LOAD_ID]).without_hot_repeats(table.key)
     _shrink(stage, table, build_history(states, table.key))
 
 

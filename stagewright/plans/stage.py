@@ -20,7 +20,7 @@ from stagewright.operators.schema import fit_to
 from stagewright.plans.bookmarks import Bookmark
 from stagewright.plans.ledger import CURSOR_RESET, FAILED, Ledger
 from stagewright.spec import LOAD_ID, LOADED_AT, VALID_FROM, VALID_TO, TableSpec
-from stagewright.stores.base import Draft, Store
+from stagewright.stores.base import Bucketing, Draft, Store
 
 logger = logging.getLogger(__name__)
 
@@ -48,12 +48,19 @@ class Stage:
     def has(self, table: TableSpec) -> bool:
         return self.store.has(self.stored_name(table))
 
-    def declare(self, table: TableSpec, with_history: bool = False) -> None:
-        """Create a table from its declaration, so that readers find it before its first load."""
+    def declare(
+        self, table: TableSpec, with_history: bool = False, buckets: int | None = None
+    ) -> None:
+        """Create a table from its declaration, so that readers find it before its first load.
+
+        With `buckets` the table is laid out by key: each load shuffles its own rows once, and actual
+        views and upserts never shuffle the stored ones.
+        """
         schema = table.schema.add(LOAD_ID, "string")
         if with_history:
             schema = schema.add(VALID_FROM, "timestamp_ntz").add(VALID_TO, "timestamp_ntz")
-        self.store.declare(self.stored_name(table), schema, table.comment)
+        bucketing = Bucketing(buckets, table.key) if buckets else None
+        self.store.declare(self.stored_name(table), schema, table.comment, bucketing)
 
     def rows(self, table: TableSpec) -> DataFrame:
         """All that is stored, the leavings of unfinished loads included."""
@@ -122,12 +129,16 @@ class Load:
 
     def upsert(self, table: TableSpec, rows: DataFrame) -> int:
         """Replace all versions of each key in `rows` by its winning row, and add the new keys."""
+        self._claim(table)
+        self._position(table)
+        store, name = self.stage.store, self.stage.stored_name(table)
+        target, rows = self._target(table, rows)
+        observed = Observation()
         with Spool() as spool:
-            target, rows = self._target(table, rows)
-            winners = spool(merge.batch_winners(rows, table))
-            if self.stage.has(table) and winners.isEmpty():
-                return self.row_counts.setdefault(table.name, 0)
-            return self._rewrite(table, merge.upsert(target, self._stamp(winners), table.key))
+            winners = spool(merge.batch_winners(rows, table).observe(observed, F.count("*").alias("rows")))
+            if observed.get["rows"] or not store.has(name):
+                self._drafts.append(store.draft_upsert(name, target, self._stamp(winners), table.key))
+        return self.row_counts.setdefault(table.name, observed.get["rows"])
 
     def keep_history(self, table: TableSpec, snapshot: DataFrame) -> int:
         """Merge a full copy of the table into its type-2 history.
@@ -140,7 +151,7 @@ class Load:
             is_versioned = F.col(VALID_FROM).isNotNull()
             history, appended = target.where(is_versioned), target.where(~is_versioned)
         appended = with_load_time(appended, self.stage.ledger.completed())
-        states = States.of(appended, LOADED_AT, [LOAD_ID]).without_repeats()
+        states = States.of(appended, LOADED_AT, [LOAD_ID]).without_hot_repeats(table.key)
         states = states.then(States.single(self._stamp(snapshot), self._at or utc_now()))
         return self._rewrite(table, extend_history(history, states, table.key))
 
@@ -182,12 +193,18 @@ class Load:
         total = sum(self.row_counts.values())
         self.stage.ledger.record(self.id, self.mode, self._at or utc_now(), row_count=total, **outcome)
 
+    def _claim(self, table: TableSpec) -> None:
+        """A second write would not see the first, which does not count yet."""
+        if table.name in self.row_counts:
+            raise ValueError(f"This load has written {table.name} already")
+
     def _stamp(self, rows: DataFrame) -> DataFrame:
         if LOAD_ID in (name.lower() for name in rows.columns):
             raise ValueError(f"The column {LOAD_ID} is reserved for the stamp; rename it first")
         return rows.withColumn(LOAD_ID, F.lit(self.id))
 
     def _position(self, table: TableSpec) -> Position:
+        """The cursor position, saved before a rewrite can drop the rows that show it."""
         if table not in self._positions:
             self._positions[table] = self.stage.position(table)
         return self._positions[table]
@@ -200,7 +217,6 @@ class Load:
         return self._stamp(rows).limit(0), rows
 
     def _rewrite(self, table: TableSpec, content: DataFrame) -> int:
-        # The rows that tell where the cursor stands may be among those about to go.
         self._position(table)
         return self._write(table, content, self._draft)
 
@@ -211,8 +227,7 @@ class Load:
         self, table: TableSpec, rows: DataFrame, write: Callable[[str, DataFrame], None]
     ) -> int:
         """Write rows and count, in the same pass, those that bear this load's stamp."""
-        if table.name in self.row_counts:
-            raise ValueError(f"This load has written {table.name} already")
+        self._claim(table)
         observed = Observation()
         stamped = F.count_if(F.col(LOAD_ID) == self.id).alias("stamped")
         write(self.stage.stored_name(table), rows.observe(observed, stamped))

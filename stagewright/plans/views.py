@@ -5,7 +5,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection, Sequence
 
-from stagewright.operators.actuals import actual_rows_sql
+from stagewright.operators.actuals import LEDGER_BROADCAST_BYTES, actual_rows_sql
+from stagewright.operators.joins import is_small
 from stagewright.operators.merge import DELETED, LAST_CHANGE
 from stagewright.plans.stage import Stage
 from stagewright.sources.base import select_names
@@ -32,10 +33,12 @@ def publish_actual_views(
     by_name = {table.name: table for table in tables if table.key and stage.has(table)}
     selected = [by_name[name] for name in select_names(by_name, include)]
     loaded = [table for table in selected if LOAD_ID in stage.rows(table).columns]
+    ledger = dataset.qualified(stage.ledger.name)
+    small_ledger = is_small(stage.ledger.read(), LEDGER_BROADCAST_BYTES)
     for table in loaded:
         staged = dataset.qualified(stage.stored_name(table))
-        sql = actual_rows_sql(staged, dataset.qualified(stage.ledger.name), table.key)
-        dataset.create_view(actual_view_name(table), sql, f"Current row of each key of {table.name}")
+        sql = actual_rows_sql(staged, ledger, table.key, broadcast_ledger=small_ledger)
+        dataset.create_view(actual_view_name(table), sql, f"Current row per key of {table.name}")
     return [actual_view_name(table) for table in loaded]
 
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from abc import abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -14,11 +16,22 @@ from stagewright.sources.base import Source
 
 @dataclass(frozen=True)
 class Draft:
-    """The complete new content of a table, written at `location` but not yet shown to readers."""
+    """New content for a table, written at `location` but not yet shown to readers.
+
+    It is the table's whole content, unless `upsert_key` is set: then it replaces just its own keys.
+    """
 
     table: str
     location: str
     schema: StructType
+    upsert_key: tuple[str, ...] = ()
+
+
+class Bucketing(NamedTuple):
+    """A layout in which all rows of a key lie in the same one of `buckets` groups of files."""
+
+    buckets: int
+    key: tuple[str, ...]
 
 
 class Store(Source):
@@ -37,6 +50,12 @@ class Store(Source):
     def draft(self, name: str, rows: DataFrame) -> Draft:
         """Write what is to become the table's whole content."""
 
+    @abstractmethod
+    def draft_upsert(
+        self, name: str, current: DataFrame, winners: DataFrame, key: Sequence[str]
+    ) -> Draft:
+        """Write what it takes for `winners` to replace their keys among the `current` rows."""
+
     @abstractmethod
     def publish(self, draft: Draft) -> None:
         """Make a draft the content of its table."""
@@ -49,8 +68,10 @@ class Store(Source):
     def drop_table(self, name: str) -> None:
         """Forget a table, if it exists."""
 
-    def declare(self, name: str, schema: StructType, comment: str = "") -> None:
-        """Create an empty table. The comment is kept where the store has a place for it."""
+    def declare(
+        self, name: str, schema: StructType, comment: str = "", bucketing: Bucketing | None = None
+    ) -> None:
+        """Create an empty table. Comment and layout are kept where the store has them."""
         self.append(name, local_frame(self.spark, [], schema))
 
     def replace(self, name: str, rows: DataFrame) -> None:

@@ -5,14 +5,16 @@ from __future__ import annotations
 import json
 import uuid
 from collections import defaultdict
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from stagewright import files
-from stagewright.functions.literals import quote, sql_text
+from stagewright.functions.literals import columns, quote, sql_text
+from stagewright.operators.merge import upsert
 from stagewright.operators.schema import added_fields, conform, is_extension
-from stagewright.stores.base import Draft, Store
+from stagewright.stores.base import Bucketing, Draft, Store
 
 
 class Dataset(Store):
@@ -81,17 +83,31 @@ class Dataset(Store):
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
 
-    def declare(self, name: str, schema: StructType, comment: str = "") -> None:
-        self.attach(name, self._new_version(name), schema, comment)
-
-    def attach(self, name: str, path: str, schema: StructType, comment: str = "") -> None:
+    def declare(
+        self, name: str, schema: StructType, comment: str = "", bucketing: Bucketing | None = None
+    ) -> None:
+        self.attach(name, self._new_version(name), schema, comment, bucketing)
+
+    def attach(
+        self,
+        name: str,
+        path: str,
+        schema: StructType,
+        comment: str = "",
+        bucketing: Bucketing | None = None,
+    ) -> None:
         """Create a table over Parquet files that exist already, without copying them.
 
         Files outside the root are only ever read: the first write moves the table into the root.
         """
+        layout = ""
+        if bucketing:
+            key = ", ".join(quote(part) for part in bucketing.key)
+            layout = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {bucketing.buckets} BUCKETS"
         self.spark.sql(
-            f"CREATE TABLE {self.qualified(name)} ({_column_list(schema.fields)}) USING parquet "
-            f"COMMENT {sql_text(comment)} LOCATION {sql_text(files.qualify(self.spark, path))}"
+            f"CREATE TABLE {self.qualified(name)} ({_column_list(schema.fields)}) "
+            f"USING parquet {layout} COMMENT {sql_text(comment)} "
+            f"LOCATION {sql_text(files.qualify(self.spark, path))}"
         )
 
     def create_view(self, name: str, sql: str, comment: str = "") -> None:
@@ -108,20 +124,27 @@ class Dataset(Store):
         stored = self.read(name)
         added = added_fields(stored.schema, rows.schema)
         schema = StructType(stored.schema.fields + added)
-        location = self._describe(name)["location"]
-        if not location.startswith(f"{self.root}/"):
+        description = self._describe(name)
+        if not description["location"].startswith(f"{self.root}/"):
             self.replace(name, conform(stored, schema).union(conform(rows, schema)))
             return
         self._add_columns(name, added)
+        bucketing = _bucketing(description)
         try:
-            conform(rows, schema).write.mode("append").parquet(location)
+            self._write(_arranged(conform(rows, schema), bucketing), description["location"], bucketing)
         finally:
             self.spark.catalog.refreshTable(self.qualified(name))
 
     def draft(self, name: str, rows: DataFrame) -> Draft:
-        location = self._new_version(name)
-        rows.write.mode("append").parquet(location)
-        return Draft(name, location, rows.schema)
+        bucketing = _bucketing(self._describe(name))
+        return self._draft(name, _arranged(rows, bucketing), bucketing)
+
+    def draft_upsert(
+        self, name: str, current: DataFrame, winners: DataFrame, key: Sequence[str]
+    ) -> Draft:
+        """Parquet files cannot be changed, so the kept rows are copied. Buckets save the shuffle."""
+        bucketing = _bucketing(self._describe(name))
+        return self._draft(name, upsert(current, _arranged(winners, bucketing), key), bucketing)
 
     def publish(self, draft: Draft) -> None:
         """Point the table at the draft in one catalog update.
@@ -136,9 +159,10 @@ class Dataset(Store):
                 f"ALTER TABLE {self.qualified(name)} SET LOCATION {sql_text(draft.location)}"
             )
         else:
-            comment = "" if stored is None else self._describe(name).get("comment", "")
+            description = self._describe(name)
+            comment, bucketing = description.get("comment", ""), _bucketing(description)
             self.drop_table(name)
-            self.attach(name, draft.location, draft.schema, comment)
+            self.attach(name, draft.location, draft.schema, comment, bucketing)
         self._retire_old_versions(draft)
 
     def empty(self, name: str) -> None:
@@ -162,7 +186,27 @@ class Dataset(Store):
         )
         return [folder for folder in versions if folder not in in_use]
 
+    def _draft(self, name: str, rows: DataFrame, bucketing: Bucketing | None) -> Draft:
+        location = self._new_version(name)
+        self._write(rows, location, bucketing)
+        return Draft(name, location, rows.schema)
+
+    def _write(self, rows: DataFrame, location: str, bucketing: Bucketing | None) -> None:
+        if not bucketing:
+            rows.write.mode("append").parquet(location)
+            return
+        # Spark writes buckets only through the catalog, so a passing table is laid over the folder.
+        passing = f"writing_{uuid.uuid4().hex}"
+        self.attach(passing, location, rows.schema, bucketing=bucketing)
+        try:
+            rows.write.insertInto(self.qualified(passing))
+        finally:
+            self.drop_table(passing)
+
     def _describe(self, name: str) -> dict:
+        """What the catalog knows of a table; nothing if there is none."""
+        if not self.has(name):
+            return {}
         described = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(name)} AS JSON")
         return json.loads(described.collect()[0][0])
 
@@ -183,6 +227,17 @@ class Dataset(Store):
             versions.pop(0).remove()
 
 
+def _bucketing(description: dict) -> Bucketing | None:
+    if "num_buckets" not in description:
+        return None
+    return Bucketing(description["num_buckets"], tuple(description["bucket_columns"]))
+
+
+def _arranged(rows: DataFrame, bucketing: Bucketing | None) -> DataFrame:
+    """One task per bucket, so that a write adds one file to each and not one per task."""
+    return rows.repartition(bucketing.buckets, *columns(bucketing.key)) if bucketing else rows
+
+
 def _column_list(fields: list[StructField]) -> str:
     """Column definitions with their comments, all nullable."""
     return StructType(fields).toNullable().toDDL()

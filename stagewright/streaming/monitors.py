@@ -19,49 +19,61 @@ from stagewright.operators.constraints import (
     parent_keys,
 )
 from stagewright.operators.joins import lookup
-from stagewright.operators.merge import upsert
 from stagewright.operators.parents import PARENT
 from stagewright.operators.schema import stack_labelled
+from stagewright.plans.ledger import STREAM
 from stagewright.plans.stage import Stage
 from stagewright.sources.base import Source
 from stagewright.spec import TableSpec
-from stagewright.stores.base import Store
-from stagewright.streaming.sinks import append_unseen, each_batch
+from stagewright.streaming.sinks import append_unseen, each_batch, unseen_rows
 
-HOURLY_COUNTS = TableSpec("hourly_request_counts", key=("hour_start", "op_class"))
+COUNTED_REQUESTS = TableSpec("counted_requests", key=(REQUEST_ID,))
+HOURLY_SUBTOTALS = TableSpec("hourly_subtotals")
 BROKEN_LINKS = TableSpec("broken_links", key=(REQUEST_ID, "parent_column"))
 
-LATE_AFTER = timedelta(hours=1)
 
-
-def hourly_counts(requests: DataFrame, late_after: timedelta = LATE_AFTER) -> DataFrame:
-    """Volume and lateness per hour of transaction time and kind of request; stream or batch."""
+def _subtotals(requests: DataFrame, late_after: timedelta) -> DataFrame:
     operation, changed, received = F.col(OPERATION), F.col(CHANGED_AT), F.col(RECEIVED_AT)
     op_class = F.when(operation.isin("insert", "update"), operation).otherwise("other")
-    return (
-        requests.select(REQUEST_ID, operation, changed, received)
-        .dropDuplicates([REQUEST_ID])
-        .groupBy(start_of_hour(changed).alias("hour_start"), op_class.alias("op_class"))
-        .agg(
-            F.count("*").alias("request_count"),
-            F.count_if(received - changed > F.lit(late_after)).alias("late_count"),
-            F.max(whole_seconds_between(changed, received)).alias("max_delay_seconds"),
-        )
+    hour_start = start_of_hour(changed)
+    return requests.groupBy(hour_start.alias("hour_start"), op_class.alias("op_class")).agg(
+        F.count("*").alias("request_count"),
+        F.count_if(received - changed > F.lit(late_after)).alias("late_count"),
+        F.max(whole_seconds_between(changed, received)).alias("max_delay_seconds"),
     )
 
 
-def keep_hourly_counts(requests: DataFrame, store: Store) -> DataStreamWriter:
-    """Keep `hourly_counts` in a table. The state store holds the counts and every request id."""
+def count_requests(
+    requests: DataFrame, stage: Stage, late_after: timedelta = timedelta(hours=1)
+) -> DataStreamWriter:
+    """Store each batch's hourly subtotals, in one load with the requests that they count.
 
-    def apply(changed_hours: DataFrame) -> None:
-        name = HOURLY_COUNTS.name
-        if not store.has(name):
-            store.replace(name, changed_hours)
-            return
-        with Spool() as spool:
-            store.replace(name, upsert(store.read(name), spool(changed_hours), HOURLY_COUNTS.key))
+    Spark's own stream deduplication would hold every id in executor state for good, since no
+    watermark may drop a late request, and would send all copies of a request to one task.
+    """
 
-    return each_batch(hourly_counts(requests), apply).outputMode("update")
+    def apply(batch: DataFrame) -> None:
+        load = stage.begin(STREAM)
+        added = load.append(COUNTED_REQUESTS, unseen_rows(stage, COUNTED_REQUESTS, batch))
+        counted = stage.rows_of(COUNTED_REQUESTS, load.id)
+        load.append(HOURLY_SUBTOTALS, _subtotals(counted, late_after))
+        if added:
+            load.commit()
+
+    return each_batch(requests.select(REQUEST_ID, OPERATION, CHANGED_AT, RECEIVED_AT), apply)
+
+
+def hourly_counts(stage: Stage) -> DataFrame:
+    """The totals from `count_requests`: volume and lateness per hour of transaction time."""
+    return (
+        stage.committed(HOURLY_SUBTOTALS)
+        .groupBy("hour_start", "op_class")
+        .agg(
+            F.sum("request_count").alias("request_count"),
+            F.sum("late_count").alias("late_count"),
+            F.max("max_delay_seconds").alias("max_delay_seconds"),
+        )
+    )
 
 
 def watch_parents(

@@ -7,23 +7,22 @@ need to know in the table itself, so they set no watermark and drop no late row.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from stagewright.files import Spool
 from stagewright.functions.compare import any_null
 from stagewright.functions.literals import column, columns, typed_literal
-from stagewright.operators.actuals import RECENCY, actual_rows, completed_loads, latest_per_key
+from stagewright.operators.actuals import actual_rows, completed_loads
 from stagewright.operators.constraints import CHANGED_AT, OPERATION, REQUEST_ID
-from stagewright.operators.merge import upsert_newer
-from stagewright.operators.schema import stack
+from stagewright.operators.joins import narrowed_to
+from stagewright.operators.merge import fold_in
 from stagewright.plans.history import merge_snapshots
 from stagewright.plans.ledger import STREAM
 from stagewright.plans.stage import Stage
-from stagewright.spec import LOAD_ID, TableSpec
+from stagewright.spec import LOADED_AT, TableSpec
 from stagewright.stores.base import Store
 
 ADDED_BY_STREAM = "added_by_stream"
@@ -33,20 +32,26 @@ def each_batch(stream: DataFrame, apply: Callable[[DataFrame], None]) -> DataStr
     return stream.writeStream.foreachBatch(lambda batch, _batch_id: apply(batch))
 
 
-def append_unseen(stage: Stage, table: TableSpec, batch: DataFrame) -> None:
-    """Append, as one load, the rows whose key no completed load holds. Rows of one key are copies.
+def unseen_rows(stage: Stage, table: TableSpec, batch: DataFrame) -> DataFrame:
+    """The batch's rows whose key no completed load holds, once each. Rows of one key are copies.
 
     Only stored keys within the batch's range are read, so with keys that rise over time Parquet
     skips nearly all of the table.
     """
     if not stage.has(table):
-        stage.store.replace(stage.stored_name(table), batch.limit(0).withColumn(LOAD_ID, F.lit("")))
-    leading = batch.schema[table.key[0]]
-    bounds = batch.agg(F.min(column(leading.name)), F.max(column(leading.name))).first()
-    in_range = column(leading.name).between(*(typed_literal(b, leading.dataType) for b in bounds))
+        return batch.distinct()
+    leading, data_type = column(table.key[0]), batch.schema[table.key[0]].dataType
+    bounds = batch.agg(F.min(leading), F.max(leading)).first()
+    in_range = leading.between(*(typed_literal(bound, data_type) for bound in bounds))
     stored = stage.committed(table).where(in_range).select(columns(table.key))
+    seen = narrowed_to(stored, batch, table.key)
+    return batch.distinct().join(seen, list(table.key), "left_anti")
+
+
+def append_unseen(stage: Stage, table: TableSpec, batch: DataFrame) -> None:
+    """Append the `unseen_rows` as one load, which is recorded only if there are any."""
     load = stage.begin(STREAM)
-    if load.append(table, batch.distinct().join(stored, list(table.key), "left_anti")):
+    if load.append(table, unseen_rows(stage, table, batch)):
         load.commit()
 
 
@@ -55,28 +60,28 @@ def append_once(stream: DataFrame, stage: Stage, table: TableSpec) -> DataStream
     return each_batch(stream, lambda batch: append_unseen(stage, table, batch))
 
 
-def _merge_newer(
-    store: Store, name: str, winners: DataFrame, key: Sequence[str], order: Sequence[str]
-) -> None:
-    if not store.has(name):
-        store.replace(name, winners)
-        return
-    with Spool() as spool:
-        winners = spool(winners)
-        target = stack([store.read(name), winners.limit(0)])
-        store.replace(name, upsert_newer(target, winners, key, order))
+def _fold_each_batch(
+    stream: DataFrame, store: Store, table: TableSpec, settle: Callable[[DataFrame], DataFrame]
+) -> DataStreamWriter:
+    def apply(batch: DataFrame) -> None:
+        if store.has(table.name):
+            store.replace(table.name, fold_in(store.read(table.name), batch, table.key, settle))
+        else:
+            store.replace(table.name, settle(batch))
+
+    return each_batch(stream, apply)
 
 
 def keep_actual_rows(
     stream: DataFrame, ledger: DataFrame, store: Store, table: TableSpec
 ) -> DataStreamWriter:
-    """Keep each key's actual row of a stream of staged rows, whose loads are in `ledger` already."""
+    """Keep each key's actual row of a stream of staged rows, whose loads `ledger` lists already."""
+    loads = completed_loads(ledger)
 
-    def apply(batch: DataFrame) -> None:
-        newest = actual_rows(batch, completed_loads(ledger), table.key)
-        _merge_newer(store, table.name, newest, table.key, RECENCY)
+    def settle(rows: DataFrame) -> DataFrame:
+        return actual_rows(rows.drop(LOADED_AT), loads, table.key)
 
-    return each_batch(stream, apply)
+    return _fold_each_batch(stream, store, table, settle)
 
 
 def apply_updates(stream: DataFrame, store: Store, table: TableSpec) -> DataStreamWriter:
@@ -86,26 +91,21 @@ def apply_updates(stream: DataFrame, store: Store, table: TableSpec) -> DataStre
     start keeps the columns that updates do not set; an added row takes them from its winner.
     """
     cursor = table.cursor.expression
-    order = (cursor, REQUEST_ID)
-    unset = [name for name in table.value_columns if name not in (*table.supplied_columns, cursor)]
-
-    def apply(batch: DataFrame) -> None:
-        originals = store.read(table.name)
-        if ADDED_BY_STREAM in originals.columns:
-            originals = originals.where(~F.col(ADDED_BY_STREAM).eqNullSafe(True))
-        originals = originals.select(*columns(table.key), F.struct(*unset).alias("_original"))
-        original = F.col("_original")
-        settled = {n: F.when(original.isNull(), column(n)).otherwise(original[n]) for n in unset}
-        winners = (
-            latest_per_key(batch, table.key, order)
-            .join(originals, list(table.key), "left")
-            .withColumns({**settled, ADDED_BY_STREAM: original.isNull()})
+    written = [*table.supplied_columns, cursor, REQUEST_ID]
+    recency = F.struct(cursor, REQUEST_ID)
+    original_first = F.struct(F.col(ADDED_BY_STREAM).isNull(), recency)
+
+    def settle(rows: DataFrame) -> DataFrame:
+        others = [name for name in rows.columns if name not in (*table.key, *written)]
+        settled = rows.groupBy(columns(table.key)).agg(
+            F.max_by(F.struct(*columns(written)), recency).alias("_written"),
+            F.max_by(F.struct(*columns(others)), original_first).alias("_others"),
         )
-        _merge_newer(store, table.name, winners.drop("_original"), table.key, order)
+        return settled.select(*columns(table.key), "_written.*", "_others.*")
 
     updates = stream.where((F.col(OPERATION) == "update") & ~any_null(table.key))
     rows = updates.withColumn(cursor, F.col(CHANGED_AT)).select(*table.columns, REQUEST_ID)
-    return each_batch(rows, apply)
+    return _fold_each_batch(rows.withColumn(ADDED_BY_STREAM, F.lit(True)), store, table, settle)
 
 
 def keep_history(stream: DataFrame, store: Store, table: TableSpec) -> DataStreamWriter:
