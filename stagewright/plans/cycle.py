@@ -80,4 +80,5 @@ def load_states(
         found = _sizes({table.name: stage.committed(table) for table in tables})
         expect(f"Rows after run {run_no}", expected, found)
         staged.update(found)
+    publish_actual_views(stage, [table for table in snapshots if table.name not in staged])
     return run_numbers

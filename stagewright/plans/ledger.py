@@ -44,6 +44,7 @@ LEDGER = TableSpec(
         Field("row_count", LongType(), "The rows that it stamped, in all tables"),
         Field("rewrote", BooleanType(), "Whether it replaced rows, and so cannot be withdrawn"),
     ),
+    comment="One entry per load",
 )
 
 _MAX_FILES = 64

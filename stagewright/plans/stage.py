@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stagewright.files import Spool
@@ -18,9 +19,9 @@ from stagewright.operators.cursor import Position
 from stagewright.operators.history import States, extend_history
 from stagewright.operators.schema import fit_to
 from stagewright.plans.bookmarks import Bookmark
-from stagewright.plans.ledger import CURSOR_RESET, FAILED, Ledger
+from stagewright.plans.ledger import CURSOR_RESET, FAILED, LEDGER, Ledger
 from stagewright.spec import LOAD_ID, LOADED_AT, VALID_FROM, VALID_TO, TableSpec
-from stagewright.stores.base import Bucketing, Draft, Store
+from stagewright.stores.base import Bucketing, Draft, RowCounter, Store
 
 logger = logging.getLogger(__name__)
 
@@ -61,6 +62,8 @@ class Stage:
             schema = schema.add(VALID_FROM, "timestamp_ntz").add(VALID_TO, "timestamp_ntz")
         bucketing = Bucketing(buckets, table.key) if buckets else None
         self.store.declare(self.stored_name(table), schema, table.comment, bucketing)
+        if not self.ledger.exists():
+            self.store.declare(self.ledger.name, LEDGER.schema, LEDGER.comment)
 
     def rows(self, table: TableSpec) -> DataFrame:
         """All that is stored, the leavings of unfinished loads included."""
@@ -120,25 +123,25 @@ class Load:
 
     def append(self, table: TableSpec, rows: DataFrame) -> int:
         """Add rows, and any columns that the table lacks. The cost is that of the rows alone."""
-        return self._write(table, self._stamp(rows), self.stage.store.append)
+        with self._counting(table) as counter:
+            self.stage.store.append(self.stage.stored_name(table), self._stamp(rows), counter)
+        return counter.count
 
     def replace(self, table: TableSpec, rows: DataFrame) -> int:
         """Make these rows the whole table, and forget its cursor."""
         self._replaced.append(table)
-        return self._write(table, self._stamp(rows), self._draft)
+        return self._draft(table, self._stamp(rows))
 
     def upsert(self, table: TableSpec, rows: DataFrame) -> int:
         """Replace all versions of each key in `rows` by its winning row, and add the new keys."""
-        self._claim(table)
         self._position(table)
         store, name = self.stage.store, self.stage.stored_name(table)
         target, rows = self._target(table, rows)
-        observed = Observation()
-        with Spool() as spool:
-            winners = spool(merge.batch_winners(rows, table).observe(observed, F.count("*").alias("rows")))
-            if observed.get["rows"] or not store.has(name):
-                self._drafts.append(store.draft_upsert(name, target, self._stamp(winners), table.key))
-        return self.row_counts.setdefault(table.name, observed.get["rows"])
+        with self._counting(table) as counter, Spool() as spool:
+            winners = spool(counter(self._stamp(merge.batch_winners(rows, table))))
+            if counter.count or not store.has(name):
+                self._drafts.append(store.draft_upsert(name, target, winners, table.key))
+        return counter.count
 
     def keep_history(self, table: TableSpec, snapshot: DataFrame) -> int:
         """Merge a full copy of the table into its type-2 history.
@@ -193,11 +196,6 @@ class Load:
         total = sum(self.row_counts.values())
         self.stage.ledger.record(self.id, self.mode, self._at or utc_now(), row_count=total, **outcome)
 
-    def _claim(self, table: TableSpec) -> None:
-        """A second write would not see the first, which does not count yet."""
-        if table.name in self.row_counts:
-            raise ValueError(f"This load has written {table.name} already")
-
     def _stamp(self, rows: DataFrame) -> DataFrame:
         if LOAD_ID in (name.lower() for name in rows.columns):
             raise ValueError(f"The column {LOAD_ID} is reserved for the stamp; rename it first")
@@ -218,17 +216,19 @@ class Load:
 
     def _rewrite(self, table: TableSpec, content: DataFrame) -> int:
         self._position(table)
-        return self._write(table, content, self._draft)
-
-    def _draft(self, name: str, content: DataFrame) -> None:
-        self._drafts.append(self.stage.store.draft(name, content))
-
-    def _write(
-        self, table: TableSpec, rows: DataFrame, write: Callable[[str, DataFrame], None]
-    ) -> int:
-        """Write rows and count, in the same pass, those that bear this load's stamp."""
-        self._claim(table)
-        observed = Observation()
-        stamped = F.count_if(F.col(LOAD_ID) == self.id).alias("stamped")
-        write(self.stage.stored_name(table), rows.observe(observed, stamped))
-        return self.row_counts.setdefault(table.name, observed.get["stamped"])
+        return self._draft(table, content)
+
+    def _draft(self, table: TableSpec, content: DataFrame) -> int:
+        with self._counting(table) as counter:
+            name = self.stage.stored_name(table)
+            self._drafts.append(self.stage.store.draft(name, content, counter))
+        return counter.count
+
+    @contextmanager
+    def _counting(self, table: TableSpec) -> Iterator[RowCounter]:
+        """Count the rows that a write stamps. A second write would not see them, so is refused."""
+        if table.name in self.row_counts:
+            raise ValueError(f"This load has written {table.name} already")
+        counter = RowCounter(F.col(LOAD_ID) == self.id)
+        yield counter
+        self.row_counts[table.name] = counter.count

@@ -3,22 +3,45 @@
 from __future__ import annotations
 
 from abc import abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stagewright.functions.literals import local_frame
 from stagewright.sources.base import Source
 
+# Applied to rows as the very last step before they are written.
+Tap = Callable[[DataFrame], DataFrame]
+
+
+def untapped(rows: DataFrame) -> DataFrame:
+    return rows
+
+
+class RowCounter:
+    """A tap that counts the written rows which meet a condition, without a second pass."""
+
+    def __init__(self, condition: Column):
+        self._metric = F.count_if(condition).alias("rows")
+        self._observation = Observation()
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        return rows.observe(self._observation, self._metric)
+
+    @property
+    def count(self) -> int:
+        return self._observation.get["rows"]
+
 
 @dataclass(frozen=True)
 class Draft:
     """New content for a table, written at `location` but not yet shown to readers.
 
-    It is the table's whole content, unless `upsert_key` is set: then it replaces just its own keys.
+    It is the table's whole content or, if `upsert_key` is set, replaces just the keys that it holds.
     """
 
     table: str
@@ -43,11 +66,11 @@ class Store(Source):
     """
 
     @abstractmethod
-    def append(self, name: str, rows: DataFrame) -> None:
+    def append(self, name: str, rows: DataFrame, tap: Tap = untapped) -> None:
         """Add rows, first creating the table or any columns that it lacks."""
 
     @abstractmethod
-    def draft(self, name: str, rows: DataFrame) -> Draft:
+    def draft(self, name: str, rows: DataFrame, tap: Tap = untapped) -> Draft:
         """Write what is to become the table's whole content."""
 
     @abstractmethod
@@ -58,7 +81,7 @@ class Store(Source):
 
     @abstractmethod
     def publish(self, draft: Draft) -> None:
-        """Make a draft the content of its table."""
+        """Show a draft to the readers of its table."""
 
     @abstractmethod
     def empty(self, name: str) -> None:
@@ -74,9 +97,9 @@ class Store(Source):
         """Create an empty table. Comment and layout are kept where the store has them."""
         self.append(name, local_frame(self.spark, [], schema))
 
-    def replace(self, name: str, rows: DataFrame) -> None:
+    def replace(self, name: str, rows: DataFrame, tap: Tap = untapped) -> None:
         """Make these rows the table's whole content."""
-        self.publish(self.draft(name, rows))
+        self.publish(self.draft(name, rows, tap))
 
     def clear(self) -> None:
         """Empty every table, bookkeeping included. Definitions and views stay."""

@@ -13,8 +13,8 @@ from pyspark.sql.types import StructField, StructType
 from stagewright import files
 from stagewright.functions.literals import columns, quote, sql_text
 from stagewright.operators.merge import upsert
-from stagewright.operators.schema import added_fields, conform, is_extension
-from stagewright.stores.base import Bucketing, Draft, Store
+from stagewright.operators.schema import added_fields, conform, is_extension, stack
+from stagewright.stores.base import Bucketing, Draft, Store, Tap, untapped
 
 
 class Dataset(Store):
@@ -117,32 +117,32 @@ class Dataset(Store):
             f"WITH SCHEMA EVOLUTION AS {sql}"
         )
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        if not self.has(name):
-            self.replace(name, rows)
+    def append(self, name: str, rows: DataFrame, tap: Tap = untapped) -> None:
+        description = self._describe(name)
+        if not description:
+            self.replace(name, rows, tap)
             return
-        stored = self.read(name)
+        stored, location = self.read(name), description["location"]
         added = added_fields(stored.schema, rows.schema)
-        schema = StructType(stored.schema.fields + added)
-        description = self._describe(name)
-        if not description["location"].startswith(f"{self.root}/"):
-            self.replace(name, conform(stored, schema).union(conform(rows, schema)))
+        rows = conform(rows, StructType(stored.schema.fields + added))
+        if not location.startswith(f"{self.root}/"):
+            self.replace(name, stack([stored, rows]), tap)
             return
         self._add_columns(name, added)
         bucketing = _bucketing(description)
         try:
-            self._write(_arranged(conform(rows, schema), bucketing), description["location"], bucketing)
+            self._write(tap(_arranged(rows, bucketing)), location, bucketing)
         finally:
             self.spark.catalog.refreshTable(self.qualified(name))
 
-    def draft(self, name: str, rows: DataFrame) -> Draft:
+    def draft(self, name: str, rows: DataFrame, tap: Tap = untapped) -> Draft:
         bucketing = _bucketing(self._describe(name))
-        return self._draft(name, _arranged(rows, bucketing), bucketing)
+        return self._draft(name, tap(_arranged(rows, bucketing)), bucketing)
 
     def draft_upsert(
         self, name: str, current: DataFrame, winners: DataFrame, key: Sequence[str]
     ) -> Draft:
-        """Parquet files cannot be changed, so the kept rows are copied. Buckets save the shuffle."""
+        """Parquet files cannot be changed, so the kept rows are copied, bucket by bucket if any."""
         bucketing = _bucketing(self._describe(name))
         return self._draft(name, upsert(current, _arranged(winners, bucketing), key), bucketing)
 
