@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DataType, StructType, TimestampNTZType
+from pyspark.sql.types import ArrayType, DataType, StructType, TimestampNTZType
 
 
 def quote(*parts: str) -> str:
@@ -44,6 +44,11 @@ def typed_literal(value: Any, data_type: DataType) -> Column:
     return F.lit(value).cast(data_type)
 
 
+def array_literal(values: Iterable[Any], data_type: DataType) -> Column:
+    """Collected numbers, texts or zoneless times as one array literal."""
+    return F.lit([str(value) for value in values]).cast(ArrayType(data_type))
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few Python rows as a frame that needs no Python worker and whose size Spark knows."""
     if isinstance(schema, str):

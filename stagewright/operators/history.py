@@ -12,10 +12,10 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructField, TimestampNTZType
 
 from stagewright.functions.compare import differing_fields, same_field, same_fields
-from stagewright.functions.literals import columns, local_frame
+from stagewright.functions.literals import array_literal, columns
 from stagewright.operators.actuals import RECENCY, with_load_time
 from stagewright.operators.schema import stack
 from stagewright.operators.skew import without_hot_repeats
@@ -47,11 +47,15 @@ class States:
         """The states in a frame that holds several, told apart by `time` and `tie_break`."""
         order = [time, *tie_break]
         listed = state_list(rows, *order)
-        schema = StructType([*(rows.schema[name] for name in order)]).add(_STATE, IntegerType())
-        numbered = [(*state, number) for number, state in enumerate(listed, 1)]
-        numbers = F.broadcast(local_frame(rows.sparkSession, numbered, schema))
+        values = [
+            array_literal((state[n] for state in listed), rows.schema[name].dataType).alias(name)
+            for n, name in enumerate(order)
+        ]
+        numbers = rows.sparkSession.tvf.posexplode(F.arrays_zip(*values))
+        numbers = numbers.select("col.*", F.col("pos") + 1).toDF(*order, _STATE)
         kept = columns(name for name in rows.columns if name != time)
-        return cls(rows.join(numbers, order).select(*kept, _STATE), tuple(s[0] for s in listed))
+        numbered = rows.join(F.broadcast(numbers), order).select(*kept, _STATE)
+        return cls(numbered, tuple(state[0] for state in listed))
 
     @classmethod
     def single(cls, rows: DataFrame, time: datetime) -> States:
@@ -70,8 +74,7 @@ class States:
 
     def time_of(self, number: Column) -> Column:
         """The time of a state; null past the last one."""
-        times = F.lit([time.isoformat() for time in self.times]).cast("array<timestamp_ntz>")
-        return F.get(times, number - 1)
+        return F.get(array_literal(self.times, TimestampNTZType()), number - 1)
 
 
 def _tracked(rows: DataFrame, key: Sequence[str]) -> list[StructField]:

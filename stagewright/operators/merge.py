@@ -34,7 +34,7 @@ def batch_winners(
     refusal = F.lit(f"A batch for {table.name} has a null in its key")
     checked = batch.where(F.assert_true(~any_null(table.key), refusal).isNull())
     cursor = [table.cursor.value] if table.cursor else []
-    content = comparable_columns(field for field in batch.schema if field.name not in table.key)
+    content = comparable_columns(batch.schema)
     return latest_per_key(checked, table.key, [*cursor, *columns(tie_break), *content])
 
 

@@ -36,6 +36,7 @@ def follow_source(
     """
     while True:
         is_last = stop.is_set()
+        source.refresh()
         yield run_load(source, stage, INCREMENTAL, strategy, tables=tables)
         if is_last:
             return

@@ -191,6 +191,8 @@ class Load:
             self.commit()
         elif issubclass(error_type, Exception):
             self._record(status=FAILED)
+            for draft in self._drafts:
+                self.stage.store.discard(draft)
 
     def _record(self, **outcome) -> None:
         total = sum(self.row_counts.values())

@@ -16,7 +16,7 @@ def select_names(names: Iterable[str], include: Collection[str] | None) -> list[
 
 
 class Source(ABC):
-    """A set of named tables that can be listed, read and queried. Nothing about it is cached."""
+    """A set of named tables that can be listed, read and queried."""
 
     spark: SparkSession
 
@@ -35,6 +35,9 @@ class Source(ABC):
         """The table's key, if the source itself declares one."""
         return ()
 
+    def refresh(self) -> None:
+        """Forget whatever the session remembers of the tables, to see other writers' changes."""
+
     def has(self, name: str) -> bool:
         return name in self.tables() or name in self.views()
 

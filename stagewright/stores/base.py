@@ -83,6 +83,10 @@ class Store(Source):
     def publish(self, draft: Draft) -> None:
         """Show a draft to the readers of its table."""
 
+    @abstractmethod
+    def discard(self, draft: Draft) -> None:
+        """Remove a draft that this object wrote and that will not be published."""
+
     @abstractmethod
     def empty(self, name: str) -> None:
         """Leave a table without rows, keeping its definition."""

@@ -83,6 +83,10 @@ class Dataset(Store):
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
 
+    def refresh(self) -> None:
+        for name in self.tables():
+            self.spark.catalog.refreshTable(self.qualified(name))
+
     def declare(
         self, name: str, schema: StructType, comment: str = "", bucketing: Bucketing | None = None
     ) -> None:
@@ -165,6 +169,10 @@ class Dataset(Store):
             self.attach(name, draft.location, draft.schema, comment, bucketing)
         self._retire_old_versions(draft)
 
+    def discard(self, draft: Draft) -> None:
+        if draft.location in self._drafted:
+            self._drafted.pop(draft.location).remove()
+
     def empty(self, name: str) -> None:
         self.publish(Draft(name, self._new_version(name), self.read(name).schema))
 

@@ -85,6 +85,7 @@ def watch_parents(
     """
 
     def apply(batch: DataFrame) -> None:
+        source.refresh()
         broken = {}
         for link in table.foreign_keys:
             naming = batch.select(REQUEST_ID, RECEIVED_AT, link.column).dropna(subset=link.column)
