@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
 from datetime import datetime
 from typing import Any
@@ -46,7 +47,8 @@ def typed_literal(value: Any, data_type: DataType) -> Column:
 
 def array_literal(values: Iterable[Any], data_type: DataType) -> Column:
     """Collected numbers, texts or zoneless times as one array literal."""
-    return F.lit([str(value) for value in values]).cast(ArrayType(data_type))
+    texts = json.dumps([str(value) for value in values])
+    return F.from_json(F.lit(texts), "array<string>").cast(ArrayType(data_type))
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagewright.jobs.export import Export, loaded_by, star_rows
-from stagewright.operators.actuals import INCREMENTAL, actual_rows
+from stagewright.operators.actuals import actual_rows
 from stagewright.operators.schema import stack_labelled
 from stagewright.plans.cycle import expect
 from stagewright.plans.loading import LoadReport, append_table_by_table, run_load
 from stagewright.plans.stage import Load, Stage
 from stagewright.plans.views import actual_view_name, publish_actual_views
-from stagewright.spec import LOAD_ID, TableSpec
+from stagewright.spec import INCREMENTAL, LOAD_ID, TableSpec
 from stagewright.star import DICT2, FACTS, TABLES
 
 

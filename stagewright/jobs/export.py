@@ -17,13 +17,13 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from stagewright.operators.actuals import INCREMENTAL, completed_loads, rows_of_loads
-from stagewright.operators.cursor import Position, cursor_pairs
+from stagewright.operators.actuals import completed_loads
+from stagewright.operators.cursor import Position, cursor_loads, cursor_pairs
 from stagewright.operators.schema import stack_labelled
 from stagewright.plans.ledger import LEDGER
 from stagewright.plans.stage import Stage
 from stagewright.sources.folder import FolderSource
-from stagewright.spec import LOAD_ID, SNAPSHOT_AT, TableSpec
+from stagewright.spec import INCREMENTAL, LOAD_ID, SNAPSHOT_AT, TableSpec
 from stagewright.star import TABLES
 from stagewright.stores.dataset import Dataset
 
@@ -102,7 +102,7 @@ class Export:
 
     def position(self, table: TableSpec) -> Position:
         """Where the exported stage's cursor stands, found without writing a bookmark."""
-        loaded = rows_of_loads(self.staged(table), self.incremental_loads)
+        loaded = self.staged(table).where(F.col(LOAD_ID).isin(cursor_loads(self.ledger)))
         return Position.after(table, cursor_pairs(loaded, table))
 
     def copy(self, label: str, names: Sequence[str]) -> Dataset:

@@ -10,10 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType
 
 from stagewright.jobs.export import RECORDS, Export, empty_stage, run_number
-from stagewright.operators.actuals import INCREMENTAL
 from stagewright.operators.reconcile import compare_content
 from stagewright.operators.schema import stack_labelled
-from stagewright.plans.ledger import INITIAL
 from stagewright.plans.loading import load_resources, run_load
 from stagewright.plans.stage import Stage
 from stagewright.sources.resources import (
@@ -22,7 +20,7 @@ from stagewright.sources.resources import (
     query_resource,
     table_resource,
 )
-from stagewright.spec import LOAD_ID, Field, TableSpec
+from stagewright.spec import INCREMENTAL, INITIAL, LOAD_ID, Field, TableSpec
 from stagewright.star import DICT1, DICT2, FACTS
 from stagewright.stores.jdbc import JdbcDatabase
 
@@ -51,7 +49,8 @@ SALES_TABLES = ("region", "nation", "customer", "supplier", "part", "orders", "l
 def replace_load(spark: SparkSession, folder: str) -> DataFrame:
     """Replace a stale dictionary in a dataset of its own, twice; one copy remains, of the second."""
     export, stage = Export(spark, folder), empty_stage(spark, "replaced")
-    stage.store.recreate().replace(DICT1.name, export.staged(DICT1))
+    stage.store.recreate()
+    stage.store.replace(DICT1.name, export.staged(DICT1))
     resources = [table_resource(export.source(), DICT1, "replace")]
     runs = [load_resources(stage, resources).load_id for _ in range(2)]
     return stage.rows(DICT1).select(*DICT1.columns, run_number(runs))

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from stagewright.functions.literals import local_frame
 from stagewright.jobs.export import Export, empty_stage, loaded_by, run_number, star_rows
-from stagewright.operators.actuals import INCREMENTAL
 from stagewright.plans.catch_up import catch_up
 from stagewright.plans.cycle import load_states
 from stagewright.plans.inventory import table_sizes
@@ -20,7 +19,7 @@ from stagewright.plans.maintenance import collapse_to_actual
 from stagewright.plans.stage import Stage
 from stagewright.plans.views import actual_view_name
 from stagewright.session import in_parallel
-from stagewright.spec import LOAD_ID, VALID_FROM, VALID_TO, Cursor
+from stagewright.spec import INCREMENTAL, LOAD_ID, VALID_FROM, VALID_TO, Cursor
 from stagewright.star import CURSOR_TABLES, FACTS, TABLES
 
 CURSOR_TABLE_NAMES = [table.name for table in CURSOR_TABLES]

@@ -9,14 +9,12 @@ from pyspark.sql import functions as F
 
 from stagewright.functions.literals import local_frame
 from stagewright.jobs.export import Export, empty_stage, loaded_by, run_number
-from stagewright.operators.actuals import INCREMENTAL
 from stagewright.operators.schema import stack_labelled
 from stagewright.plans.cycle import load_states
-from stagewright.plans.ledger import INITIAL
 from stagewright.plans.loading import append_table_by_table, load_resources, run_load
 from stagewright.sources.folder import FolderSource
 from stagewright.sources.resources import table_resource
-from stagewright.spec import LOAD_ID, SNAPSHOT_AT, Cursor, TableSpec
+from stagewright.spec import INCREMENTAL, INITIAL, LOAD_ID, SNAPSHOT_AT, Cursor, TableSpec
 from stagewright.star import DICT1, DICT2, FACTS, TABLES
 
 EVENTS = TableSpec("events", cursor=Cursor("ts"))

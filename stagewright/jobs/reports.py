@@ -71,10 +71,9 @@ def approx_load_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_hot_parents(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
     """The parents that the staged facts name most often, to see skew before a join meets it."""
-    staged = Export(spark, folder).staged(FACTS)
-    leaders = {link.column: frequent_values(staged, link.column, top) for link in FACTS.foreign_keys}
-    names = {"value": "parent_id", "row_count": "estimated_rows"}
-    return stack_labelled(leaders, "parent_column").withColumnsRenamed(names)
+    links = [link.column for link in FACTS.foreign_keys]
+    leaders = frequent_values(Export(spark, folder).staged(FACTS), links, top)
+    return leaders.withColumnsRenamed({"column_name": "parent_column", "value": "parent_id"})
 
 
 def load_volume_anomalies(spark: SparkSession, folder: str, tolerance: float = 5) -> DataFrame:

@@ -13,10 +13,9 @@ from stagewright.operators.merge import LAST_CHANGE
 from stagewright.operators.schema import stack_labelled
 from stagewright.plans import maintenance
 from stagewright.plans.inventory import count_relations
-from stagewright.plans.ledger import FULL
 from stagewright.plans.views import publish_actual_views, publish_live_view
 from stagewright.session import in_parallel
-from stagewright.spec import LOAD_ID, quarantine_name
+from stagewright.spec import FULL, LOAD_ID, quarantine_name
 from stagewright.star import FACTS, TABLES
 from stagewright.stores.dataset import Dataset
 

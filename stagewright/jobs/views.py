@@ -11,7 +11,7 @@ from stagewright.jobs.export import Export, star_rows
 from stagewright.operators import parents
 from stagewright.operators.actuals import actual_rows, actual_rows_with_load_count, completed_loads
 from stagewright.plans.views import actual_view_name, publish_actual_views
-from stagewright.spec import LOAD_ID, LOADED_AT, TableSpec
+from stagewright.spec import LOADED_AT, LOAD_ID, TableSpec
 from stagewright.star import FACTS, TABLES
 from stagewright.stores.dataset import Dataset
 

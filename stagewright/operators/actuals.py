@@ -10,10 +10,7 @@ from pyspark.sql import functions as F
 
 from stagewright.functions.literals import columns, quote, zoneless
 from stagewright.operators.joins import broadcast_if_small
-from stagewright.spec import LOAD_ID, LOADED_AT
-
-COMPLETED = 0
-INCREMENTAL = "incremental"
+from stagewright.spec import COMPLETED, LOADED_AT, LOAD_ID
 
 # Of two loads, the one that ended later is newer; the id decides a tie.
 RECENCY = (LOADED_AT, LOAD_ID)

@@ -12,12 +12,23 @@ from stagewright.functions.compare import comparable_columns
 from stagewright.functions.literals import columns, typed_literal
 from stagewright.operators.joins import broadcast_if_small
 from stagewright.operators.schema import stack
-from stagewright.spec import LOAD_ID, TableSpec
+from stagewright.spec import COMPLETED, CURSOR_RESET, INCREMENTAL, LOAD_ID, TableSpec
 
 CURSOR = "_cursor"
 IDENTITY = "_identity"
 
 
+def cursor_loads(ledger: DataFrame) -> list[str]:
+    """The completed incremental loads since the cursors were last reset, oldest first.
+
+    As a list of ids, unlike a join to the ledger, they let Parquet skip the files of other loads.
+    """
+    relevant = (F.col("status") == COMPLETED) & F.col("load_mode").isin(INCREMENTAL, CURSOR_RESET)
+    entries = sorted(ledger.where(relevant).select("inserted_at", LOAD_ID, "load_mode").collect())
+    resets = [number for number, entry in enumerate(entries) if entry.load_mode == CURSOR_RESET]
+    return [entry[LOAD_ID] for entry in entries[max(resets, default=-1) + 1 :]]
+
+
 def _identity(rows: DataFrame, table: TableSpec) -> Column:
     """What makes two rows the same row: the key or, in a table without one, all columns."""
     names = table.key or sorted(set(rows.columns) - {LOAD_ID})

@@ -19,7 +19,7 @@ from stagewright.functions.literals import array_literal, columns
 from stagewright.operators.actuals import RECENCY, with_load_time
 from stagewright.operators.schema import stack
 from stagewright.operators.skew import without_hot_repeats
-from stagewright.spec import LOAD_ID, LOADED_AT, SNAPSHOT_AT, VALID_FROM, VALID_TO
+from stagewright.spec import LOADED_AT, LOAD_ID, SNAPSHOT_AT, VALID_FROM, VALID_TO
 
 _STATE = "_state"
 _BOOKKEEPING = (_STATE, LOAD_ID, LOADED_AT, SNAPSHOT_AT, VALID_FROM, VALID_TO)

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from stagewright.functions.literals import columns
 from stagewright.functions.times import whole_seconds_between
-from stagewright.operators.actuals import COMPLETED, rows_of_loads, with_load_time
+from stagewright.operators.actuals import rows_of_loads, with_load_time
 from stagewright.operators.schema import stack, stack_labelled
-from stagewright.spec import LOAD_ID, LOADED_AT, TableSpec
+from stagewright.spec import COMPLETED, LOADED_AT, LOAD_ID, TableSpec
 
 Staged = Mapping[TableSpec, DataFrame]
 

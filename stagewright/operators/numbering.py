@@ -12,9 +12,10 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from stagewright.files import Spooler, materialize
-from stagewright.functions.literals import columns
+from stagewright.functions.literals import array_literal, columns
 
 _RANGE = "_range"
 # `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
@@ -31,7 +32,7 @@ class Counted(NamedTuple):
 def offset_of(part: Column, sizes: Mapping[int, int]) -> Column:
     """The sum of the sizes of all parts numbered below `part`."""
     ordered = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
-    return F.lit(list(accumulate(ordered, initial=0))).cast("array<bigint>")[part]
+    return array_literal(accumulate(ordered, initial=0), LongType())[part]
 
 
 def number_rows(

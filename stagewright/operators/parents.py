@@ -19,7 +19,7 @@ from stagewright.operators.constraints import parent_keys
 from stagewright.operators.joins import lookup, lookup_as_of
 from stagewright.operators.schema import stack, stack_labelled
 from stagewright.operators.skew import without_hot_repeats
-from stagewright.spec import LOAD_ID, LOADED_AT, ForeignKey, TableSpec
+from stagewright.spec import LOADED_AT, LOAD_ID, ForeignKey, TableSpec
 
 Tables = Mapping[str, DataFrame]
 PARENT = ("parent_column", "parent_id")

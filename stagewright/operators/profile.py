@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from stagewright.functions.compare import comparable
-from stagewright.functions.literals import column
+from stagewright.functions.literals import column, local_frame
+from stagewright.operators.skew import shuffle_width
+
+_TRACKED_VALUES = 10_000
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
@@ -32,18 +37,42 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
 
 
-def frequent_values(rows: DataFrame, name: str, top: int) -> DataFrame:
-    """The `top` most frequent values of a column, ranked; of equally frequent ones the smaller.
+def _sketch_leaders(rows: DataFrame, names: Sequence[str], count: int) -> Row | None:
+    """The number of rows, then each column's commonest values with their counts; None if no rows.
 
-    The counts are exact. A frequent-items sketch would spare a narrow shuffle, but it names nothing
-    at all for a column without skew.
+    The sketches are merged in two steps, so that no task gets one from every input split.
     """
-    counts = rows.groupBy(column(name).alias("value")).agg((-F.count("*")).alias("negated"))
-    leaders = counts.orderBy("negated", "value").limit(top)
-    ranked = leaders.agg(F.sort_array(F.collect_list(F.struct("negated", "value"))).alias("ranked"))
-    return ranked.select(F.posexplode("ranked")).select(
-        (F.col("pos") + 1).alias("rank_no"),
-        "col.value",
-        (-F.col("col.negated")).alias("row_count"),
-        rows.agg(F.count("*")).scalar().alias("total_rows"),
+
+    def top_k(step: str, *arguments: Column | int) -> Column:
+        return F.call_function(f"approx_top_k_{step}", *map(F.lit, arguments))
+
+    sketches = [top_k("accumulate", column(name), _TRACKED_VALUES).alias(name) for name in names]
+    leaders = [top_k("estimate", top_k("combine", column(name)), count) for name in names]
+    return (
+        rows.groupBy(F.spark_partition_id() % shuffle_width(rows))
+        .agg(F.count("*").alias("_rows"), *sketches)
+        .groupBy(F.lit(True).alias("_all"))
+        .agg(F.sum("_rows"), *leaders)
+        .drop("_all")
+        .first()
     )
+
+
+def frequent_values(rows: DataFrame, names: Sequence[str], top: int) -> DataFrame:
+    """The `top` most frequent values of some integer columns, ranked, with `estimated_rows`.
+
+    One scan feeds a frequent-items sketch per column, and only sketches are shuffled. An estimate
+    is off by at most 0.03% of the rows. The sketch names no value rarer than that, so a column with
+    too little skew to fill the list is counted exactly instead.
+    """
+    # Spare candidates let ties at the end of the list go to the smaller value.
+    total, *candidates = _sketch_leaders(rows, names, min(20 * top, _TRACKED_VALUES)) or (0,)
+    ranked = []
+    for name, counts in zip(names, candidates):
+        if len(counts) < top:
+            exact = rows.groupBy(column(name)).count()
+            counts = exact.orderBy(F.desc("count"), column(name)).take(top)
+        leaders = sorted(counts, key=lambda entry: (-entry[1], entry[0] is None, entry[0]))[:top]
+        ranked += [(name, rank, *leader, total) for rank, leader in enumerate(leaders, 1)]
+    schema = "column_name string, rank_no int, value long, estimated_rows long, total_rows long"
+    return local_frame(rows.sparkSession, ranked, schema)

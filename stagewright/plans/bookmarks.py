@@ -35,7 +35,7 @@ class Bookmark:
 
         A bookmark is ignored if its load was withdrawn or reset, or if it is of another cursor.
         """
-        if not loads or not self._store.has(self._stored_name):
+        if not loads:
             return Position(self._table)
         through = self._through()
         if through == loads[-1]:

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from stagewright.files import Spool
 from stagewright.functions.literals import typed_literal
-from stagewright.operators.actuals import INCREMENTAL
 from stagewright.operators.numbering import cumulative_counts
 from stagewright.plans.stage import Load, Stage
-from stagewright.spec import TableSpec
+from stagewright.spec import INCREMENTAL, TableSpec
 
 
 def _upper_bounds(backlog: DataFrame, cursor: Column, batch_rows: int, spool: Spool) -> list[Column]:

@@ -10,16 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagewright.functions.literals import columns, zoneless
-from stagewright.operators.actuals import INCREMENTAL
 from stagewright.operators.constraints import key_violations
 from stagewright.operators.history import state_list
 from stagewright.operators.schema import stack_labelled
-from stagewright.plans.ledger import INITIAL
 from stagewright.plans.loading import run_load
 from stagewright.plans.stage import Stage
 from stagewright.plans.views import publish_actual_views
 from stagewright.sources.frames import FrameSource
-from stagewright.spec import SNAPSHOT_AT, TableSpec
+from stagewright.spec import INCREMENTAL, INITIAL, SNAPSHOT_AT, TableSpec
 
 
 class StageMismatch(RuntimeError):

@@ -10,13 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagewright.functions.literals import zoneless
-from stagewright.operators.actuals import INCREMENTAL
 from stagewright.operators.reconcile import count_agreeing
 from stagewright.operators.schema import stack_labelled
 from stagewright.plans.loading import LoadReport, run_load
 from stagewright.plans.stage import Stage
 from stagewright.sources.base import Source
-from stagewright.spec import TableSpec
+from stagewright.spec import INCREMENTAL, TableSpec
 
 
 def follow_source(

@@ -13,26 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, TimestampNTZType
 
 from stagewright.functions.literals import columns, local_frame, zoneless
-from stagewright.operators.actuals import (
-    COMPLETED,
-    INCREMENTAL,
-    LEDGER_BROADCAST_BYTES,
-    completed_loads,
-)
+from stagewright.operators.actuals import LEDGER_BROADCAST_BYTES, completed_loads
 from stagewright.operators.joins import broadcast_if_small
 from stagewright.operators.schema import conform
-from stagewright.spec import LOAD_ID, Field, TableSpec
+from stagewright.spec import COMPLETED, LOAD_ID, WITHDRAWN, Field, TableSpec
 from stagewright.stores.base import Store
 
-FAILED = 1
-WITHDRAWN = -1
-
-# Load modes beside INCREMENTAL, the only one that moves a cursor.
-INITIAL = "initial"
-FULL = "full"
-STREAM = "stream"
-CURSOR_RESET = "cursor_reset"
-
 LEDGER = TableSpec(
     name="stage_loads",
     key=(LOAD_ID,),
@@ -93,13 +79,6 @@ class Ledger:
             merged = entries.unionByName(entry, allowMissingColumns=True)
             self.store.replace(self.name, merged.coalesce(1))
 
-    def cursor_loads(self) -> list[str]:
-        """The completed incremental loads since the cursors were last reset, oldest first."""
-        relevant = (F.col("status") == COMPLETED) & F.col("load_mode").isin(INCREMENTAL, CURSOR_RESET)
-        entries = sorted(self.read().where(relevant).select("inserted_at", LOAD_ID, "load_mode").collect())
-        resets = [n for n, entry in enumerate(entries) if entry.load_mode == CURSOR_RESET]
-        return [entry[LOAD_ID] for entry in entries[max(resets, default=-1) + 1 :]]
-
     def withdraw_newest(self, count: int) -> list[str]:
         """Mark the newest completed loads as withdrawn and return their ids.
 

@@ -7,13 +7,11 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from stagewright.operators.actuals import INCREMENTAL
-from stagewright.plans.ledger import FULL, INITIAL
 from stagewright.plans.stage import Load, Stage
 from stagewright.session import in_parallel
 from stagewright.sources.base import Source, select_names
 from stagewright.sources.resources import Resource, table_resource
-from stagewright.spec import TableSpec
+from stagewright.spec import FULL, INCREMENTAL, INITIAL, TableSpec
 
 logger = logging.getLogger(__name__)
 

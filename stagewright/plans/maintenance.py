@@ -11,7 +11,7 @@ from stagewright.operators.actuals import compacted, with_load_time
 from stagewright.operators.history import States, build_history
 from stagewright.operators.schema import stack
 from stagewright.plans.stage import Stage
-from stagewright.spec import LOAD_ID, LOADED_AT, VALID_FROM, VALID_TO, TableSpec, quarantine_name
+from stagewright.spec import LOADED_AT, LOAD_ID, VALID_FROM, VALID_TO, TableSpec, quarantine_name
 
 
 def _shrink(stage: Stage, table: TableSpec, kept: DataFrame) -> None:

@@ -12,11 +12,10 @@ from stagewright.files import Spool
 from stagewright.functions.literals import columns
 from stagewright.operators import records as ops
 from stagewright.operators.records import BATCH_NO, PAYLOAD, REASON, RECORD_ID, RESOURCE
-from stagewright.plans.ledger import FULL
 from stagewright.plans.loading import LoadReport, load_resources
 from stagewright.plans.stage import Stage
 from stagewright.sources.resources import Resource
-from stagewright.spec import LOAD_ID, TableSpec
+from stagewright.spec import FULL, LOAD_ID, TableSpec
 
 REFUSED_RECORDS = TableSpec("records_quarantine")
 

@@ -15,12 +15,20 @@ from stagewright.files import Spool
 from stagewright.functions.times import utc_now
 from stagewright.operators import merge
 from stagewright.operators.actuals import actual_rows, rows_of_loads, with_load_time
-from stagewright.operators.cursor import Position
+from stagewright.operators.cursor import Position, cursor_loads
 from stagewright.operators.history import States, extend_history
 from stagewright.operators.schema import fit_to
 from stagewright.plans.bookmarks import Bookmark
-from stagewright.plans.ledger import CURSOR_RESET, FAILED, LEDGER, Ledger
-from stagewright.spec import LOAD_ID, LOADED_AT, VALID_FROM, VALID_TO, TableSpec
+from stagewright.plans.ledger import LEDGER, Ledger
+from stagewright.spec import (
+    CURSOR_RESET,
+    FAILED,
+    LOADED_AT,
+    LOAD_ID,
+    VALID_FROM,
+    VALID_TO,
+    TableSpec,
+)
 from stagewright.stores.base import Bucketing, Draft, RowCounter, Store
 
 logger = logging.getLogger(__name__)
@@ -47,7 +55,8 @@ class Stage:
         return self.prefix + table.name
 
     def has(self, table: TableSpec) -> bool:
-        return self.store.has(self.stored_name(table))
+        """Whether the table exists as a stage table, with a column for the stamp."""
+        return self.store.has(self.stored_name(table)) and LOAD_ID in self.rows(table).columns
 
     def declare(
         self, table: TableSpec, with_history: bool = False, buckets: int | None = None
@@ -86,7 +95,9 @@ class Stage:
 
     def position(self, table: TableSpec) -> Position:
         """Where the table's cursor stands. The position is saved on the way."""
-        return self.bookmark(table).advance(self.ledger.cursor_loads() if table.cursor else [])
+        if not (table.cursor and self.has(table)):
+            return Position(table)
+        return self.bookmark(table).advance(cursor_loads(self.ledger.read()))
 
     def reset_cursors(self) -> None:
         """Forget all cursor positions, keeping every row and load. The ledger notes the reset."""
@@ -211,7 +222,7 @@ class Load:
 
     def _target(self, table: TableSpec, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The committed rows to merge into, and the incoming rows in the stored column types."""
-        if self.stage.has(table) and LOAD_ID in self.stage.rows(table).columns:
+        if self.stage.has(table):
             target = self.stage.committed(table)
             return target, fit_to(rows, target.schema)
         return self._stamp(rows).limit(0), rows

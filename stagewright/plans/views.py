@@ -1,16 +1,14 @@
-"""Catalog views over a stage kept in a `Dataset`. They hold no copy, so they are never out of date."""
+"""Views over a stage. They hold no copy, so a load that completes later shows in them at once."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Sequence
 
-from stagewright.operators.actuals import LEDGER_BROADCAST_BYTES, actual_rows_sql
-from stagewright.operators.joins import is_small
 from stagewright.operators.merge import DELETED, LAST_CHANGE
 from stagewright.plans.stage import Stage
 from stagewright.sources.base import select_names
-from stagewright.spec import LOAD_ID, VALID_FROM, VALID_TO, TableSpec
+from stagewright.spec import VALID_FROM, VALID_TO, TableSpec
 
 logger = logging.getLogger(__name__)
 
@@ -29,32 +27,28 @@ def publish_actual_views(
     if not stage.ledger.exists():
         logger.warning("No actual views were made: the stage has no ledger before its first load")
         return []
-    dataset = stage.store
-    by_name = {table.name: table for table in tables if table.key and stage.has(table)}
-    selected = [by_name[name] for name in select_names(by_name, include)]
-    loaded = [table for table in selected if LOAD_ID in stage.rows(table).columns]
-    ledger = dataset.qualified(stage.ledger.name)
-    small_ledger = is_small(stage.ledger.read(), LEDGER_BROADCAST_BYTES)
-    for table in loaded:
-        staged = dataset.qualified(stage.stored_name(table))
-        sql = actual_rows_sql(staged, ledger, table.key, broadcast_ledger=small_ledger)
-        dataset.create_view(actual_view_name(table), sql, f"Current row per key of {table.name}")
-    return [actual_view_name(table) for table in loaded]
-
-
-def _publish_filter(stage: Stage, table: TableSpec, suffix: str, condition: str, comment: str) -> str:
-    name, staged = f"{table.name}_{suffix}", stage.store.qualified(stage.stored_name(table))
-    stage.store.create_view(name, f"SELECT * FROM {staged} WHERE {condition}", comment)
-    return name
+    included = select_names((table.name for table in tables), include)
+    selected = [table for table in tables if table.name in included and table.key and stage.has(table)]
+    for table in selected:
+        view, staged = actual_view_name(table), stage.stored_name(table)
+        comment = f"Current row of each key of {table.name}"
+        stage.store.create_actual_view(view, staged, stage.ledger.name, table.key, comment)
+    return [actual_view_name(table) for table in selected]
 
 
 def publish_open_view(stage: Stage, table: TableSpec) -> str:
-    """Create `<table>_open` over a type-2 history. Unlike an actual view it hides deleted keys."""
+    """Create `<table>_open` over a type-2 history in a `Dataset`. It hides deleted keys."""
     condition = f"{VALID_FROM} IS NOT NULL AND {VALID_TO} IS NULL"
-    return _publish_filter(stage, table, "open", condition, f"Open versions of {table.name}")
+    return _publish_filtered(stage, table, "open", condition)
 
 
 def publish_live_view(stage: Stage, table: TableSpec) -> str:
-    """Create `<table>_live` over a synchronized table, without the rows marked as deleted."""
-    condition = f"{LAST_CHANGE} IS DISTINCT FROM '{DELETED}'"
-    return _publish_filter(stage, table, "live", condition, f"Rows of {table.name} not deleted")
+    """Create `<table>_live` over a synchronized table in a `Dataset`, without the deleted rows."""
+    return _publish_filtered(stage, table, "live", f"{LAST_CHANGE} IS DISTINCT FROM '{DELETED}'")
+
+
+def _publish_filtered(stage: Stage, table: TableSpec, kind: str, condition: str) -> str:
+    name, staged = f"{table.name}_{kind}", stage.store.qualified(stage.stored_name(table))
+    comment = f"The {kind} rows of {table.name}"
+    stage.store.create_view(name, f"SELECT * FROM {staged} WHERE {condition}", comment)
+    return name

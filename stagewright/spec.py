@@ -20,6 +20,18 @@ VALID_FROM = "valid_from"
 VALID_TO = "valid_to"
 SNAPSHOT_AT = "snapshot_at"
 
+# A load's status in the ledger. Any status but COMPLETED hides its rows.
+COMPLETED = 0
+FAILED = 1
+WITHDRAWN = -1
+
+# A load's mode in the ledger. Only an INCREMENTAL load moves a cursor.
+INITIAL = "initial"
+INCREMENTAL = "incremental"
+FULL = "full"
+STREAM = "stream"
+CURSOR_RESET = "cursor_reset"
+
 
 def quarantine_name(name: str) -> str:
     """The table that keeps what was refused by, or removed from, the table of this name."""

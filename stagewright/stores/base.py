@@ -95,6 +95,23 @@ class Store(Source):
     def drop_table(self, name: str) -> None:
         """Forget a table, if it exists."""
 
+    @abstractmethod
+    def create_actual_view(
+        self, name: str, staged: str, ledger: str, key: Sequence[str], comment: str
+    ) -> None:
+        """Create or replace the view of each key's row from its newest completed load."""
+
+    @abstractmethod
+    def drop_view(self, name: str) -> None:
+        """Forget a view, if it exists."""
+
+    def recreate(self, comment: str = "") -> None:
+        """Drop all that the store holds and start it afresh."""
+        for view in self.views():
+            self.drop_view(view)
+        for table in self.tables():
+            self.drop_table(table)
+
     def declare(
         self, name: str, schema: StructType, comment: str = "", bucketing: Bucketing | None = None
     ) -> None:

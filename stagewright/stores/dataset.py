@@ -12,6 +12,8 @@ from pyspark.sql.types import StructField, StructType
 
 from stagewright import files
 from stagewright.functions.literals import columns, quote, sql_text
+from stagewright.operators.actuals import LEDGER_BROADCAST_BYTES, actual_rows_sql
+from stagewright.operators.joins import is_small
 from stagewright.operators.merge import upsert
 from stagewright.operators.schema import added_fields, conform, is_extension, stack
 from stagewright.stores.base import Bucketing, Draft, Store, Tap, untapped
@@ -48,18 +50,10 @@ class Dataset(Store):
         )
         return self
 
-    def recreate(self, comment: str = "") -> Dataset:
-        """Drop all that the dataset holds and start it afresh.
-
-        Views and tables are dropped one by one, because `DROP DATABASE` would also delete the root
-        folder with whatever else lies in it.
-        """
+    def recreate(self, comment: str = "") -> None:
+        """`DROP DATABASE` is avoided: it would delete the root with whatever else lies in it."""
         self.create(comment)
-        for view in self.views():
-            self.spark.sql(f"DROP VIEW IF EXISTS {self.qualified(view)}")
-        for table in self.tables():
-            self.drop_table(table)
-        return self
+        super().recreate()
 
     def reopened(self) -> Dataset:
         """The same dataset as another process would open it, with no memory of earlier writes."""
@@ -108,9 +102,10 @@ class Dataset(Store):
         if bucketing:
             key = ", ".join(quote(part) for part in bucketing.key)
             layout = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {bucketing.buckets} BUCKETS"
+        # A table that a Hive metastore describes in its own terms can never gain a zoneless time.
         self.spark.sql(
             f"CREATE TABLE {self.qualified(name)} ({_column_list(schema.fields)}) "
-            f"USING parquet {layout} COMMENT {sql_text(comment)} "
+            f"USING parquet OPTIONS (skipHiveMetadata true) {layout} COMMENT {sql_text(comment)} "
             f"LOCATION {sql_text(files.qualify(self.spark, path))}"
         )
 
@@ -121,6 +116,16 @@ class Dataset(Store):
             f"WITH SCHEMA EVOLUTION AS {sql}"
         )
 
+    def create_actual_view(
+        self, name: str, staged: str, ledger: str, key: Sequence[str], comment: str
+    ) -> None:
+        small = is_small(self.read(ledger), LEDGER_BROADCAST_BYTES)
+        tables = self.qualified(staged), self.qualified(ledger)
+        self.create_view(name, actual_rows_sql(*tables, key, broadcast_ledger=small), comment)
+
+    def drop_view(self, name: str) -> None:
+        self.spark.sql(f"DROP VIEW IF EXISTS {self.qualified(name)}")
+
     def append(self, name: str, rows: DataFrame, tap: Tap = untapped) -> None:
         description = self._describe(name)
         if not description:

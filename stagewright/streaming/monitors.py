@@ -21,10 +21,9 @@ from stagewright.operators.constraints import (
 from stagewright.operators.joins import lookup
 from stagewright.operators.parents import PARENT
 from stagewright.operators.schema import stack_labelled
-from stagewright.plans.ledger import STREAM
 from stagewright.plans.stage import Stage
 from stagewright.sources.base import Source
-from stagewright.spec import TableSpec
+from stagewright.spec import STREAM, TableSpec
 from stagewright.streaming.sinks import append_unseen, each_batch, unseen_rows
 
 COUNTED_REQUESTS = TableSpec("counted_requests", key=(REQUEST_ID,))

@@ -20,9 +20,8 @@ from stagewright.operators.constraints import CHANGED_AT, OPERATION, REQUEST_ID
 from stagewright.operators.joins import narrowed_to
 from stagewright.operators.merge import fold_in
 from stagewright.plans.history import merge_snapshots
-from stagewright.plans.ledger import STREAM
 from stagewright.plans.stage import Stage
-from stagewright.spec import LOADED_AT, TableSpec
+from stagewright.spec import LOADED_AT, STREAM, TableSpec
 from stagewright.stores.base import Store
 
 ADDED_BY_STREAM = "added_by_stream"
