@@ -34,7 +34,8 @@ def comparable(value: Column, data_type: DataType) -> Column:
         return value
     match data_type:
         case MapType():
-            values = F.transform_values(value, lambda _, item: comparable(item, data_type.valueType))
+            item_type = data_type.valueType
+            values = F.transform_values(value, lambda _, item: comparable(item, item_type))
             return F.sort_array(F.map_entries(values))
         case ArrayType():
             return F.transform(value, lambda item: comparable(item, data_type.elementType))

@@ -51,7 +51,9 @@ def array_literal(values: Iterable[Any], data_type: DataType) -> Column:
     return F.from_json(F.lit(texts), "array<string>").cast(ArrayType(data_type))
 
 
-def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
+def local_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
+) -> DataFrame:
     """A few Python rows as a frame that needs no Python worker and whose size Spark knows."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)

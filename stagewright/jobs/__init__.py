@@ -1,8 +1,8 @@
 """Ready-made jobs over the star. Each takes `(spark, folder)` and returns its result as a frame.
 
-`folder` is an export: one Parquet table per name, as described in `export.py`. It is only read. A job
-that changes tables works on its own copy in the shared folder and returns what it reads back from
-there. For each job whose result is fixed, `sql/` states that result in DuckDB's SQL.
+`folder` is an export: one Parquet table per name, as described in `export.py`. It is only read. A
+job that changes tables works on its own copy in the shared folder and returns what it reads back
+from there. For each job whose result is fixed, `sql/` states that result in DuckDB's SQL.
 """
 
 import inspect
@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 def all_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every job of this package by its name."""
-    modules = (import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__))
+    found = pkgutil.iter_modules(__path__, prefix=f"{__name__}.")
+    modules = (import_module(module.name) for module in found)
     return {
         name: function
         for module in modules

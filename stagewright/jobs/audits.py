@@ -1,4 +1,4 @@
-"""Checks of the stage against the source and against the source's constraints. They write nothing."""
+"""Checks of the stage against the source and against the source's constraints."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stagewright.jobs.export import REQUESTS, STAGE_PREFIX, Export
 from stagewright.operators import constraints, parents, reconcile
 from stagewright.operators.actuals import actual_rows, stale_rows
-from stagewright.operators.schema import stack_labelled
+from stagewright.operators.schema import stack, stack_labelled
 from stagewright.session import in_parallel
 from stagewright.spec import LOAD_ID, TableSpec
 from stagewright.star import CURSOR_TABLES, FACTS, TABLES
@@ -53,12 +53,17 @@ def reconcile_counts(spark: SparkSession, folder: str) -> DataFrame:
 def reconcile_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every key on which a source table and its actual view disagree."""
     export = Export(spark, folder)
-    return _per_table(spark, TABLES, lambda t: reconcile.compare_rows(*_both_sides(export, t), t.key))
+
+    def compare(table: TableSpec) -> DataFrame:
+        return reconcile.compare_rows(*_both_sides(export, table), table.key)
+
+    return _per_table(spark, TABLES, compare)
 
 
 def reconcile_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per creation day, whether source and stage hold the same facts: the ranges to backfill."""
-    days = reconcile.compare_by_day(*_both_sides(Export(spark, folder), FACTS), FACTS.key, "created")
+    source, actual = _both_sides(Export(spark, folder), FACTS)
+    days = reconcile.compare_by_day(source, actual, FACTS.key, "created")
     return days.withColumnRenamed("day", "created_day")
 
 
@@ -70,7 +75,8 @@ def sampled_reconciliation(
 
     def compare(table: TableSpec) -> DataFrame:
         sides = export.read(table.name), export.staged(table)
-        return reconcile.compare_sample(*sides, export.loads, table.key, size, f"{seed}:{table.name}")
+        own_seed = f"{seed}:{table.name}"
+        return reconcile.compare_sample(*sides, export.loads, table.key, size, own_seed)
 
     return _per_table(spark, TABLES, compare)
 
@@ -87,7 +93,7 @@ def missed_changes_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stale_actual_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Facts whose actual row hides a newer one, as a slow full copy or a late commit leaves them."""
+    """Facts whose actual row hides a newer one, as after a slow full copy or a late commit."""
     export = Export(spark, folder)
     return stale_rows(export.staged(FACTS), export.loads, FACTS.key, FACTS.cursor.value).select(
         "id",
@@ -104,17 +110,18 @@ def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
     updates = export.read(REQUESTS).where(F.col(constraints.OPERATION) == "update")
     batches = {STAGE_PREFIX + table.name: (export.staged(table), *table.key) for table in TABLES}
     batches[REQUESTS] = (updates.withColumn(LOAD_ID, F.lit("updates")), *FACTS.key)
-    return stack_labelled(
-        {
-            name: constraints.key_violations(rows, [key], [LOAD_ID]).select(
-                F.col(LOAD_ID).alias("batch_name"),
-                F.coalesce(F.col(key).cast("string"), F.lit("null")).alias("key_value"),
-                "row_count",
-                "variant_count",
-            )
-            for name, (rows, key) in batches.items()
-        }
-    )
+
+    def check(name: str) -> DataFrame:
+        rows, key = batches[name]
+        return constraints.key_violations(rows, [LOAD_ID, key]).select(
+            F.lit(name).alias("table_name"),
+            F.col(LOAD_ID).alias("batch_name"),
+            F.coalesce(F.col(key).cast("string"), F.lit("null")).alias("key_value"),
+            "row_count",
+            "variant_count",
+        )
+
+    return stack(in_parallel(spark, check, batches))
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Recovery drills: loads are stopped or withdrawn on a copy of the stage, to prove it comes through."""
+"""Recovery drills: loads are failed, stopped or withdrawn on a copy of the stage."""
 
 from __future__ import annotations
 
@@ -50,7 +50,7 @@ def table_by_table_append_load(
 def _restart(export: Export, stopped: Stage, strategy: str) -> LoadReport:
     """Load the facts as a new process would, knowing only where the stage is stored."""
     stage = Stage(stopped.store.reopened(), stopped.prefix)
-    return run_load(export.source(), stage, INCREMENTAL, strategy, tables=TABLES, include=[FACTS.name])
+    return run_load(export.source([FACTS]), stage, INCREMENTAL, strategy, tables=TABLES)
 
 
 def restart_append_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,5 +98,6 @@ def rollback_recent_loads(spark: SparkSession, folder: str, count: int = 2) -> D
     for table in TABLES:
         lost = actual_rows(stage.rows_of(table, *withdrawn), export.loads, table.key)
         lost = lost.select(*table.key, F.col(LOAD_ID).alias("withdrawn_load_id"))
-        restored[table] = lost.join(stage.store.read(actual_view_name(table)), list(table.key), "left")
+        shown = stage.store.read(actual_view_name(table))
+        restored[table] = lost.join(shown, list(table.key), "left")
     return star_rows(restored, "withdrawn_load_id", F.col(LOAD_ID).alias("restored_load_id"))

@@ -74,9 +74,9 @@ class Export:
     def read(self, name: str) -> DataFrame:
         return self._files.read(name)
 
-    def source(self) -> FolderSource:
+    def source(self, tables: Sequence[TableSpec] = TABLES) -> FolderSource:
         """The source tables, with the schemas that their files have."""
-        return FolderSource(self.spark, self.folder, [table.name for table in TABLES])
+        return FolderSource(self.spark, self.folder, [table.name for table in tables])
 
     def staged(self, table: TableSpec) -> DataFrame:
         return self.read(STAGE_PREFIX + table.name)
@@ -106,10 +106,11 @@ class Export:
         return Position.after(table, cursor_pairs(loaded, table))
 
     def copy(self, label: str, names: Sequence[str]) -> Dataset:
-        """A scratch dataset that starts with these tables. Files are copied only when written to."""
+        """A scratch dataset that starts with these tables. Each is copied at its first write."""
         dataset = Dataset.scratch(self.spark, label)
         for name in names:
-            dataset.attach(name, self._files.path(name), SCHEMAS.get(name) or self.read(name).schema)
+            schema = SCHEMAS.get(name) or self.read(name).schema
+            dataset.attach(name, self._files.path(name), schema)
         return dataset
 
     def source_copy(self, tables: Sequence[TableSpec] = TABLES) -> Dataset:

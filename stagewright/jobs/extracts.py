@@ -47,7 +47,7 @@ SALES_TABLES = ("region", "nation", "customer", "supplier", "part", "orders", "l
 
 
 def replace_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Replace a stale dictionary in a dataset of its own, twice; one copy remains, of the second."""
+    """Replace a stale dictionary in a dataset of its own, twice; only the second copy remains."""
     export, stage = Export(spark, folder), empty_stage(spark, "replaced")
     stage.store.recreate()
     stage.store.replace(DICT1.name, export.staged(DICT1))
@@ -60,12 +60,12 @@ def custom_query_load(spark: SparkSession, folder: str, limit: int = 3) -> DataF
     """Load the first rows of each dictionary, picked by SQL, as one source of two resources."""
     source, stage = Export(spark, folder).source(), empty_stage(spark, "custom")
     stage.store.recreate()
-    first_rows = f"SELECT * FROM {{}} ORDER BY dict_id LIMIT {int(limit)}".format
-    resources = [
-        query_resource(source, DICT1.name, first_rows(DICT1.name), hints={"modified": "timestamp_ntz"}),
-        query_resource(source, DICT2.name, first_rows(DICT2.name)),
-    ]
-    load_resources(stage, resources)
+
+    def first_rows(table: TableSpec, **hints: str) -> Resource:
+        sql = f"SELECT * FROM {table.name} ORDER BY dict_id LIMIT {int(limit)}"
+        return query_resource(source, table.name, sql, "replace", hints)
+
+    load_resources(stage, [first_rows(DICT1, modified="timestamp_ntz"), first_rows(DICT2)])
     row_no = F.row_number().over(Window.partitionBy("table_name").orderBy("dict_id"))
     loaded = stack_labelled({table.name: stage.rows(table) for table in (DICT1, DICT2)})
     return loaded.select("table_name", row_no.alias("row_no"), *DICT1.columns)
@@ -105,7 +105,7 @@ def _alias_resource(export: Export) -> Resource:
 
 
 def custom_resource(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the aliases that a Python generator finds in the dictionary records, as a child table."""
+    """Load the aliases that a Python generator finds in dictionary records, as a child table."""
     stage = empty_stage(spark)
     load_resources(stage, [_alias_resource(Export(spark, folder))])
     return stage.rows(ALIASES).drop(LOAD_ID)
@@ -145,7 +145,8 @@ def database_to_database_load(spark: SparkSession, folder: str) -> DataFrame:
     Both databases are embedded in this process, so the job needs a `local` master. On a cluster,
     give `run_load` two `JdbcDatabase` objects with the URLs of real servers.
     """
-    source, stage = JdbcDatabase.embedded(spark, "source"), Stage(JdbcDatabase.embedded(spark, "stage"))
+    source = JdbcDatabase.embedded(spark, "source")
+    stage = Stage(JdbcDatabase.embedded(spark, "stage"))
     source.append(FACTS.name, Export(spark, folder).read(FACTS.name))
     modes = (INITIAL, INCREMENTAL, INCREMENTAL)
     runs = [run_load(source, stage, mode, tables=[FACTS]).load_id for mode in modes]

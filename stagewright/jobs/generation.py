@@ -19,7 +19,11 @@ from stagewright.stores.dataset import Dataset
 
 EXPORTED_AT = datetime(2024, 3, 1)
 CHANGED_AT = datetime(2024, 3, 1, 12)
-CHANGED_SHARES = {DICT1.name: Fraction(1, 2), DICT2.name: Fraction(1, 2), FACTS.name: Fraction(3, 10)}
+CHANGED_SHARES = {
+    DICT1.name: Fraction(1, 2),
+    DICT2.name: Fraction(1, 2),
+    FACTS.name: Fraction(3, 10),
+}
 
 
 def setup_datasets(
@@ -43,7 +47,7 @@ def populate_source(
 def modify_source(
     spark: SparkSession, folder: str, at: datetime = CHANGED_AT, seed: int = 0
 ) -> DataFrame:
-    """Change half of each dictionary and three tenths of the facts; return all rows, marking those."""
+    """Change half of each dictionary and three tenths of the facts, and mark them among all."""
     source = Export(spark, folder).source_copy()
     counts = {name: int(size * CHANGED_SHARES[name]) for name, size in table_sizes(source).items()}
     changes = seeding.modify(source, counts, at, seed)
@@ -58,7 +62,11 @@ def populate_star(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
         source.declare(table.name, table.schema, table.comment)
     seeding.populate(source, table_sizes(Export(spark, folder).source()), seed=seed)
     keys = {table.name: source.read(table.name).select(*table.key).toDF("key") for table in TABLES}
-    summary = F.count("*").alias("row_count"), F.min("key").alias("first_key"), F.max("key").alias("last_key")
+    summary = (
+        F.count("*").alias("row_count"),
+        F.min("key").alias("first_key"),
+        F.max("key").alias("last_key"),
+    )
     return stack_labelled({name: rows.agg(*summary) for name, rows in keys.items()})
 
 

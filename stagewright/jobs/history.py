@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stagewright.jobs.export import Export
@@ -28,11 +30,12 @@ def column_change_counts(spark: SparkSession, folder: str) -> DataFrame:
         "dict2_id": "dict2_changed",
         "comments": "comments_changed",
     }
-    return history.change_counts(export.staged(FACTS), export.loads, FACTS.key, counters, "modified")
+    staged = export.staged(FACTS)
+    return history.change_counts(staged, export.loads, FACTS.key, counters, "modified")
 
 
 def scd2_fact_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """Store type-2 history of the facts from their snapshots, which show all that a cursor misses."""
+    """Store type-2 history of the facts from their snapshots, which show what a cursor misses."""
     store = Dataset.scratch(spark, "history")
     merge_snapshots(store, FACTS.name, Export(spark, folder).snapshots(FACTS), FACTS.key)
     return store.read(FACTS.name)
@@ -52,3 +55,11 @@ def snapshot_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The inserts, updates and deletes between successive snapshots of the facts."""
     states = history.States.of(Export(spark, folder).snapshots(FACTS))
     return history.change_feed(states, FACTS.key, "modified")
+
+
+def lookback_coverage(
+    spark: SparkSession, folder: str, hours: Sequence[int] = (0, 1, 6, 24, 72, 168)
+) -> DataFrame:
+    """How many updates between the fact snapshots each lookback would catch, to choose one."""
+    states = history.States.of(Export(spark, folder).snapshots(FACTS))
+    return history.lookback_coverage(states, FACTS.key, "modified", hours)

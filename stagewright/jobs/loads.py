@@ -22,8 +22,6 @@ from stagewright.session import in_parallel
 from stagewright.spec import INCREMENTAL, LOAD_ID, VALID_FROM, VALID_TO, Cursor
 from stagewright.star import CURSOR_TABLES, FACTS, TABLES
 
-CURSOR_TABLE_NAMES = [table.name for table in CURSOR_TABLES]
-
 
 def _with_load_status(rows: DataFrame, stage: Stage) -> DataFrame:
     return stage.ledger.annotate(rows, F.col("status").alias("load_status"))
@@ -63,7 +61,13 @@ def incremental_merge_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_entry_point(spark: SparkSession, folder: str) -> DataFrame:
     """Call `run_load` in each mode and with a bad strategy; report the stage's size after each."""
-    calls = [(), (INCREMENTAL,), ("initial", "merge"), (INCREMENTAL, "merge"), (INCREMENTAL, "replace")]
+    calls = [
+        (),
+        ("incremental",),
+        ("initial", "merge"),
+        ("incremental", "merge"),
+        ("incremental", "replace"),
+    ]
     source, stage = Export(spark, folder).source(), empty_stage(spark)
     outcomes = []
     for call_no, arguments in enumerate(calls, 1):
@@ -83,13 +87,10 @@ def reset_cursor_and_reload(spark: SparkSession, folder: str) -> DataFrame:
     Returns the added rows; `staged_before` marks those whose key and stamp the stage already had.
     """
     export = Export(spark, folder)
-    source, stage = export.source(), export.stage_copy(CURSOR_TABLES)
+    source, stage = export.source(CURSOR_TABLES), export.stage_copy(CURSOR_TABLES)
     before = {table: stage.committed(table) for table in CURSOR_TABLES}
     stage.reset_cursors()
-    runs = [
-        run_load(source, stage, INCREMENTAL, tables=TABLES, include=CURSOR_TABLE_NAMES).load_id
-        for _ in range(2)
-    ]
+    runs = [run_load(source, stage, INCREMENTAL, tables=TABLES).load_id for _ in range(2)]
     added = {}
     for table in CURSOR_TABLES:
         pair = [*table.key, "modified"]
@@ -104,7 +105,7 @@ def incremental_with_inserts(spark: SparkSession, folder: str) -> DataFrame:
     tables = [replace(table, cursor=cursor) for table in CURSOR_TABLES]
     export = Export(spark, folder)
     stage = export.stage_copy(tables)
-    report = run_load(export.source(), stage, INCREMENTAL, tables=tables, include=CURSOR_TABLE_NAMES)
+    report = run_load(export.source(tables), stage, INCREMENTAL, tables=tables)
     added = {table: stage.rows_of(table, report.load_id) for table in tables}
     return star_rows(added, cursor.value.alias("cursor_at"))
 
@@ -133,6 +134,7 @@ def catch_up_in_batches(spark: SparkSession, folder: str, batches: int = 10) ->
     for number, load in enumerate(catch_up(facts, stage, FACTS, batch_rows), 1):
         backlog -= load.row_counts[FACTS.name]
         progress.append((load.id, number, backlog))
+    steps = local_frame(spark, progress, "load_id string, round_no int, rows_left bigint")
     return (
         stage.committed(FACTS)
         .groupBy(LOAD_ID)
@@ -141,7 +143,7 @@ def catch_up_in_batches(spark: SparkSession, folder: str, batches: int = 10) ->
             F.min("modified").alias("first_modified"),
             F.max("modified").alias("last_modified"),
         )
-        .join(local_frame(spark, progress, "load_id string, round_no int, rows_left bigint"), LOAD_ID)
+        .join(steps, LOAD_ID)
         .select("round_no", "row_count", "first_modified", "last_modified", "rows_left")
     )
 

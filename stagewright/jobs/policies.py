@@ -55,7 +55,7 @@ def load_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Reload only the facts; show that their mark is gone and the other tables are as they were."""
     export = Export(spark, folder)
     stage = export.stage_copy()
-    run_load(export.source(), stage, INITIAL, tables=TABLES, include=[FACTS.name])
+    run_load(export.source(), stage, tables=TABLES, include=[FACTS.name])
     summaries = {
         table.name: stage.committed(table).agg(
             F.count("*").alias("row_count"), stage.position(table).mark_literal.alias("mark")

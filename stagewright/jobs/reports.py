@@ -31,7 +31,8 @@ def count_tables(
     publish_actual_views(stage, TABLES)
     datasets = {"source": export.source_copy(), "stage": stage.store}
     counts = {name: count_relations(d, include, include_views) for name, d in datasets.items()}
-    return stack_labelled(counts, "dataset").select("relation_name", "dataset", "is_view", "row_count")
+    listed = stack_labelled(counts, "dataset")
+    return listed.select("relation_name", "dataset", "is_view", "row_count")
 
 
 def count_modified(spark: SparkSession, folder: str, include: Collection[str] = ()) -> DataFrame:
@@ -57,7 +58,7 @@ def load_ledger_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_view_growth(spark: SparkSession, folder: str) -> DataFrame:
-    """Per table and day, about how many keys were loaded and how large the actual view had grown."""
+    """Per table and day, about how many keys were loaded and how large the actual view was."""
     export = Export(spark, folder)
     return monitoring.view_growth(_staged(export), export.loads)
 

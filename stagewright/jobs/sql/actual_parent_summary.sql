@@ -18,7 +18,8 @@ dict2_actual AS (
     ORDER BY dict_id, inserted_at DESC, load_id DESC
 ),
 links AS (
-    SELECT 'dict1_id' AS parent_column, dict1_id AS parent_id, id, created, modified FROM fact_actual
+    SELECT 'dict1_id' AS parent_column, dict1_id AS parent_id, id, created, modified
+    FROM fact_actual
     UNION ALL
     SELECT 'dict2_id', dict2_id, id, created, modified FROM fact_actual
 ),

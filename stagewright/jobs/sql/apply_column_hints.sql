@@ -20,7 +20,8 @@ converted AS (
     SELECT record_id, name,
         if(name = 'dict_id' AND (kind = 'integer' OR regexp_full_match(text, '\d+')),
             TRY_CAST(text AS BIGINT), NULL) AS integer_value,
-        if(name <> 'dict_id' AND kind = 'timestamp', TRY_CAST(text AS TIMESTAMP), NULL) AS time_value
+        if(name <> 'dict_id' AND kind = 'timestamp', TRY_CAST(text AS TIMESTAMP), NULL)
+            AS time_value
     FROM fields
     WHERE name IN ('dict_id', 'created', 'modified') AND kind <> 'null'
 )

@@ -27,7 +27,8 @@ SELECT record_id, batch_no,
     max(string_value) FILTER (name = 'comments') AS comments,
     max(string_value) FILTER (name = 'channel') AS channel,
     max(integer_value) FILTER (name = 'priority') AS priority,
-    max(TRY_CAST(text AS DOUBLE)) FILTER (name = 'weight' AND kind IN ('integer', 'float')) AS weight,
+    max(TRY_CAST(text AS DOUBLE)) FILTER (name = 'weight' AND kind IN ('integer', 'float'))
+        AS weight,
     max(text = 'true') FILTER (name = 'reviewed' AND kind = 'boolean') AS reviewed
 FROM objects LEFT JOIN typed USING (record_id)
 WHERE resource = 'table_data'

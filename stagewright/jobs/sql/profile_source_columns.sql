@@ -1,5 +1,7 @@
 -- Counts and text lengths of every source column.
-WITH profiles (table_name, column_name, column_no, data_type, total, filled, different, low, high) AS (
+WITH profiles (
+    table_name, column_name, column_no, data_type, total, filled, different, low, high
+) AS (
     SELECT 'dict1_data', 'dict_id', 1, 'bigint', count(*), count(dict_id),
         count(DISTINCT dict_id), NULL, NULL FROM dict1_data
     UNION ALL

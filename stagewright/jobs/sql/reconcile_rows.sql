@@ -25,7 +25,8 @@ actual AS (
 ),
 compared AS (
     SELECT table_name, id, load_id,
-        CASE WHEN actual.id IS NULL THEN 'missing' WHEN source.id IS NULL THEN 'extra' END AS absence,
+        CASE WHEN actual.id IS NULL THEN 'missing' WHEN source.id IS NULL THEN 'extra' END
+            AS absence,
         concat_ws(',',
             if(source.dict_value IS DISTINCT FROM actual.dict_value, 'dict_value', NULL),
             if(source.dict1_id IS DISTINCT FROM actual.dict1_id, 'dict1_id', NULL),

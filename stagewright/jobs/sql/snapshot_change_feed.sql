@@ -24,7 +24,8 @@ changes AS (
             if(earlier.dict2_id IS DISTINCT FROM later.dict2_id, 'dict2_id', NULL),
             if(earlier.comments IS DISTINCT FROM later.comments, 'comments', NULL),
             if(earlier.created IS DISTINCT FROM later.created, 'created', NULL),
-            if(earlier.modified IS DISTINCT FROM later.modified, 'modified', NULL)) AS changed_columns,
+            if(earlier.modified IS DISTINCT
+            FROM later.modified, 'modified', NULL)) AS changed_columns,
         coalesce(later.modified > earlier.modified, later.modified IS NOT NULL) AS cursor_advanced
     FROM later JOIN earlier USING (snapshot_at, id)
     WHERE changed_columns <> ''

@@ -12,8 +12,9 @@ committed AS (
     WHERE status = 0
 ),
 days AS (
-    SELECT unnest(generate_series(min(inserted_at::DATE), max(inserted_at::DATE), INTERVAL 1 DAY))::DATE
-        AS day, max(inserted_at::DATE) AS last_day
+    SELECT unnest(
+        generate_series(min(inserted_at::DATE), max(inserted_at::DATE), INTERVAL 1 DAY)
+    )::DATE AS day, max(inserted_at::DATE) AS last_day
     FROM stage_loads WHERE status = 0
 ),
 names (table_name) AS (

@@ -1,6 +1,7 @@
 -- Parents that requests name and the dictionaries lack.
 WITH links AS (
-    SELECT 'dict1_id' AS parent_column, dict1_id AS parent_id, change_id, received_at FROM table_data_changes
+    SELECT 'dict1_id' AS parent_column, dict1_id AS parent_id, change_id, received_at
+    FROM table_data_changes
     UNION ALL
     SELECT 'dict2_id', dict2_id, change_id, received_at FROM table_data_changes
 ),

@@ -28,9 +28,9 @@ def stream_append_load(spark: SparkSession, folder: str) -> DataFrame:
 def stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the facts current from the update requests; return them with the request that won."""
     export = Export(spark, folder)
-    source = export.source_copy([FACTS])
-    replay(_request_deliveries(export), lambda stream: sinks.apply_updates(stream, source, FACTS))
-    return source.read(FACTS.name).select(*FACTS.columns, REQUEST_ID)
+    facts = sinks.updated_table(export.source_copy([FACTS]), FACTS)
+    replay(_request_deliveries(export), lambda stream: sinks.apply_updates(stream, facts))
+    return facts.read().select(*FACTS.columns, REQUEST_ID)
 
 
 def stream_scd2(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,11 +42,12 @@ def stream_scd2(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_actual_view(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep a stored copy of the actual facts as staged rows arrive, so readers skip the versions."""
-    export, store = Export(spark, folder), Dataset.scratch(spark, "marts")
+    """Keep a stored copy of the actual facts as staged rows arrive, for readers to use instead."""
+    export = Export(spark, folder)
+    facts = sinks.actual_table(Dataset.scratch(spark, "marts"), FACTS, export.ledger)
     deliveries = in_mixed_deliveries(export.staged(FACTS), [*FACTS.key, LOAD_ID])
-    replay(deliveries, lambda stream: sinks.keep_actual_rows(stream, export.ledger, store, FACTS))
-    return store.read(FACTS.name)
+    replay(deliveries, lambda stream: sinks.keep_current(stream, facts))
+    return facts.read()
 
 
 def stream_change_counts(spark: SparkSession, folder: str) -> DataFrame:

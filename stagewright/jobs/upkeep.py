@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagewright.functions.literals import local_frame, zoneless
-from stagewright.jobs.export import Export, loaded_by
+from stagewright.jobs.export import Export, loaded_by, star_rows
 from stagewright.operators.merge import LAST_CHANGE
 from stagewright.operators.schema import stack_labelled
 from stagewright.plans import maintenance
@@ -16,12 +16,12 @@ from stagewright.plans.inventory import count_relations
 from stagewright.plans.views import publish_actual_views, publish_live_view
 from stagewright.session import in_parallel
 from stagewright.spec import FULL, LOAD_ID, quarantine_name
-from stagewright.star import FACTS, TABLES
+from stagewright.star import CURSOR_TABLES, FACTS, TABLES
 from stagewright.stores.dataset import Dataset
 
 
 def full_sync_with_deletes(spark: SparkSession, folder: str) -> DataFrame:
-    """Make the current facts equal to the source, marking deletes; return all with their outcome."""
+    """Make the current facts equal to the source, marking deletes; return each outcome."""
     export = Export(spark, folder)
     stage = export.stage_copy([FACTS])
     with stage.begin(FULL) as load:
@@ -31,6 +31,15 @@ def full_sync_with_deletes(spark: SparkSession, folder: str) -> DataFrame:
     return stage.rows(FACTS).select(*FACTS.columns, outcome.alias("outcome"), loaded_by(load.id))
 
 
+def repair_missed_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the inserts and updates that the cursors missed, rewriting nothing; return them."""
+    export = Export(spark, folder)
+    stage = export.stage_copy(CURSOR_TABLES)
+    with stage.begin(FULL) as load:
+        in_parallel(spark, lambda table: load.repair(table, export.read(table.name)), CURSOR_TABLES)
+    return star_rows({table: stage.rows_of(table, load.id) for table in CURSOR_TABLES})
+
+
 def replace_created_range(
     spark: SparkSession,
     folder: str,

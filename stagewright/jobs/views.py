@@ -36,7 +36,9 @@ def create_actual_views(spark: SparkSession, folder: str) -> DataFrame:
     return shown.withColumnRenamed("table_name", "view_name")
 
 
-def actual_as_of(spark: SparkSession, folder: str, time: datetime = datetime(2024, 2, 15)) -> DataFrame:
+def actual_as_of(
+    spark: SparkSession, folder: str, time: datetime = datetime(2024, 2, 15)
+) -> DataFrame:
     """What the three actual views showed at an earlier time, which later loads cannot change."""
     export = Export(spark, folder)
     loads = completed_loads(export.ledger, until=time)
@@ -63,4 +65,6 @@ def point_in_time_join(spark: SparkSession, folder: str) -> DataFrame:
     """Every staged fact version with the parents' text as it stood when the version was loaded."""
     export = Export(spark, folder)
     joined = parents.point_in_time_join(export.staged_star(), export.loads, FACTS, _parent_values())
-    return joined.select("id", LOAD_ID, LOADED_AT, "dict1_id", "dict1_value", "dict2_id", "dict2_value")
+    return joined.select(
+        "id", LOAD_ID, LOADED_AT, "dict1_id", "dict1_value", "dict2_id", "dict2_value"
+    )

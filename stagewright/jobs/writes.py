@@ -29,7 +29,8 @@ def validate_and_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     export, store = Export(spark, folder), Dataset.scratch(spark, "requests")
     writes.split_requests(export.read(REQUESTS), FACTS, export.source_copy(), store, REQUESTS)
     stored = {"clean": store.read(REQUESTS), "quarantine": store.read(quarantine_name(REQUESTS))}
-    return stack_labelled(stored, "stored_in").select(REQUEST_ID, VERDICT, "stored_in", "deliveries")
+    read_back = stack_labelled(stored, "stored_in")
+    return read_back.select(REQUEST_ID, VERDICT, "stored_in", "deliveries")
 
 
 def insert_with_defaults(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +62,7 @@ def upsert_change_batch(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_composite_key(
     spark: SparkSession, folder: str, shipped_from: datetime = datetime(2000, 1, 1)
 ) -> DataFrame:
-    """Upsert the line items shipped from a day on into the earlier ones, by order and line number."""
+    """Upsert the line items shipped from a day on into the earlier ones, by order and line."""
     items, store = Export(spark, folder).read(LINE_ITEMS.name), Dataset.scratch(spark, "sales")
     is_recent = (LINE_ITEMS.cursor.value >= zoneless(shipped_from)).eqNullSafe(True)
     store.replace(LINE_ITEMS.name, items.where(~is_recent))

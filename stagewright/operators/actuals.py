@@ -50,7 +50,8 @@ def latest_per_key(
     Spark applies the limit before the shuffle too, so a hot key sends one row per input task.
     """
     newest_first = Window.partitionBy(*columns(key)).orderBy(*(F.desc(part) for part in order))
-    return rows.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1").drop("_rank")
+    ranked = rows.withColumn("_rank", F.row_number().over(newest_first))
+    return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
 def actual_rows(staged: DataFrame, loads: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -95,7 +96,9 @@ def actual_rows_with_load_count(
     )
 
 
-def stale_rows(staged: DataFrame, loads: DataFrame, key: Sequence[str], cursor: Column) -> DataFrame:
+def stale_rows(
+    staged: DataFrame, loads: DataFrame, key: Sequence[str], cursor: Column
+) -> DataFrame:
     """The keys whose actual row has a smaller cursor than a version that it hides.
 
     The structs `actual` and `newest` give the `load_id` and `cursor` of both versions.
@@ -111,7 +114,9 @@ def stale_rows(staged: DataFrame, loads: DataFrame, key: Sequence[str], cursor:
     )
 
 
-def compacted(staged: DataFrame, loads: DataFrame, key: Sequence[str], cutoff: datetime) -> DataFrame:
+def compacted(
+    staged: DataFrame, loads: DataFrame, key: Sequence[str], cutoff: datetime
+) -> DataFrame:
     """The fewest rows that give the same actual rows as of any time from `cutoff` on."""
     later_load = F.when(F.col(LOADED_AT) > zoneless(cutoff), F.col(LOAD_ID))
     rows = with_load_time(staged, loads).withColumn("_later_load", later_load)

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stagewright.files import materialize
 from stagewright.functions.compare import all_of, any_null, comparable_columns
 from stagewright.functions.literals import column, columns
 from stagewright.operators.joins import lookup
@@ -22,19 +23,26 @@ VERDICT = "verdict"
 ACCEPTED = "ok"
 
 
-def key_violations(rows: DataFrame, key: Sequence[str], batch: Sequence[str] = ()) -> DataFrame:
-    """The keys that are null or occur more than once within a batch.
+def violating_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys that hold a null or occur more than once, each with its `row_count`."""
+    counts = rows.groupBy(columns(key)).agg(F.count("*").alias("row_count"))
+    return counts.where((F.col("row_count") > 1) | any_null(key))
 
-    `row_count` counts a key's rows and `variant_count` the different ones among them.
+
+def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """`violating_keys`, with the number of different rows under each in `variant_count`.
+
+    The offenders are found from the key columns alone. Only their rows are compared in full.
     """
-    group = [*batch, *key]
-    content = comparable_columns(field for field in rows.schema if field.name not in group)
+    offenders = materialize(violating_keys(rows, key).select(F.struct(*columns(key)).alias("_key")))
+    keyed = rows.withColumn("_key", F.struct(*columns(key)))
     return (
-        rows.groupBy(*columns(group), *content)
+        lookup(keyed, offenders, ["_key"], "left_semi")
+        .groupBy("_key", *comparable_columns(f for f in rows.schema if f.name not in key))
         .agg(F.count("*").alias("_copies"))
-        .groupBy(*columns(group))
+        .groupBy("_key")
         .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("variant_count"))
-        .where((F.col("row_count") > 1) | any_null(key))
+        .select("_key.*", "row_count", "variant_count")
     )
 
 
@@ -44,7 +52,7 @@ def required_by_operation(table: TableSpec) -> dict[str, list[str]]:
 
 
 def null_counts(requests: DataFrame, table: TableSpec) -> DataFrame:
-    """Per operation and required column: the requests, those with a null, and the first of these."""
+    """Per operation and required column: the requests, those with a null, and the first such."""
     checks = []
     for operation, required in required_by_operation(table).items():
         applies = F.col(OPERATION) == operation

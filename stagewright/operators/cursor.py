@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stagewright.functions.compare import comparable_columns
-from stagewright.functions.literals import columns, typed_literal
+from stagewright.functions.literals import column, columns, typed_literal
 from stagewright.operators.joins import broadcast_if_small
 from stagewright.operators.schema import stack
 from stagewright.spec import COMPLETED, CURSOR_RESET, INCREMENTAL, LOAD_ID, TableSpec
@@ -17,6 +17,14 @@ from stagewright.spec import COMPLETED, CURSOR_RESET, INCREMENTAL, LOAD_ID, Tabl
 CURSOR = "_cursor"
 IDENTITY = "_identity"
 
+_BACKLOG_COUNTS = (
+    "keys_at_mark",
+    "pending_above",
+    "pending_ties",
+    "pending_late",
+    "null_cursor_rows",
+)
+
 
 def cursor_loads(ledger: DataFrame) -> list[str]:
     """The completed incremental loads since the cursors were last reset, oldest first.
@@ -81,6 +89,8 @@ class Position:
         cursor = self.table.cursor.value
         if self.mark is None:
             return source.where(cursor.isNotNull())
+        if self.table.cursor.day_column:
+            source = source.where(column(self.table.cursor.day_column) >= self.floor.cast("date"))
         return (
             source.where(cursor >= self.floor)
             .withColumns({IDENTITY: _identity(source, self.table), CURSOR: cursor})
@@ -99,8 +109,7 @@ class Position:
         if self.mark is not None:
             at_mark = self.seen.where(F.col(CURSOR) == mark)
             parts.append(at_mark.select(F.lit("keys_at_mark").alias("kind")))
-        kinds = ("keys_at_mark", "pending_above", "pending_ties", "pending_late", "null_cursor_rows")
         return stack(parts).agg(
             mark.cast(source.select(cursor).schema[0].dataType).alias("mark"),
-            *(F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds),
+            *(F.count_if(F.col("kind") == kind).alias(kind) for kind in _BACKLOG_COUNTS),
         )

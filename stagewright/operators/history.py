@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructField, TimestampNTZType
 
 from stagewright.functions.compare import differing_fields, same_field, same_fields
 from stagewright.functions.literals import array_literal, columns
+from stagewright.functions.times import seconds_between
 from stagewright.operators.actuals import RECENCY, with_load_time
 from stagewright.operators.schema import stack
 from stagewright.operators.skew import without_hot_repeats
@@ -162,6 +164,7 @@ def change_feed(states: States, key: Sequence[str], cursor: str) -> DataFrame:
         F.when(F.col("_leaves"), "delete"),
     )
     change = F.col("change_type")
+    is_update = change == "update"
     advanced = now[cursor].isNotNull() & (before[cursor].isNull() | (before[cursor] < now[cursor]))
     return (
         states.rows.withColumns(neighbours)
@@ -172,12 +175,44 @@ def change_feed(states: States, key: Sequence[str], cursor: str) -> DataFrame:
             *columns(key),
             change,
             *columns(field.name for field in tracked),
-            F.when(change == "update", differing_fields(before, now, tracked)).alias("changed_columns"),
-            F.when(change == "update", advanced).alias("cursor_advanced"),
+            F.when(is_update, differing_fields(before, now, tracked)).alias("changed_columns"),
+            F.when(is_update, advanced).alias("cursor_advanced"),
         )
     )
 
 
+def lookback_coverage(
+    states: States, key: Sequence[str], cursor: str, hours: Sequence[int]
+) -> DataFrame:
+    """For each lookback: how many updates a cursor load of every state would catch.
+
+    Each load starts from the greatest cursor of the states before it. An update that leaves the
+    cursor as it was, or null, escapes any lookback.
+    """
+    state, stamp, before = F.col(_STATE), F.col(cursor), F.col("_before")
+    greatest = dict(states.rows.groupBy(state).agg(F.max(stamp)).collect())
+    stamps = (greatest.get(number) or datetime.min for number in range(len(states.times)))
+    mark = F.get(array_literal(accumulate(stamps, max), TimestampNTZType()), state - 1)
+
+    tracked = _tracked(states.rows, key)
+    in_time = Window.partitionBy(*columns(key)).orderBy(state)
+    earlier = F.lag(_values([states.rows.schema[_STATE], *tracked])).over(in_time)
+    is_update = (before[_STATE] == state - 1) & ~same_fields(before, _values(tracked), tracked)
+    behind = F.when(~stamp.eqNullSafe(before[cursor]), seconds_between(stamp, mark))
+    options = [
+        F.struct(
+            F.lit(lookback).alias("lookback_hours"),
+            F.count("*").alias("updates"),
+            F.count_if(behind <= lookback * 3600).alias("caught"),
+            F.count_if(behind > lookback * 3600).alias("too_late"),
+            F.count_if(behind.isNull()).alias("unstamped"),
+        )
+        for lookback in hours
+    ]
+    updates = states.rows.withColumn("_before", earlier).where(is_update)
+    return updates.agg(F.array(*options).alias("options")).select(F.inline("options"))
+
+
 def _with_predecessor(staged: DataFrame, loads: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each key's rows, repeats once, with the row of the load before in `_before`."""
     rows = with_load_time(without_hot_repeats(staged, key), loads)

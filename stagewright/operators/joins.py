@@ -7,21 +7,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stagewright.functions.compare import all_of
 from stagewright.functions.literals import column, columns
 from stagewright.operators.skew import SALT, salted
+from stagewright.spec import VALID_FROM, VALID_TO
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The stored size of all that a frame reads. An input of unknown size counts as huge."""
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (inputs.apply(number).stats().sizeInBytes() for number in range(inputs.size()))
+    return sum(int(str(size)) for size in sizes)
 
 
 def is_small(rows: DataFrame, limit: int | None = None) -> bool:
-    """Whether all that a frame reads is within `limit` bytes, by default Spark's broadcast threshold.
+    """Whether a frame's `input_bytes` are within `limit`, by default Spark's broadcast threshold.
 
     That bounds a frame which only filters, aggregates or looks up its input, where Spark's own
-    estimate of a join is the product of its sides. An input of unknown size is never small.
+    estimate of a join is the product of its sides.
     """
     if limit is None:
         limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    sizes = (inputs.apply(number).stats().sizeInBytes() for number in range(inputs.size()))
-    return sum(int(str(size)) for size in sizes) <= limit
+    return input_bytes(rows) <= limit
 
 
 def broadcast_if_small(rows: DataFrame, limit: int | None = None) -> DataFrame:
@@ -61,37 +68,45 @@ def lookup_as_of(
     rows: DataFrame,
     versions: DataFrame,
     key: Sequence[str],
-    order: Sequence[str],
+    time: str,
     like: DataFrame | None = None,
 ) -> DataFrame:
-    """Add to each row the values of its key's latest version at or before the row's time.
+    """Add to each row the values of the version of its key that was valid at the row's `time`.
 
-    `order` names the time column of both sides, then the columns that rank versions of equal time.
-    Both sides are sorted into one timeline per key and the values are carried forward, so the work
-    grows with rows plus versions and never with their product. Hot keys are `salted`.
+    A key's versions follow each other without gaps, each from `valid_from` until `valid_to`. Small
+    versions are broadcast. Otherwise both sides are sorted into one timeline per `salted` key and
+    the values are carried forward, so the work grows with rows plus versions, not their product.
     """
-    time = order[0]
-    values = [name for name in versions.columns if name not in (*key, *order)]
-    events = versions.select(
-        *columns([*key, time]),
-        F.struct(*columns(order)).alias("_rank"),
-        F.struct(*columns(values)).alias("_version"),
-    )
+    start, end, moment = F.col(VALID_FROM), F.col(VALID_TO), column(time)
+    values = [name for name in versions.columns if name not in (*key, VALID_FROM, VALID_TO)]
+    versions = versions.where(~start.eqNullSafe(end))
+    if is_small(versions):
+        ranges = versions.withColumnsRenamed({part: f"_{part}" for part in key})
+        same_key = all_of(column(part) == column(f"_{part}") for part in key)
+        is_valid = same_key & (start <= moment) & (end.isNull() | (moment < end))
+        joined = rows.join(F.broadcast(ranges), is_valid, "left")
+        return joined.select(columns(rows.columns + values))
+
+    new_values = F.struct(*columns(values)).alias("_new")
+    events = versions.select(*columns(key), start.alias(time), new_values)
     probes, events, salted_key = salted(rows, events, key, like)
+    is_probe = F.col("_new").isNull()
     so_far = (
         Window.partitionBy(*columns(salted_key))
-        .orderBy(column(time), F.asc_nulls_last("_rank"))
+        .orderBy(moment, is_probe)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
         probes.unionByName(events, allowMissingColumns=True)
-        .withColumn("_current", F.last("_version", ignorenulls=True).over(so_far))
-        .where(F.col("_rank").isNull())
+        .withColumn("_current", F.last("_new", ignorenulls=True).over(so_far))
+        .where(is_probe)
         .select(*columns(rows.columns), "_current.*")
     )
 
 
-def side_by_side(old: DataFrame, new: DataFrame, key: Sequence[str], how: str = "full") -> DataFrame:
+def side_by_side(
+    old: DataFrame, new: DataFrame, key: Sequence[str], how: str = "full"
+) -> DataFrame:
     """One row per key, with the other columns of each side in the structs `old` and `new`.
 
     A struct is null where that side lacks the key. Each side must hold a key once.

@@ -90,11 +90,13 @@ def update_by_key(target: DataFrame, changes: DataFrame, key: Sequence[str]) ->
 def replace_where(
     target: DataFrame, batch: DataFrame, key: Sequence[str], within: Column
 ) -> DataFrame:
-    """Put the batch in place of the target rows that are `within` a range or share a key with it."""
+    """Put the batch in place of the target rows that are `within` a range or have its keys."""
     return upsert(target.where(~within.eqNullSafe(True)), batch, key)
 
 
-def synchronize(target: DataFrame, source: DataFrame, key: Sequence[str], load_id: str) -> DataFrame:
+def synchronize(
+    target: DataFrame, source: DataFrame, key: Sequence[str], load_id: str
+) -> DataFrame:
     """Bring a target with one row per key in line with a full read of the source.
 
     A row that changes is stamped with `load_id`, and `last_change` tells how: 'inserted', 'updated'

@@ -126,7 +126,7 @@ def volume_anomalies(staged: Staged, loads: DataFrame, tolerance: float) -> Data
 def growth_forecast(staged: Staged, loads: DataFrame, horizons: Sequence[int]) -> DataFrame:
     """Per table and horizon in days: a least-squares line through the table's daily size, extended.
 
-    Every calendar day from the first load to the last is a point, whether or not a load ended on it.
+    Every calendar day from the first load to the last is a point, days without a load too.
     """
     calendar = (
         loads.select(_load_day())
@@ -153,7 +153,6 @@ def growth_forecast(staged: Staged, loads: DataFrame, horizons: Sequence[int]) -
             (F.avg("size") + slope * (F.max("day") - F.avg("day"))).alias("fitted_now"),
         )
         .withColumn("horizon_days", F.explode(F.lit(list(horizons))))
-        .select(
-            "table_name", "horizon_days", "current_rows", "rows_per_day", forecast.alias("forecast_rows")
-        )
+        .withColumn("forecast_rows", forecast)
+        .select("table_name", "horizon_days", "current_rows", "rows_per_day", "forecast_rows")
     )

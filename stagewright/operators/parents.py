@@ -1,7 +1,7 @@
 """Facts together with their dictionaries on the stage, where no constraint ties them.
 
-The functions take the staged rows of every table by name, and the completed loads. One parent may be
-named by a third of all facts, so each join to a dictionary goes through `lookup`.
+The functions take the staged rows of every table by name, and the completed loads. One parent may
+be named by a third of all facts, so each join to a dictionary goes through `lookup`.
 """
 
 from __future__ import annotations
@@ -14,18 +14,21 @@ from pyspark.sql import functions as F
 from stagewright.files import materialize
 from stagewright.functions.literals import column, columns
 from stagewright.functions.times import whole_seconds_between
-from stagewright.operators.actuals import RECENCY, actual_rows, rows_of_loads, with_load_time
+from stagewright.operators.actuals import actual_rows, rows_of_loads, with_load_time
 from stagewright.operators.constraints import parent_keys
+from stagewright.operators.history import version_history
 from stagewright.operators.joins import lookup, lookup_as_of
 from stagewright.operators.schema import stack, stack_labelled
-from stagewright.operators.skew import without_hot_repeats
+from stagewright.session import in_parallel
 from stagewright.spec import LOADED_AT, LOAD_ID, ForeignKey, TableSpec
 
 Tables = Mapping[str, DataFrame]
 PARENT = ("parent_column", "parent_id")
 
 
-def per_link(facts: TableSpec, details: Callable[[ForeignKey], list[Column]] | None = None) -> Column:
+def per_link(
+    facts: TableSpec, details: Callable[[ForeignKey], list[Column]] | None = None
+) -> Column:
     """Turns a fact into one row per foreign key: `parent_column`, `parent_id` and any details."""
     return F.inline(
         F.array(
@@ -57,14 +60,19 @@ def point_in_time_join(
     staged: Tables, loads: DataFrame, facts: TableSpec, values: Mapping[str, Column]
 ) -> DataFrame:
     """Every fact version with the values that its parents had on the stage when it was loaded."""
+
+    def changes_of(link: ForeignKey) -> DataFrame:
+        """Most staged entries repeat the value before them; the few that do not are stored."""
+        entries = parent_keys(link, staged[link.parent.name], F.col(LOAD_ID), values[link.column])
+        history = version_history(entries, loads, [link.column])
+        return materialize(history.drop("version_no", LOAD_ID))
+
     links = [link.column for link in facts.foreign_keys]
     versions = staged[facts.name].select(columns([*facts.key, LOAD_ID, *links])).distinct()
     joined = with_load_time(versions, loads)
-    for link in facts.foreign_keys:
-        entries = without_hot_repeats(staged[link.parent.name], link.parent.key)
-        entries = with_load_time(entries, loads)
-        entries = parent_keys(link, entries, *columns(RECENCY), values[link.column])
-        joined = lookup_as_of(joined, entries, [link.column], RECENCY, like=staged[facts.name])
+    histories = in_parallel(loads.sparkSession, changes_of, facts.foreign_keys)
+    for link, changes in zip(links, histories):
+        joined = lookup_as_of(joined, changes, [link], LOADED_AT, like=staged[facts.name])
     return joined
 
 
@@ -95,7 +103,8 @@ def late_parents(staged: Tables, loads: DataFrame, facts: TableSpec) -> DataFram
     """The parents staged later than a fact version that names them, or never, and the wait."""
     joined = with_load_time(staged[facts.name], loads)
     for link in facts.foreign_keys:
-        arrivals = parent_keys(link, with_load_time(staged[link.parent.name], loads), F.col(LOADED_AT))
+        entries = with_load_time(staged[link.parent.name], loads)
+        arrivals = parent_keys(link, entries, F.col(LOADED_AT))
         first = arrivals.groupBy(link.column).agg(F.min(LOADED_AT).alias(f"_{link.column}"))
         joined = lookup(joined, first, [link.column], like=staged[facts.name])
     links = per_link(facts, lambda link: [column(f"_{link.column}").alias("first_staged")])

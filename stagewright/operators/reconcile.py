@@ -31,7 +31,7 @@ def _sides_agree(source: DataFrame, key: Sequence[str]) -> Column:
 def compare_counts(
     source: DataFrame, staged: DataFrame, loads: DataFrame, key: Sequence[str]
 ) -> DataFrame:
-    """One row: the sizes of source, stage and actual view. Missing and extra keys can cancel out."""
+    """One row: the sizes of source, stage and actual view. Missing and extra keys may cancel."""
     sizes = [
         source.agg(F.count("*").alias("source_rows")),
         rows_of_loads(staged, loads).agg(
@@ -64,14 +64,22 @@ def compare_rows(source: DataFrame, actual: DataFrame, key: Sequence[str]) -> Da
     )
 
 
+def rows_to_repair(source: DataFrame, actual: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The source rows whose actual row is missing or different."""
+    compared = side_by_side(actual, source, key, "right")
+    return compared.where(~_sides_agree(source, key)).select(*columns(key), "new.*")
+
+
 def count_agreeing(source: DataFrame, actual: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row: the source's `due_rows`, and the `staged_rows` among them whose actual row is equal."""
+    """One row: the source's `due_rows`, and the `staged_rows` among them that the view has."""
     return side_by_side(actual, source, key, "right").agg(
         F.count("*").alias("due_rows"), F.count_if(_sides_agree(source, key)).alias("staged_rows")
     )
 
 
-def compare_by_day(source: DataFrame, actual: DataFrame, key: Sequence[str], time: str) -> DataFrame:
+def compare_by_day(
+    source: DataFrame, actual: DataFrame, key: Sequence[str], time: str
+) -> DataFrame:
     """Per `day` of a time column: the rows on each side, and those equal on both."""
     old, new = F.col("old"), F.col("new")
 
@@ -80,7 +88,7 @@ def compare_by_day(source: DataFrame, actual: DataFrame, key: Sequence[str], tim
             values[time].cast("date").alias("day"), F.when(values.isNotNull(), name).alias("side")
         )
 
-    in_source, matching = F.col("side") == "source", F.col("matching_rows")
+    in_source = F.col("side") == "source"
     return (
         side_by_side(actual, source, key)
         .withColumn("equal", _sides_agree(source, key))
@@ -92,7 +100,7 @@ def compare_by_day(source: DataFrame, actual: DataFrame, key: Sequence[str], tim
             F.count_if(~in_source).alias("view_rows"),
             F.count_if(in_source & F.col("equal")).alias("matching_rows"),
         )
-        .withColumn("in_sync", (F.col("source_rows") == matching) & (F.col("view_rows") == matching))
+        .withColumn("in_sync", F.greatest("source_rows", "view_rows") == F.col("matching_rows"))
     )
 
 
@@ -157,7 +165,8 @@ def compare_content(source: DataFrame, copy: DataFrame) -> DataFrame:
         for rows, is_copy in ((source, False), (copy, True))
     )
     tallies = sides.groupBy(sides.columns[:-1]).agg(
-        F.count_if(~F.col("is_copy")).alias("source_rows"), F.count_if("is_copy").alias("stage_rows")
+        F.count_if(~F.col("is_copy")).alias("source_rows"),
+        F.count_if("is_copy").alias("stage_rows"),
     )
     mismatches = F.count_if(F.col("source_rows") != F.col("stage_rows"))
     return tallies.agg(

@@ -83,21 +83,40 @@ def declared_values(table: TableSpec) -> list[Column]:
     return [json.as_type(json.token_of(f.name), f.data_type).alias(f.name) for f in table.fields]
 
 
+def _first_fault(table: TableSpec, values: Column) -> Column:
+    """What keeps a record out of the table, given its converted values; null if nothing does."""
+    faults = []
+    for field in table.fields:
+        absent = json.token_of(field.name).isNull()
+        missing = f"missing {field.name}" if field.required else None
+        fault = F.when(absent, missing).otherwise(f"invalid {field.name}")
+        faults.append(F.when(values[field.name].isNull(), fault))
+    return F.coalesce(*faults)
+
+
 def screen_records(records: DataFrame, tables: Sequence[TableSpec]) -> DataFrame:
-    """Parse the records, and give the `reason` why each does not fit the table that it names.
+    """Convert each record for the table that it names, into a struct column named like the table.
 
-    The reason is null for a record that has every required field and no field of a wrong type.
+    A record that lacks a required field, or has one of a wrong type, gets the `reason` and keeps
+    its payload. For the others both are null.
     """
-    reason = F.when(~F.col(RESOURCE).isin([table.name for table in tables]), "unknown resource")
-    reason = reason.when(F.col("names").isNull(), "not a JSON object")
-    for table in tables:
-        faults = []
-        for field, value in zip(table.fields, declared_values(table)):
-            absent = json.token_of(field.name).isNull()
-            missing = f"missing {field.name}" if field.required else None
-            faults.append(F.when(absent, missing).when(value.isNull(), f"invalid {field.name}"))
-        reason = reason.when(F.col(RESOURCE) == table.name, F.coalesce(*faults))
-    return parse_records(records, keep_malformed=True).withColumn(REASON, reason)
+    named = {table: F.col(RESOURCE) == table.name for table in tables}
+
+    def judge(converted: Column) -> Column:
+        reason = F.when(~F.col(RESOURCE).isin([table.name for table in tables]), "unknown resource")
+        reason = reason.when(F.col("names").isNull(), "not a JSON object")
+        for table in tables:
+            reason = reason.when(named[table], _first_fault(table, converted[table.name]))
+        return converted.withField(REASON, reason)
+
+    values = [F.when(named[t], F.struct(*declared_values(t))).alias(t.name) for t in tables]
+    # Bound by `transform`, each conversion runs once instead of at every place that reads it.
+    judged = F.transform(F.array(F.struct(*values)), judge)
+    return (
+        parse_records(records, keep_malformed=True)
+        .select(*records.columns, F.inline(judged))
+        .withColumn(PAYLOAD, F.when(F.col(REASON).isNotNull(), F.col(PAYLOAD)))
+    )
 
 
 def _storage_kind(token: Column) -> Column:

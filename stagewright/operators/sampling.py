@@ -1,8 +1,8 @@
 """Repeatable samples of an exact size, from a few keys up to most of a table.
 
-The sample is the keys with the smallest seeded draws. Sorting all draws and taking the first n would
-end in one task. Instead a histogram of the draws, which are uniform, tells in which thin slice the
-n-th one lies, and slices are only ever sorted one by one.
+The sample is the keys with the smallest seeded draws. Sorting all draws and taking the first n
+would end in one task. Instead a histogram of the draws, which are uniform, tells in which thin
+slice the n-th one lies, and slices are only ever sorted one by one.
 """
 
 from __future__ import annotations

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ def _fits(given: DataType, stored: DataType) -> bool:
     narrow, wide = given.simpleString(), stored.simpleString()
     if narrow == wide or isinstance(given, NullType):
         return True
-    return any(wide in chain[chain.index(narrow) :] for chain in _WIDENING_CHAINS if narrow in chain)
+    return any((narrow, wide) in combinations(chain, 2) for chain in _WIDENING_CHAINS)
 
 
 def added_fields(stored: StructType, incoming: StructType) -> list[StructField]:
@@ -75,10 +76,11 @@ def apply_hints(rows: DataFrame, hints: Mapping[str, DataType | str]) -> DataFra
 
 
 def with_defaults(rows: DataFrame, table: TableSpec, now: Column) -> DataFrame:
-    """Complete new rows: an absent column is null, or `now` if it defaults to the time of insert."""
+    """Complete new rows: a missing value is `now` if its column defaults to that, else null."""
     completed = {}
     for field in table.fields:
-        value = (column(field.name) if field.name in rows.columns else F.lit(None)).cast(field.data_type)
+        given = column(field.name) if field.name in rows.columns else F.lit(None)
+        value = given.cast(field.data_type)
         completed[field.name] = F.coalesce(value, now) if field.defaults_to_now else value
     return rows.withColumns(completed)
 

@@ -2,8 +2,8 @@
 
 The truth about a cursor is in the rows that completed incremental loads staged, so it cannot run
 ahead of the data whatever fails. A *bookmark* is a small table that sums those rows up through some
-load. With it, finding the position reads only the loads since, and the position outlives rows that a
-merge or a compaction removes.
+load. With it, finding the position reads only the loads since, and the position outlives rows that
+a merge or a compaction removes.
 """
 
 from __future__ import annotations
@@ -45,10 +45,11 @@ class Bookmark:
             evidence.append(self._pairs())
             loads = loads[loads.index(through) + 1 :]
         recent = self._store.read(self._stored_name).where(F.col(LOAD_ID).isin(loads))
-        position = Position.after(self._table, stack([*evidence, cursor_pairs(recent, self._table)]))
-        header = {_THROUGH: F.lit(loads[-1]), _DEFINITION: F.lit(self._definition)}
+        evidence.append(cursor_pairs(recent, self._table))
+        position = Position.after(self._table, stack(evidence))
         if position.mark is None:
             return position
+        header = {_THROUGH: F.lit(loads[-1]), _DEFINITION: F.lit(self._definition)}
         pairs = position.seen.select(f"{IDENTITY}.*", CURSOR)
         self._store.replace(self._name, pairs.withColumns(header))
         return Position(self._table, position.mark, self._pairs())

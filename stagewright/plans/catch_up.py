@@ -14,7 +14,9 @@ from stagewright.plans.stage import Load, Stage
 from stagewright.spec import INCREMENTAL, TableSpec
 
 
-def _upper_bounds(backlog: DataFrame, cursor: Column, batch_rows: int, spool: Spool) -> list[Column]:
+def _upper_bounds(
+    backlog: DataFrame, cursor: Column, batch_rows: int, spool: Spool
+) -> list[Column]:
     """The last cursor value of each batch. Ties stretch a batch, so each bound moves the next."""
     counts, total = cumulative_counts(backlog, cursor, spool)
     counts = spool(counts)

@@ -9,8 +9,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stagewright.functions.literals import columns, zoneless
-from stagewright.operators.constraints import key_violations
+from stagewright.functions.literals import zoneless
+from stagewright.operators.constraints import violating_keys
 from stagewright.operators.history import state_list
 from stagewright.operators.schema import stack_labelled
 from stagewright.plans.loading import run_load
@@ -46,8 +46,8 @@ def _runs(snapshots: Mapping[TableSpec, DataFrame]) -> dict[tuple[int, datetime]
 
 
 def _check_keys_are_unique(stage: Stage, tables: Sequence[TableSpec]) -> None:
-    keys = {t: stage.committed(t).select(columns(t.key)) for t in tables if t.cursor}
-    repeated = _sizes({table.name: key_violations(rows, table.key) for table, rows in keys.items()})
+    upserted = [table for table in tables if table.cursor]
+    repeated = _sizes({t.name: violating_keys(stage.committed(t), t.key) for t in upserted})
     expect("Repeated keys after a merge", dict.fromkeys(repeated, 0), repeated)
 
 

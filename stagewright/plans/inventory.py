@@ -24,7 +24,8 @@ def count_relations(
         for name in select_names(source.tables() + views, include)
     }
     if not counts:
-        return local_frame(source.spark, [], "relation_name string, is_view boolean, row_count long")
+        schema = "relation_name string, is_view boolean, row_count long"
+        return local_frame(source.spark, [], schema)
     return stack_labelled(counts, "relation_name")
 
 
@@ -38,11 +39,13 @@ def count_stamped(
     source: Source, include: Collection[str] | None = None, cursor: str = "modified"
 ) -> DataFrame:
     """For each table that has the cursor column: the rows in which it is set, and all rows."""
+    stamped = F.count(column(cursor)).alias("modified_rows")
     counts = {
-        name: rows.agg(F.count(column(cursor)).alias("modified_rows"), F.count("*").alias("row_count"))
+        name: rows.agg(stamped, F.count("*").alias("row_count"))
         for name, rows in source.scan(include).items()
         if cursor in rows.columns
     }
     if not counts:
-        return local_frame(source.spark, [], "table_name string, modified_rows long, row_count long")
+        schema = "table_name string, modified_rows long, row_count long"
+        return local_frame(source.spark, [], schema)
     return stack_labelled(counts)

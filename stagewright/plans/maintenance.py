@@ -1,4 +1,4 @@
-"""Housekeeping on a stage. These rewrites add no load, and leave ledger and cursors as they are."""
+"""Housekeeping on a stage, between loads. It leaves the ledger and the cursors as they are."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ def _shrink(stage: Stage, table: TableSpec, kept: DataFrame) -> None:
 
 
 def compact_history(stage: Stage, table: TableSpec, cutoff: datetime) -> None:
-    """Drop repeats, unfinished loads and versions superseded by `cutoff`. No load may be running."""
+    """Drop repeats, rows of unfinished loads, and versions superseded by `cutoff`."""
     _shrink(stage, table, compacted(stage.rows(table), stage.ledger.completed(), table.key, cutoff))
 
 
@@ -47,8 +47,8 @@ def adopt_as_history(stage: Stage, table: TableSpec) -> None:
 def purge_unfinished(stage: Stage, table: TableSpec) -> None:
     """Move the rows of failed, withdrawn and unlisted loads to the table's quarantine.
 
-    No load may be running. The quarantine is written first, and a load that is in it already is
-    replaced there, so a purge that was interrupted neither loses nor doubles a row.
+    The quarantine is written first, and a load that is in it already is replaced there, so a purge
+    that was interrupted neither loses nor doubles a row.
     """
     store, name = stage.store, stage.stored_name(table)
     stored = stage.rows(table)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from stagewright.files import Spool
-from stagewright.functions.literals import columns
+from stagewright.functions.literals import quote
 from stagewright.operators import records as ops
 from stagewright.operators.records import BATCH_NO, PAYLOAD, REASON, RECORD_ID, RESOURCE
 from stagewright.plans.loading import LoadReport, load_resources
@@ -24,18 +25,21 @@ def stored_types(stage: Stage, table: TableSpec) -> dict[str, DataType]:
     return {field.name: field.dataType for field in stage.rows(table).schema}
 
 
-def _typed_resource(screened: DataFrame, table: TableSpec) -> Resource:
-    fitting = screened.where((F.col(RESOURCE) == table.name) & F.col(REASON).isNull())
-    return Resource(table, lambda: fitting.select(RECORD_ID, *ops.declared_values(table)), "replace")
-
-
 def load_typed_records(stage: Stage, records: DataFrame, tables: Sequence[TableSpec]) -> LoadReport:
     """In one load, replace each table by the records that fit it and the quarantine by the rest."""
     with Spool() as spool:
         screened = spool(ops.screen_records(records.distinct(), tables))
-        refused = screened.where(F.col(REASON).isNotNull()).select(*columns(records.columns), REASON)
-        resources = [_typed_resource(screened, table) for table in tables]
-        return load_resources(stage, [*resources, Resource(REFUSED_RECORDS, lambda: refused, "replace")])
+        fits = F.col(REASON).isNull()
+
+        def fitting(table: TableSpec) -> DataFrame:
+            own = screened.where(fits & (F.col(RESOURCE) == table.name))
+            return own.select(RECORD_ID, f"{quote(table.name)}.*")
+
+        def refused() -> DataFrame:
+            return screened.where(~fits).select(*records.columns, REASON)
+
+        resources = [Resource(table, partial(fitting, table), "replace") for table in tables]
+        return load_resources(stage, [*resources, Resource(REFUSED_RECORDS, refused, "replace")])
 
 
 def _parsed(records: DataFrame, table: TableSpec) -> DataFrame:
@@ -64,7 +68,8 @@ def load_drifting_records(stage: Stage, records: DataFrame, table: TableSpec) ->
             stage.store.replace(stage.stored_name(table), declared.withColumn(LOAD_ID, F.lit("")))
         for batch_no, fields in ops.fields_by_batch(parsed).items():
             batch = parsed.where(F.col(BATCH_NO) == batch_no)
+            rows = ops.evolving_rows(batch, table, fields, stored_types(stage, table))
             with stage.begin(FULL) as load:
-                load.append(table, ops.evolving_rows(batch, table, fields, stored_types(stage, table)))
+                load.append(table, rows)
             load_ids.append(load.id)
     return load_ids

@@ -17,6 +17,7 @@ from stagewright.operators import merge
 from stagewright.operators.actuals import actual_rows, rows_of_loads, with_load_time
 from stagewright.operators.cursor import Position, cursor_loads
 from stagewright.operators.history import States, extend_history
+from stagewright.operators.reconcile import rows_to_repair
 from stagewright.operators.schema import fit_to
 from stagewright.plans.bookmarks import Bookmark
 from stagewright.plans.ledger import LEDGER, Ledger
@@ -25,6 +26,7 @@ from stagewright.spec import (
     FAILED,
     LOADED_AT,
     LOAD_ID,
+    SNAPSHOT_AT,
     VALID_FROM,
     VALID_TO,
     TableSpec,
@@ -39,6 +41,11 @@ def new_load_id() -> str:
     return f"{utc_now():%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
+def _refuse_reserved(rows: DataFrame, *reserved: str) -> None:
+    if clashing := [name for name in rows.columns if name.lower() in reserved]:
+        raise ValueError(f"The columns {clashing} have reserved names; rename them first")
+
+
 class Stage:
     """Loaded copies of source tables, each row stamped with its load, and the ledger of the loads.
 
@@ -63,8 +70,8 @@ class Stage:
     ) -> None:
         """Create a table from its declaration, so that readers find it before its first load.
 
-        With `buckets` the table is laid out by key: each load shuffles its own rows once, and actual
-        views and upserts never shuffle the stored ones.
+        With `buckets` the table is laid out by key: each load shuffles its own rows once, and
+        actual views and upserts never shuffle the stored ones.
         """
         schema = table.schema.add(LOAD_ID, "string")
         if with_history:
@@ -112,8 +119,8 @@ class Load:
     """Writes to any number of tables under one stamp, to be shown by `commit`.
 
     Appended rows are stored at once but do not count until the ledger lists the load. Rewritten
-    tables are drafts until just after that. A job that dies in between leaves those tables and their
-    cursors as they were, and the next run takes the same rows again.
+    tables are drafts until just after that. A job that dies in between leaves those tables and
+    their cursors as they were, and the next run takes the same rows again.
 
     As a context manager a load commits on success and is recorded as failed on an error.
     """
@@ -124,6 +131,7 @@ class Load:
         self.id = new_load_id()
         self.row_counts: dict[str, int] = {}
         self._at = at
+        self._is_recorded = False
         self._positions: dict[TableSpec, Position] = {}
         self._drafts: list[Draft] = []
         self._replaced: list[TableSpec] = []
@@ -138,6 +146,12 @@ class Load:
             self.stage.store.append(self.stage.stored_name(table), self._stamp(rows), counter)
         return counter.count
 
+    def repair(self, table: TableSpec, source: DataFrame) -> int:
+        """Append just the source rows that the actual view lacks or has wrong."""
+        target, source = self._target(table, source)
+        actual = actual_rows(target, self.stage.ledger.completed(), table.key)
+        return self.append(table, rows_to_repair(source, actual, table.key))
+
     def replace(self, table: TableSpec, rows: DataFrame) -> int:
         """Make these rows the whole table, and forget its cursor."""
         self._replaced.append(table)
@@ -159,6 +173,7 @@ class Load:
 
         Copies that earlier loads merely appended become history too, each as of its load's end.
         """
+        _refuse_reserved(snapshot, VALID_FROM, VALID_TO, LOADED_AT, SNAPSHOT_AT)
         target, snapshot = self._target(table, snapshot)
         history, appended = None, target
         if VALID_FROM in target.columns:
@@ -206,12 +221,14 @@ class Load:
                 self.stage.store.discard(draft)
 
     def _record(self, **outcome) -> None:
-        total = sum(self.row_counts.values())
-        self.stage.ledger.record(self.id, self.mode, self._at or utc_now(), row_count=total, **outcome)
+        if self._is_recorded:
+            raise ValueError(f"The load {self.id} has ended already")
+        self._is_recorded = True
+        ended, total = self._at or utc_now(), sum(self.row_counts.values())
+        self.stage.ledger.record(self.id, self.mode, ended, row_count=total, **outcome)
 
     def _stamp(self, rows: DataFrame) -> DataFrame:
-        if LOAD_ID in (name.lower() for name in rows.columns):
-            raise ValueError(f"The column {LOAD_ID} is reserved for the stamp; rename it first")
+        _refuse_reserved(rows, LOAD_ID)
         return rows.withColumn(LOAD_ID, F.lit(self.id))
 
     def _position(self, table: TableSpec) -> Position:
@@ -240,8 +257,8 @@ class Load:
     @contextmanager
     def _counting(self, table: TableSpec) -> Iterator[RowCounter]:
         """Count the rows that a write stamps. A second write would not see them, so is refused."""
-        if table.name in self.row_counts:
-            raise ValueError(f"This load has written {table.name} already")
+        if self._is_recorded or table.name in self.row_counts:
+            raise ValueError(f"The load {self.id} can write no more to {table.name}")
         counter = RowCounter(F.col(LOAD_ID) == self.id)
         yield counter
         self.row_counts[table.name] = counter.count

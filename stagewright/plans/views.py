@@ -28,7 +28,7 @@ def publish_actual_views(
         logger.warning("No actual views were made: the stage has no ledger before its first load")
         return []
     included = select_names((table.name for table in tables), include)
-    selected = [table for table in tables if table.name in included and table.key and stage.has(table)]
+    selected = [t for t in tables if t.name in included and t.key and stage.has(t)]
     for table in selected:
         view, staged = actual_view_name(table), stage.stored_name(table)
         comment = f"Current row of each key of {table.name}"

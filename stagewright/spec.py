@@ -55,11 +55,13 @@ class Cursor:
 
     `expression` is SQL over the table's columns; rows for which it is null are never taken.
     `lookback` reopens a stretch below the mark on every run, for transactions that commit long
-    after they stamped their rows.
+    after they stamped their rows. `day_column` names a date column that holds the cursor's day and
+    by which a file source is partitioned: Spark skips no Parquet data by a zoneless time alone.
     """
 
     expression: str
     lookback: timedelta | int | None = None
+    day_column: str | None = None
 
     @property
     def value(self) -> Column:

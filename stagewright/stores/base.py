@@ -41,7 +41,7 @@ class RowCounter:
 class Draft:
     """New content for a table, written at `location` but not yet shown to readers.
 
-    It is the table's whole content or, if `upsert_key` is set, replaces just the keys that it holds.
+    It is the table's whole content or, if `upsert_key` is set, replaces just its own keys.
     """
 
     table: str

@@ -225,7 +225,8 @@ class Dataset(Store):
 
     def _add_columns(self, name: str, fields: list[StructField]) -> None:
         if fields:
-            self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD COLUMNS ({_column_list(fields)})")
+            added = _column_list(fields)
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD COLUMNS ({added})")
 
     def _new_version(self, name: str) -> str:
         folder = files.OwnFolder(self.spark, f"{self.root}/{name}", "version")

@@ -51,9 +51,10 @@ def replay(deliveries: Sequence[DataFrame], sink: Callable[[DataFrame], DataStre
     taken by a query restarted from the checkpoint.
     """
     spark, schema = deliveries[0].sparkSession, deliveries[0].schema
-    folder = scratch_folder(spark, "stream").path
+    folder = scratch_folder(spark, "stream")
+    inbox, checkpoint = f"{folder.path}/inbox", f"{folder.path}/checkpoint"
     for delivery in deliveries:
-        delivery.write.mode("append").parquet(f"{folder}/inbox")
-        writer = sink(read_inbox(spark, f"{folder}/inbox", schema))
-        writer = writer.option("checkpointLocation", f"{folder}/checkpoint")
+        delivery.write.mode("append").parquet(inbox)
+        writer = sink(read_inbox(spark, inbox, schema)).option("checkpointLocation", checkpoint)
         writer.trigger(availableNow=True).start().awaitTermination()
+    folder.remove()

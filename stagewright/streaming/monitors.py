@@ -1,4 +1,4 @@
-"""Running reports on a stream of write requests. A request counts once, however often it arrives."""
+"""Running reports on a stream of write requests. A redelivered request counts once."""
 
 from __future__ import annotations
 

@@ -18,11 +18,11 @@ from stagewright.functions.literals import column, columns, typed_literal
 from stagewright.operators.actuals import actual_rows, completed_loads
 from stagewright.operators.constraints import CHANGED_AT, OPERATION, REQUEST_ID
 from stagewright.operators.joins import narrowed_to
-from stagewright.operators.merge import fold_in
 from stagewright.plans.history import merge_snapshots
 from stagewright.plans.stage import Stage
 from stagewright.spec import LOADED_AT, STREAM, TableSpec
 from stagewright.stores.base import Store
+from stagewright.streaming.current_table import CurrentTable
 
 ADDED_BY_STREAM = "added_by_stream"
 
@@ -59,39 +59,29 @@ def append_once(stream: DataFrame, stage: Stage, table: TableSpec) -> DataStream
     return each_batch(stream, lambda batch: append_unseen(stage, table, batch))
 
 
-def _fold_each_batch(
-    stream: DataFrame, store: Store, table: TableSpec, settle: Callable[[DataFrame], DataFrame]
-) -> DataStreamWriter:
-    def apply(batch: DataFrame) -> None:
-        if store.has(table.name):
-            store.replace(table.name, fold_in(store.read(table.name), batch, table.key, settle))
-        else:
-            store.replace(table.name, settle(batch))
-
-    return each_batch(stream, apply)
-
-
-def keep_actual_rows(
-    stream: DataFrame, ledger: DataFrame, store: Store, table: TableSpec
-) -> DataStreamWriter:
-    """Keep each key's actual row of a stream of staged rows, whose loads `ledger` lists already."""
+def actual_table(store: Store, table: TableSpec, ledger: DataFrame) -> CurrentTable:
+    """Each key's actual row, kept from staged rows whose loads `ledger` lists already."""
     loads = completed_loads(ledger)
 
     def settle(rows: DataFrame) -> DataFrame:
         return actual_rows(rows.drop(LOADED_AT), loads, table.key)
 
-    return _fold_each_batch(stream, store, table, settle)
+    return CurrentTable(store, table, settle)
+
 
+def keep_current(stream: DataFrame, target: CurrentTable) -> DataStreamWriter:
+    """Bring the table up to date with each batch."""
+    return each_batch(stream, target.add)
 
-def apply_updates(stream: DataFrame, store: Store, table: TableSpec) -> DataStreamWriter:
-    """Upsert update requests into a stored table: per key the latest wins, unless the row is later.
+
+def updated_table(store: Store, table: TableSpec) -> CurrentTable:
+    """A table for `apply_updates`: per key the latest request wins, unless the row is later.
 
     The applied request's `change_id` is stored with the row. A row that was in the table from the
     start keeps the columns that updates do not set; an added row takes them from its winner.
     """
-    cursor = table.cursor.expression
-    written = [*table.supplied_columns, cursor, REQUEST_ID]
-    recency = F.struct(cursor, REQUEST_ID)
+    written = [*table.supplied_columns, table.cursor.expression, REQUEST_ID]
+    recency = F.struct(table.cursor.expression, REQUEST_ID)
     original_first = F.struct(F.col(ADDED_BY_STREAM).isNull(), recency)
 
     def settle(rows: DataFrame) -> DataFrame:
@@ -102,9 +92,16 @@ def apply_updates(stream: DataFrame, store: Store, table: TableSpec) -> DataStre
         )
         return settled.select(*columns(table.key), "_written.*", "_others.*")
 
-    updates = stream.where((F.col(OPERATION) == "update") & ~any_null(table.key))
-    rows = updates.withColumn(cursor, F.col(CHANGED_AT)).select(*table.columns, REQUEST_ID)
-    return _fold_each_batch(rows.withColumn(ADDED_BY_STREAM, F.lit(True)), store, table, settle)
+    return CurrentTable(store, table, settle)
+
+
+def apply_updates(requests: DataFrame, target: CurrentTable) -> DataStreamWriter:
+    """Upsert the update requests that have a key into an `updated_table`."""
+    table = target.table
+    updates = requests.where((F.col(OPERATION) == "update") & ~any_null(table.key))
+    stamped = updates.withColumn(table.cursor.expression, F.col(CHANGED_AT))
+    rows = stamped.select(*table.columns, REQUEST_ID, F.lit(True).alias(ADDED_BY_STREAM))
+    return keep_current(rows, target)
 
 
 def keep_history(stream: DataFrame, store: Store, table: TableSpec) -> DataStreamWriter:

@@ -35,16 +35,17 @@ TIMES = [
     datetime(2024, 3, 10, 2, 30) + MICROSECOND,
 ]
 STAGED_TIMES = TIMES[:9]
+ODD_VALUES = [None, True, 3, -4, 2.5, 2**63, "12", "-1", "", "2024-02-30 00:00:00", ["a", 1], {}]
 
 SALES_SCHEMAS = {
     "lineitem": pa.schema(
         [(name, pa.int64()) for name in ("l_orderkey", "l_partkey", "l_suppkey")]
         + [("l_linenumber", pa.int32())]
-        + [(name, pa.float64()) for name in ("l_quantity", "l_extendedprice", "l_discount", "l_tax")]
+        + [(f"l_{name}", pa.float64()) for name in ("quantity", "extendedprice", "discount", "tax")]
         + [("l_returnflag", pa.string()), ("l_linestatus", pa.string())]
         + [("l_shipdate", pa.timestamp("us"))]
     ),
-    "events": pa.schema([("event_id", pa.int64()), ("ts", pa.timestamp("us")), ("props", pa.string())]),
+    "events": pa.schema({"event_id": pa.int64(), "ts": pa.timestamp("us"), "props": pa.string()}),
 }
 
 
@@ -59,7 +60,9 @@ def _row(pick: random.Random, table: TableSpec, key: int, stamps: list[datetime]
     return row
 
 
-def _state(pick: random.Random, table: TableSpec, share: float, stamps=TIMES, **extra) -> list[dict]:
+def _state(
+    pick: random.Random, table: TableSpec, share: float, stamps=TIMES, **extra
+) -> list[dict]:
     keys = FACT_KEYS if table is FACTS else PARENT_KEYS
     return [{**_row(pick, table, key, stamps), **extra} for key in keys if pick.random() < share]
 
@@ -82,10 +85,9 @@ def _request(pick: random.Random, change_id: int) -> dict:
 def _record(pick: random.Random, record_id: int) -> dict:
     table = pick.choice(TABLES)
     fields = _row(pick, table, pick.choice(PARENT_KEYS), TIMES)
-    odd_values = [None, True, 3, -4, 2.5, 2**63, "12", "-1", "", "2024-02-30 00:00:00", ["a", 1], {}]
     for name in [*fields, "channel", "Channel", "priority", "weight", "reviewed", "aliases", "a.b"]:
         if pick.random() < (0.08 if name in fields else 0.5):
-            fields[name] = pick.choice([*odd_values, TIMES[-1]])
+            fields[name] = pick.choice([*ODD_VALUES, TIMES[-1]])
     payload = json.dumps(fields, default=str)
     broken = [None, "", "null", f"[{payload}]", payload[:-1], payload + "x"]
     return {
@@ -126,7 +128,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     }
     for table in TABLES:
         share = 0.4 if table is FACTS else 0.2
-        staged = [row for i in load_ids for row in _state(pick, table, share, STAGED_TIMES, load_id=i)]
+        staged = [
+            row for i in load_ids for row in _state(pick, table, share, STAGED_TIMES, load_id=i)
+        ]
         times = pick.sample(TIMES, pick.choice([3, 4]))
         tables[table.name] = _state(pick, table, 0.85)
         tables[f"stage_{table.name}"] = _with_repeats(pick, staged)
@@ -142,8 +146,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
 
 def write_export(folder: Path, tables: dict[str, list[dict]]) -> str:
     """Write every table of an export; those not given are empty."""
-    schemas = {**{name: to_arrow_schema(schema) for name, schema in SCHEMAS.items()}, **SALES_SCHEMAS}
-    for name, schema in schemas.items():
+    schemas = {name: to_arrow_schema(schema) for name, schema in SCHEMAS.items()}
+    for name, schema in (schemas | SALES_SCHEMAS).items():
         table = pa.Table.from_pylist(tables.get(name, []), schema)
         if name == "stage_loads":
             table = table.select(["load_id", "load_mode", "status", "inserted_at"])

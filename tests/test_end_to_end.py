@@ -1,8 +1,13 @@
 """The life of a stage from the command line, at the default sizes."""
 
+import os
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 
-from stagewright import Dataset, Stage
+from stagewright import Dataset
 from stagewright.cli import main
 from stagewright.operators.reconcile import compare_rows
 from stagewright.plans.inventory import count_relations, count_stamped
@@ -40,8 +45,10 @@ def test_setup_declares_commented_tables_and_seeds_only_the_source(spark, datase
         assert all(column.description for column in spark.catalog.listColumns(name))
 
 
-@pytest.mark.parametrize(("strategy", "stored"), [("append", [15, 20, 1300]), ("merge", [10, 15, 1000])])
-def test_populate_load_modify_load(dataset, stage: Stage, both, strategy, stored):
+@pytest.mark.parametrize(
+    ("strategy", "stored"), [("append", [15, 20, 1300]), ("merge", [10, 15, 1000])]
+)
+def test_populate_load_modify_load(dataset, stage, both, strategy, stored):
     source_only, stage_only = both[:2], both[2:]
     main(["populate", *source_only])
     main(["load", *both])
@@ -84,3 +91,27 @@ def test_a_job_writes_its_result_but_never_over_a_folder_that_exists(spark, tmp_
     with pytest.raises(Exception, match="already exists"):
         main(arguments)
     assert spark.read.parquet(str(tmp_path / "out")).count() == 4
+
+
+def test_a_new_process_carries_on_from_the_metastore(tmp_path):
+    both = ["--source", data_folder("sf0.001"), "--stage", f"stage={tmp_path / 'stage'}"]
+    both += ["--include", "dict1_data", "dict2_data"]
+
+    def in_new_process(*commands: list[str]) -> list[str]:
+        script = f"from stagewright.cli import main\nfor command in {commands}: main(command)"
+        environment = {**os.environ, "PYTHONPATH": str(Path(__file__).parents[1])}
+        done = subprocess.run(
+            [sys.executable, "-c", script],
+            cwd=tmp_path,
+            env=environment,
+            capture_output=True,
+            text=True,
+            timeout=600,
+        )
+        assert done.returncode == 0, done.stderr[-2000:]
+        return [line for line in done.stdout.splitlines() if "LoadReport" in line]
+
+    _, first = in_new_process(["load", *both], ["load", "incremental", *both], ["views", *both[2:]])
+    [second] = in_new_process(["load", "incremental", "merge", *both], ["counts", both[3]])
+    assert "'dict1_data': 0" not in first
+    assert "'dict1_data': 0" in second and "'dict2_data': 0" in second

@@ -1,5 +1,6 @@
 """Every job with a fixed result gives what its SQL gives in DuckDB: names, types and rows."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 
 import pytest
@@ -12,31 +13,39 @@ JOBS = all_jobs()
 WITH_SQL = sorted(path.stem for path in files("stagewright.jobs").joinpath("sql").glob("*.sql"))
 # These return stamps that differ in every run; test_jobs_by_property.py checks those.
 WITH_FRESH_STAMPS = ("initial_load", "incremental_append_load", "stream_append_load")
+BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
 
-def check(spark, name: str, folder: str) -> None:
+def compare(spark, name: str, folder: str) -> None:
     result = JOBS[name](spark, folder)
     if name in WITH_FRESH_STAMPS:
         result = result.drop("load_id")
     assert_matches_sql(result, expected_sql(name), folder)
 
 
-@pytest.fixture(scope="module")
-def empty_folder(tmp_path_factory) -> str:
-    return write_export(tmp_path_factory.mktemp("empty"), {})
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_sample_data(spark, name):
-    check(spark, name, data_folder("sf0.01"))
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def folder(request, spark, awkward_folder, tmp_path_factory):
+    """The awkward export is run without broadcasts, so it takes the paths of large tables."""
+    if request.param == "sample":
+        yield data_folder("sf0.01")
+    elif request.param == "empty":
+        yield write_export(tmp_path_factory.mktemp("empty"), {})
+    else:
+        spark.conf.set(BROADCAST_LIMIT, -1)
+        yield awkward_folder
+        spark.conf.unset(BROADCAST_LIMIT)
 
 
-@pytest.mark.usefixtures("no_broadcast")
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_ties_and_odd_values_without_broadcasts(spark, name, awkward_folder):
-    check(spark, name, awkward_folder)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, folder):
+    """The selected jobs, run side by side: on tables this small each leaves most cores idle."""
+    own_tests = (test for test in request.session.items if test.module is request.module)
+    names = dict.fromkeys(test.callspec.params["name"] for test in own_tests)
+    pool = ThreadPoolExecutor(6)
+    yield {name: pool.submit(compare, spark, name, folder) for name in names}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_empty_tables(spark, name, empty_folder):
-    check(spark, name, empty_folder)
+def test_job_matches_its_sql(comparisons, name):
+    comparisons[name].result()

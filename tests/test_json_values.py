@@ -101,7 +101,8 @@ def test_objects_are_read_as_python_reads_them(frame):
             assert kind == KINDS[type(value)], payload
             assert text == (value if kind == "string" else None), payload
             assert numeric == (float(value) if kind in ("integer", "float") else None), payload
-            assert (nested and json.loads(nested)) == (value if kind in ("array", "object") else None)
+            is_nested = kind in ("array", "object")
+            assert (nested and json.loads(nested)) == (value if is_nested else None), payload
 
 
 @pytest.mark.parametrize(
@@ -146,5 +147,6 @@ def test_objects_are_read_as_python_reads_them(frame):
 )
 def test_values_convert_only_from_their_own_kind(frame, data_type, quoted_digits, cases):
     records = frame([(text, f'{{"v": {text}}}') for text in cases], "text string, payload string")
-    value = json_values.as_type(json_values.token_of("v"), DataType.fromDDL(data_type), quoted_digits)
+    token = json_values.token_of("v")
+    value = json_values.as_type(token, DataType.fromDDL(data_type), quoted_digits)
     assert dict(parse_records(records).select("text", value).collect()) == cases

@@ -30,7 +30,7 @@ def crash(*_args, **_kwargs):
 
 @pytest.fixture
 def load(spark, frame, stage):
-    """`load(rows, ...)` loads a source of these rows as a new process would; gives the rows taken."""
+    """`load(rows, ...)` loads these rows as a new process would, and gives the number taken."""
 
     def run(rows, mode="incremental", strategy="append", table=ITEMS, schema=SCHEMA, at=None):
         source = FrameSource(spark, {"items": frame(rows, schema)})
@@ -65,7 +65,8 @@ def test_an_initial_load_leaves_one_copy_and_no_cursor(load, stage):
 
 
 def test_a_table_without_a_key_tells_rows_apart_by_all_columns(load):
-    table, schema = TableSpec("items", cursor=Cursor("n")), "tags map<string,int>, text string, n int"
+    table = TableSpec("items", cursor=Cursor("n"))
+    schema = "tags map<string,int>, text string, n int"
     rows = [({"a": 1, "b": 2}, None, 5)]
     assert load(rows, table=table, schema=schema) == 1
     rows = [({"b": 2, "a": 1}, None, 5), ({"a": 1}, None, 5)]
@@ -166,7 +167,8 @@ def test_table_by_table_goes_on_and_reports_the_error(spark, frame, stage):
     reports = append_table_by_table(failing_source(spark, frame), stage, tables)
     assert [report.error is None for report in reports.values()] == [True, False, True]
     assert "unreadable" in str(reports["broken"].error)
-    assert [entry.status for entry in stage.ledger.read().orderBy("inserted_at").collect()] == [0, 1, 0]
+    entries = stage.ledger.read().orderBy("inserted_at").collect()
+    assert [entry.status for entry in entries] == [0, 1, 0]
     assert stage.committed(tables[-1]).count() == 1
     assert stage.position(tables[-1]).mark is None
 
@@ -206,9 +208,10 @@ def test_columns_may_come_go_move_and_narrow(load, stage, strategy):
     schema = "modified timestamp_ntz, tags array<string>, id int"
     load([(day(2), ["x"], 2)], strategy=strategy, schema=schema)
     assert dict(stage.rows(ITEMS).dtypes)["id"] == "bigint"
-    assert_rows(stage.actual(ITEMS).select("id", "text", "tags"), [(1, "a", None), (2, None, ["x"])])
+    actual = stage.actual(ITEMS).select("id", "text", "tags")
+    assert_rows(actual, [(1, "a", None), (2, None, ["x"])])
     with pytest.raises(TypeError, match="text is stored as string but arrives as int"):
-        load([(3, 3, day(3))], strategy=strategy, schema="id long, text int, modified timestamp_ntz")
+        load([(3, 3, day(3))], strategy=strategy, schema=SCHEMA.replace("string", "int"))
 
 
 def test_a_source_column_named_like_the_stamp_is_refused(load):
@@ -216,6 +219,34 @@ def test_a_source_column_named_like_the_stamp_is_refused(load):
         load([(1, "mine")], "initial", schema="id long, Load_Id string")
 
 
+def test_history_refuses_a_source_column_named_like_its_own(load):
+    with pytest.raises(ValueError, match="reserved"):
+        load([(1, 2)], strategy="merge", table=UNSTAMPED, schema="id long, valid_to int")
+
+
+def test_a_load_writes_each_table_once_and_ends_once(stage, frame):
+    rows = frame([(1, "a", None)], SCHEMA)
+    with stage.begin("full") as finished:
+        finished.append(ITEMS, rows)
+        with pytest.raises(ValueError, match="no more"):
+            finished.upsert(ITEMS, rows)
+    with pytest.raises(ValueError, match="no more"):
+        finished.append(TableSpec("other"), rows)
+    with pytest.raises(ValueError, match="ended already"):
+        finished.commit()
+
+
+def test_a_repair_adds_what_the_cursor_missed_and_leaves_the_cursor_alone(load, stage, frame):
+    load([(1, "right", day(1)), (2, "stale", day(2)), (3, "deleted", day(1))])
+    rows = [(1, "right", day(1)), (2, "unstamped", day(2)), (4, "new", None), (5, "due", day(3))]
+    for expected in (3, 0):
+        with stage.begin("full") as running:
+            assert running.repair(ITEMS, frame(rows, SCHEMA)) == expected
+    actual = stage.actual(ITEMS).select("id", "text", "modified")
+    assert_rows(actual, [*rows, (3, "deleted", day(1))])
+    assert stage.position(ITEMS).mark == day(2)
+
+
 def test_an_upsert_refuses_null_keys(load, stage):
     with pytest.raises(Exception, match="null in its key"):
         load([(None, "a", day(1))], strategy="merge")

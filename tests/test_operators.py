@@ -14,7 +14,7 @@ from stagewright.operators import constraints, merge, reconcile
 from stagewright.operators.generate import assign_parents, draw_from
 from stagewright.operators.history import States, extend_history
 from stagewright.operators.numbering import cumulative_counts, number_rows
-from stagewright.operators.profile import profile_columns
+from stagewright.operators.profile import frequent_values, profile_columns
 from stagewright.operators.sampling import KeySample
 from stagewright.plans.history import merge_snapshots
 from tests.support import assert_rows, day
@@ -22,12 +22,13 @@ from tests.support import assert_rows, day
 PAIRS = "id int, left string, right string"
 TEXT = strategies.sampled_from([None, "a"])
 STATE = strategies.dictionaries(strategies.integers(0, 5), strategies.tuples(TEXT, TEXT))
+BATCH = strategies.lists(STATE, min_size=1, max_size=3)
 
 
 def history_by_python(states: list[dict]) -> list[tuple]:
     versions = []
     for key in set().union(*states):
-        for values, run in groupby(range(len(states)), [state.get(key) for state in states].__getitem__):
+        for values, run in groupby(range(len(states)), lambda number: states[number].get(key)):
             held = list(run)
             if values is not None:
                 closed = day(held[-1] + 1) if held[-1] + 1 < len(states) else None
@@ -36,7 +37,7 @@ def history_by_python(states: list[dict]) -> list[tuple]:
 
 
 @hypothesis.settings(max_examples=15, deadline=None, derandomize=True, database=None)
-@hypothesis.given(batches=strategies.lists(strategies.lists(STATE, min_size=1, max_size=3), min_size=1, max_size=3))
+@hypothesis.given(batches=strategies.lists(BATCH, min_size=1, max_size=3))
 def test_history_is_the_same_however_the_states_are_batched(spark, batches):
     history, merged = None, []
     for batch in batches:
@@ -54,7 +55,9 @@ def test_history_is_the_same_however_the_states_are_batched(spark, batches):
 def test_history_compares_nested_values_by_content(frame):
     schema = "id int, nested struct<tags: map<string, array<double>>>"
     tags = [{"a": [float("nan")], "b": []}, {"b": [], "a": [float("nan")]}, {"a": None, "b": []}]
-    first, same, other = (States.single(frame([(1, {"tags": t})], schema), day(n)) for n, t in enumerate(tags))
+    first, same, other = (
+        States.single(frame([(1, {"tags": held})], schema), day(n)) for n, held in enumerate(tags)
+    )
     history = extend_history(None, first.then(same).then(other), ["id"])
     assert_rows(history.select("valid_from", "valid_to"), [(day(0), day(2)), (day(2), None)])
 
@@ -92,7 +95,8 @@ def test_an_update_sets_only_listed_columns_even_to_null_and_never_inserts(frame
 
 def test_a_range_replacement_keeps_rows_for_which_the_condition_is_null(frame):
     target = frame([(1, "in", ""), (2, None, ""), (3, "out", "moved"), (4, "out", "")], PAIRS)
-    replaced = merge.replace_where(target, frame([(3, "in", "")], PAIRS), ["id"], F.col("left") == "in")
+    batch = frame([(3, "in", "")], PAIRS)
+    replaced = merge.replace_where(target, batch, ["id"], F.col("left") == "in")
     assert_rows(replaced, [(2, None, ""), (3, "in", ""), (4, "out", "")])
 
 
@@ -116,9 +120,25 @@ def test_a_copy_must_have_the_same_types_and_each_row_as_often(frame, copy, sche
 
 
 def test_a_profile_counts_code_points_and_takes_any_column(frame):
-    rows = frame([("", {"a": 1}), ("\U0001f600é", {"a": 1}), (None, None)], "`a.b` string, m map<string,int>")
-    expected = [("a.b", 1, "string", 3, 1, 2, 0, 2), ("m", 2, "map<string,int>", 3, 1, 1, None, None)]
-    assert_rows(profile_columns(rows), expected)
+    rows = [("", {"a": 1}), ("\U0001f600é", {"a": 1}), (None, None)]
+    assert_rows(
+        profile_columns(frame(rows, "`a.b` string, m map<string,int>")),
+        [("a.b", 1, "string", 3, 1, 2, 0, 2), ("m", 2, "map<string,int>", 3, 1, 1, None, None)],
+    )
+
+
+def test_frequent_values_are_found_with_and_without_skew(spark):
+    number, total = F.col("id"), 600_000
+    rows = spark.range(total).select(
+        F.when(number % 2 == 0, -1).when(number % 3 == 0, -2).otherwise(number).alias("skewed"),
+        number.alias("flat"),
+    )
+    found = frequent_values(rows, ["skewed", "flat"], top=2).collect()
+    expected = [("skewed", 1, -1), ("skewed", 2, -2), ("flat", 1, 0), ("flat", 2, 1)]
+    assert [row[:3] for row in found] == expected
+    counts = [row.estimated_rows for row in found]
+    assert counts == pytest.approx([total / 2, total / 6, 1, 1], abs=0.0003 * total)
+    assert {row.total_rows for row in found} == {total}
 
 
 @pytest.fixture
@@ -158,7 +178,8 @@ def test_a_sample_is_exact_even_if_the_population_was_overstated(spark):
 
 def test_random_text_has_any_length_and_no_filler(spark):
     lengths = spark.range(300).union(spark.range(30_000, 30_001))
-    for length, text in lengths.select("id", random_text(F.col("id"), "seed", F.col("id"))).collect():
+    texts = lengths.select("id", random_text(F.col("id"), "seed", F.col("id")))
+    for length, text in texts.collect():
         assert len(text) == length and not text.endswith("AAA")
 
 

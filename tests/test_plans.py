@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from stagewright import Field, TableSpec, publish_actual_views
+from stagewright import Cursor, Field, TableSpec, publish_actual_views
 from stagewright.jobs import audits, history, records, reports, steps, views
 from stagewright.operators import merge
 from stagewright.operators.actuals import latest_per_key
-from tests.support import assert_rows, data_folder, plan_of
+from tests.support import assert_rows, data_folder, day, plan_of
 
 FOLDER = data_folder("sf0.001")
 ITEMS = TableSpec("items", key=("id",))
@@ -45,7 +45,9 @@ def test_the_newest_row_is_picked_before_the_shuffle_too(spark):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(steps.latest_per_key(spark, FOLDER)))
 
 
-@pytest.mark.parametrize("job", [audits.check_foreign_keys, audits.reconcile_counts, reports.count_tables])
+@pytest.mark.parametrize(
+    "job", [audits.check_foreign_keys, audits.reconcile_counts, reports.count_tables]
+)
 def test_checks_of_keys_read_no_text(spark, settings, job):
     settings("spark.sql.maxMetadataStringLength", 1000)
     read = re.findall(r"ReadSchema: (\S+)", plan_of(job(spark, FOLDER)))
@@ -58,7 +60,9 @@ def test_a_small_batch_leaves_a_large_target_unshuffled(spark, settings):
     batch = spark.range(1998, 2001).withColumn("rank", (F.col("id") % 2 * 2).cast("int"))
     assert shuffles(merge.upsert(target, batch, ["id"])) == 0
     assert shuffles(merge.update_by_key(target, batch, ["id"])) == 0
-    folded = merge.fold_in(target, batch, ["id"], lambda rows: latest_per_key(rows, ["id"], ["rank"]))
+    folded = merge.fold_in(
+        target, batch, ["id"], lambda rows: latest_per_key(rows, ["id"], ["rank"])
+    )
     assert re.search(r"BroadcastHashJoin .* LeftAnti", plan_of(folded))
     assert_rows(folded, [(key, 1) for key in range(1999)] + [(1999, 2), (2000, 0)])
 
@@ -84,3 +88,15 @@ def test_a_key_filter_on_a_view_reaches_the_files(spark, stage, settings):
         load.append(ITEMS, spark.range(10))
     [view] = publish_actual_views(stage, [ITEMS])
     assert "EqualTo(id,7)" in plan_of(stage.store.read(view).where("id = 7"))
+
+
+def test_a_cursor_skips_the_source_partitions_of_earlier_days(spark, frame, stage, tmp_path):
+    table = TableSpec("items", ("id",), Cursor("modified", day_column="day"))
+    rows = frame([(1, day(0.5)), (2, day(1.5)), (3, day(1.75))], "id long, modified timestamp_ntz")
+    rows = rows.withColumn("day", F.col("modified").cast("date"))
+    rows.write.partitionBy("day").parquet(str(tmp_path / "items"))
+    with stage.begin("incremental") as load:
+        load.append(table, rows.where("id < 3"))
+    pending = stage.position(table).pending(spark.read.parquet(str(tmp_path / "items")))
+    assert re.search(r"PartitionFilters: \[[^]]*>= 2024-01-02", plan_of(pending))
+    assert_rows(pending.select("id"), [(3,)])

@@ -51,7 +51,9 @@ def test_each_refused_record_is_quarantined_once_with_its_reason(stage, make_rec
 
 
 def test_a_field_becomes_a_column_when_it_first_has_a_value(stage, make_records):
-    given = make_records(("things", 1, {"a": 1, "b": None}), ("things", 2, {"b": "x"}), ("things", 3, {}))
+    given = make_records(
+        ("things", 1, {"a": 1, "b": None}), ("things", 2, {"b": "x"}), ("things", 3, {})
+    )
     load_ids = records.load_drifting_records(stage, given, THINGS)
     assert stage.rows(THINGS).columns == ["record_id", "batch_no", "load_id", "a", "b"]
     assert_rows(

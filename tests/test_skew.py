@@ -55,19 +55,20 @@ def test_hot_repeats_go_and_other_rows_stay(spark):
     assert thinned.count() == ROW_COUNT * 2 // 3 + 1
 
 
-@pytest.mark.usefixtures("wide_shuffles")
-def test_an_as_of_lookup_equals_a_search_of_all_versions(spark, frame):
-    pick = random.Random(0)
-    versions = [
-        (key, pick.randrange(10), rank, pick.choice(["a", "b", None]))
-        for rank, key in enumerate([4] * 8 + [pick.randrange(40) for _ in range(80)])
-    ]
-    rows = skewed(spark, 4).withColumn("time", (F.spark_partition_id() % 10).cast("int"))
-    timeline = frame(versions * 2, "key long, time int, rank int, value string")
-
-    def search(key, time):
-        earlier = [version for version in versions if version[0] == key and version[1] <= time]
-        return max(earlier)[3] if earlier else None
-
-    expected = [(*row, search(row.key, row.time) if row.key < 40 else None) for row in rows.collect()]
-    assert_rows(joins.lookup_as_of(rows, timeline, ["key"], ["time", "rank"]), expected)
+@pytest.mark.parametrize("broadcast_limit", [-1, 10**7])
+def test_an_as_of_lookup_equals_a_search_of_all_versions(spark, frame, settings, broadcast_limit):
+    settings("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    pick, versions = random.Random(0), {}
+    for key in range(40):
+        starts = sorted(pick.randrange(10) for _ in range(pick.randrange(1, 8)))
+        ranges = zip(starts, [*starts[1:], None])
+        versions[key] = [(key, *valid, pick.choice(["a", "b", None])) for valid in ranges]
+    rows = skewed(spark, 4).withColumn("time", F.spark_partition_id() % 10)
+    schema = "key long, valid_from int, valid_to int, value string"
+    timeline = frame([version for held in versions.values() for version in held], schema)
+
+    def search(row):
+        earlier = [value for _, start, _, value in versions.get(row.key, []) if start <= row.time]
+        return (*row, earlier[-1] if earlier else None)
+
+    assert_rows(joins.lookup_as_of(rows, timeline, ["key"], "time"), map(search, rows.collect()))

@@ -1,15 +1,20 @@
-"""The sinks give their batch result for any order of arrival, redelivery and replay after a crash."""
+"""The sinks give their batch result despite disorder, redelivery and a replay after a crash."""
+
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from stagewright import TableSpec
+from stagewright.files import materialize
 from stagewright.jobs import expected_sql
 from stagewright.jobs.export import REQUESTS, Export
+from stagewright.operators.actuals import latest_per_key
 from stagewright.star import DICT2, FACTS
 from stagewright.streaming import monitors, sinks
+from stagewright.streaming.current_table import CurrentTable
 from stagewright.streaming.inbox import in_state_deliveries, read_inbox
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_rows
 
 
 @pytest.fixture
@@ -19,7 +24,7 @@ def export(spark, awkward_folder) -> Export:
 
 @pytest.fixture
 def rough_ride(spark, tmp_path, monkeypatch):
-    """Streams one delivery per batch. The query dies after applying the second, and is restarted."""
+    """Streams one delivery per batch. The query dies after the second, and is restarted."""
     applied = []
 
     def each_batch(stream, apply):
@@ -65,17 +70,19 @@ def check(export, rows, job_name):
     assert_matches_sql(rows, expected_sql(job_name), export.folder)
 
 
-def test_requests_land_once_and_only_batches_that_add_rows_are_loads(export, stage, requests, rough_ride):
+def test_requests_land_once_and_empty_batches_are_no_loads(export, stage, requests, rough_ride):
     landed = TableSpec("landed", key=("change_id",))
     rough_ride(requests, lambda stream: sinks.append_once(stream, stage, landed))
     check(export, stage.committed(landed).drop("load_id"), "stream_append_load")
     assert stage.ledger.read().count() == 2
 
 
-def test_late_updates_do_not_undo_newer_ones(export, requests, rough_ride):
-    source = export.source_copy([FACTS])
-    rough_ride(requests, lambda stream: sinks.apply_updates(stream, source, FACTS))
-    check(export, source.read(FACTS.name).select(*FACTS.columns, "change_id"), "stream_upsert")
+@pytest.mark.parametrize("buffer_share", [0, 1000], ids=["folded", "buffered"])
+def test_late_updates_do_not_undo_newer_ones(export, requests, rough_ride, buffer_share):
+    facts = sinks.updated_table(export.source_copy([FACTS]), FACTS)
+    facts = replace(facts, buffer_share=buffer_share)
+    rough_ride(requests, lambda stream: sinks.apply_updates(stream, facts))
+    check(export, facts.read().select(*FACTS.columns, "change_id"), "stream_upsert")
 
 
 def test_redelivered_requests_are_counted_once(export, stage, requests, rough_ride):
@@ -90,12 +97,31 @@ def test_redelivered_requests_name_a_missing_parent_once(export, stage, requests
 
 
 def test_rows_of_older_loads_never_displace_actual_rows(export, dataset, rough_ride):
+    facts = sinks.actual_table(dataset, FACTS, export.ledger)
     deliveries = newest_first_then_some_again(export.staged(FACTS), "created")
-    rough_ride(deliveries, lambda stream: sinks.keep_actual_rows(stream, export.ledger, dataset, FACTS))
-    check(export, dataset.read(FACTS.name), "stream_actual_view")
+    rough_ride(deliveries, lambda stream: sinks.keep_current(stream, facts))
+    check(export, facts.read(), "stream_actual_view")
 
 
 def test_a_replayed_state_leaves_the_history_alone(export, dataset, rough_ride):
-    deliveries = in_state_deliveries(export.snapshots(DICT2), count=2)
-    rough_ride([*deliveries, deliveries[0]], lambda stream: sinks.keep_history(stream, dataset, DICT2))
+    first, second = in_state_deliveries(export.snapshots(DICT2), count=2)
+    rough_ride([first, second, first], lambda stream: sinks.keep_history(stream, dataset, DICT2))
     check(export, dataset.read(DICT2.name), "stream_scd2")
+
+
+def test_small_batches_show_at_once_but_rewrite_the_table_only_together(spark, dataset):
+    def ranked(count: int, rank: int):
+        return materialize(spark.range(0, count, 1, 1).withColumn("rank", F.lit(rank)))
+
+    def settle(rows):
+        return latest_per_key(rows, ["id"], ["rank"])
+
+    table = CurrentTable(dataset, TableSpec("items", key=("id",)), settle)
+    table.add(ranked(100_000, 1))
+    files_before = dataset.read("items").inputFiles()
+    table.add(ranked(10, 3))
+    assert dataset.read("items").inputFiles() == files_before
+    assert_rows(table.read().groupBy("rank").count(), [(1, 99_990), (3, 10)])
+    table.add(ranked(10_000, 2))
+    assert_rows(dataset.read("items").groupBy("rank").count(), [(1, 90_000), (2, 9990), (3, 10)])
+    assert dataset.read("items__buffer").count() == 0
