@@ -112,7 +112,7 @@ def custom_resource(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def custom_source(spark: SparkSession, folder: str) -> DataFrame:
-    """Load a table, a SQL query and a generator as one source, in one load; count each's rows."""
+    """Load a table, a SQL query and a generator as one source, in one load; count their rows."""
     export, stage = Export(spark, folder), empty_stage(spark)
     resources = [
         table_resource(export.source(), DICT1, "replace"),

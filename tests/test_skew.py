@@ -5,6 +5,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from stagewright import FrameSource
+from stagewright.jobs.extracts import FACTS_WITH_PARENT_VALUES
 from stagewright.operators import joins, skew
 from tests.support import assert_rows, plan_of
 
@@ -72,3 +74,15 @@ def test_an_as_of_lookup_equals_a_search_of_all_versions(spark, frame, settings,
         return (*row, earlier[-1] if earlier else None)
 
     assert_rows(joins.lookup_as_of(rows, timeline, ["key"], "time"), map(search, rows.collect()))
+
+
+@pytest.mark.usefixtures("wide_shuffles")
+def test_spark_splits_the_hot_key_of_a_join_in_a_users_query(spark, settings):
+    settings("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    facts = skewed(spark, 4).selectExpr("key AS dict1_id", "key AS dict2_id", "rand(0) AS filler")
+    entries = spark.range(5000).selectExpr("id AS dict_id", "string(id) AS dict_value")
+    source = FrameSource(spark, {"table_data": facts, "dict1_data": entries, "dict2_data": entries})
+    joined = source.query(FACTS_WITH_PARENT_VALUES)
+    assert len(joined.collect()) == ROW_COUNT
+    assert plan_of(joined).count("skew=true") == 2
