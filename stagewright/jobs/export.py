@@ -102,7 +102,7 @@ class Export:
 
     def position(self, table: TableSpec) -> Position:
         """Where the exported stage's cursor stands, found without writing a bookmark."""
-        loaded = self.staged(table).where(F.col(LOAD_ID).isin(cursor_loads(self.ledger)))
+        loaded = self.staged(table).where(F.col(LOAD_ID).isin(list(cursor_loads(self.ledger))))
         return Position.after(table, cursor_pairs(loaded, table))
 
     def copy(self, label: str, names: Sequence[str]) -> Dataset:

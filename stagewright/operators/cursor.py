@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stagewright.functions.compare import comparable_columns
-from stagewright.functions.literals import column, columns, typed_literal
+from stagewright.functions.literals import column, columns, typed_literal, zoneless
 from stagewright.operators.joins import broadcast_if_small
 from stagewright.operators.schema import stack
 from stagewright.spec import COMPLETED, CURSOR_RESET, INCREMENTAL, LOAD_ID, TableSpec
@@ -26,15 +27,24 @@ _BACKLOG_COUNTS = (
 )
 
 
-def cursor_loads(ledger: DataFrame) -> list[str]:
-    """The completed incremental loads since the cursors were last reset, oldest first.
+def cursor_loads(ledger: DataFrame, since: datetime | None = None) -> dict[str, datetime]:
+    """When each completed incremental load since the last cursor reset ended, oldest first.
 
     As a list of ids, unlike a join to the ledger, they let Parquet skip the files of other loads.
+    `since` leaves out the loads that ended before it.
     """
     relevant = (F.col("status") == COMPLETED) & F.col("load_mode").isin(INCREMENTAL, CURSOR_RESET)
-    entries = sorted(ledger.where(relevant).select("inserted_at", LOAD_ID, "load_mode").collect())
-    resets = [number for number, entry in enumerate(entries) if entry.load_mode == CURSOR_RESET]
-    return [entry[LOAD_ID] for entry in entries[max(resets, default=-1) + 1 :]]
+    if since is not None:
+        relevant &= F.col("inserted_at") >= zoneless(since)
+    loads = {}
+    for ended, load_id, mode in sorted(
+        ledger.where(relevant).select("inserted_at", LOAD_ID, "load_mode").collect()
+    ):
+        if mode == CURSOR_RESET:
+            loads.clear()
+        else:
+            loads[load_id] = ended
+    return loads
 
 
 def _identity(rows: DataFrame, table: TableSpec) -> Column:

@@ -8,17 +8,21 @@ a merge or a compaction removes.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stagewright.functions.literals import columns
-from stagewright.operators.cursor import CURSOR, IDENTITY, Position, cursor_pairs
+from stagewright.functions.literals import columns, zoneless
+from stagewright.operators.cursor import CURSOR, IDENTITY, Position, cursor_loads, cursor_pairs
 from stagewright.operators.schema import stack
 from stagewright.spec import LOAD_ID, TableSpec
 from stagewright.stores.base import Store
 
 _THROUGH = "_through_load"
+_THROUGH_AT = "_through_at"
 _DEFINITION = "_definition"
+_HEADER = (_THROUGH, _THROUGH_AT, _DEFINITION)
 
 
 class Bookmark:
@@ -30,26 +34,18 @@ class Bookmark:
         self._name = f"{stored_name}__cursor"
         self._table = table
 
-    def advance(self, loads: list[str]) -> Position:
-        """Bring the bookmark up to these loads, oldest first, and return the position after them.
-
-        A bookmark is ignored if its load was withdrawn or reset, or if it is of another cursor.
-        """
+    def advance(self, ledger: DataFrame) -> Position:
+        """Bring the bookmark up to the ledger's last load, and return the position after it."""
+        evidence, loads = self._saved_and_later_loads(ledger)
         if not loads:
-            return Position(self._table)
-        through = self._through()
-        if through == loads[-1]:
-            return Position.after(self._table, self._pairs())
-        evidence = []
-        if through in loads:
-            evidence.append(self._pairs())
-            loads = loads[loads.index(through) + 1 :]
-        recent = self._store.read(self._stored_name).where(F.col(LOAD_ID).isin(loads))
+            return Position.after(self._table, *evidence) if evidence else Position(self._table)
+        recent = self._store.read(self._stored_name).where(F.col(LOAD_ID).isin(list(loads)))
         evidence.append(cursor_pairs(recent, self._table))
         position = Position.after(self._table, stack(evidence))
         if position.mark is None:
             return position
-        header = {_THROUGH: F.lit(loads[-1]), _DEFINITION: F.lit(self._definition)}
+        last_load, ended = loads.popitem()
+        header = dict(zip(_HEADER, (F.lit(last_load), zoneless(ended), F.lit(self._definition))))
         pairs = position.seen.select(f"{IDENTITY}.*", CURSOR)
         self._store.replace(self._name, pairs.withColumns(header))
         return Position(self._table, position.mark, self._pairs())
@@ -62,13 +58,21 @@ class Bookmark:
         cursor = self._table.cursor
         return f"{cursor.expression} by ({', '.join(self._table.key)}) lookback {cursor.lookback}"
 
-    def _through(self) -> str | None:
-        if not self._store.has(self._name):
-            return None
-        header = self._store.read(self._name).select(_THROUGH, _DEFINITION).first()
-        return header[_THROUGH] if header and header[_DEFINITION] == self._definition else None
+    def _saved_and_later_loads(
+        self, ledger: DataFrame
+    ) -> tuple[list[DataFrame], dict[str, datetime]]:
+        """The saved pairs, if they can be used, and the loads that they do not cover.
+
+        A bookmark is ignored if its load was withdrawn or reset, or if it is of another cursor.
+        """
+        saved = self._store.read(self._name).first() if self._store.has(self._name) else None
+        if saved and saved[_DEFINITION] == self._definition:
+            later = cursor_loads(ledger, since=saved[_THROUGH_AT])
+            if later.pop(saved[_THROUGH], None):
+                return [self._pairs()], later
+        return [], cursor_loads(ledger)
 
     def _pairs(self) -> DataFrame:
         saved = self._store.read(self._name)
-        identity = (name for name in saved.columns if name not in (CURSOR, _THROUGH, _DEFINITION))
+        identity = (name for name in saved.columns if name not in (CURSOR, *_HEADER))
         return saved.select(F.struct(*columns(identity)).alias(IDENTITY), CURSOR)

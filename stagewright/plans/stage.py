@@ -15,7 +15,7 @@ from stagewright.files import Spool
 from stagewright.functions.times import utc_now
 from stagewright.operators import merge
 from stagewright.operators.actuals import actual_rows, rows_of_loads, with_load_time
-from stagewright.operators.cursor import Position, cursor_loads
+from stagewright.operators.cursor import Position
 from stagewright.operators.history import States, extend_history
 from stagewright.operators.reconcile import rows_to_repair
 from stagewright.operators.schema import fit_to
@@ -104,7 +104,7 @@ class Stage:
         """Where the table's cursor stands. The position is saved on the way."""
         if not (table.cursor and self.has(table)):
             return Position(table)
-        return self.bookmark(table).advance(cursor_loads(self.ledger.read()))
+        return self.bookmark(table).advance(self.ledger.read())
 
     def reset_cursors(self) -> None:
         """Forget all cursor positions, keeping every row and load. The ledger notes the reset."""
