@@ -70,7 +70,7 @@ def reconcile_by_day(spark: SparkSession, folder: str) -> DataFrame:
 def sampled_reconciliation(
     spark: SparkSession, folder: str, size: int = 10_000, seed: int = 0
 ) -> DataFrame:
-    """The share of each source table that is missing or wrong on the stage, judged by a sample."""
+    """The share of each source table that is missing or wrong on the stage, estimated by sample."""
     export = Export(spark, folder)
 
     def compare(table: TableSpec) -> DataFrame:

@@ -106,7 +106,7 @@ class Export:
         return Position.after(table, cursor_pairs(loaded, table))
 
     def copy(self, label: str, names: Sequence[str]) -> Dataset:
-        """A scratch dataset that starts with these tables. Each is copied at its first write."""
+        """A scratch dataset that starts with these tables, without copying their files."""
         dataset = Dataset.scratch(self.spark, label)
         for name in names:
             schema = SCHEMAS.get(name) or self.read(name).schema

@@ -43,7 +43,7 @@ def count_modified(spark: SparkSession, folder: str, include: Collection[str] =
 
 
 def profile_source_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """Every column found in the source, with what it takes to judge it as a key or a cursor."""
+    """Every column found in the source, with what it takes to weigh it as a key or a cursor."""
     tables = Export(spark, folder).source().scan()
     return stack_labelled({name: profile_columns(rows) for name, rows in tables.items()})
 

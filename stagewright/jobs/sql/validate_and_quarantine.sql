@@ -2,7 +2,7 @@
 WITH requests AS (
     SELECT *, count(*) AS deliveries FROM table_data_changes GROUP BY ALL
 ),
-judged AS (
+checked AS (
     SELECT change_id, deliveries, CASE
         WHEN op NOT IN ('insert', 'update') THEN 'bad_op'
         WHEN op = 'update' AND id IS NULL THEN 'null_key'
@@ -15,4 +15,4 @@ judged AS (
     FROM requests
 )
 SELECT change_id, verdict, if(verdict = 'ok', 'clean', 'quarantine') AS stored_in, deliveries
-FROM judged
+FROM checked

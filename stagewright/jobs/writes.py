@@ -25,7 +25,7 @@ def _outcome() -> Column:
 
 
 def validate_and_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Judge each write request by the source's constraints and store it as clean or quarantined."""
+    """Check each write request by the source's constraints and store it as clean or quarantined."""
     export, store = Export(spark, folder), Dataset.scratch(spark, "requests")
     writes.split_requests(export.read(REQUESTS), FACTS, export.source_copy(), store, REQUESTS)
     stored = {"clean": store.read(REQUESTS), "quarantine": store.read(quarantine_name(REQUESTS))}

@@ -76,28 +76,28 @@ def parent_keys(link: ForeignKey, parent_rows: DataFrame, *extra: Column) -> Dat
     return parent_rows.select(column(link.parent_key).alias(link.column), *extra)
 
 
-def judge_requests(
+def check_requests(
     requests: DataFrame, table: TableSpec, tables: Mapping[str, DataFrame]
 ) -> DataFrame:
     """Each request once, with the number of its `deliveries` and a `verdict`.
 
     The verdict is the first that applies of 'bad_op', 'null_key', 'null_value', 'unknown_key' and
     'missing_parent', else 'ok'. `tables` holds the current rows of the parents and of the table
-    itself, which may be left out when there are no updates. Each request is judged alone.
+    itself, which may be left out when there are no updates. Each request is checked alone.
     """
-    judged = requests.groupBy(columns(requests.columns)).agg(F.count("*").alias("deliveries"))
-    output = columns(judged.columns)
+    checked = requests.groupBy(columns(requests.columns)).agg(F.count("*").alias("deliveries"))
+    output = columns(checked.columns)
     is_update = F.col(OPERATION) == "update"
     if table.name in tables:
         known = tables[table.name].select(*columns(table.key), F.lit(True).alias("_known"))
-        judged = lookup(judged, known, table.key, like=requests)
+        checked = lookup(checked, known, table.key, like=requests)
     else:
-        judged = judged.withColumn("_known", F.lit(None))
+        checked = checked.withColumn("_known", F.lit(None))
     links_hold = []
     for number, link in enumerate(table.foreign_keys):
         found = f"_parent_{number}"
         parents = parent_keys(link, tables[link.parent.name], F.lit(True).alias(found))
-        judged = lookup(judged, parents, [link.column], like=requests)
+        checked = lookup(checked, parents, [link.column], like=requests)
         links_hold.append(F.col(found).isNotNull() | column(link.column).isNull())
     verdict = (
         F.when(~F.col(OPERATION).isin("insert", "update").eqNullSafe(True), "bad_op")
@@ -107,4 +107,4 @@ def judge_requests(
         .when(~all_of(links_hold), "missing_parent")
         .otherwise(ACCEPTED)
     )
-    return judged.select(*output, verdict.alias(VERDICT))
+    return checked.select(*output, verdict.alias(VERDICT))

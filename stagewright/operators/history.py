@@ -135,13 +135,18 @@ def build_history(states: States, key: Sequence[str]) -> DataFrame:
 
 
 def extend_history(history: DataFrame | None, states: States, key: Sequence[str]) -> DataFrame:
-    """A type-2 history after further states. Closed versions pass through without a shuffle."""
+    """A type-2 history after further states, without `version_no` and `closed_by`.
+
+    Closed versions pass through without a shuffle, so they cannot help to number the new ones.
+    """
     if history is None:
-        return build_history(states, key).drop("version_no", "closed_by")
-    is_open = F.col(VALID_TO).isNull()
-    carried = history.where(is_open).withColumn(_STATE, F.lit(0))
-    runs = _runs(stack([carried, _opened(states)]), states, key)
-    return stack([history.where(~is_open), runs.drop("version_no", "closed_by")])
+        versions = build_history(states, key)
+    else:
+        is_open = F.col(VALID_TO).isNull()
+        carried = history.where(is_open).withColumn(_STATE, F.lit(0))
+        runs = _runs(stack([carried, _opened(states)]), states, key)
+        versions = stack([history.where(~is_open), runs])
+    return versions.drop("version_no", "closed_by")
 
 
 def change_feed(states: States, key: Sequence[str], cursor: str) -> DataFrame:

@@ -43,7 +43,7 @@ def narrowed_to(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataF
     """
     if is_small(table) or not is_small(batch):
         return table
-    return table.join(F.broadcast(batch.select(columns(key))), list(key), "left_semi")
+    return table.join(F.broadcast(batch.select(columns(key)).distinct()), list(key), "left_semi")
 
 
 def lookup(

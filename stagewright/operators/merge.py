@@ -67,7 +67,7 @@ def fold_in(
     """
     if is_small(target) or not is_small(batch):
         return settle(stack([target, batch]))
-    keys = F.broadcast(batch.select(columns(key)))
+    keys = F.broadcast(batch.select(columns(key)).distinct())
     touched, untouched = (target.join(keys, list(key), how) for how in ("left_semi", "left_anti"))
     return stack([untouched, settle(stack([touched, batch]))])
 

@@ -102,7 +102,7 @@ def screen_records(records: DataFrame, tables: Sequence[TableSpec]) -> DataFrame
     """
     named = {table: F.col(RESOURCE) == table.name for table in tables}
 
-    def judge(converted: Column) -> Column:
+    def add_reason(converted: Column) -> Column:
         reason = F.when(~F.col(RESOURCE).isin([table.name for table in tables]), "unknown resource")
         reason = reason.when(F.col("names").isNull(), "not a JSON object")
         for table in tables:
@@ -111,10 +111,10 @@ def screen_records(records: DataFrame, tables: Sequence[TableSpec]) -> DataFrame
 
     values = [F.when(named[t], F.struct(*declared_values(t))).alias(t.name) for t in tables]
     # Bound by `transform`, each conversion runs once instead of at every place that reads it.
-    judged = F.transform(F.array(F.struct(*values)), judge)
+    checked = F.transform(F.array(F.struct(*values)), add_reason)
     return (
         parse_records(records, keep_malformed=True)
-        .select(*records.columns, F.inline(judged))
+        .select(*records.columns, F.inline(checked))
         .withColumn(PAYLOAD, F.when(F.col(REASON).isNotNull(), F.col(PAYLOAD)))
     )
 

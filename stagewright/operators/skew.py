@@ -24,7 +24,7 @@ def hot_key_condition(rows: DataFrame, key: Sequence[str]) -> Column | None:
     """A condition for the keys that each fill over half a shuffle partition; None if none does.
 
     There can be no more than two such keys per partition. They are found from a sample and only
-    steer the layout of the work, so a key that is misjudged costs time and never a row.
+    steer the layout of the work, so a key that is mischecked costs time and never a row.
     """
     most = 2 * shuffle_width(rows)
     key_hash = F.xxhash64(*(column(part).try_cast(rows.schema[part].dataType) for part in key))

@@ -67,9 +67,10 @@ class Bookmark:
         """
         saved = self._store.read(self._name).first() if self._store.has(self._name) else None
         if saved and saved[_DEFINITION] == self._definition:
-            later = cursor_loads(ledger, since=saved[_THROUGH_AT])
-            if later.pop(saved[_THROUGH], None):
-                return [self._pairs()], later
+            through = saved[_THROUGH], saved[_THROUGH_AT]
+            recent = list(cursor_loads(ledger, since=saved[_THROUGH_AT]).items())
+            if through in recent:
+                return [self._pairs()], dict(recent[recent.index(through) + 1 :])
         return [], cursor_loads(ledger)
 
     def _pairs(self) -> DataFrame:

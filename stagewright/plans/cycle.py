@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
@@ -14,6 +14,7 @@ from stagewright.operators.constraints import violating_keys
 from stagewright.operators.history import state_list
 from stagewright.operators.schema import stack_labelled
 from stagewright.plans.loading import run_load
+from stagewright.plans.maintenance import collapse_to_actual
 from stagewright.plans.stage import Stage
 from stagewright.plans.views import publish_actual_views
 from stagewright.sources.frames import FrameSource
@@ -51,6 +52,11 @@ def _check_keys_are_unique(stage: Stage, tables: Sequence[TableSpec]) -> None:
     expect("Repeated keys after a merge", dict.fromkeys(repeated, 0), repeated)
 
 
+def _check_sizes(stage: Stage, tables: Sequence[TableSpec], expected: Mapping[str, int]) -> None:
+    found = _sizes({table.name: stage.committed(table) for table in tables})
+    expect("Committed rows", {name: expected[name] for name in found}, found)
+
+
 def load_states(
     snapshots: Mapping[TableSpec, DataFrame], stage: Stage, strategy: str
 ) -> dict[str, int]:
@@ -60,7 +66,8 @@ def load_states(
     cleared stage, and each later one incrementally, as of its own time.
     """
     stage.store.clear()
-    run_numbers, staged = {}, {}
+    with_history = {table for table in snapshots if strategy == "merge" and not table.cursor}
+    run_numbers, expected = {}, Counter()
     for (run_no, time), tables in _runs(snapshots).items():
         is_current = F.col(SNAPSHOT_AT) == zoneless(time)
         state = {t.name: snapshots[t].where(is_current).drop(SNAPSHOT_AT) for t in tables}
@@ -68,15 +75,15 @@ def load_states(
         report = run_load(source, stage, mode, strategy, tables=tables, at=time)
         run_numbers[report.load_id] = run_no
         if mode == INITIAL:
+            for table in with_history.intersection(tables):
+                collapse_to_actual(stage, table)
             publish_actual_views(stage, tables)
-            expected = _sizes(state)
+            expected.update(_sizes(state))
+            _check_sizes(stage, tables, expected)
         elif strategy == "append":
-            expected = {name: staged[name] + taken for name, taken in report.row_counts.items()}
+            expected.update(report.row_counts)
+            _check_sizes(stage, tables, expected)
         else:
             _check_keys_are_unique(stage, tables)
-            continue
-        found = _sizes({table.name: stage.committed(table) for table in tables})
-        expect(f"Rows after run {run_no}", expected, found)
-        staged.update(found)
-    publish_actual_views(stage, [table for table in snapshots if table.name not in staged])
+    publish_actual_views(stage, [table for table in snapshots if table.name not in expected])
     return run_numbers

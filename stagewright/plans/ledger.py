@@ -33,10 +33,13 @@ LEDGER = TableSpec(
     comment="One entry per load",
 )
 
+# Each entry is a file of its own until there are this many; then they are merged into one.
 _MAX_FILES = 64
 
 
 class Ledger:
+    """The ledger table of one store."""
+
     def __init__(self, store: Store, name: str = LEDGER.name):
         self.store = store
         self.name = name
@@ -69,6 +72,7 @@ class Ledger:
         rewrote: bool = False,
     ) -> None:
         """Add an entry. It ends later than all others, even if the clock says otherwise."""
+        # With one row per load, the ledger needs no more than one task.
         entries = self.read().coalesce(1)
         ended = F.greatest(zoneless(at), F.max("inserted_at") + F.lit(timedelta(microseconds=1)))
         values = zip((load_id, mode, status, ended, row_count, rewrote), LEDGER.fields)

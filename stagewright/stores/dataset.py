@@ -96,7 +96,8 @@ class Dataset(Store):
     ) -> None:
         """Create a table over Parquet files that exist already, without copying them.
 
-        Files outside the root are only ever read: the first write moves the table into the root.
+        Files outside the root are only ever read. An append makes the table span them and a folder
+        of its own, or copies them if they lie on another file system.
         """
         layout = ""
         if bucketing:
@@ -131,12 +132,15 @@ class Dataset(Store):
         if not description:
             self.replace(name, rows, tap)
             return
-        stored, location = self.read(name), description["location"]
+        stored, location = self.read(name), files.last_spanned(description["location"])
         added = added_fields(stored.schema, rows.schema)
         rows = conform(rows, StructType(stored.schema.fields + added))
         if not location.startswith(f"{self.root}/"):
-            self.replace(name, stack([stored, rows]), tap)
-            return
+            attached, location = location, self._new_version(name)
+            if not (both := files.spanning(attached, location)):
+                self.replace(name, stack([stored, rows]), tap)
+                return
+            self.publish(Draft(name, both, stored.schema))
         self._add_columns(name, added)
         bucketing = _bucketing(description)
         try:
@@ -190,7 +194,7 @@ class Dataset(Store):
 
     def unused_folders(self) -> list[str]:
         """Version folders that no table points at: superseded, or drafts of jobs that died."""
-        in_use = {self._describe(name)["location"] for name in self.tables()}
+        in_use = {files.last_spanned(self._describe(name)["location"]) for name in self.tables()}
         versions = (
             f"{self.root}/{table}/{version}"
             for table in files.list_names(self.spark, self.root)

@@ -144,6 +144,15 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     return tables
 
 
+def one_row_tables(seed: int) -> dict[str, list[dict]]:
+    """One row per table: a single completed load, on a single day, and a single snapshot."""
+    tables = {name: rows[:1] for name, rows in awkward_tables(seed).items()}
+    for name, [row] in tables.items():
+        if name.startswith("stage_"):
+            row.update(load_id="only", load_mode="incremental", status=0)
+    return tables
+
+
 def write_export(folder: Path, tables: dict[str, list[dict]]) -> str:
     """Write every table of an export; those not given are empty."""
     schemas = {name: to_arrow_schema(schema) for name, schema in SCHEMAS.items()}

@@ -50,6 +50,24 @@ def test_attached_files_are_never_changed(dataset, frame, tmp_path, change):
     assert [table.count() for table in dataset.scan().values()] == expected
 
 
+@pytest.mark.parametrize(("folder", "shared"), [("plain", True), ("with,comma", False)])
+def test_appends_share_attached_files_or_else_copy_them(dataset, frame, tmp_path, folder, shared):
+    frame([(1,)], "id long").write.parquet(str(tmp_path / folder))
+    dataset.attach("items", str(tmp_path / folder), frame([], "id long").schema)
+    for key in (2, 3):
+        dataset.append("items", frame([(key, "x")], "id long, added string"))
+    assert_rows(dataset.read("items"), [(1, None), (2, "x"), (3, "x")])
+    assert any(folder in path for path in dataset.read("items").inputFiles()) == shared
+    assert not any(files_under(unused) for unused in dataset.unused_folders())
+
+
+def test_a_glob_spans_only_paths_of_one_file_system():
+    both = files.spanning("hdfs://host:8020/in/t", "hdfs://host:8020/out/t")
+    assert both == "hdfs://host:8020/{in/t,out/t}"
+    assert files.last_spanned(both) == "hdfs://host:8020/out/t"
+    assert files.spanning("hdfs://host/t", "hdfs://other/t") is None
+
+
 def test_appends_stay_in_place_under_a_root_with_a_space(spark, frame, tmp_path):
     dataset = Dataset(spark, "spaced", str(tmp_path / "a root")).create()
     for key in range(3):

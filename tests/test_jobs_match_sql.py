@@ -6,7 +6,7 @@ from importlib.resources import files
 import pytest
 
 from stagewright.jobs import all_jobs, expected_sql
-from tests.awkward_export import write_export
+from tests.awkward_export import one_row_tables, write_export
 from tests.support import assert_matches_sql, data_folder
 
 JOBS = all_jobs()
@@ -23,11 +23,13 @@ def compare(spark, name: str, folder: str) -> None:
     assert_matches_sql(result, expected_sql(name), folder)
 
 
-@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+@pytest.fixture(scope="module", params=["sample", "awkward", "one row", "empty"])
 def folder(request, spark, awkward_folder, tmp_path_factory):
     """The awkward export is run without broadcasts, so it takes the paths of large tables."""
     if request.param == "sample":
         yield data_folder("sf0.01")
+    elif request.param == "one row":
+        yield write_export(tmp_path_factory.mktemp("one_row"), one_row_tables(seed=11))
     elif request.param == "empty":
         yield write_export(tmp_path_factory.mktemp("empty"), {})
     else:
