@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stagewright.files import materialize
 from stagewright.jobs.export import Export, loaded_by, star_rows
 from stagewright.operators.actuals import actual_rows
+from stagewright.operators.joins import narrowed_to
 from stagewright.operators.schema import stack_labelled
 from stagewright.plans.cycle import expect
 from stagewright.plans.loading import LoadReport, append_table_by_table, run_load
 from stagewright.plans.stage import Load, Stage
-from stagewright.plans.views import actual_view_name, publish_actual_views
+from stagewright.session import in_parallel
 from stagewright.spec import INCREMENTAL, LOAD_ID, TableSpec
 from stagewright.star import DICT2, FACTS, TABLES
 
@@ -89,15 +91,20 @@ def restart_merge_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rollback_recent_loads(spark: SparkSession, folder: str, count: int = 2) -> DataFrame:
-    """Withdraw the newest loads in the ledger; return what the views now show for their keys."""
+    """Withdraw the newest loads in the ledger; return what the views now show for their keys.
+
+    Views and cursors both follow from the ledger, so they fall back with no stage row rewritten.
+    """
     export = Export(spark, folder)
     stage = export.stage_copy()
-    publish_actual_views(stage, TABLES)
     withdrawn = stage.ledger.withdraw_newest(count)
-    restored = {}
-    for table in TABLES:
+
+    def restored(table: TableSpec) -> DataFrame:
         lost = actual_rows(stage.rows_of(table, *withdrawn), export.loads, table.key)
-        lost = lost.select(*table.key, F.col(LOAD_ID).alias("withdrawn_load_id"))
-        shown = stage.store.read(actual_view_name(table))
-        restored[table] = lost.join(shown, list(table.key), "left")
-    return star_rows(restored, "withdrawn_load_id", F.col(LOAD_ID).alias("restored_load_id"))
+        lost = materialize(lost.select(*table.key, F.col(LOAD_ID).alias("withdrawn_load_id")))
+        versions = narrowed_to(stage.rows(table), lost, table.key)
+        shown = actual_rows(versions, stage.ledger.completed(), table.key)
+        return lost.join(shown, list(table.key), "left")
+
+    fallbacks = dict(zip(TABLES, in_parallel(spark, restored, TABLES)))
+    return star_rows(fallbacks, "withdrawn_load_id", F.col(LOAD_ID).alias("restored_load_id"))

@@ -49,6 +49,8 @@ def latest_per_key(
 
     Spark applies the limit before the shuffle too, so a hot key sends one row per input task.
     """
+    if not key:
+        raise ValueError("Rows without a key have no latest version")
     newest_first = Window.partitionBy(*columns(key)).orderBy(*(F.desc(part) for part in order))
     ranked = rows.withColumn("_rank", F.row_number().over(newest_first))
     return ranked.where(F.col("_rank") == 1).drop("_rank")

@@ -1,4 +1,4 @@
-"""Merging a batch into a table. Each function returns the table's whole new content."""
+"""Merging a batch into a table. A merge returns the table's whole new content."""
 
 from __future__ import annotations
 
@@ -24,9 +24,7 @@ LAST_CHANGE = "last_change"
 DELETED = "deleted"
 
 
-def batch_winners(
-    batch: DataFrame, table: TableSpec, tie_break: Sequence[str] = ()
-) -> DataFrame:
+def batch_winners(batch: DataFrame, table: TableSpec, tie_break: Sequence[str] = ()) -> DataFrame:
     """One row per key: the greatest cursor wins, then `tie_break`, then the greatest content.
 
     Comparing the content makes the winner the same in every run. A null in the key is an error.

@@ -30,8 +30,10 @@ def follow_source(
 
     Writers need not pause. A load reads each source row once and the cursor moves by what was
     stored, so a change that one load just misses is still past the cursor for the next. One more
-    load begins after `stop` is set, to take all that was written by then. For writers that commit
-    out of stamp order, give the cursors a lookback.
+    load begins after `stop` is set, to take all that was written by then.
+
+    Give the cursors a lookback if writers commit out of stamp order, or if the source is a database
+    read over several connections, which see it at slightly different moments.
     """
     while True:
         is_last = stop.is_set()

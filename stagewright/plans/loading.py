@@ -33,10 +33,12 @@ def discover_tables(
     source: Source, declared: Sequence[TableSpec] = (), include: Collection[str] | None = None
 ) -> list[TableSpec]:
     """The source's tables, each as declared or else with what the source itself knows of it."""
-    by_name = {table.name: table for table in declared}
+    names, by_name = source.tables(), {table.name: table for table in declared}
+    if unknown := sorted(set(include or ()) - set(names)):
+        raise ValueError(f"The source has no tables named {unknown}")
     return [
         by_name.get(name) or TableSpec(name, source.primary_key(name))
-        for name in select_names(source.tables(), include)
+        for name in select_names(names, include)
     ]
 
 

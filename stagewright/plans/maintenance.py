@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from stagewright.operators.actuals import compacted, with_load_time
 from stagewright.operators.history import States, build_history
+from stagewright.operators.joins import lookup
 from stagewright.operators.schema import stack
 from stagewright.plans.stage import Stage
 from stagewright.spec import LOADED_AT, LOAD_ID, VALID_FROM, VALID_TO, TableSpec, quarantine_name
+from stagewright.stores.base import RowCounter
 
 
 def _shrink(stage: Stage, table: TableSpec, kept: DataFrame) -> None:
@@ -54,8 +56,12 @@ def purge_unfinished(stage: Stage, table: TableSpec) -> None:
     stored = stage.rows(table)
     unfinished = stored.join(stage.ledger.completed(), LOAD_ID, "left_anti").to(stored.schema)
     if store.has(quarantine_name(name)):
+        if unfinished.isEmpty():
+            return
         earlier = store.read(quarantine_name(name))
-        earlier = earlier.join(unfinished.select(LOAD_ID).distinct(), LOAD_ID, "left_anti")
+        earlier = lookup(earlier, unfinished.select(LOAD_ID).distinct(), [LOAD_ID], "left_anti")
         unfinished = stack([unfinished, earlier])
-    store.replace(quarantine_name(name), unfinished)
-    store.replace(name, stage.committed(table))
+    moved = RowCounter(F.lit(True))
+    store.replace(quarantine_name(name), unfinished, moved)
+    if moved.count:
+        store.replace(name, stage.committed(table))

@@ -239,6 +239,8 @@ class Load:
 
     def _target(self, table: TableSpec, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The committed rows to merge into, and the incoming rows in the stored column types."""
+        if not table.key:
+            raise ValueError(f"{table.name} cannot be merged: it declares no key")
         if self.stage.has(table):
             target = self.stage.committed(table)
             return target, fit_to(rows, target.schema)

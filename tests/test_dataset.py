@@ -119,6 +119,17 @@ def test_a_view_follows_later_loads_rewrites_and_columns(spark, stage, frame):
     assert_rows(stage.store.read("items_a").drop("load_id"), [(1, "c", 5), (2, "d", None)])
 
 
+def test_a_view_falls_back_when_a_load_is_withdrawn(stage, frame):
+    for rows in ([(1, "old")], [(1, "new"), (2, "new")]):
+        with stage.begin("full") as load:
+            load.append(ITEMS, frame(rows, "id long, text string"))
+    [view] = publish_actual_views(stage, [ITEMS])
+    stored_files = sorted(stage.rows(ITEMS).inputFiles())
+    assert stage.ledger.withdraw_newest(1) == [load.id]
+    assert_rows(stage.store.read(view).drop("load_id"), [(1, "old")])
+    assert sorted(stage.rows(ITEMS).inputFiles()) == stored_files
+
+
 def test_clearing_keeps_definitions_and_spares_other_datasets(stage, dataset, frame):
     rows = frame([(1,)], "id long")
     dataset.replace("items", rows)

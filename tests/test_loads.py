@@ -188,6 +188,20 @@ def test_bad_arguments_are_refused_before_any_write(load, stage, arguments):
     assert stage.store.tables() == []
 
 
+def test_a_misspelt_table_is_refused_instead_of_skipped(spark, frame, stage):
+    with pytest.raises(ValueError, match="frist"):
+        run_load(failing_source(spark, frame), stage, include=["frist", "last"])
+
+
+def test_a_table_without_a_key_has_no_actual_rows_and_no_history(load, stage, frame):
+    keyless = TableSpec("items")
+    load([(1, "a", None)], table=keyless)
+    with pytest.raises(ValueError, match="without a key"):
+        stage.actual(keyless)
+    with pytest.raises(ValueError, match="no key"):
+        stage.begin("full").keep_history(keyless, frame([], SCHEMA))
+
+
 def test_a_new_load_is_the_newest_even_if_the_clock_is_behind(load, stage):
     load([(1, "first", None)], table=UNSTAMPED, at=day(5))
     load([(1, "second", None)], table=UNSTAMPED, at=day(1))
