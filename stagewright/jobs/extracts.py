@@ -24,6 +24,7 @@ from stagewright.spec import INCREMENTAL, INITIAL, LOAD_ID, Field, TableSpec
 from stagewright.star import DICT1, DICT2, FACTS
 from stagewright.stores.jdbc import JdbcDatabase
 
+# Plain SQL, as a user writes it. Adaptive execution splits the partitions of hot parents.
 FACTS_WITH_PARENT_VALUES = """
     SELECT fact.*, one.dict_value AS dict1_value, two.dict_value AS dict2_value
     FROM table_data AS fact

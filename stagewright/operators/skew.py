@@ -26,8 +26,9 @@ def hot_key_condition(rows: DataFrame, key: Sequence[str]) -> Column | None:
     There can be no more than two such keys per partition. They are found from a sample and only
     steer the layout of the work, so a key that is mischecked costs time and never a row.
     """
-    most = 2 * shuffle_width(rows)
-    key_hash = F.xxhash64(*(column(part).try_cast(rows.schema[part].dataType) for part in key))
+    most, schema = 2 * shuffle_width(rows), rows.schema.toNullable()
+    # The cast gives equal keys equal hashes also in a frame where they have another type.
+    key_hash = F.xxhash64(*(column(part).try_cast(schema[part].dataType) for part in key))
     sample = rows.select(key_hash.alias("hash")).sample(_SAMPLE_SHARE, seed=0)
     counts = dict(sample.rollup("hash").count().orderBy(F.desc("count")).take(most + 1))
     threshold = max(counts.pop(None, 0) / most, _MIN_SAMPLED_ROWS)

@@ -68,11 +68,13 @@ def _state(
 
 
 def _with_repeats(pick: random.Random, rows: list[dict]) -> list[dict]:
-    return [row for row in rows for _ in range(pick.choice([1, 1, 1, 2, 3]))]
+    """Many rows come again, and the copies of one make up about a third of all."""
+    repeated = [row for row in rows for _ in range(pick.choice([1, 1, 1, 2, 3]))]
+    return repeated + rows[:1] * (len(repeated) // 2)
 
 
 def _request(pick: random.Random, change_id: int) -> dict:
-    row = _row(pick, FACTS, pick.choice([*FACT_KEYS, 999]), TIMES)
+    row = _row(pick, FACTS, pick.choice([*FACT_KEYS, 999, *[7] * 20]), TIMES)
     return {
         **{name: None if pick.random() < 0.07 else value for name, value in row.items()},
         "change_id": change_id,

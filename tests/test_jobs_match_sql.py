@@ -25,7 +25,7 @@ def compare(spark, name: str, folder: str) -> None:
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "one row", "empty"])
 def folder(request, spark, awkward_folder, tmp_path_factory):
-    """The awkward export is run without broadcasts, so it takes the paths of large tables."""
+    """The awkward export takes the paths of large tables: no broadcasts, and hot keys salted."""
     if request.param == "sample":
         yield data_folder("sf0.01")
     elif request.param == "one row":
@@ -34,7 +34,10 @@ def folder(request, spark, awkward_folder, tmp_path_factory):
         yield write_export(tmp_path_factory.mktemp("empty"), {})
     else:
         spark.conf.set(BROADCAST_LIMIT, -1)
-        yield awkward_folder
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr("stagewright.operators.skew._SAMPLE_SHARE", 1.0)
+            patch.setattr("stagewright.operators.skew._MIN_SAMPLED_ROWS", 1)
+            yield awkward_folder
         spark.conf.unset(BROADCAST_LIMIT)
 
 
