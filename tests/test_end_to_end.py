@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from stagewright import Dataset
+from stagewright import Dataset, JdbcDatabase
 from stagewright.cli import main
 from stagewright.operators.reconcile import compare_rows
 from stagewright.plans.inventory import count_relations, count_stamped
@@ -22,8 +22,8 @@ def location(dataset: Dataset) -> str:
     return f"{dataset.name}={dataset.root}"
 
 
-def sizes(dataset: Dataset, names: list[str]) -> list[int]:
-    counts = {row.relation_name: row.row_count for row in count_relations(dataset, names).collect()}
+def sizes(store: Dataset | JdbcDatabase, names: list[str]) -> list[int]:
+    counts = {row.relation_name: row.row_count for row in count_relations(store, names).collect()}
     return [counts[name] for name in names]
 
 
@@ -115,3 +115,17 @@ def test_a_new_process_carries_on_from_the_metastore(tmp_path):
     [second] = in_new_process(["load", "incremental", "merge", *both], ["counts", both[3]])
     assert "'dict1_data': 0" not in first
     assert "'dict1_data': 0" in second and "'dict2_data': 0" in second
+
+
+def test_the_commands_work_between_two_databases(spark):
+    source, stage = (JdbcDatabase.embedded(spark, label) for label in ("source", "stage"))
+    both = ["--source", source.url, "--stage", stage.url]
+    main(["setup", *both])
+    main(["populate", *both[:2]])
+    main(["load", *both])
+    main(["views", *both[2:]])
+    main(["modify", *both[:2]])
+    main(["load", "incremental", "merge", *both])
+    assert sizes(stage, NAMES + VIEWS) == [10, 15, 1000, 10, 10, 1000]
+    for table, view in zip(TABLES, VIEWS):
+        assert_rows(stage.read(view).select(table.columns), source.read(table.name))
