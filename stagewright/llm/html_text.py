@@ -11,7 +11,8 @@ Repeats alone would misjudge three things, so the markup has a say:
   markup names as furniture goes whether it repeats or not.
 - Articles get republished, and quote each other. Within a page's article, a block goes only if most
   of the host's original articles have it too, and an article that is itself a copy keeps the rest.
-- A unique run far from the article, in another slot of the template, is not part of it.
+- A unique run is not part of the article if it lies apart from it, or in a slot of the template that
+  holds repeats on other pages.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagewright.functions.literals import column as named
-from stagewright.llm.arrays import offsets_of, ranges, sums
+from stagewright.llm.arrays import Groups, offsets_of, ranges, sums
 from stagewright.llm.frames import BATCH_BYTES, stored
 from stagewright.llm.html_blocks import BlockReader, Page, Section
 from stagewright.llm.suffix_array import SuffixArray
@@ -37,6 +38,8 @@ _REPEATED_PAGES, _REPEATED_SHARE = 2, 0.01
 _SITE_WIDE_PAGES, _SITE_WIDE_SHARE = 4, 0.8
 # How much of a block repeats must cover. The rest allows for a date or a counter in it.
 _COVERED_SHARE = 0.8
+# A slot of the template is for boilerplate if repeats cover this much of its words over all pages.
+_SLOT_SHARE = 0.15
 # What repeated text weighs against unique text, in finding an article that is not marked.
 _COPY_WEIGHT = 0.25
 
@@ -58,12 +61,12 @@ def extract_main_text(
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by a line break. A block is kept or dropped whole.
 
-    A host with more than `slice_bytes` of HTML is dealt by content hash into slices of about that
-    size, each with its own suffix array. Thresholds are shares of pages, so every slice finds the
+    A host with more than `slice_bytes` of HTML is dealt by hash into slices of about that size,
+    each with its own suffix array. Thresholds are shares of pages, so every slice finds the
     host's template. Pages without a host in their url are treated as one host.
 
     A null html, like a page of nothing but boilerplate, gives an empty text. Rows with the same
-    content count as one page and get the same text. Ids are only passed on, so they may be null or
+    content count as one page. Ids are only passed on, so they may be null or
     repeat. Other columns are ignored.
     """
     if min_repeat_tokens < 1 or slice_bytes < 1:
@@ -87,7 +90,7 @@ def _slice_hosts(rows: DataFrame, slice_bytes: int) -> DataFrame:
     rows = rows.withColumn("host", F.xxhash64(host))
     n_slices = F.ceil(F.sum(F.octet_length("html") + _PAGE_OVERHEAD) / slice_bytes)
     large = stored(rows.groupBy("host").agg(n_slices.alias("n_slices")).where("n_slices > 1"))
-    number = F.pmod(F.xxhash64("html"), F.coalesce("n_slices", F.lit(1)))
+    number = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("n_slices", F.lit(1)))
     return rows.join(large, "host", "left").withColumn("slice", number).drop("n_slices")
 
 
@@ -98,12 +101,15 @@ def main_texts(htmls: list[str], min_repeat_tokens: int = 5) -> list[str]:
     page_bounds = offsets_of(np.array([len(page.blocks) for page in pages], np.int64))
     tokens, block_bounds = _token_stream(pages)
     suffixes = SuffixArray(tokens, np.diff(block_bounds[page_bounds]), min_repeat_tokens)
+    n_words = np.diff(block_bounds) - 2
 
-    def covered_blocks(counted: np.ndarray, n_pages: int, share: float) -> list[np.ndarray]:
+    def repeated_words(counted: np.ndarray, n_pages: int, share: float) -> np.ndarray:
         marks = suffixes.repeated(counted, max(n_pages, share * counted.sum()))
         marks[block_bounds[:-1]] = marks[block_bounds[1:] - 1] = False
-        is_covered = sums(marks, block_bounds) >= _COVERED_SHARE * (np.diff(block_bounds) - 2)
-        return np.split(is_covered, page_bounds[1:-1])
+        return sums(marks, block_bounds)
+
+    def by_page(per_block: np.ndarray) -> list[np.ndarray]:
+        return np.split(per_block, page_bounds[1:-1])
 
     # Pages that differ only in furniture or scripts are one page served twice.
     contents = [tuple(block.text for block in page.blocks if not block.furniture) for page in pages]
@@ -111,11 +117,15 @@ def main_texts(htmls: list[str], min_repeat_tokens: int = 5) -> list[str]:
     by_html = sorted(range(len(pages)), key=distinct.__getitem__)
     is_distinct[list({contents[number]: number for number in by_html}.values())] = True
 
-    repeated = covered_blocks(is_distinct, _REPEATED_PAGES, _REPEATED_SHARE)
-    articles = [_Article(page, marks) for page, marks in zip(pages, repeated)]
+    repeated = repeated_words(is_distinct, _REPEATED_PAGES, _REPEATED_SHARE)
+    articles = list(map(_Article, pages, by_page(repeated >= _COVERED_SHARE * n_words)))
+    slots = Groups(tokens[block_bounds[:-1]])
+    is_template = slots.reduce(np.add, repeated) >= _SLOT_SHARE * slots.reduce(np.add, n_words)
+
     is_original = is_distinct & np.array([article.is_original for article in articles], bool)
-    site_wide = covered_blocks(is_original, _SITE_WIDE_PAGES, _SITE_WIDE_SHARE)
-    texts = dict(zip(distinct, map(_Article.text, articles, site_wide)))
+    site_wide = repeated_words(is_original, _SITE_WIDE_PAGES, _SITE_WIDE_SHARE)
+    verdicts = by_page(site_wide >= _COVERED_SHARE * n_words), by_page(is_template[slots.index])
+    texts = dict(zip(distinct, map(_Article.text, articles, *verdicts)))
     return [texts[html] for html in htmls]
 
 
@@ -151,10 +161,10 @@ class _Article:
             self._inside = [number for number in self._nearby if number in densest]
         self.is_original = 2 * self._length(self._unique(self._inside)) > self._length(self._inside)
 
-    def text(self, site_wide: np.ndarray) -> str:
+    def text(self, site_wide: np.ndarray, in_template_slot: np.ndarray) -> str:
         kept = [number for number in self._inside if not site_wide[number]]
         if kept and not self._is_marked:
-            kept = self._with_unique_runs(kept)
+            kept = self._with_unique_runs(kept, in_template_slot)
         return "\n".join(self._blocks[number].text for number in kept)
 
     def _length(self, numbers: list[int]) -> int:
@@ -200,7 +210,7 @@ class _Article:
         [(section, _)] = weights.most_common(1)
         return slice(section.first, section.stop)
 
-    def _with_unique_runs(self, inside: list[int]) -> list[int]:
+    def _with_unique_runs(self, inside: list[int], in_template_slot: np.ndarray) -> list[int]:
         """Settle an article that no markup delimits.
 
         Its own slots of the template are those that hold its unique text, or its prose if it is a
@@ -211,7 +221,9 @@ class _Article:
         prose = [number for number in inside if not self._blocks[number].is_links]
         slots = {paths[n] for n in (self._unique(inside) if self.is_original else prose or inside)}
         core = {n for n in inside if paths[n] in slots or self._blocks[n].is_headline}
-        candidates = np.array(sorted(core.union(self._unique(self._nearby))), np.int64)
+        unique = self._unique(self._nearby)
+        others = (n for n in unique if paths[n] in slots or not in_template_slot[n])
+        candidates = np.array(sorted(core.union(others)), np.int64)
         runs = np.split(candidates, np.flatnonzero(np.diff(candidates) > 1) + 1)
         kept = [run for run in runs if any(n in core or paths[n] in slots for n in run)]
         return [number for run in kept for number in run]

@@ -56,6 +56,12 @@ def test_repeats_remove_boilerplate_that_no_markup_names():
     assert main_texts(pages) == [story(0), story(1)]
 
 
+def test_a_new_advert_goes_because_others_in_its_slot_repeat():
+    adverts = [f"<div class=e>{prose(500 + n, 8)}</div>" for n in (0, 0, 1)]
+    pages = [f"<div>{paragraphs(story(n))}</div>{advert}" for n, advert in enumerate(adverts)]
+    assert main_texts(pages) == [story(n) for n in range(3)]
+
+
 def test_copies_and_quotations_are_not_boilerplate():
     quotation = prose(999, 30)
     texts = [story(n) for n in range(6)] + [story(0), edited(story(1), 1, 1)]
