@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import DataType, StructField, StructType
 
-from stagewright.files import OwnFolder, scratch_folder, shared_folder
+from stagewright.files import OwnFolder, scratch_folder
 from stagewright.functions.literals import column as named
 from stagewright.llm.arrays import spans
 
@@ -66,7 +66,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute a frame now and keep it in the shared folder, partition for partition."""
     context = rows.sparkSession.sparkContext
     if not context.getCheckpointDir():
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
+        context.setCheckpointDir(scratch_folder(rows.sparkSession, "checkpoints").path)
     return rows.checkpoint()
 
 

@@ -7,11 +7,16 @@ below the threshold, and bounds derived from the set sizes say where:
 - With columns ordered rarest first, sets of similarity `t` share a column among the first
   `size - ceil(t * size) + 1` of each (Chaudhuri et al., 2006). A row that has those leading columns
   to itself is dropped from the product, as most rows are.
-- The other rows form blocks of bounded size around their most shared leading column. Two blocks
-  are multiplied only if they share a leading column in rows whose sizes differ by at most `t`.
+- The other rows gather in *homes* by their most shared leading column, and a crowded home is dealt
+  into blocks of bounded size. Two homes are multiplied only if they share a leading column in rows
+  whose sizes are within a factor of `t`.
 
 A tile accumulates the overlaps of whole sets, discards pairs below the overlap that their sizes
 demand, and returns one row per linked document, never the pairs themselves.
+
+Counting the links among n different near copies takes n² steps, spread over tiles. Finding their
+group does not: the rows of a crowded home that reach its first block are known to be together, and
+are not multiplied with each other.
 """
 
 from __future__ import annotations
@@ -24,7 +29,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -74,7 +79,7 @@ def similarity_groups(
     columns are ignored.
     """
     bundles = Bundles(documents, id_column, text_column)
-    groups = _group(bundles, shingle_words, threshold)
+    groups = _group(bundles, shingle_words, threshold, count_links=True)
     return groups.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
@@ -93,7 +98,7 @@ def drop_near_duplicates(
     kept = other_columns(documents, [text_column])
     carried = [named(name).alias(f"c{number}") for number, name in enumerate(kept)]
     bundles = Bundles(documents, id_column, text_column, carried)
-    surplus = _group(bundles, shingle_words, threshold).where("NOT is_first")
+    surplus = _group(bundles, shingle_words, threshold, count_links=False).where("NOT is_first")
 
     def without(rows: pa.Table, dropped: pa.Table) -> pa.Table:
         stays = pc.invert(pc.is_in(rows["row_id"], dropped["row_id"].combine_chunks()))
@@ -104,8 +109,11 @@ def drop_near_duplicates(
     return rows.toDF(text_column, *kept).select(*map(named, documents.columns))
 
 
-def _group(bundles: Bundles, width: int, similarity: float) -> DataFrame:
-    """Every row's place in its bundle, set size, component, links, and whether it comes first."""
+def _group(bundles: Bundles, width: int, similarity: float, count_links: bool) -> DataFrame:
+    """Every row's place in its bundle, set size, component, links, and whether it comes first.
+
+    Without `count_links`, its links are only as many as it took to find its component.
+    """
     if width < 1 or not 0 < similarity <= 1:
         raise ValueError("shingle_words must be at least 1, and threshold above 0 and at most 1")
     threshold = Fraction(similarity).limit_denominator(1_000_000)
@@ -122,7 +130,8 @@ def _group(bundles: Bundles, width: int, similarity: float) -> DataFrame:
             .agg(F.min("row_id").alias("node"), F.count("*").alias("copies"))
         )
         rows = sets.withColumnRenamed("row_id", "node").join(classes.drop("digest"), "node")
-        found = store(_multiply(rows, _place(rows, store), threshold, store))
+        product = _Product(rows, threshold, store)
+        found = product.all_links() if count_links else product.spanning_links()
 
         components = connected_components(found.selectExpr("node AS a", "root AS b"), store)
         degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
@@ -195,63 +204,107 @@ def _describe_sets(
     )
 
 
-def _place(rows: DataFrame, store: Steps) -> DataFrame:
-    """The `block` of each row that shares a leading column, and the `columns` that it shares."""
-    entries = rows.select("node", "n_shingles", F.explode("leading").alias("column"))
-    heights = store(entries.groupBy("column").agg(F.count("*").alias("height")).where("height > 1"))
-    homes = store(
-        entries.join(heights, "column")
-        .groupBy("node", "n_shingles")
-        .agg(
-            F.max(F.struct("height", "column"))["column"].alias("home"),
-            F.collect_list("column").alias("columns"),
-        )
-    )
-    share = F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / BLOCK_ROWS))
-    crowded = store(
-        homes.groupBy("home").agg(F.ceil(F.sum(share)).alias("parts")).where("parts > 1")
-    )
-    part = F.pmod(F.xxhash64("node"), F.coalesce("parts", F.lit(1)))
-    return homes.join(crowded, "home", "left").select(
-        "node", "n_shingles", "columns", F.xxhash64("home", part).alias("block")
-    )
+class _Product:
+    """The blocked product of the distinct sets. Its methods give `node`, `root` and `n_links`."""
 
+    def __init__(self, rows: DataFrame, threshold: Fraction, store: Steps):
+        self._rows, self._threshold, self._store = rows, threshold, store
+        entries = rows.select("node", "n_shingles", F.explode("leading").alias("column"))
+        heights = entries.groupBy("column").agg(F.count("*").alias("height")).where("height > 1")
+        self._homes = store(
+            entries.join(store(heights), "column")
+            .groupBy("node", "n_shingles")
+            .agg(
+                F.max(F.struct("height", "column"))["column"].alias("home"),
+                F.collect_list("column").alias("columns"),
+            )
+        )
 
-def _multiply(rows: DataFrame, placed: DataFrame, threshold: Fraction, store: Steps) -> DataFrame:
-    """Compute the tiles on the diagonal, and those above it that the bounds leave open."""
-    blocks = store(
-        rows.join(placed.select("node", "block"), "node")
-        .groupBy("block")
-        .agg(F.collect_list(F.struct("node", "copies", "n_shingles", "shingles")).alias("rows"))
-    )
-    reach = store(
-        placed.select(F.explode("columns").alias("column"), "block", "n_shingles")
-        .groupBy("column", "block")
-        .agg(
-            (F.min("n_shingles") * threshold.numerator).alias("needs"),
-            (F.max("n_shingles") * threshold.denominator).alias("offers"),
+    def all_links(self) -> DataFrame:
+        placed = self._deal(self._homes.withColumn("together", F.lit(False)))
+        return self._multiply(placed, self._open_tiles(placed))
+
+    def spanning_links(self) -> DataFrame:
+        """Enough of the links to connect all that `all_links` does."""
+        placed = self._deal(self._homes.withColumn("together", F.lit(False)))
+        crowd = placed.where("parts > 1")
+        if crowd.isEmpty():
+            return self._multiply(placed, self._open_tiles(placed))
+
+        to_first = crowd.select(_block("home", F.lit(0)), "block").toDF("block", "other")
+        found = self._multiply(crowd, to_first.distinct())
+        components = connected_components(found.selectExpr("node AS a", "root AS b"), self._store)
+        labelled = self._store(self._homes.join(components, "node", "left"))
+        sizes = labelled.dropna(subset="component").groupBy("home", "component").count()
+        largest = self._store(sizes.groupBy("home").agg(F.max_by("component", "count").alias("top")))
+        # A crowded home's largest component becomes a home of its own, with no tiles within it.
+        together = F.coalesce(F.col("component") == F.col("top"), F.lit(False))
+        rehomed = {"home": F.xxhash64("home", together), "together": together}
+        placed = self._deal(labelled.join(largest, "home", "left").withColumns(rehomed))
+        return found.union(self._multiply(placed, self._open_tiles(placed)))
+
+    def _deal(self, homes: DataFrame) -> DataFrame:
+        """Add the number of `parts` that each row's home needs, and the row's `block`."""
+        share = F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / BLOCK_ROWS))
+        parts = homes.groupBy("home").agg(F.ceil(F.sum(share)).alias("parts"))
+        dealt = homes.join(self._store(parts.where("parts > 1")), "home", "left").fillna(1, "parts")
+        return dealt.withColumn("block", _block("home", F.pmod(F.xxhash64("node"), "parts")))
+
+    def _open_tiles(self, placed: DataFrame) -> DataFrame:
+        """Each `block` and `other` block that the bounds do not rule out, once."""
+        reach = self._store(
+            placed.withColumn("column", F.explode("columns"))
+            .groupBy("column", "home", "parts", "together")
+            .agg(
+                (F.min("n_shingles") * self._threshold.numerator).alias("needs"),
+                (F.max("n_shingles") * self._threshold.denominator).alias("offers"),
+            )
         )
-    )
-    open_tiles = store(
-        reach.join(reach.toDF("column", "other", "other_needs", "other_offers"), "column")
-        .where("block < other AND needs <= other_offers AND other_needs <= offers")
-        .select("block", "other")
-        .distinct()
-    )
-    above = open_tiles.join(blocks, "block").join(blocks.toDF("other", "other_rows"), "other")
-    tiles = above.unionByName(blocks, allowMissingColumns=True).select("rows", "other_rows")
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [
-                links(RowBlock(own.values), RowBlock(other.values) if other.is_valid else None, threshold)
-                for own, other in zip(batch["rows"], batch["other_rows"])
-            ]
-            yield pa.record_batch(
-                {name: np.concatenate([tile[name] for tile in found]) for name in found[0]}
+        left, right = (reach.select("column", F.struct("*").alias(side)) for side in ("a", "b"))
+        return (
+            left.join(right, "column")
+            .where("a.needs <= b.offers AND b.needs <= a.offers")
+            .where("a.home < b.home OR a.home = b.home AND NOT a.together")
+            .selectExpr("a.home", "a.parts", "b.home AS other_home", "b.parts AS other_parts")
+            .distinct()
+            .selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
+            .withColumn("first", F.expr("if(home = other_home, part, 0)"))
+            .selectExpr("*", "explode(sequence(first, other_parts - 1)) AS other_part")
+            .select(
+                _block("home", F.col("part")).alias("block"),
+                _block("other_home", F.col("other_part")).alias("other"),
             )
+        )
+
+    def _multiply(self, placed: DataFrame, tiles: DataFrame) -> DataFrame:
+        threshold = self._threshold
+        blocks = self._store(
+            self._rows.join(placed.select("node", "block"), "node")
+            .groupBy("block")
+            .agg(F.collect_list(F.struct("node", "copies", "n_shingles", "shingles")).alias("rows"))
+        )
+
+        def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = []
+                for own, other in zip(batch["rows"], batch["other_rows"]):
+                    right = RowBlock(other.values) if other.is_valid else None
+                    found.append(links(RowBlock(own.values), right, threshold))
+                yield pa.record_batch(
+                    {name: np.concatenate([tile[name] for tile in found]) for name in found[0]}
+                )
+
+        return self._store(
+            self._store(tiles)
+            .join(blocks, "block")
+            .join(blocks.toDF("other", "other_rows"), "other")
+            .selectExpr("rows", "if(block = other, NULL, other_rows) AS other_rows")
+            .mapInArrow(multiply, "node long, root long, n_links long")
+        )
+
 
-    return tiles.mapInArrow(multiply, "node long, root long, n_links long")
+def _block(home: str, part: Column) -> Column:
+    return F.xxhash64(home, part.cast("long"))
 
 
 def _label_rows(sets: DataFrame, classes: DataFrame, store: Steps) -> DataFrame:

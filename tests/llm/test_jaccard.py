@@ -81,6 +81,20 @@ def test_the_first_of_each_family_stays(frame, small_blocks):
     assert_rows(kept, [row for row in rows if row[0] in firsts])
 
 
+def test_a_large_family_is_not_multiplied_with_itself(frame, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_ROWS", 16)
+    multiply, n_tiles = jaccard._Product._multiply, []
+
+    def counting(product, placed, tiles):
+        n_tiles.append(tiles.count())
+        return multiply(product, placed, tiles)
+
+    monkeypatch.setattr(jaccard._Product, "_multiply", counting)
+    rows = [(n, f"{prose(1, 100)} number{n}") for n in range(1600)]
+    assert_rows(drop_near_duplicates(frame(rows, DOCUMENTS)), rows[:1])
+    assert sum(n_tiles) <= 1600 / 16
+
+
 def test_rows_stay_unchanged_whatever_their_ids_and_columns(frame):
     one, other = prose(1, 200), prose(2, 200)
     schema = "bundle string, text string, doc_id long, `c.0` int"
