@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 from collections.abc import Callable
-from os.path import commonprefix
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_PLAIN_PATH = re.compile(r"(?P<system>[\w+.-]+:(//[^/]*)?)/[^{},*?\[\]\\]+")
-
 # Stores a frame and returns it as read back: a `Spool`, or `materialize`.
 Spooler = Callable[[DataFrame], DataFrame]
 
@@ -36,23 +33,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
 
 
-def spanning(first: str, second: str) -> str | None:
-    """One glob for two qualified paths.
-
-    There is none if they lie on different file systems, or hold characters that globs reserve.
-    """
-    one, other = (_PLAIN_PATH.fullmatch(path) for path in (first, second))
-    if not one or not other or one["system"] != other["system"]:
-        return None
-    parent = commonprefix([first, second]).rpartition("/")[0] + "/"
-    return parent + "{" + first.removeprefix(parent) + "," + second.removeprefix(parent) + "}"
-
-
-def last_spanned(location: str) -> str:
-    """The second path of a `spanning` glob; any other location as it is."""
-    return re.sub(r"\{[^{}]*,([^{}]*)\}$", r"\1", location)
-
-
 class OwnFolder:
     """A folder made by this process under a name never used before.
 
@@ -85,8 +65,12 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not runs_in_one_process(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="stagewright-"))
-    return context.getCheckpointDir()
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='stagewright-')}"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:

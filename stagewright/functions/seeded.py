@@ -6,6 +6,8 @@ is a string, so that one job can draw several independent values: `f"{seed}:comm
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,10 +48,15 @@ def random_text(length: Column | int, seed: str, *key: Column) -> Column:
     stay, six digits become the marks and the other symbols are rejected, which leaves 58 equally
     likely characters.
     """
-    length = F.lit(length).cast("int")
-    digests = F.transform(
-        F.sequence(F.lit(1), F.ceil((length + _SPARE_CHARACTERS) / _CHARACTERS_PER_DIGEST)),
-        lambda block: F.sha2(_seed_text(seed, *key, block), 512),
-    )
-    symbols = F.base64(F.unhex(F.array_join(digests, "")))
-    return F.rpad(F.translate(symbols, _BASE64_NON_LETTERS, _MARKS), length, "A")
+
+    def digest(block: Column) -> Column:
+        return F.sha2(_seed_text(seed, *key, block), 512)
+
+    blocks = (length + _SPARE_CHARACTERS) / _CHARACTERS_PER_DIGEST
+    if isinstance(length, int):
+        # Spelled out, the digests are compiled; in a lambda they are interpreted.
+        digits = F.concat(*(digest(F.lit(block + 1)) for block in range(math.ceil(blocks))))
+    else:
+        digits = F.array_join(F.transform(F.sequence(F.lit(1), F.ceil(blocks)), digest), "")
+    text = F.translate(F.base64(F.unhex(digits)), _BASE64_NON_LETTERS, _MARKS)
+    return F.rpad(text, F.lit(length).cast("int"), "A")

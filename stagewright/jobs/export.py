@@ -17,7 +17,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from stagewright.operators.actuals import completed_loads
+from stagewright.operators.actuals import completed_loads, rows_of_loads
 from stagewright.operators.cursor import Position, cursor_loads, cursor_pairs
 from stagewright.operators.schema import stack_labelled
 from stagewright.plans.ledger import LEDGER
@@ -102,8 +102,8 @@ class Export:
 
     def position(self, table: TableSpec) -> Position:
         """Where the exported stage's cursor stands, found without writing a bookmark."""
-        loaded = self.staged(table).where(F.col(LOAD_ID).isin(list(cursor_loads(self.ledger))))
-        return Position.after(table, cursor_pairs(loaded, table))
+        loads, _ = cursor_loads(self.ledger)
+        return Position.after(table, cursor_pairs(rows_of_loads(self.staged(table), loads), table))
 
     def copy(self, label: str, names: Sequence[str]) -> Dataset:
         """A scratch dataset that starts with these tables, without copying their files."""

@@ -49,8 +49,9 @@ def modify_source(
 ) -> DataFrame:
     """Change half of each dictionary and three tenths of the facts, and mark them among all."""
     source = Export(spark, folder).source_copy()
-    counts = {name: int(size * CHANGED_SHARES[name]) for name, size in table_sizes(source).items()}
-    changes = seeding.modify(source, counts, at, seed)
+    sizes = table_sizes(source)
+    counts = {name: int(size * CHANGED_SHARES[name]) for name, size in sizes.items()}
+    changes = seeding.modify(source, counts, at, seed, sizes)
     marked = {t: source.read(t.name).withColumn("changed", changes[t.name].picked) for t in TABLES}
     return star_rows(marked, "changed")
 

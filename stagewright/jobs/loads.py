@@ -15,10 +15,8 @@ from stagewright.plans.catch_up import catch_up
 from stagewright.plans.cycle import load_states
 from stagewright.plans.inventory import table_sizes
 from stagewright.plans.loading import run_load
-from stagewright.plans.maintenance import collapse_to_actual
 from stagewright.plans.stage import Stage
 from stagewright.plans.views import actual_view_name
-from stagewright.session import in_parallel
 from stagewright.spec import INCREMENTAL, LOAD_ID, VALID_FROM, VALID_TO, Cursor
 from stagewright.star import CURSOR_TABLES, FACTS, TABLES
 
@@ -52,9 +50,9 @@ def incremental_merge_load(spark: SparkSession, folder: str) -> DataFrame:
     """
     export = Export(spark, folder)
     stage = export.stage_copy()
-    in_parallel(spark, lambda table: collapse_to_actual(stage, table), TABLES)
     due = export.ledger.agg(F.max("inserted_at") + F.lit(timedelta(days=1))).first()[0]
-    report = run_load(export.source(), stage, INCREMENTAL, "merge", tables=TABLES, at=due)
+    source = export.source()
+    report = run_load(source, stage, INCREMENTAL, "merge", tables=TABLES, at=due, collapse=True)
     merged = {table: stage.rows(table) for table in TABLES}
     return star_rows(merged, VALID_FROM, VALID_TO, loaded_by(report.load_id))
 

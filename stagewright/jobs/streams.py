@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stagewright.jobs.export import REQUESTS, Export, empty_stage
 from stagewright.operators.constraints import REQUEST_ID
-from stagewright.spec import LOAD_ID, TableSpec
+from stagewright.spec import TableSpec
 from stagewright.star import DICT1, DICT2, FACTS
 from stagewright.stores.dataset import Dataset
 from stagewright.streaming import monitors, sinks
@@ -14,7 +14,7 @@ from stagewright.streaming.inbox import in_mixed_deliveries, in_state_deliveries
 
 
 def _request_deliveries(export: Export) -> list[DataFrame]:
-    return in_mixed_deliveries(export.read(REQUESTS), [REQUEST_ID])
+    return in_mixed_deliveries(export.read(REQUESTS))
 
 
 def stream_append_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +45,7 @@ def stream_actual_view(spark: SparkSession, folder: str) -> DataFrame:
     """Keep a stored copy of the actual facts as staged rows arrive, for readers to use instead."""
     export = Export(spark, folder)
     facts = sinks.actual_table(Dataset.scratch(spark, "marts"), FACTS, export.ledger)
-    deliveries = in_mixed_deliveries(export.staged(FACTS), [*FACTS.key, LOAD_ID])
+    deliveries = in_mixed_deliveries(export.staged(FACTS))
     replay(deliveries, lambda stream: sinks.keep_current(stream, facts))
     return facts.read()
 

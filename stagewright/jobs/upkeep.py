@@ -49,9 +49,8 @@ def replace_created_range(
     """Backfill the current facts created in `[start, end)` from the source; return all facts."""
     export = Export(spark, folder)
     stage = export.stage_copy([FACTS])
-    maintenance.collapse_to_actual(stage, FACTS)
     within = (F.col("created") >= zoneless(start)) & (F.col("created") < zoneless(end))
-    with stage.begin(FULL) as load:
+    with stage.begin(FULL, collapse=True) as load:
         load.replace_where(FACTS, export.read(FACTS.name), within)
     return stage.rows(FACTS).select(*FACTS.columns, loaded_by(load.id))
 

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagewright.functions.literals import zoneless
 from stagewright.jobs.export import REQUESTS, Export
 from stagewright.operators.constraints import CHANGED_AT, OPERATION, REQUEST_ID, VERDICT
+from stagewright.operators.joins import lookup
 from stagewright.operators.merge import LAST_CHANGE
 from stagewright.operators.schema import stack_labelled
 from stagewright.plans import writes
@@ -20,8 +21,9 @@ from stagewright.stores.dataset import Dataset
 LINE_ITEMS = TableSpec("lineitem", ("l_orderkey", "l_linenumber"), Cursor("l_shipdate"))
 
 
-def _outcome() -> Column:
-    return F.coalesce(LAST_CHANGE, F.lit("kept")).alias("outcome")
+def _with_outcomes(rows: DataFrame, changes: DataFrame, table: TableSpec) -> DataFrame:
+    outcome = F.coalesce(LAST_CHANGE, F.lit("kept")).alias("outcome")
+    return lookup(rows, changes, table.key).select(*rows.columns, outcome)
 
 
 def validate_and_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,8 +57,8 @@ def upsert_change_batch(spark: SparkSession, folder: str) -> DataFrame:
     source = export.source_copy([FACTS])
     updates = export.read(REQUESTS).where(F.col(OPERATION) == "update")
     batch = updates.withColumnRenamed(CHANGED_AT, "modified").select(*FACTS.columns, REQUEST_ID)
-    writes.upsert_batch(source, FACTS, batch, tie_break=[REQUEST_ID])
-    return source.read(FACTS.name).select(*FACTS.columns, _outcome())
+    changes = writes.upsert_batch(source, FACTS, batch, tie_break=[REQUEST_ID])
+    return _with_outcomes(source.read(FACTS.name), changes, FACTS)
 
 
 def upsert_composite_key(
@@ -66,5 +68,5 @@ def upsert_composite_key(
     items, store = Export(spark, folder).read(LINE_ITEMS.name), Dataset.scratch(spark, "sales")
     is_recent = (LINE_ITEMS.cursor.value >= zoneless(shipped_from)).eqNullSafe(True)
     store.replace(LINE_ITEMS.name, items.where(~is_recent))
-    writes.upsert_batch(store, LINE_ITEMS, items.where(is_recent))
-    return store.read(LINE_ITEMS.name).select(*items.columns, _outcome())
+    changes = writes.upsert_batch(store, LINE_ITEMS, items.where(is_recent))
+    return _with_outcomes(store.read(LINE_ITEMS.name), changes, LINE_ITEMS)

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from stagewright.functions.compare import comparable_columns
 from stagewright.functions.literals import column, columns, typed_literal, zoneless
+from stagewright.operators.actuals import RECENCY, completed_loads
 from stagewright.operators.joins import broadcast_if_small
 from stagewright.operators.schema import stack
-from stagewright.spec import COMPLETED, CURSOR_RESET, INCREMENTAL, LOAD_ID, TableSpec
+from stagewright.spec import COMPLETED, CURSOR_RESET, INCREMENTAL, LOADED_AT, LOAD_ID, TableSpec
 
 CURSOR = "_cursor"
 IDENTITY = "_identity"
@@ -27,19 +28,24 @@ _BACKLOG_COUNTS = (
 )
 
 
-def cursor_loads(ledger: DataFrame, since: datetime | None = None) -> dict[str, datetime]:
-    """When each completed incremental load since the last cursor reset ended, oldest first.
+def cursor_loads(ledger: DataFrame) -> tuple[DataFrame, tuple[str, datetime] | None]:
+    """The completed incremental loads since the last cursor reset, and the last one's id and end."""
+    place = F.struct(F.col("inserted_at").alias(LOADED_AT), LOAD_ID)
+    newest = (F.max(F.when(F.col("load_mode") == m, place)) for m in (INCREMENTAL, CURSOR_RESET))
+    last, reset = ledger.where(F.col("status") == COMPLETED).coalesce(1).agg(*newest).first()
+    loads = completed_loads(ledger, INCREMENTAL)
+    if reset:
+        start = F.struct(zoneless(reset[0]).alias(LOADED_AT), F.lit(reset[1]).alias(LOAD_ID))
+        loads = loads.where(F.struct(*RECENCY) > start)
+    return loads, (last[LOAD_ID], last[LOADED_AT]) if last and last > (reset or ()) else None
 
-    As a list of ids, unlike a join to the ledger, they let Parquet skip the files of other loads.
-    `since` leaves out the loads that ended before it.
-    """
+
+def cursor_loads_since(ledger: DataFrame, since: datetime) -> dict[str, datetime]:
+    """When each of the `cursor_loads` ended, oldest first, leaving out those before `since`."""
     relevant = (F.col("status") == COMPLETED) & F.col("load_mode").isin(INCREMENTAL, CURSOR_RESET)
-    if since is not None:
-        relevant &= F.col("inserted_at") >= zoneless(since)
+    recent = ledger.where(relevant & (F.col("inserted_at") >= zoneless(since)))
     loads = {}
-    for ended, load_id, mode in sorted(
-        ledger.where(relevant).select("inserted_at", LOAD_ID, "load_mode").collect()
-    ):
+    for ended, load_id, mode in sorted(recent.select("inserted_at", LOAD_ID, "load_mode").collect()):
         if mode == CURSOR_RESET:
             loads.clear()
         else:

@@ -7,76 +7,82 @@ batches of a cursor load. The windows here run per key over one row per state or
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, TimestampNTZType
+from pyspark.sql.types import StructField
 
+from stagewright.files import Spooler, materialize
 from stagewright.functions.compare import differing_fields, same_field, same_fields
-from stagewright.functions.literals import array_literal, columns
+from stagewright.functions.literals import columns, zoneless
 from stagewright.functions.times import seconds_between
 from stagewright.operators.actuals import RECENCY, with_load_time
+from stagewright.operators.joins import broadcast_if_small
 from stagewright.operators.schema import stack
 from stagewright.operators.skew import without_hot_repeats
 from stagewright.spec import LOADED_AT, LOAD_ID, SNAPSHOT_AT, VALID_FROM, VALID_TO
 
-_STATE = "_state"
-_BOOKKEEPING = (_STATE, LOAD_ID, LOADED_AT, SNAPSHOT_AT, VALID_FROM, VALID_TO)
+VERSION_NO = "version_no"
+CLOSED_BY = "closed_by"
 
-MAX_STATES = 100_000
+# A row's state: its number, its time, and the time of the state after it.
+_STATE, _AT, _NEXT_AT = "_state", "_at", "_next_at"
+_BOOKKEEPING = (_STATE, _AT, _NEXT_AT, LOAD_ID, LOADED_AT, SNAPSHOT_AT, VALID_FROM, VALID_TO)
 
+# A list of states has a row per full copy of the table; this is about two million of them.
+_STATE_LIST_BROADCAST_BYTES = 32 * 2**20
 
-def state_list(rows: DataFrame, *order: str) -> list[tuple]:
-    """The different values of the columns that name a state, in order: one entry per full copy."""
-    found = rows.select(*order).distinct().orderBy(*order).take(MAX_STATES + 1)
-    if len(found) > MAX_STATES:
-        raise ValueError(f"{order} has over {MAX_STATES} values, so it does not name full copies")
-    return [tuple(row) for row in found]
+
+def _with_state_columns(rows: DataFrame, listed: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Add a stored list's columns. Where it is too large to broadcast, no one state is hot."""
+    joined = rows.join(broadcast_if_small(listed, _STATE_LIST_BROADCAST_BYTES), list(on))
+    return joined.select(columns(dict.fromkeys([*rows.columns, *listed.columns])))
 
 
 @dataclass(frozen=True)
 class States:
-    """Successive states of a table: their rows, numbered from 1, and the time of each."""
+    """Successive states of a table: their rows, how many they are, and the time of the first."""
 
     rows: DataFrame
-    times: tuple[datetime, ...]
+    count: int
+    first_time: Column
 
     @classmethod
-    def of(cls, rows: DataFrame, time: str = SNAPSHOT_AT, tie_break: Sequence[str] = ()) -> States:
-        """The states in a frame that holds several, told apart by `time` and `tie_break`."""
-        order = [time, *tie_break]
-        listed = state_list(rows, *order)
-        values = [
-            array_literal((state[n] for state in listed), rows.schema[name].dataType).alias(name)
-            for n, name in enumerate(order)
-        ]
-        numbers = rows.sparkSession.tvf.posexplode(F.arrays_zip(*values))
-        numbers = numbers.select("col.*", F.col("pos") + 1).toDF(*order, _STATE)
-        kept = columns(name for name in rows.columns if name != time)
-        numbered = rows.join(F.broadcast(numbers), order).select(*kept, _STATE)
-        return cls(numbered, tuple(state[0] for state in listed))
+    def of(
+        cls,
+        rows: DataFrame,
+        time: str = SNAPSHOT_AT,
+        tie_break: Sequence[str] = (),
+        spool: Spooler = materialize,
+    ) -> States:
+        """The states in a frame that holds any number, told apart by `time` and `tie_break`."""
+        order, summary = [time, *tie_break], Observation()
+        in_order = Window.orderBy(*order)
+        place = {_STATE: F.row_number().over(in_order), _NEXT_AT: F.lead(time).over(in_order)}
+        totals = F.count("*").alias("count"), F.min(time).cast("string").alias("first")
+        listed = spool(rows.select(*order).distinct().withColumns(place).observe(summary, *totals))
+        numbered = _with_state_columns(rows, listed, order).withColumnRenamed(time, _AT)
+        first_time = F.lit(summary.get["first"]).cast(rows.schema[time].dataType)
+        return cls(numbered, summary.get["count"], first_time)
 
     @classmethod
     def single(cls, rows: DataFrame, time: datetime) -> States:
         """One state, which may be empty."""
-        return cls(rows.withColumn(_STATE, F.lit(1)), (time,))
+        place = {_STATE: F.lit(1), _AT: zoneless(time), _NEXT_AT: F.lit(None).cast("timestamp_ntz")}
+        return cls(rows.withColumns(place), 1, zoneless(time))
 
     def without_hot_repeats(self, key: Sequence[str]) -> States:
         """For states that may repeat rows, as appended copies do."""
-        return States(without_hot_repeats(self.rows, key), self.times) if self.times else self
+        return replace(self, rows=without_hot_repeats(self.rows, key)) if self.count else self
 
     def then(self, later: States) -> States:
-        if not self.times:
+        if not self.count:
             return later
-        renumbered = later.rows.withColumn(_STATE, F.col(_STATE) + len(self.times))
-        return States(stack([self.rows, renumbered]), self.times + later.times)
-
-    def time_of(self, number: Column) -> Column:
-        """The time of a state; null past the last one."""
-        return F.get(array_literal(self.times, TimestampNTZType()), number - 1)
+        earlier = self.rows.withColumn(_NEXT_AT, F.coalesce(_NEXT_AT, later.first_time))
+        renumbered = later.rows.withColumn(_STATE, F.col(_STATE) + self.count)
+        return States(stack([earlier, renumbered]), self.count + later.count, self.first_time)
 
 
 def _tracked(rows: DataFrame, key: Sequence[str]) -> list[StructField]:
@@ -88,7 +94,7 @@ def _values(fields: Sequence[StructField]) -> Column:
     return F.struct(*columns(field.name for field in fields))
 
 
-def _runs(rows: DataFrame, states: States, key: Sequence[str]) -> DataFrame:
+def _runs(rows: DataFrame, states: States, key: Sequence[str], numbered: bool) -> DataFrame:
     """The first row of each longest run of consecutive states that hold a key unchanged.
 
     It takes one shuffle for any number of states: a row that starts a run also sees where the run
@@ -106,23 +112,29 @@ def _runs(rows: DataFrame, states: States, key: Sequence[str]) -> DataFrame:
         .when(before[_STATE] == state, conflict)
         .otherwise(True)
     )
+    place = [rows.schema[_STATE], rows.schema[_NEXT_AT]]
     neighbours = {
-        "_before": F.lag(_values([rows.schema[_STATE], *tracked])).over(in_time),
-        "_last_seen": F.max(state).over(all_time),
-    }
-    closing_state = F.coalesce(F.lead(before[_STATE]).over(in_time), "_last_seen") + 1
-    run = {
-        "version_no": F.row_number().over(in_time),
-        VALID_TO: states.time_of(closing_state),
-        "closed_by": F.when(F.lead(state).over(in_time) == closing_state, "changed").when(
-            closing_state <= len(states.times), "deleted"
-        ),
+        "_before": F.lag(_values([*place, *tracked])).over(in_time),
+        "_last_seen": F.max(_values(place)).over(all_time),
     }
-    return rows.withColumns(neighbours).where(starts_run).withColumns(run).drop(_STATE, *neighbours)
+
+    def at_end_of_run(name: str) -> Column:
+        is_followed = F.lead(state).over(in_time).isNotNull()
+        ended = F.when(is_followed, F.lead(before[name]).over(in_time))
+        return ended.otherwise(F.col("_last_seen")[name])
+
+    closing_state = at_end_of_run(_STATE) + 1
+    run = {VALID_TO: at_end_of_run(_NEXT_AT)}
+    if numbered:
+        changed = F.when(F.lead(state).over(in_time) == closing_state, "changed")
+        run[VERSION_NO] = F.row_number().over(in_time)
+        run[CLOSED_BY] = changed.when(closing_state <= states.count, "deleted")
+    versions = rows.withColumns(neighbours).where(starts_run).withColumns(run)
+    return versions.drop(_STATE, _NEXT_AT, *neighbours)
 
 
 def _opened(states: States) -> DataFrame:
-    return states.rows.withColumn(VALID_FROM, states.time_of(F.col(_STATE)))
+    return states.rows.withColumn(VALID_FROM, F.col(_AT)).drop(_AT)
 
 
 def build_history(states: States, key: Sequence[str]) -> DataFrame:
@@ -131,22 +143,38 @@ def build_history(states: States, key: Sequence[str]) -> DataFrame:
     `version_no` counts a key's versions, and `closed_by` is 'changed', 'deleted' or, like
     `valid_to`, null while the version is open. A key or value that comes back opens a new version.
     """
-    return _runs(_opened(states), states, key)
+    return _runs(_opened(states), states, key, numbered=True)
 
 
-def extend_history(history: DataFrame | None, states: States, key: Sequence[str]) -> DataFrame:
-    """A type-2 history after further states, without `version_no` and `closed_by`.
+def next_versions(history: DataFrame | None, states: States, key: Sequence[str]) -> DataFrame:
+    """What takes the place of a history's open versions after further states.
 
-    Closed versions pass through without a shuffle, so they cannot help to number the new ones.
+    A history that has `version_no` and `closed_by` keeps them. Numbering goes on after each key's
+    closed versions, of which only the keys and numbers are read.
     """
     if history is None:
-        versions = build_history(states, key)
-    else:
-        is_open = F.col(VALID_TO).isNull()
-        carried = history.where(is_open).withColumn(_STATE, F.lit(0))
-        runs = _runs(stack([carried, _opened(states)]), states, key)
-        versions = stack([history.where(~is_open), runs])
-    return versions.drop("version_no", "closed_by")
+        return _runs(_opened(states), states, key, numbered=False)
+    is_open = F.col(VALID_TO).isNull()
+    numbered = VERSION_NO in history.columns and VERSION_NO not in states.rows.columns
+    carried = history.where(is_open).withColumns({_STATE: F.lit(0), _NEXT_AT: states.first_time})
+    versions = _runs(stack([carried, _opened(states)]), states, key, numbered)
+    if not numbered:
+        return versions
+    closed = history.where(~is_open).groupBy(columns(key)).agg(F.max(VERSION_NO).alias("_closed"))
+    number = F.col(VERSION_NO) + F.coalesce("_closed", F.lit(0))
+    renumbered = versions.join(closed, list(key), "left").withColumn(VERSION_NO, number)
+    return renumbered.select(columns(versions.columns))
+
+
+def with_open_replaced(history: DataFrame, versions: DataFrame) -> DataFrame:
+    """A history, or any part of one, with `versions` in place of its open ones."""
+    return stack([history.where(F.col(VALID_TO).isNotNull()), versions])
+
+
+def extend_history(history: DataFrame | None, states: States, key: Sequence[str]) -> DataFrame:
+    """A type-2 history after further states. Closed versions pass through without a shuffle."""
+    versions = next_versions(history, states, key)
+    return versions if history is None else with_open_replaced(history, versions)
 
 
 def change_feed(states: States, key: Sequence[str], cursor: str) -> DataFrame:
@@ -161,7 +189,7 @@ def change_feed(states: States, key: Sequence[str], cursor: str) -> DataFrame:
     neighbours = {
         "_before": F.lag(now).over(in_time),
         "_arrives": F.lag(state, 1, 0).over(in_time) < state - 1,
-        "_leaves": F.lead(state, 1, len(states.times) + 1).over(in_time) > state + 1,
+        "_leaves": F.lead(state, 1, states.count + 1).over(in_time) > state + 1,
     }
     differs = before.isNotNull() & ~same_fields(before, now, tracked)
     changes = F.array(
@@ -176,7 +204,7 @@ def change_feed(states: States, key: Sequence[str], cursor: str) -> DataFrame:
         .withColumn("change_type", F.explode(changes))
         .where(change.isNotNull())
         .select(
-            states.time_of(state + (change == "delete").cast("int")).alias(SNAPSHOT_AT),
+            F.when(change == "delete", F.col(_NEXT_AT)).otherwise(F.col(_AT)).alias(SNAPSHOT_AT),
             *columns(key),
             change,
             *columns(field.name for field in tracked),
@@ -195,9 +223,10 @@ def lookback_coverage(
     cursor as it was, or null, escapes any lookback.
     """
     state, stamp, before = F.col(_STATE), F.col(cursor), F.col("_before")
-    greatest = dict(states.rows.groupBy(state).agg(F.max(stamp)).collect())
-    stamps = (greatest.get(number) or datetime.min for number in range(len(states.times)))
-    mark = F.get(array_literal(accumulate(stamps, max), TimestampNTZType()), state - 1)
+    all_before = Window.orderBy(state).rowsBetween(Window.unboundedPreceding, -1)
+    greatest = states.rows.groupBy(state).agg(F.max(stamp).alias("_greatest"))
+    marks = materialize(greatest.select(state, F.max("_greatest").over(all_before).alias("_mark")))
+    mark = F.coalesce("_mark", zoneless(datetime.min))
 
     tracked = _tracked(states.rows, key)
     in_time = Window.partitionBy(*columns(key)).orderBy(state)
@@ -214,7 +243,8 @@ def lookback_coverage(
         )
         for lookback in hours
     ]
-    updates = states.rows.withColumn("_before", earlier).where(is_update)
+    marked = _with_state_columns(states.rows, marks, [_STATE])
+    updates = marked.withColumn("_before", earlier).where(is_update)
     return updates.agg(F.array(*options).alias("options")).select(F.inline("options"))
 
 

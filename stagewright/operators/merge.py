@@ -1,4 +1,4 @@
-"""Merging a batch into a table. A merge returns the table's whole new content."""
+"""Merging a batch into a table, or into the part of one that holds the batch's keys."""
 
 from __future__ import annotations
 
@@ -36,12 +36,19 @@ def batch_winners(batch: DataFrame, table: TableSpec, tie_break: Sequence[str] =
     return latest_per_key(checked, table.key, [*cursor, *columns(tie_break), *content])
 
 
-def upsert(target: DataFrame, winners: DataFrame, key: Sequence[str]) -> DataFrame:
+def upsert(
+    target: DataFrame, winners: DataFrame, key: Sequence[str], unique: bool = False
+) -> DataFrame:
     """Each winner replaces all target rows of its key, nulls included, or is added.
 
     Only the winners' keys meet the target, so a small batch passes it through without a shuffle.
+    `unique` says that the target holds each key once, which saves looking for hot ones.
     """
-    kept = lookup(target, winners.select(columns(key)), key, "left_anti")
+    keys = winners.select(columns(key))
+    if unique:
+        kept = target.join(broadcast_if_small(keys), list(key), "left_anti")
+    else:
+        kept = lookup(target, keys, key, "left_anti")
     return stack([kept.select(columns(target.columns)), winners])
 
 
@@ -86,10 +93,10 @@ def update_by_key(target: DataFrame, changes: DataFrame, key: Sequence[str]) ->
 
 
 def replace_where(
-    target: DataFrame, batch: DataFrame, key: Sequence[str], within: Column
+    target: DataFrame, batch: DataFrame, key: Sequence[str], within: Column, unique: bool = False
 ) -> DataFrame:
     """Put the batch in place of the target rows that are `within` a range or have its keys."""
-    return upsert(target.where(~within.eqNullSafe(True)), batch, key)
+    return upsert(target.where(~within.eqNullSafe(True)), batch, key, unique)
 
 
 def synchronize(

@@ -7,7 +7,8 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +23,6 @@ BATCH_NO = "batch_no"
 PAYLOAD = "payload"
 REASON = "reason"
 
-MAX_FIELDS = 2000
-
 # How the values of an undeclared field are stored, by their kind. Nested values stay JSON text.
 _STORED_TYPES = {
     "string": StringType(),
@@ -133,19 +132,14 @@ def _stored_value(token: Column, kind: str) -> Column:
     return json.as_type(token, _STORED_TYPES[kind])
 
 
-def fields_by_batch(parsed: DataFrame) -> dict[int, list[tuple[str, str]]]:
-    """For each batch, the `(field, kind)` pairs that have a value in it, commonest first."""
+def fields_by_batch(parsed: DataFrame) -> Iterator[tuple[int, list[tuple[str, str]]]]:
+    """Each batch in turn, with the `(field, kind)` pairs that have a value in it, commonest first."""
     named = parsed.withColumn("field_name", F.explode_outer(F.array_distinct("names")))
     kind = _storage_kind(json.token_of(F.col("field_name"))).alias("kind")
     counts = named.groupBy(BATCH_NO, "field_name", kind).count()
-    batches: dict[int, list[tuple[str, str]]] = {}
-    for row in counts.orderBy(BATCH_NO, F.desc("count"), "field_name", "kind").toLocalIterator():
-        fields = batches.setdefault(row[BATCH_NO], [])
-        if row.kind != "null":
-            fields.append((row.field_name, row.kind))
-        if len(fields) > MAX_FIELDS:
-            raise ValueError(f"Batch {row[BATCH_NO]} has over {MAX_FIELDS} different fields")
-    return batches
+    in_order = counts.orderBy(BATCH_NO, F.desc("count"), "field_name", "kind").toLocalIterator()
+    for batch_no, rows in groupby(in_order, lambda row: row[BATCH_NO]):
+        yield batch_no, [(row.field_name, row.kind) for row in rows if row.kind != "null"]
 
 
 def column_name(field: str, kind: str, stored: Mapping[str, DataType]) -> str:

@@ -10,9 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NullType, StructField, StructType
 
-from stagewright.functions.literals import column
+from stagewright.functions.literals import column, columns
 from stagewright.spec import TableSpec
 
+# Why a row cannot be loaded, as a struct of `reason` and `record`; null for a sound row.
+FAULT = "_fault"
+
 # Within each chain, a type holds every value of the types before it.
 _WIDENING_CHAINS = (("tinyint", "smallint", "int", "bigint"), ("float", "double"))
 
@@ -35,10 +38,11 @@ def added_fields(stored: StructType, incoming: StructType) -> list[StructField]:
     return [field for field in incoming if field.name.lower() not in known]
 
 
-def is_extension(stored: StructType, incoming: StructType) -> bool:
-    """Whether `incoming` has every stored column, with the same type."""
+def retyped_names(stored: StructType, incoming: StructType) -> list[str]:
+    """The stored columns that arrive with another type."""
     types = {name: field.dataType.simpleString() for name, field in _by_name(incoming).items()}
-    return all(types.get(field.name.lower()) == field.dataType.simpleString() for field in stored)
+    kinds = {field.name: field.dataType.simpleString() for field in stored}
+    return [name for name, kind in kinds.items() if types.get(name.lower(), kind) != kind]
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -69,10 +73,26 @@ def fit_to(rows: DataFrame, stored: StructType) -> DataFrame:
 
 
 def apply_hints(rows: DataFrame, hints: Mapping[str, DataType | str]) -> DataFrame:
-    """Force the hinted types. An absent column is added, and a value that won't convert is null."""
+    """Force the hinted types, adding any column that is absent.
+
+    If a column changes its type, the result has a `FAULT` column. It is set in the rows with a value
+    that does not convert, and keeps them as they were.
+    """
     present = _by_name(rows.schema)
     values = {name: column(name) if name.lower() in present else F.lit(None) for name in hints}
-    return rows.withColumns({name: values[name].try_cast(hints[name]) for name in hints})
+    converted = {name: values[name].try_cast(hints[name]) for name in hints}
+    typed = rows.select([value.alias(name) for name, value in converted.items()])
+    reasons = [
+        F.when(values[name].isNotNull() & converted[name].isNull(), f"invalid {name}")
+        for name in retyped_names(typed.schema, rows.schema)
+    ]
+    if reasons:
+        reason = F.coalesce(*reasons).alias("reason")
+        given = F.struct(*columns(name for name in rows.columns if name != FAULT))
+        record = F.to_json(given, {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
+        fault = F.when(reason.isNotNull(), F.struct(reason, record.alias("record")))
+        converted[FAULT] = F.coalesce(FAULT, fault) if FAULT in rows.columns else fault
+    return rows.withColumns(converted)
 
 
 def with_defaults(rows: DataFrame, table: TableSpec, now: Column) -> DataFrame:

@@ -14,9 +14,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagewright.functions.literals import columns, zoneless
-from stagewright.operators.cursor import CURSOR, IDENTITY, Position, cursor_loads, cursor_pairs
+from stagewright.operators.actuals import rows_of_loads
+from stagewright.operators.cursor import (
+    CURSOR,
+    IDENTITY,
+    Position,
+    cursor_loads,
+    cursor_loads_since,
+    cursor_pairs,
+)
 from stagewright.operators.schema import stack
-from stagewright.spec import LOAD_ID, TableSpec
+from stagewright.spec import TableSpec
 from stagewright.stores.base import Store
 
 _THROUGH = "_through_load"
@@ -25,53 +33,58 @@ _DEFINITION = "_definition"
 _HEADER = (_THROUGH, _THROUGH_AT, _DEFINITION)
 
 
+def bookmark_name(stored_name: str) -> str:
+    return f"{stored_name}__cursor"
+
+
 class Bookmark:
     """The saved position of the table that is stored as `stored_name`."""
 
     def __init__(self, store: Store, stored_name: str, table: TableSpec):
         self._store = store
         self._stored_name = stored_name
-        self._name = f"{stored_name}__cursor"
+        self._name = bookmark_name(stored_name)
         self._table = table
 
     def advance(self, ledger: DataFrame) -> Position:
         """Bring the bookmark up to the ledger's last load, and return the position after it."""
-        evidence, loads = self._saved_and_later_loads(ledger)
-        if not loads:
-            return Position.after(self._table, *evidence) if evidence else Position(self._table)
-        recent = self._store.read(self._stored_name).where(F.col(LOAD_ID).isin(list(loads)))
-        evidence.append(cursor_pairs(recent, self._table))
-        position = Position.after(self._table, stack(evidence))
+        later = self._loads_since_saved(ledger)
+        if later is None:
+            loads, last = cursor_loads(ledger)
+            if last is None:
+                return Position(self._table)
+            saved, recent = [], rows_of_loads(self._store.read(self._stored_name), loads)
+        elif later:
+            saved, recent = [self._pairs()], self._store.read_loads(self._stored_name, later)
+            last = later.popitem()
+        else:
+            return Position.after(self._table, self._pairs())
+        position = Position.after(self._table, stack([*saved, cursor_pairs(recent, self._table)]))
         if position.mark is None:
             return position
-        last_load, ended = loads.popitem()
+        last_load, ended = last
         header = dict(zip(_HEADER, (F.lit(last_load), zoneless(ended), F.lit(self._definition))))
         pairs = position.seen.select(f"{IDENTITY}.*", CURSOR)
         self._store.replace(self._name, pairs.withColumns(header))
         return Position(self._table, position.mark, self._pairs())
 
-    def drop(self) -> None:
-        self._store.drop_table(self._name)
-
     @property
     def _definition(self) -> str:
         cursor = self._table.cursor
         return f"{cursor.expression} by ({', '.join(self._table.key)}) lookback {cursor.lookback}"
 
-    def _saved_and_later_loads(
-        self, ledger: DataFrame
-    ) -> tuple[list[DataFrame], dict[str, datetime]]:
-        """The saved pairs, if they can be used, and the loads that they do not cover.
+    def _loads_since_saved(self, ledger: DataFrame) -> dict[str, datetime] | None:
+        """The loads that the bookmark does not cover yet; None if there is no usable bookmark.
 
         A bookmark is ignored if its load was withdrawn or reset, or if it is of another cursor.
         """
         saved = self._store.read(self._name).first() if self._store.has(self._name) else None
         if saved and saved[_DEFINITION] == self._definition:
             through = saved[_THROUGH], saved[_THROUGH_AT]
-            recent = list(cursor_loads(ledger, since=saved[_THROUGH_AT]).items())
+            recent = list(cursor_loads_since(ledger, saved[_THROUGH_AT]).items())
             if through in recent:
-                return [self._pairs()], dict(recent[recent.index(through) + 1 :])
-        return [], cursor_loads(ledger)
+                return dict(recent[recent.index(through) + 1 :])
+        return None
 
     def _pairs(self) -> DataFrame:
         saved = self._store.read(self._name)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from stagewright.functions.literals import zoneless
 from stagewright.operators.constraints import violating_keys
-from stagewright.operators.history import state_list
 from stagewright.operators.schema import stack_labelled
 from stagewright.plans.loading import run_load
 from stagewright.plans.maintenance import collapse_to_actual
@@ -38,7 +37,7 @@ def _sizes(frames: Mapping[str, DataFrame]) -> dict[str, int]:
 def _runs(snapshots: Mapping[TableSpec, DataFrame]) -> dict[tuple[int, datetime], list[TableSpec]]:
     """The tables to load by run number and time. A table's n-th state belongs to run n."""
     labelled = stack_labelled({t.name: rows.select(SNAPSHOT_AT) for t, rows in snapshots.items()})
-    states = state_list(labelled, "table_name", SNAPSHOT_AT)
+    states = sorted(labelled.distinct().collect())
     runs = defaultdict(list)
     for table in snapshots:
         for run in enumerate((time for name, time in states if name == table.name), 1):

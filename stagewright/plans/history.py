@@ -1,20 +1,32 @@
-"""A stored type-2 history that is fed with timed snapshots instead of by loads."""
+"""Stored type-2 histories. Closed versions lie in files of their own, which are never rewritten."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stagewright.files import Spool
 from stagewright.functions.literals import zoneless
-from stagewright.operators.history import States, extend_history
+from stagewright.operators.history import States, next_versions, with_open_replaced
 from stagewright.spec import SNAPSHOT_AT, VALID_FROM, VALID_TO
-from stagewright.stores.base import Store
+from stagewright.stores.base import Draft, Layout, Store, Tap, untapped
+
+
+def draft_versions(store: Store, name: str, versions: DataFrame, tap: Tap = untapped) -> Draft:
+    """Write what it takes for `versions` to replace all rows of a table but its closed versions."""
+    is_open = F.col(VALID_TO).isNull()
+    layout = Layout(apart=is_open)
+    if not store.has(name) or VALID_TO not in store.read(name).columns:
+        return store.draft(name, versions, tap, layout)
+    change = partial(with_open_replaced, versions=versions)
+    return store.draft_change(name, lambda rows: rows.where(is_open), change, tap, layout)
 
 
 def merge_snapshots(store: Store, name: str, snapshots: DataFrame, key: Sequence[str]) -> None:
-    """Merge any number of states, told apart by `snapshot_at`, into a history in one rewrite.
+    """Merge any number of states, told apart by `snapshot_at`, into a history in one step.
 
     States no later than the history's last change are in it already and are skipped. A later state
     that was merged before changed nothing then and changes nothing now, so replays are harmless.
@@ -24,6 +36,7 @@ def merge_snapshots(store: Store, name: str, snapshots: DataFrame, key: Sequence
         last_change = history.agg(F.greatest(F.max(VALID_FROM), F.max(VALID_TO))).first()[0]
         if last_change is not None:
             snapshots = snapshots.where(F.col(SNAPSHOT_AT) > zoneless(last_change))
-    states = States.of(snapshots)
-    if states.times or history is None:
-        store.replace(name, extend_history(history, states, key))
+    with Spool() as spool:
+        states = States.of(snapshots, spool=spool)
+        if states.count or history is None:
+            store.publish(draft_versions(store, name, next_versions(history, states, key)))

@@ -29,6 +29,7 @@ LEDGER = TableSpec(
         Field("inserted_at", TimestampNTZType(), "When the load ended"),
         Field("row_count", LongType(), "The rows that it stamped, in all tables"),
         Field("rewrote", BooleanType(), "Whether it replaced rows, and so cannot be withdrawn"),
+        Field("drafts", StringType(), "The rewritten tables that it publishes, as JSON"),
     ),
     comment="One entry per load",
 )
@@ -69,13 +70,13 @@ class Ledger:
         at: datetime,
         status: int = COMPLETED,
         row_count: int = 0,
-        rewrote: bool = False,
+        drafts: str | None = None,
     ) -> None:
         """Add an entry. It ends later than all others, even if the clock says otherwise."""
         # With one row per load, the ledger needs no more than one task.
         entries = self.read().coalesce(1)
         ended = F.greatest(zoneless(at), F.max("inserted_at") + F.lit(timedelta(microseconds=1)))
-        values = zip((load_id, mode, status, ended, row_count, rewrote), LEDGER.fields)
+        values = zip((load_id, mode, status, ended, row_count, bool(drafts), drafts), LEDGER.fields)
         entry = entries.agg(*(F.lit(value).cast(f.data_type).alias(f.name) for value, f in values))
         if len(entries.inputFiles()) < _MAX_FILES:
             self.store.append(self.name, entry)
@@ -83,6 +84,13 @@ class Ledger:
             merged = entries.unionByName(entry, allowMissingColumns=True)
             self.store.replace(self.name, merged.coalesce(1))
 
+    def newest_drafts(self) -> str | None:
+        """What the newest entry set out to publish, if anything."""
+        if not self.exists() or "drafts" not in (entries := self.read()).columns:
+            return None
+        newest = entries.orderBy(F.desc("inserted_at")).select("drafts").first()
+        return newest and newest.drafts
+
     def withdraw_newest(self, count: int) -> list[str]:
         """Mark the newest completed loads as withdrawn and return their ids.
 

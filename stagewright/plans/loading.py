@@ -7,11 +7,16 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stagewright.files import Spool
+from stagewright.operators.schema import FAULT
 from stagewright.plans.stage import Load, Stage
 from stagewright.session import in_parallel
 from stagewright.sources.base import Source, select_names
 from stagewright.sources.resources import Resource, table_resource
-from stagewright.spec import FULL, INCREMENTAL, INITIAL, TableSpec
+from stagewright.spec import FULL, INCREMENTAL, INITIAL, TableSpec, quarantine_name
 
 logger = logging.getLogger(__name__)
 
@@ -42,25 +47,41 @@ def discover_tables(
     ]
 
 
-def _write_resource(load: Load, resource: Resource) -> int:
+def _write_resource(load: Load, resource: Resource) -> None:
     table, rows = resource.table, resource.rows()
-    if resource.policy == "replace":
-        return load.replace(table, rows)
-    if load.mode == INCREMENTAL:
-        rows = load.pending(table, rows)
-    if resource.policy == "append":
-        return load.append(table, rows)
-    return load.upsert(table, rows) if table.cursor else load.keep_history(table, rows)
+    with Spool() as spool:
+        if FAULT in rows.columns:
+            rows = _set_faults_aside(load, resource, spool(rows))
+        if resource.policy == "replace":
+            load.replace(table, rows)
+            return
+        merge = load.upsert if table.cursor else load.keep_history
+        write = load.append if resource.policy == "append" else merge
+        write(table, load.pending(table, rows) if load.mode == INCREMENTAL else rows)
+
+
+def _set_faults_aside(load: Load, resource: Resource, rows: DataFrame) -> DataFrame:
+    """Write the faulty rows to the table's quarantine in the same load, and return the others."""
+    quarantine, is_sound = TableSpec(quarantine_name(resource.table.name)), F.col(FAULT).isNull()
+    faults = rows.where(~is_sound).select(f"{FAULT}.*")
+    if load.stage.has(quarantine) or not faults.isEmpty():
+        (load.replace if resource.policy == "replace" else load.append)(quarantine, faults)
+    return rows.where(is_sound).drop(FAULT)
 
 
 def load_resources(
-    stage: Stage, resources: Sequence[Resource], mode: str = FULL, at: datetime | None = None
+    stage: Stage,
+    resources: Sequence[Resource],
+    mode: str = FULL,
+    at: datetime | None = None,
+    collapse: bool = False,
 ) -> LoadReport:
     """Write each resource under its own policy, side by side, as one load.
 
-    Only an incremental load reads and moves the cursors.
+    Only an incremental load reads and moves the cursors. A row that does not fit its resource's
+    types goes to `<table>_quarantine`, which the report then counts like any table.
     """
-    with stage.begin(mode, at) as load:
+    with stage.begin(mode, at, collapse) as load:
         in_parallel(stage.spark, lambda resource: _write_resource(load, resource), resources)
     return LoadReport(load.id, mode, load.row_counts)
 
@@ -74,12 +95,14 @@ def run_load(
     tables: Sequence[TableSpec] = (),
     include: Collection[str] | None = None,
     at: datetime | None = None,
+    collapse: bool = False,
 ) -> LoadReport:
     """Load the source's tables. `tables` declares the keys and cursors of those that have any.
 
     - `initial` drops the staged rows and the cursors and copies all rows, whatever the strategy.
     - `incremental` with `append` adds the rows past each cursor, and tables without one in full.
     - `incremental` with `merge` upserts those rows, and keeps type-2 history of the other tables.
+      With `collapse` it also drops the older versions that appends have left.
 
     Bad arguments are refused before anything is written.
     """
@@ -89,7 +112,8 @@ def run_load(
         raise ValueError(f"Unknown strategy {strategy!r}; expected one of {STRATEGIES}")
     policy, strategy = ("replace", "append") if mode == INITIAL else (strategy, strategy)
     found = discover_tables(source, tables, include)
-    report = load_resources(stage, [table_resource(source, t, policy) for t in found], mode, at)
+    resources = [table_resource(source, table, policy) for table in found]
+    report = load_resources(stage, resources, mode, at, collapse)
     return LoadReport(report.load_id, f"{mode}:{strategy}", report.row_counts)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -12,19 +13,25 @@ from stagewright.operators.history import States, build_history
 from stagewright.operators.joins import lookup
 from stagewright.operators.schema import stack
 from stagewright.plans.stage import Stage
-from stagewright.spec import LOADED_AT, LOAD_ID, VALID_FROM, VALID_TO, TableSpec, quarantine_name
-from stagewright.stores.base import RowCounter
+from stagewright.spec import LOADED_AT, LOAD_ID, VALID_TO, TableSpec, quarantine_name
+from stagewright.stores.base import AS_GIVEN, Layout, RowCounter
 
 
-def _shrink(stage: Stage, table: TableSpec, kept: DataFrame) -> None:
-    # Saves the cursor position, which the dropped rows may be the last evidence of.
+def _shrink(
+    stage: Stage, table: TableSpec, kept: Callable[[], DataFrame], layout: Layout = AS_GIVEN
+) -> None:
+    # Finishes any earlier load, and saves the cursor position: dropped rows may be its last evidence.
     stage.position(table)
-    stage.store.replace(stage.stored_name(table), kept)
+    stage.store.publish(stage.store.draft(stage.stored_name(table), kept(), layout=layout))
 
 
 def compact_history(stage: Stage, table: TableSpec, cutoff: datetime) -> None:
     """Drop repeats, rows of unfinished loads, and versions superseded by `cutoff`."""
-    _shrink(stage, table, compacted(stage.rows(table), stage.ledger.completed(), table.key, cutoff))
+
+    def kept() -> DataFrame:
+        return compacted(stage.rows(table), stage.ledger.completed(), table.key, cutoff)
+
+    _shrink(stage, table, kept)
 
 
 def collapse_to_actual(stage: Stage, table: TableSpec) -> None:
@@ -32,18 +39,18 @@ def collapse_to_actual(stage: Stage, table: TableSpec) -> None:
 
     A table without a cursor becomes a type-2 history in which each row is open since its load.
     """
-    actual = stage.actual(table)
-    if not table.cursor:
-        never = F.lit(None).cast("timestamp_ntz")
-        actual = actual.withColumns({VALID_FROM: F.col(LOADED_AT), VALID_TO: never})
-    _shrink(stage, table, actual.drop(LOADED_AT))
+    _shrink(stage, table, lambda: stage.collapsed(table), Layout(table.key))
 
 
 def adopt_as_history(stage: Stage, table: TableSpec) -> None:
     """Rewrite a table that every load appended in full as its type-2 history."""
-    copies = with_load_time(stage.rows(table), stage.ledger.completed())
-    states = States.of(copies, LOADED_AT, [LOAD_ID]).without_hot_repeats(table.key)
-    _shrink(stage, table, build_history(states, table.key))
+
+    def kept() -> DataFrame:
+        copies = with_load_time(stage.rows(table), stage.ledger.completed())
+        states = States.of(copies, LOADED_AT, [LOAD_ID]).without_hot_repeats(table.key)
+        return build_history(states, table.key)
+
+    _shrink(stage, table, kept, Layout(apart=F.col(VALID_TO).isNull()))
 
 
 def purge_unfinished(stage: Stage, table: TableSpec) -> None:
@@ -52,6 +59,7 @@ def purge_unfinished(stage: Stage, table: TableSpec) -> None:
     The quarantine is written first, and a load that is in it already is replaced there, so a purge
     that was interrupted neither loses nor doubles a row.
     """
+    stage.recover()
     store, name = stage.store, stage.stored_name(table)
     stored = stage.rows(table)
     unfinished = stored.join(stage.ledger.completed(), LOAD_ID, "left_anti").to(stored.schema)

@@ -66,7 +66,7 @@ def load_drifting_records(stage: Stage, records: DataFrame, table: TableSpec) ->
         if not stage.has(table):
             declared = ops.evolving_rows(parsed.limit(0), table, [], {})
             stage.store.replace(stage.stored_name(table), declared.withColumn(LOAD_ID, F.lit("")))
-        for batch_no, fields in ops.fields_by_batch(parsed).items():
+        for batch_no, fields in ops.fields_by_batch(parsed):
             batch = parsed.where(F.col(BATCH_NO) == batch_no)
             rows = ops.evolving_rows(batch, table, fields, stored_types(stage, table))
             with stage.begin(FULL) as load:

@@ -2,28 +2,35 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
+from functools import partial
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stagewright.files import Spool
 from stagewright.functions.times import utc_now
 from stagewright.operators import merge
 from stagewright.operators.actuals import actual_rows, rows_of_loads, with_load_time
 from stagewright.operators.cursor import Position
-from stagewright.operators.history import States, extend_history
+from stagewright.operators.history import CLOSED_BY, VERSION_NO, States, next_versions
+from stagewright.operators.joins import with_keys_of
 from stagewright.operators.reconcile import rows_to_repair
 from stagewright.operators.schema import fit_to
-from stagewright.plans.bookmarks import Bookmark
+from stagewright.plans.bookmarks import Bookmark, bookmark_name
+from stagewright.plans.history import draft_versions
 from stagewright.plans.ledger import LEDGER, Ledger
 from stagewright.spec import (
     CURSOR_RESET,
     FAILED,
+    INCREMENTAL,
     LOADED_AT,
     LOAD_ID,
     SNAPSHOT_AT,
@@ -31,7 +38,7 @@ from stagewright.spec import (
     VALID_TO,
     TableSpec,
 )
-from stagewright.stores.base import Bucketing, Draft, RowCounter, Store
+from stagewright.stores.base import Bucketing, Draft, Layout, RowCounter, Store
 
 logger = logging.getLogger(__name__)
 
@@ -46,6 +53,22 @@ def _refuse_reserved(rows: DataFrame, *reserved: str) -> None:
         raise ValueError(f"The columns {clashing} have reserved names; rename them first")
 
 
+def _describe_drafts(drafts: Sequence[Draft], afresh: Collection[str]) -> str | None:
+    """Drafts as a ledger entry lists them. The tables that start `afresh` lose their cursors."""
+    listed = [
+        {**vars(draft), "schema": draft.schema.jsonValue(), "afresh": draft.table in afresh}
+        for draft in drafts
+    ]
+    return json.dumps(listed) if listed else None
+
+
+def _listed_drafts(described: str | None) -> Iterator[tuple[Draft, bool]]:
+    for entry in json.loads(described or "[]"):
+        afresh = entry.pop("afresh")
+        entry.update(schema=StructType.fromJson(entry["schema"]), upsert_key=(*entry["upsert_key"],))
+        yield Draft(**entry), afresh
+
+
 class Stage:
     """Loaded copies of source tables, each row stamped with its load, and the ledger of the loads.
 
@@ -57,6 +80,7 @@ class Stage:
         self.spark = store.spark
         self.prefix = prefix
         self.ledger = Ledger(store)
+        self._recovering = Lock()
 
     def stored_name(self, table: TableSpec) -> str:
         return self.prefix + table.name
@@ -70,8 +94,8 @@ class Stage:
     ) -> None:
         """Create a table from its declaration, so that readers find it before its first load.
 
-        With `buckets` the table is laid out by key: each load shuffles its own rows once, and
-        actual views and upserts never shuffle the stored ones.
+        With `buckets` the table is laid out by key: each load shuffles the rows that it writes,
+        and actual views never shuffle the stored ones.
         """
         schema = table.schema.add(LOAD_ID, "string")
         if with_history:
@@ -86,8 +110,8 @@ class Stage:
         return self.store.read(self.stored_name(table))
 
     def rows_of(self, table: TableSpec, *load_ids: str) -> DataFrame:
-        """The rows that these loads stamped. Parquet skips the files of other appends."""
-        return self.rows(table).where(F.col(LOAD_ID).isin(list(load_ids)))
+        """The rows that these loads stamped. The files of other appends are not opened."""
+        return self.store.read_loads(self.stored_name(table), load_ids)
 
     def committed(self, table: TableSpec) -> DataFrame:
         """The rows of completed loads."""
@@ -97,53 +121,90 @@ class Stage:
         """Each key's row from its newest completed load, now or at an earlier time."""
         return actual_rows(self.rows(table), self.ledger.completed(as_of), table.key)
 
-    def bookmark(self, table: TableSpec) -> Bookmark:
-        return Bookmark(self.store, self.stored_name(table), table)
+    def collapsed(self, table: TableSpec) -> DataFrame:
+        """The actual rows as a merged table holds them; without a cursor, as open versions."""
+        actual = self.actual(table)
+        if not table.cursor:
+            never = F.lit(None).cast("timestamp_ntz")
+            actual = actual.withColumns({VALID_FROM: F.col(LOADED_AT), VALID_TO: never})
+        return actual.drop(LOADED_AT)
 
     def position(self, table: TableSpec) -> Position:
         """Where the table's cursor stands. The position is saved on the way."""
-        if not (table.cursor and self.has(table)):
-            return Position(table)
-        return self.bookmark(table).advance(self.ledger.read())
+        return self.begin(INCREMENTAL).position(table)
 
     def reset_cursors(self) -> None:
         """Forget all cursor positions, keeping every row and load. The ledger notes the reset."""
-        self.ledger.record(new_load_id(), CURSOR_RESET, utc_now())
+        self.begin(CURSOR_RESET).commit()
+
+    def begin(self, mode: str, at: datetime | None = None, collapse: bool = False) -> Load:
+        """Start a load. `at` stands in for the clock, to load states of the past.
+
+        With `collapse`, merges start from the `collapsed` rows, which takes a table from the append
+        strategy to merging in the same write.
+        """
+        self.recover()
+        return Load(self, mode, at, collapse)
+
+    def recover(self) -> None:
+        """Finish publishing a load that died after its ledger entry. Every writer starts with this."""
+        with self._recovering:
+            for draft, afresh in _listed_drafts(self.ledger.newest_drafts()):
+                if self.store.awaits(draft):
+                    logger.warning("Publishing %s for a load that did not finish", draft.table)
+                    self.publish(draft, afresh)
 
-    def begin(self, mode: str, at: datetime | None = None) -> Load:
-        """Start a load. `at` stands in for the clock, to load states of the past."""
-        return Load(self, mode, at)
+    def publish(self, draft: Draft, afresh: bool) -> None:
+        if afresh:
+            self.store.drop_table(bookmark_name(draft.table))
+        self.store.publish(draft)
 
 
 class Load:
     """Writes to any number of tables under one stamp, to be shown by `commit`.
 
     Appended rows are stored at once but do not count until the ledger lists the load. Rewritten
-    tables are drafts until just after that. A job that dies in between leaves those tables and
-    their cursors as they were, and the next run takes the same rows again.
+    tables are drafts until just after that. If a job dies before its entry, nothing shows and the
+    next run takes the same rows again. If it dies after, the entry names the drafts, and the next
+    run first publishes those that are left.
 
     As a context manager a load commits on success and is recorded as failed on an error.
     """
 
-    def __init__(self, stage: Stage, mode: str, at: datetime | None = None):
+    def __init__(self, stage: Stage, mode: str, at: datetime | None = None, collapse: bool = False):
         self.stage = stage
         self.mode = mode
         self.id = new_load_id()
         self.row_counts: dict[str, int] = {}
         self._at = at
+        self._collapse = collapse
         self._is_recorded = False
         self._positions: dict[TableSpec, Position] = {}
         self._drafts: list[Draft] = []
-        self._replaced: list[TableSpec] = []
+        self._afresh: set[str] = set()
+
+    def position(self, table: TableSpec) -> Position:
+        """Where the cursor stood before this load. A rewrite saves it first, as it may drop rows."""
+        if table not in self._positions:
+            stage, position = self.stage, Position(table)
+            if table.cursor and stage.has(table):
+                bookmark = Bookmark(stage.store, stage.stored_name(table), table)
+                position = bookmark.advance(stage.ledger.read())
+            self._positions[table] = position
+        return self._positions[table]
 
     def pending(self, table: TableSpec, source: DataFrame) -> DataFrame:
         """The source rows past the table's cursor; all of them if it has no cursor."""
-        return self._position(table).pending(source) if table.cursor else source
+        return self.position(table).pending(source) if table.cursor else source
 
-    def append(self, table: TableSpec, rows: DataFrame) -> int:
-        """Add rows, and any columns that the table lacks. The cost is that of the rows alone."""
-        with self._counting(table) as counter:
-            self.stage.store.append(self.stage.stored_name(table), self._stamp(rows), counter)
+    def append(self, table: TableSpec, rows: DataFrame, by_key: bool = False) -> int:
+        """Add rows, and any columns that the table lacks. The cost is that of the rows alone.
+
+        With `by_key` they are sorted into ranges of the key, for tables that are searched by it.
+        """
+        layout = Layout(table.key if by_key else (), load_id=self.id)
+        with self._counting(table) as (name, counter):
+            self.stage.store.append(name, self._stamp(rows), counter, layout)
         return counter.count
 
     def repair(self, table: TableSpec, source: DataFrame) -> int:
@@ -154,18 +215,21 @@ class Load:
 
     def replace(self, table: TableSpec, rows: DataFrame) -> int:
         """Make these rows the whole table, and forget its cursor."""
-        self._replaced.append(table)
-        return self._draft(table, self._stamp(rows))
+        self._afresh.add(self.stage.stored_name(table))
+        return self._draft(table, self._stamp(rows), Layout(load_id=self.id))
 
     def upsert(self, table: TableSpec, rows: DataFrame) -> int:
         """Replace all versions of each key in `rows` by its winning row, and add the new keys."""
-        self._position(table)
-        store, name = self.stage.store, self.stage.stored_name(table)
+        self.position(table)
+        store = self.stage.store
         target, rows = self._target(table, rows)
-        with self._counting(table) as counter, Spool() as spool:
+        with self._counting(table) as (name, counter), Spool() as spool:
             winners = spool(counter(self._stamp(merge.batch_winners(rows, table))))
-            if counter.count or not store.has(name):
-                self._drafts.append(store.draft_upsert(name, target, winners, table.key))
+            if self._collapse:
+                merged = merge.upsert(target, winners, table.key, unique=True)
+                self._drafts.append(store.draft(name, merged, layout=Layout(table.key)))
+            elif counter.count or not store.has(name):
+                self._drafts.append(store.draft_upsert(name, winners, table.key))
         return counter.count
 
     def keep_history(self, table: TableSpec, snapshot: DataFrame) -> int:
@@ -174,39 +238,58 @@ class Load:
         Copies that earlier loads merely appended become history too, each as of its load's end.
         """
         _refuse_reserved(snapshot, VALID_FROM, VALID_TO, LOADED_AT, SNAPSHOT_AT)
+        self.position(table)
         target, snapshot = self._target(table, snapshot)
         history, appended = None, target
         if VALID_FROM in target.columns:
             is_versioned = F.col(VALID_FROM).isNotNull()
-            history, appended = target.where(is_versioned), target.where(~is_versioned)
-        appended = with_load_time(appended, self.stage.ledger.completed())
-        states = States.of(appended, LOADED_AT, [LOAD_ID]).without_hot_repeats(table.key)
-        states = states.then(States.single(self._stamp(snapshot), self._at or utc_now()))
-        return self._rewrite(table, extend_history(history, states, table.key))
+            numbering = {VERSION_NO, CLOSED_BY} - set(snapshot.columns)
+            history = target.where(is_versioned)
+            appended = target.where(~is_versioned).drop(*numbering)
+        states = States.single(self._stamp(snapshot), self._at or utc_now())
+        with self._counting(table) as (name, counter), Spool() as spool:
+            if not self._collapse:
+                copies = with_load_time(appended, self.stage.ledger.completed())
+                earlier = States.of(copies, LOADED_AT, [LOAD_ID], spool)
+                states = earlier.without_hot_repeats(table.key).then(states)
+            versions = next_versions(history, states, table.key)
+            self._drafts.append(draft_versions(self.stage.store, name, versions, counter))
+        return counter.count
 
     def synchronize(self, table: TableSpec, source: DataFrame) -> int:
         """Leave one row per key, equal to the source's or marked as deleted."""
+        self.position(table)
         target, source = self._target(table, source)
         current = actual_rows(target, self.stage.ledger.completed(), table.key).drop(LOADED_AT)
-        return self._rewrite(table, merge.synchronize(current, source, table.key, self.id))
+        return self._draft(table, merge.synchronize(current, source, table.key, self.id), Layout())
 
     def replace_where(self, table: TableSpec, source: DataFrame, within: Column) -> int:
         """Reload the rows that meet a condition, and leave all others alone."""
-        with Spool() as spool:
-            target, source = self._target(table, source)
+        self.position(table)
+        store, layout = self.stage.store, Layout(table.key)
+        target, source = self._target(table, source)
+        with self._counting(table) as (name, counter), Spool() as spool:
             batch = self._stamp(spool(source.where(within)))
-            return self._rewrite(table, merge.replace_where(target, batch, table.key, within))
+            change = partial(merge.replace_where, batch=batch, key=table.key, within=within)
+
+            def touched(rows: DataFrame) -> DataFrame:
+                return rows.where(within).unionByName(with_keys_of(rows, batch, table.key))
+
+            if self._collapse or not self.stage.has(table):
+                draft = store.draft(name, change(target, unique=True), counter, layout)
+            else:
+                draft = store.draft_change(name, touched, change, counter, layout)
+            self._drafts.append(draft)
+        return counter.count
 
     def commit(self) -> None:
         """List the load as completed, then show the rewritten tables.
 
         In the other order their new rows would not count yet, and readers would lose those keys.
         """
-        self._record(rewrote=bool(self._drafts))
-        for table in self._replaced:
-            self.stage.bookmark(table).drop()
+        self._record(drafts=_describe_drafts(self._drafts, self._afresh))
         for draft in self._drafts:
-            self.stage.store.publish(draft)
+            self.stage.publish(draft, afresh=draft.table in self._afresh)
         logger.info("Load %s (%s) completed: %s", self.id, self.mode, self.row_counts)
 
     def __enter__(self) -> Load:
@@ -231,36 +314,32 @@ class Load:
         _refuse_reserved(rows, LOAD_ID)
         return rows.withColumn(LOAD_ID, F.lit(self.id))
 
-    def _position(self, table: TableSpec) -> Position:
-        """The cursor position, saved before a rewrite can drop the rows that show it."""
-        if table not in self._positions:
-            self._positions[table] = self.stage.position(table)
-        return self._positions[table]
-
     def _target(self, table: TableSpec, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The committed rows to merge into, and the incoming rows in the stored column types."""
         if not table.key:
             raise ValueError(f"{table.name} cannot be merged: it declares no key")
-        if self.stage.has(table):
-            target = self.stage.committed(table)
-            return target, fit_to(rows, target.schema)
-        return self._stamp(rows).limit(0), rows
-
-    def _rewrite(self, table: TableSpec, content: DataFrame) -> int:
-        self._position(table)
-        return self._draft(table, content)
-
-    def _draft(self, table: TableSpec, content: DataFrame) -> int:
-        with self._counting(table) as counter:
-            name = self.stage.stored_name(table)
-            self._drafts.append(self.stage.store.draft(name, content, counter))
+        if not self.stage.has(table):
+            return self._stamp(rows).limit(0), rows
+        target = self.stage.committed(table)
+        if self._collapse:
+            if VALID_FROM in target.columns:
+                raise ValueError(f"{table.name} is a history, which a load does not collapse")
+            target = self.stage.collapsed(table)
+        return target, fit_to(rows, target.schema)
+
+    def _draft(self, table: TableSpec, content: DataFrame, layout: Layout) -> int:
+        with self._counting(table) as (name, counter):
+            self._drafts.append(self.stage.store.draft(name, content, counter, layout))
         return counter.count
 
     @contextmanager
-    def _counting(self, table: TableSpec) -> Iterator[RowCounter]:
-        """Count the rows that a write stamps. A second write would not see them, so is refused."""
+    def _counting(self, table: TableSpec) -> Iterator[tuple[str, RowCounter]]:
+        """The table's stored name, and a counter of the rows that a write to it stamps.
+
+        A second write would not see those rows, and so is refused.
+        """
         if self._is_recorded or table.name in self.row_counts:
             raise ValueError(f"The load {self.id} can write no more to {table.name}")
         counter = RowCounter(F.col(LOAD_ID) == self.id)
-        yield counter
+        yield self.stage.stored_name(table), counter
         self.row_counts[table.name] = counter.count

@@ -1,5 +1,7 @@
 """The star that the bundled jobs load: a fact table and its two dictionaries."""
 
+from dataclasses import replace
+
 from pyspark.sql.types import LongType, StringType, TimestampNTZType
 
 from stagewright.spec import Cursor, Field, ForeignKey, TableSpec
@@ -46,3 +48,16 @@ FACTS = TableSpec(
 # Parents come before the facts that name them.
 TABLES = (DICT1, DICT2, FACTS)
 CURSOR_TABLES = (DICT1, FACTS)
+
+# The stage holds several versions of a row, so its tables have no keys. A staged fact always brings
+# its own time of creation.
+STAGE_TABLES = (
+    replace(DICT1, key=()),
+    replace(DICT2, key=()),
+    replace(
+        FACTS,
+        key=(),
+        foreign_keys=(),
+        fields=tuple(replace(field, defaults_to_now=False) for field in FACTS.fields),
+    ),
+)

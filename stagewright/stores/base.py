@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -13,9 +13,11 @@ from pyspark.sql.types import StructType
 
 from stagewright.functions.literals import local_frame
 from stagewright.sources.base import Source
+from stagewright.spec import LOAD_ID, TableSpec
 
 # Applied to rows as the very last step before they are written.
 Tap = Callable[[DataFrame], DataFrame]
+Transform = Callable[[DataFrame], DataFrame]
 
 
 def untapped(rows: DataFrame) -> DataFrame:
@@ -42,12 +44,29 @@ class Draft:
     """New content for a table, written at `location` but not yet shown to readers.
 
     It is the table's whole content or, if `upsert_key` is set, replaces just its own keys.
+    `replaces` is the table's location when the draft was made, where tables have locations.
     """
 
     table: str
     location: str
     schema: StructType
     upsert_key: tuple[str, ...] = ()
+    replaces: str = ""
+
+
+class Layout(NamedTuple):
+    """How to arrange written rows so that later work finds them in few files. It changes no result.
+
+    Files hold ranges of `key`, and rows that differ in `apart` never share one. `load_id` is the
+    stamp that all the rows have, if they have just one.
+    """
+
+    key: Sequence[str] = ()
+    apart: Column | None = None
+    load_id: str | None = None
+
+
+AS_GIVEN = Layout()
 
 
 class Bucketing(NamedTuple):
@@ -66,18 +85,39 @@ class Store(Source):
     """
 
     @abstractmethod
-    def append(self, name: str, rows: DataFrame, tap: Tap = untapped) -> None:
+    def append(
+        self, name: str, rows: DataFrame, tap: Tap = untapped, layout: Layout = AS_GIVEN
+    ) -> None:
         """Add rows, first creating the table or any columns that it lacks."""
 
     @abstractmethod
-    def draft(self, name: str, rows: DataFrame, tap: Tap = untapped) -> Draft:
+    def draft(
+        self, name: str, rows: DataFrame, tap: Tap = untapped, layout: Layout = AS_GIVEN
+    ) -> Draft:
         """Write what is to become the table's whole content."""
 
     @abstractmethod
-    def draft_upsert(
-        self, name: str, current: DataFrame, winners: DataFrame, key: Sequence[str]
+    def draft_upsert(self, name: str, winners: DataFrame, key: Sequence[str]) -> Draft:
+        """Write what it takes for `winners` to replace the stored rows of their keys."""
+
+    def draft_change(
+        self,
+        name: str,
+        touched: Transform,
+        change: Transform,
+        tap: Tap = untapped,
+        layout: Layout = AS_GIVEN,
     ) -> Draft:
-        """Write what it takes for `winners` to replace their keys among the `current` rows."""
+        """Write what it takes to change some of a table's rows.
+
+        `touched` picks from the stored rows those that may change. `change` is given all of these,
+        and any others that are stored with them, and returns what takes their place.
+        """
+        return self.draft(name, change(self.read(name)), tap, layout)
+
+    @abstractmethod
+    def awaits(self, draft: Draft) -> bool:
+        """Whether a draft, perhaps of a process that died, has yet to be published in full."""
 
     @abstractmethod
     def publish(self, draft: Draft) -> None:
@@ -118,6 +158,14 @@ class Store(Source):
         """Create an empty table. Comment and layout are kept where the store has them."""
         self.append(name, local_frame(self.spark, [], schema))
 
+    def declare_table(self, table: TableSpec) -> None:
+        """Create an empty table, with its constraints and defaults where the store enforces any."""
+        self.declare(table.name, table.schema, table.comment)
+
+    def read_loads(self, name: str, load_ids: Collection[str]) -> DataFrame:
+        """The rows of a stage table that these loads stamped."""
+        return self.read(name).where(F.col(LOAD_ID).isin(list(load_ids)))
+
     def replace(self, name: str, rows: DataFrame, tap: Tap = untapped) -> None:
         """Make these rows the table's whole content."""
         self.publish(self.draft(name, rows, tap))

@@ -3,29 +3,53 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
-from collections import defaultdict
-from collections.abc import Sequence
+from collections import defaultdict, deque
+from collections.abc import Collection, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from stagewright import files
 from stagewright.functions.literals import columns, quote, sql_text
 from stagewright.operators.actuals import LEDGER_BROADCAST_BYTES, actual_rows_sql
-from stagewright.operators.joins import is_small
+from stagewright.operators.joins import is_small, with_keys_of
 from stagewright.operators.merge import upsert
-from stagewright.operators.schema import added_fields, conform, is_extension, stack
-from stagewright.stores.base import Bucketing, Draft, Store, Tap, untapped
+from stagewright.operators.schema import added_fields, conform, retyped_names, stack
+from stagewright.spec import LOAD_ID
+from stagewright.stores import locations
+from stagewright.stores.base import (
+    AS_GIVEN,
+    Bucketing,
+    Draft,
+    Layout,
+    Store,
+    Tap,
+    Transform,
+    untapped,
+)
+
+# A Hive metastore holds 4,000 characters of a location.
+LOCATION_LENGTH = 3500
+
+_FILE = "_file"
+_APART = "_apart"
+_LOAD_FOLDER = re.compile(r"/version-\w+/load-([^/]+)/[^/]+$")
 
 
 class Dataset(Store):
     """External Parquet tables under one root folder.
 
-    Each content of a table has a folder of its own, `<root>/<table>/version-<id>`, and publishing
-    points the table at it. Dropping or emptying a table only changes the catalog. Of the versions
-    that this object published itself it keeps the newest `versions_kept` per table, so that readers
-    under way can finish; `unused_folders` lists what earlier runs left behind.
+    Each write that replaces rows has a folder of its own, `<root>/<table>/version-<id>`, and
+    publishing points the table at it. A merge writes only the files that hold its keys anew, as
+    ranges of the key; the table's location then names the new folder and the untouched files.
+
+    Dropping or emptying a table only changes the catalog. Of the folders that this object wrote
+    itself it keeps those of a table's last `versions_kept` contents, so that readers under way can
+    finish; `unused_folders` lists what earlier runs left behind.
     """
 
     def __init__(self, spark: SparkSession, name: str, root: str, versions_kept: int = 3):
@@ -35,6 +59,7 @@ class Dataset(Store):
         self._versions_kept = max(versions_kept, 1)
         self._drafted: dict[str, files.OwnFolder] = {}
         self._published: dict[str, list[files.OwnFolder]] = defaultdict(list)
+        self._shown: dict[str, deque[str]] = defaultdict(partial(deque, maxlen=self._versions_kept))
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str, versions_kept: int = 3) -> Dataset:
@@ -77,6 +102,15 @@ class Dataset(Store):
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
 
+    def read_loads(self, name: str, load_ids: Collection[str]) -> DataFrame:
+        """The files that other loads wrote for themselves alone are not opened."""
+        stored, wanted = self.read(name), set(load_ids)
+        paths = _paths(stored)
+        own = [p for p in paths if not (load := _LOAD_FOLDER.search(p)) or load[1] in wanted]
+        if len(own) < len(paths):
+            stored = self._read_files(stored, own)
+        return stored.where(F.col(LOAD_ID).isin(list(load_ids)))
+
     def refresh(self) -> None:
         for name in self.tables():
             self.spark.catalog.refreshTable(self.qualified(name))
@@ -106,7 +140,8 @@ class Dataset(Store):
         # A table that a Hive metastore describes in its own terms can never gain a zoneless time.
         self.spark.sql(
             f"CREATE TABLE {self.qualified(name)} ({_column_list(schema.fields)}) "
-            f"USING parquet OPTIONS (skipHiveMetadata true) {layout} COMMENT {sql_text(comment)} "
+            f"USING parquet OPTIONS (skipHiveMetadata true, recursiveFileLookup true) "
+            f"{layout} COMMENT {sql_text(comment)} "
             f"LOCATION {sql_text(files.qualify(self.spark, path))}"
         )
 
@@ -127,60 +162,99 @@ class Dataset(Store):
     def drop_view(self, name: str) -> None:
         self.spark.sql(f"DROP VIEW IF EXISTS {self.qualified(name)}")
 
-    def append(self, name: str, rows: DataFrame, tap: Tap = untapped) -> None:
+    def append(
+        self, name: str, rows: DataFrame, tap: Tap = untapped, layout: Layout = AS_GIVEN
+    ) -> None:
         description = self._describe(name)
         if not description:
-            self.replace(name, rows, tap)
+            self.publish(self.draft(name, rows, tap, layout))
             return
-        stored, location = self.read(name), files.last_spanned(description["location"])
+        stored, parts = self.read(name), locations.split(description["location"])
         added = added_fields(stored.schema, rows.schema)
         rows = conform(rows, StructType(stored.schema.fields + added))
-        if not location.startswith(f"{self.root}/"):
-            attached, location = location, self._new_version(name)
-            if not (both := files.spanning(attached, location)):
+        if not parts[-1].startswith(f"{self.root}/"):
+            parts.append(self._new_version(name))
+            if not (location := locations.join(parts)):
                 self.replace(name, stack([stored, rows]), tap)
                 return
-            self.publish(Draft(name, both, stored.schema))
+            self.publish(Draft(name, location, stored.schema))
         self._add_columns(name, added)
-        bucketing = _bucketing(description)
         try:
-            self._write(tap(_arranged(rows, bucketing)), location, bucketing)
+            self._write(rows, parts[-1], _bucketing(description), tap, layout)
         finally:
             self.spark.catalog.refreshTable(self.qualified(name))
 
-    def draft(self, name: str, rows: DataFrame, tap: Tap = untapped) -> Draft:
-        bucketing = _bucketing(self._describe(name))
-        return self._draft(name, tap(_arranged(rows, bucketing)), bucketing)
+    def draft(
+        self, name: str, rows: DataFrame, tap: Tap = untapped, layout: Layout = AS_GIVEN
+    ) -> Draft:
+        description, folder = self._describe(name), self._new_version(name)
+        self._write(rows, folder, _bucketing(description), tap, layout)
+        return Draft(name, folder, rows.schema, replaces=description.get("location", ""))
+
+    def draft_upsert(self, name: str, winners: DataFrame, key: Sequence[str]) -> Draft:
+        if not self.has(name):
+            return self.draft(name, winners, layout=Layout(key))
+        touched = partial(with_keys_of, batch=winners, key=key)
+        change = partial(upsert, winners=winners, key=key)
+        return self.draft_change(name, touched, change, layout=Layout(key))
 
-    def draft_upsert(
-        self, name: str, current: DataFrame, winners: DataFrame, key: Sequence[str]
+    def draft_change(
+        self,
+        name: str,
+        touched: Transform,
+        change: Transform,
+        tap: Tap = untapped,
+        layout: Layout = AS_GIVEN,
     ) -> Draft:
-        """Parquet files cannot be changed, so the kept rows are copied, bucket by bucket if any."""
-        bucketing = _bucketing(self._describe(name))
-        return self._draft(name, upsert(current, _arranged(winners, bucketing), key), bucketing)
+        """Parquet files cannot be changed, so those that hold a touched row are written anew."""
+        description, stored, folder = self._describe(name), self.read(name), self._new_version(name)
+        parts, paths = locations.split(description["location"]), _paths(stored)
+        stale = set(paths)
+        if len(paths) > 1:
+            found = touched(stored.withColumn(_FILE, stored.metadataColumn("_metadata").file_path))
+            stale = {locations.as_path(uri) for (uri,) in found.select(_FILE).distinct().collect()}
+
+        # If the location would be too long, the smallest folders are folded into the new one.
+        smallest_last = _by_folder(set(paths) - stale)
+        while not _fits(location := locations.join([*locations.without(parts, paths, stale), folder])):
+            stale.update(smallest_last.pop())
+
+        rows = change(stored if len(stale) == len(paths) else self._read_files(stored, stale))
+        self._write(rows, folder, _bucketing(description), tap, layout)
+        return Draft(name, location, rows.schema, replaces=description["location"])
+
+    def awaits(self, draft: Draft) -> bool:
+        location = self._describe(draft.table).get("location", "")
+        if location == draft.location:
+            return set(self.read(draft.table).columns) != set(draft.schema.names)
+        return location == draft.replaces
 
     def publish(self, draft: Draft) -> None:
-        """Point the table at the draft in one catalog update.
+        """Point the table at the draft in one catalog update. The table is never absent.
 
-        Only a draft that drops or retypes columns makes the table vanish for a moment.
+        Columns are added before that update and dropped after it. One that changes its type is
+        missing in between. Publishing again completes what a failure left undone.
         """
         name = draft.table
-        stored = self.read(name).schema if self.has(name) else None
-        if stored is not None and is_extension(stored, draft.schema):
-            self._add_columns(name, added_fields(stored, draft.schema))
+        if not self.has(name):
+            self.attach(name, draft.location, draft.schema)
+        else:
+            stored = self.read(name).schema
+            added, retyped = added_fields(stored, draft.schema), retyped_names(stored, draft.schema)
+            self._add_columns(name, added)
+            if retyped and (both := [f for f in stored if f.name not in retyped] + added):
+                self._set_columns(name, StructType(both))
             self.spark.sql(
                 f"ALTER TABLE {self.qualified(name)} SET LOCATION {sql_text(draft.location)}"
             )
-        else:
-            description = self._describe(name)
-            comment, bucketing = description.get("comment", ""), _bucketing(description)
-            self.drop_table(name)
-            self.attach(name, draft.location, draft.schema, comment, bucketing)
+            if retyped or added_fields(draft.schema, stored):
+                same = {f.name: f for f in stored if f.name not in retyped}
+                self._set_columns(name, StructType([same.get(f.name, f) for f in draft.schema]))
         self._retire_old_versions(draft)
 
     def discard(self, draft: Draft) -> None:
-        if draft.location in self._drafted:
-            self._drafted.pop(draft.location).remove()
+        if folder := self._drafted.pop(locations.split(draft.location)[-1], None):
+            folder.remove()
 
     def empty(self, name: str) -> None:
         self.publish(Draft(name, self._new_version(name), self.read(name).schema))
@@ -194,23 +268,32 @@ class Dataset(Store):
 
     def unused_folders(self) -> list[str]:
         """Version folders that no table points at: superseded, or drafts of jobs that died."""
-        in_use = {files.last_spanned(self._describe(name)["location"]) for name in self.tables()}
+        in_use = [self._describe(name)["location"] for name in self.tables()]
         versions = (
             f"{self.root}/{table}/{version}"
             for table in files.list_names(self.spark, self.root)
             for version in files.list_names(self.spark, f"{self.root}/{table}")
             if version.startswith("version-")
         )
-        return [folder for folder in versions if folder not in in_use]
+        return [folder for folder in versions if not _is_named(folder, in_use)]
 
-    def _draft(self, name: str, rows: DataFrame, bucketing: Bucketing | None) -> Draft:
-        location = self._new_version(name)
-        self._write(rows, location, bucketing)
-        return Draft(name, location, rows.schema)
+    def _read_files(self, table: DataFrame, paths: Collection[str]) -> DataFrame:
+        if not paths:
+            return table.limit(0)
+        literal = (re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in sorted(paths))
+        return self.spark.read.schema(table.schema).parquet(*literal, recursiveFileLookup=True)
 
-    def _write(self, rows: DataFrame, location: str, bucketing: Bucketing | None) -> None:
+    def _write(
+        self, rows: DataFrame, location: str, bucketing: Bucketing | None, tap: Tap, layout: Layout
+    ) -> None:
+        rows = tap(_arranged(rows, bucketing, layout.key))
+        if layout.load_id:
+            location = f"{location}/load-{layout.load_id}"
         if not bucketing:
-            rows.write.mode("append").parquet(location)
+            if layout.apart is None:
+                rows.write.parquet(location, "append")
+            else:
+                rows.withColumn(_APART, layout.apart).write.parquet(location, "append", _APART)
             return
         # Spark writes buckets only through the catalog, so a passing table is laid over the folder.
         passing = f"writing_{uuid.uuid4().hex}"
@@ -232,17 +315,48 @@ class Dataset(Store):
             added = _column_list(fields)
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD COLUMNS ({added})")
 
+    def _set_columns(self, name: str, schema: StructType) -> None:
+        """SQL can drop or retype a column of a Parquet table only by dropping the table."""
+        session = self.spark._jsparkSession
+        catalog = session.sharedState().externalCatalog()
+        parsed = session.parseDataType(schema.toNullable().json())
+        catalog.alterTableDataSchema(self.name.lower(), name.lower(), parsed)
+        self.spark.catalog.refreshTable(self.qualified(name))
+
     def _new_version(self, name: str) -> str:
         folder = files.OwnFolder(self.spark, f"{self.root}/{name}", "version")
         self._drafted[folder.path] = folder
         return folder.path
 
     def _retire_old_versions(self, draft: Draft) -> None:
-        versions = self._published[draft.table]
-        if draft.location in self._drafted:
-            versions.append(self._drafted.pop(draft.location))
-        while len(versions) > self._versions_kept:
-            versions.pop(0).remove()
+        own, shown = self._published[draft.table], self._shown[draft.table]
+        shown.append(draft.location)
+        if folder := self._drafted.pop(locations.split(draft.location)[-1], None):
+            own.append(folder)
+        for folder in [folder for folder in own if not _is_named(folder.path, shown)]:
+            own.remove(folder)
+            folder.remove()
+
+
+def _paths(table: DataFrame) -> list[str]:
+    return [locations.as_path(uri) for uri in table.inputFiles()]
+
+
+def _by_folder(paths: Collection[str]) -> list[list[str]]:
+    """The files of each folder, the folder with the most first."""
+    folders = defaultdict(list)
+    for path in sorted(paths):
+        folders[path.rpartition("/")[0]].append(path)
+    return sorted(folders.values(), key=len, reverse=True)
+
+
+def _fits(location: str | None) -> bool:
+    return location is not None and (len(location) <= LOCATION_LENGTH or "{" not in location)
+
+
+def _is_named(folder: str, named: Collection[str]) -> bool:
+    """Whether any of these locations takes in some of the folder."""
+    return any(locations.holds(folder, part) for one in named for part in locations.split(one))
 
 
 def _bucketing(description: dict) -> Bucketing | None:
@@ -251,9 +365,13 @@ def _bucketing(description: dict) -> Bucketing | None:
     return Bucketing(description["num_buckets"], tuple(description["bucket_columns"]))
 
 
-def _arranged(rows: DataFrame, bucketing: Bucketing | None) -> DataFrame:
-    """One task per bucket, so that a write adds one file to each and not one per task."""
-    return rows.repartition(bucketing.buckets, *columns(bucketing.key)) if bucketing else rows
+def _arranged(rows: DataFrame, bucketing: Bucketing | None, key: Sequence[str]) -> DataFrame:
+    """One task per bucket or per range of the key. Few rows are not worth dividing into ranges."""
+    if bucketing:
+        return rows.repartition(bucketing.buckets, *columns(bucketing.key))
+    if key and not is_small(rows):
+        return rows.repartitionByRange(*columns(key)).sortWithinPartitions(*columns(key))
+    return rows
 
 
 def _column_list(fields: list[StructField]) -> str:

@@ -1,57 +1,38 @@
-"""A table with one row per key that takes frequent small batches without a rewrite for each."""
+"""A stored table with one row per key that every batch brings up to date."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from stagewright.operators.joins import input_bytes
+from stagewright.operators.joins import with_keys_of
 from stagewright.operators.merge import fold_in
-from stagewright.operators.schema import stack
 from stagewright.spec import TableSpec
-from stagewright.stores.base import Store
+from stagewright.stores.base import Layout, Store, Transform
 
 
 @dataclass(frozen=True)
 class CurrentTable:
-    """A stored table and a buffer of the batches that it has not taken in yet.
+    """`settle` reduces the rows of a key to one by their own values.
 
-    `settle` reduces the rows of a key to one by their own values, so neither the order of batches
-    nor a batch applied twice matters, and a job may die between any two writes.
-
-    Parquet can only be rewritten whole. So batches wait in the buffer until they amount to
-    `buffer_share` of the table's bytes, which keeps the bytes written proportional to the bytes
-    received, however large the table. `read` always shows every batch.
+    So neither the order of batches nor a batch applied twice matters, and a job may die at any
+    point. A batch rewrites only the files that hold its keys, and shows to all readers in one step.
     """
 
     store: Store
     table: TableSpec
-    settle: Callable[[DataFrame], DataFrame]
-    buffer_share: float = 0.05
+    settle: Transform
 
     def add(self, batch: DataFrame) -> None:
-        name = self.table.name
-        if not self.store.has(name):
-            self.store.replace(name, self.settle(batch))
-            return
-        stored, waiting = self.store.read(name), stack([*self._buffered(), batch])
-        if input_bytes(waiting) < self.buffer_share * input_bytes(stored):
-            self.store.append(self._buffer_name, batch)
-            return
-        self.store.replace(name, fold_in(stored, waiting, self.table.key, self.settle))
-        if self._buffered():
-            self.store.empty(self._buffer_name)
+        store, name, key = self.store, self.table.name, self.table.key
+        if store.has(name):
+            touched = partial(with_keys_of, batch=batch, key=key)
+            change = partial(fold_in, batch=batch, key=key, settle=self.settle)
+            store.publish(store.draft_change(name, touched, change, layout=Layout(key)))
+        else:
+            store.publish(store.draft(name, self.settle(batch), layout=Layout(key)))
 
     def read(self) -> DataFrame:
-        # The buffer is read first: if it is folded in meanwhile, its rows are seen twice, not lost.
-        buffered, stored = self._buffered(), self.store.read(self.table.name)
-        return fold_in(stored, *buffered, self.table.key, self.settle) if buffered else stored
-
-    @property
-    def _buffer_name(self) -> str:
-        return f"{self.table.name}__buffer"
-
-    def _buffered(self) -> list[DataFrame]:
-        return [self.store.read(self._buffer_name)] if self.store.has(self._buffer_name) else []
+        return self.store.read(self.table.name)

@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from stagewright.files import scratch_folder
-from stagewright.functions.literals import columns, zoneless
+from stagewright.functions.literals import zoneless
 from stagewright.functions.seeded import draw_below
-from stagewright.operators.history import state_list
 from stagewright.spec import SNAPSHOT_AT
 
 DELIVERIES = 3
@@ -28,20 +27,23 @@ def read_inbox(
     return reader.parquet(folder)
 
 
-def in_mixed_deliveries(
-    rows: DataFrame, by: Sequence[str], count: int = DELIVERIES
-) -> list[DataFrame]:
-    """All rows, dealt out at random by these columns, so that they arrive in no useful order."""
-    delivery = draw_below(count, "delivery", *columns(by))
+def in_mixed_deliveries(rows: DataFrame, count: int = DELIVERIES) -> list[DataFrame]:
+    """All rows of Parquet files, dealt out at random by their places in the files.
+
+    They arrive in no useful order, and the copies of a row mostly in different deliveries.
+    """
+    place = rows.metadataColumn("_metadata")
+    delivery = draw_below(count, "delivery", place.file_name, place.row_index)
     return [rows.where(delivery == number) for number in range(count)]
 
 
 def in_state_deliveries(snapshots: DataFrame, count: int = DELIVERIES) -> list[DataFrame]:
     """All states, whole and in time order, in at most `count` deliveries."""
-    times = [zoneless(time) for (time,) in state_list(snapshots, SNAPSHOT_AT)]
-    groups = (times[len(times) * n // count : len(times) * (n + 1) // count] for n in range(count))
-    deliveries = [snapshots.where(F.col(SNAPSHOT_AT).between(g[0], g[-1])) for g in groups if g]
-    return deliveries or [snapshots]
+    delivery = F.ntile(count).over(Window.orderBy(SNAPSHOT_AT))
+    times = snapshots.select(SNAPSHOT_AT).distinct().withColumn("delivery", delivery)
+    spans = sorted(times.groupBy("delivery").agg(F.min(SNAPSHOT_AT), F.max(SNAPSHOT_AT)).collect())
+    within = (F.col(SNAPSHOT_AT).between(zoneless(first), zoneless(last)) for _, first, last in spans)
+    return list(map(snapshots.where, within)) or [snapshots]
 
 
 def replay(deliveries: Sequence[DataFrame], sink: Callable[[DataFrame], DataStreamWriter]) -> None:

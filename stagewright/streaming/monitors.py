@@ -53,7 +53,8 @@ def count_requests(
 
     def apply(batch: DataFrame) -> None:
         load = stage.begin(STREAM)
-        added = load.append(COUNTED_REQUESTS, unseen_rows(stage, COUNTED_REQUESTS, batch))
+        unseen = unseen_rows(stage, COUNTED_REQUESTS, batch)
+        added = load.append(COUNTED_REQUESTS, unseen, by_key=True)
         counted = stage.rows_of(COUNTED_REQUESTS, load.id)
         load.append(HOURLY_SUBTOTALS, _subtotals(counted, late_after))
         if added:

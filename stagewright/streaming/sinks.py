@@ -8,23 +8,26 @@ need to know in the table itself, so they set no watermark and drop no late row.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from stagewright.functions.compare import any_null
-from stagewright.functions.literals import column, columns, typed_literal
-from stagewright.operators.actuals import actual_rows, completed_loads
+from stagewright.functions.literals import columns
+from stagewright.operators.actuals import actual_rows, completed_loads, latest_per_key
 from stagewright.operators.constraints import CHANGED_AT, OPERATION, REQUEST_ID
-from stagewright.operators.joins import narrowed_to
+from stagewright.operators.joins import in_key_ranges_of, narrowed_to
 from stagewright.plans.history import merge_snapshots
 from stagewright.plans.stage import Stage
 from stagewright.spec import LOADED_AT, STREAM, TableSpec
-from stagewright.stores.base import Store
+from stagewright.stores.base import Layout, Store
+from stagewright.stores.dataset import Dataset
 from stagewright.streaming.current_table import CurrentTable
 
 ADDED_BY_STREAM = "added_by_stream"
+IS_DELETED = "is_deleted"
 
 
 def each_batch(stream: DataFrame, apply: Callable[[DataFrame], None]) -> DataStreamWriter:
@@ -34,15 +37,11 @@ def each_batch(stream: DataFrame, apply: Callable[[DataFrame], None]) -> DataStr
 def unseen_rows(stage: Stage, table: TableSpec, batch: DataFrame) -> DataFrame:
     """The batch's rows whose key no completed load holds, once each. Rows of one key are copies.
 
-    Only stored keys within the batch's range are read, so with keys that rise over time Parquet
-    skips nearly all of the table.
+    The table is stored in ranges of its key, and only the ranges that the batch reaches are read.
     """
     if not stage.has(table):
         return batch.distinct()
-    leading, data_type = column(table.key[0]), batch.schema[table.key[0]].dataType
-    bounds = batch.agg(F.min(leading), F.max(leading)).first()
-    in_range = leading.between(*(typed_literal(bound, data_type) for bound in bounds))
-    stored = stage.committed(table).where(in_range).select(columns(table.key))
+    stored = in_key_ranges_of(stage.committed(table), batch, table.key).select(columns(table.key))
     seen = narrowed_to(stored, batch, table.key)
     return batch.distinct().join(seen, list(table.key), "left_anti")
 
@@ -50,7 +49,7 @@ def unseen_rows(stage: Stage, table: TableSpec, batch: DataFrame) -> DataFrame:
 def append_unseen(stage: Stage, table: TableSpec, batch: DataFrame) -> None:
     """Append the `unseen_rows` as one load, which is recorded only if there are any."""
     load = stage.begin(STREAM)
-    if load.append(table, unseen_rows(stage, table, batch)):
+    if load.append(table, unseen_rows(stage, table, batch), by_key=True):
         load.commit()
 
 
@@ -74,6 +73,23 @@ def keep_current(stream: DataFrame, target: CurrentTable) -> DataStreamWriter:
     return each_batch(stream, target.add)
 
 
+def replica(dataset: Dataset, table: TableSpec, first_state: DataFrame) -> CurrentTable:
+    """A copy of a table for `keep_current` to feed with whole-row writes and deletes.
+
+    A change has the table's columns, `changed_at` and `is_deleted`, and the latest of a key decides;
+    a delete wins a tie. A deleted key keeps a marked row, so that a late write cannot revive it. The
+    view `<table>_live` hides those rows. A replica that exists already is resumed as it is.
+    """
+    settle = partial(latest_per_key, key=table.key, order=[CHANGED_AT, IS_DELETED])
+    if not dataset.has(table.name):
+        unchanged = {CHANGED_AT: F.lit(None).cast("timestamp_ntz"), IS_DELETED: F.lit(False)}
+        rows = first_state.withColumns(unchanged)
+        dataset.publish(dataset.draft(table.name, rows, layout=Layout(table.key)))
+    live = f"SELECT * FROM {dataset.qualified(table.name)} WHERE NOT {IS_DELETED}"
+    dataset.create_view(f"{table.name}_live", live, f"The live rows of {table.name}")
+    return CurrentTable(dataset, table, settle)
+
+
 def updated_table(store: Store, table: TableSpec) -> CurrentTable:
     """A table for `apply_updates`: per key the latest request wins, unless the row is later.
 

@@ -3,12 +3,16 @@
 import logging
 from pathlib import Path
 
+import hypothesis
 import pytest
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from stagewright import Dataset, TableSpec, files, publish_actual_views
 from stagewright.plans.inventory import count_relations, count_stamped
 from stagewright.star import DICT1
+from stagewright.stores import locations
+from stagewright.stores.base import Bucketing
 from tests.support import assert_rows, day
 
 ITEMS = TableSpec("items", key=("id",))
@@ -61,11 +65,68 @@ def test_appends_share_attached_files_or_else_copy_them(dataset, frame, tmp_path
     assert not any(files_under(unused) for unused in dataset.unused_folders())
 
 
-def test_a_glob_spans_only_paths_of_one_file_system():
-    both = files.spanning("hdfs://host:8020/in/t", "hdfs://host:8020/out/t")
-    assert both == "hdfs://host:8020/{in/t,out/t}"
-    assert files.last_spanned(both) == "hdfs://host:8020/out/t"
-    assert files.spanning("hdfs://host/t", "hdfs://other/t") is None
+def test_a_location_joins_only_paths_of_one_file_system():
+    parts = ["hdfs://host:8020/in/t", "hdfs://host:8020/out/t"]
+    assert locations.join(parts) == "hdfs://host:8020/{in/t,out/t}"
+    assert locations.split(locations.join(parts)) == parts
+    assert locations.join(["hdfs://host/t", "hdfs://other/t"]) is None
+
+
+@hypothesis.given(st.lists(st.sets(st.integers(0, 59), min_size=1), max_size=4))
+@hypothesis.settings(deadline=None)
+def test_a_location_holds_just_the_files_that_were_never_dropped(drops):
+    paths = [f"file:/t/v{n % 3}/{'load-a/' * (n % 2)}part-{n * 7:05}.parquet" for n in range(60)]
+    parts, held = ["file:/t/v0", "file:/t/v1", "file:/t/v2"], set(paths)
+    for numbers in drops:
+        dropped = held & {paths[number] for number in numbers}
+        parts, held = locations.without(parts, held, dropped), held - dropped
+        assert {path for path in paths if any(locations.holds(p, path) for p in parts)} == held
+        assert locations.split(locations.join([*parts, "file:/t/v3"])) == [*parts, "file:/t/v3"]
+
+
+def test_dropping_one_of_very_many_files_makes_a_short_location():
+    paths = [f"s3a://bucket/t/part-{number:05}-a1b2.parquet" for number in range(50_000)]
+    assert len(locations.join(locations.without(["s3a://bucket/t"], paths, paths[:1]))) < 250
+
+
+def ranked(spark, *bounds: int, rank: int = 0, n_files: int = 1):
+    return spark.range(*bounds, 1, n_files).withColumn("rank", F.lit(rank))
+
+
+@pytest.mark.parametrize("bucketing", [None, Bucketing(12, ("id",))], ids=["ranges", "buckets"])
+def test_an_upsert_keeps_the_files_of_other_keys(spark, dataset, no_broadcast, bucketing):
+    dataset.declare("items", ranked(spark, 0, 0).schema, bucketing=bucketing)
+    dataset.replace("items", ranked(spark, 0, 1200, n_files=12))
+    before = set(dataset.read("items").inputFiles())
+    for key in (250, 5000):
+        reopened = dataset.reopened()
+        reopened.publish(reopened.draft_upsert("items", ranked(spark, key, key + 1, rank=1), ["id"]))
+        assert len(before - set(dataset.read("items").inputFiles())) == 1
+    dataset.append("items", ranked(spark, 6000, 6001))
+    expected = [(key, int(key in (250, 5000))) for key in (*range(1200), 5000, 6000)]
+    assert_rows(spark.table(dataset.qualified("items")), expected)
+
+
+def test_a_merge_lays_scattered_rows_out_by_key(spark, dataset, settings, no_broadcast):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", False)
+    dataset.replace("items", ranked(spark, 0, 800).repartition(8))
+    for rank in (1, 2):
+        before = set(dataset.read("items").inputFiles())
+        dataset.publish(dataset.draft_upsert("items", ranked(spark, 0, 60, rank=rank), ["id"]))
+    assert len(before) == 8 and len(before - set(dataset.read("items").inputFiles())) == 1
+    assert_rows(dataset.read("items").groupBy("rank").count(), [(0, 740), (2, 60)])
+
+
+def test_small_folders_are_folded_together_before_a_location_grows_too_long(spark, monkeypatch):
+    dataset = Dataset.scratch(spark, "test", versions_kept=1)
+    monkeypatch.setattr("stagewright.stores.dataset.LOCATION_LENGTH", len(dataset.root) + 130)
+    dataset.replace("items", ranked(spark, 0, 100, n_files=6))
+    base = set(dataset.read("items").inputFiles())
+    for key in range(100, 105):
+        dataset.publish(dataset.draft_upsert("items", ranked(spark, key, key + 1), ["id"]))
+    assert_rows(dataset.read("items"), ranked(spark, 0, 105))
+    assert base < set(dataset.read("items").inputFiles()) and dataset.unused_folders() == []
+    assert len(files.list_names(spark, f"{dataset.root}/items")) <= 3
 
 
 def test_appends_stay_in_place_under_a_root_with_a_space(spark, frame, tmp_path):

@@ -1,17 +1,28 @@
 """Loads on a few hand-made rows: cursors, merges, schemas, and a failure at every step."""
 
+from contextlib import suppress
 from dataclasses import replace
 from datetime import timedelta
+from itertools import count
+from operator import methodcaller
+from pathlib import Path
 from threading import Event
 
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from stagewright import Cursor, FrameSource, Stage, TableSpec, append_table_by_table, run_load
 from stagewright.plans.catch_up import catch_up
 from stagewright.plans.follow import follow_source, trailing_report
-from stagewright.plans.maintenance import collapse_to_actual, compact_history, purge_unfinished
+from stagewright.plans.maintenance import (
+    adopt_as_history,
+    collapse_to_actual,
+    compact_history,
+    purge_unfinished,
+)
 from stagewright.plans.views import publish_live_view, publish_open_view
+from stagewright.stores.dataset import Dataset
 from tests.support import assert_rows, day
 
 ITEMS = TableSpec("items", key=("id",), cursor=Cursor("modified"))
@@ -131,10 +142,9 @@ def test_the_cursor_outlives_the_rows_that_set_it(load, stage, frame, rewrite):
         ("append", "stagewright.plans.ledger.Ledger.record"),
         ("merge", "stagewright.stores.dataset.Dataset.draft_upsert"),
         ("merge", "stagewright.plans.ledger.Ledger.record"),
-        ("merge", "stagewright.stores.dataset.Dataset.publish"),
     ],
 )
-def test_a_crash_at_any_step_shows_nothing_and_loses_nothing(load, stage, strategy, step):
+def test_a_crash_before_the_ledger_entry_shows_nothing_and_loses_nothing(load, stage, strategy, step):
     load([(1, "old", day(1)), (2, "kept", day(1))], strategy=strategy)
     assert stage.position(ITEMS).mark == day(1)
     changed = [(1, "new", day(2)), (2, "kept", day(1))]
@@ -148,6 +158,54 @@ def test_a_crash_at_any_step_shows_nothing_and_loses_nothing(load, stage, strate
     assert stage.committed(ITEMS).count() == (3 if strategy == "append" else 2)
 
 
+def test_a_load_that_dies_while_publishing_is_finished_by_the_next(spark, frame, stage):
+    tables = [ITEMS, replace(ITEMS, name="more"), replace(UNSTAMPED, name="plain")]
+
+    def run(text: str, *arguments: str):
+        rows = frame([(1, text, day(1))], SCHEMA)
+        source = FrameSource(spark, {table.name: rows for table in tables})
+        return run_load(source, Stage(stage.store.reopened()), *arguments, tables=tables)
+
+    def dying(method, is_counted):
+        def die_or_call(self, first, *rest):
+            if is_counted(first) and next(changes) == fatal:
+                crash()
+            return method(self, first, *rest)
+
+        return die_or_call
+
+    for fatal in count():
+        run("merged", "incremental", "merge")
+        assert stage.position(ITEMS).mark == day(1)
+        changes = count()
+        with pytest.MonkeyPatch.context() as patch, suppress(Crash):
+            is_ddl = methodcaller("startswith", ("ALTER", "CREATE", "DROP"))
+            patch.setattr(SparkSession, "sql", dying(SparkSession.sql, is_ddl))
+            patch.setattr(Dataset, "_set_columns", dying(Dataset._set_columns, bool))
+            run("fresh", "initial")
+            break
+        for table in tables:
+            assert [row.text for row in stage.actual(table).collect()] in (["merged"], ["fresh"])
+
+        assert stage.position(ITEMS).mark is None
+        entry = stage.ledger.read().orderBy(F.desc("inserted_at")).first()
+        assert (entry.load_mode, entry.status, entry.row_count) == ("initial", 0, 3)
+        for table in tables:
+            assert_rows(stage.rows(table), [(1, "fresh", day(1), entry.load_id)])
+    assert fatal == 5
+
+
+def test_a_cursor_load_opens_only_the_files_of_the_load_before_it(load, stage):
+    load([(0, "", day(0))], "initial")
+    for number in range(1, 4):
+        earlier = stage.rows(ITEMS).inputFiles()
+        assert load([(number, "", day(number))]) == 1
+    # Files corrupted on purpose, so that merely opening one would fail.
+    for address in earlier:
+        Path(address.removeprefix("file://")).write_bytes(b"no longer Parquet")
+    assert load([(3, "", day(3)), (4, "", day(4))]) == 1
+
+
 def failing_source(spark, frame):
     rows = frame([(1, "a", day(1))], SCHEMA)
     broken = rows.withColumn("text", F.raise_error("unreadable").cast("string"))
@@ -286,6 +344,31 @@ def test_history_takes_in_copies_that_were_appended_before_and_between_merges(lo
     assert_rows(texts(stage.store.read(publish_open_view(stage, ITEMS))), [(1, "a")])
 
 
+def test_adopted_history_stays_numbered_and_its_closed_files_stay(load, stage):
+    states = [{1: "a", 2: "x"}, {1: "b"}, {1: "b", 2: "x", 3: "p"}, {1: "a", 2: "x"}]
+    closed_files = set()
+    for number, state in enumerate(states):
+        if number == 2:
+            adopt_as_history(stage, UNSTAMPED)
+        if number >= 2:
+            closed = stage.rows(ITEMS).where("valid_to IS NOT NULL")
+            closed_files |= {row[0] for row in closed.select(F.input_file_name()).collect()}
+        rows = [(*entry, None) for entry in state.items()]
+        load(rows, strategy="append" if number < 2 else "merge", table=UNSTAMPED, at=day(number))
+    assert closed_files and closed_files <= set(stage.rows(ITEMS).inputFiles())
+    assert_rows(
+        stage.rows(ITEMS).select("id", "version_no", "text", "valid_from", "valid_to", "closed_by"),
+        [
+            (1, 1, "a", day(0), day(1), "changed"),
+            (1, 2, "b", day(1), day(3), "changed"),
+            (1, 3, "a", day(3), None, None),
+            (2, 1, "x", day(0), day(1), "deleted"),
+            (2, 2, "x", day(2), None, None),
+            (3, 1, "p", day(2), day(3), "deleted"),
+        ],
+    )
+
+
 def test_a_sync_marks_deletes_restores_keys_and_touches_nothing_twice(stage, frame):
     def sync(rows):
         with stage.begin("full") as running:

@@ -88,7 +88,7 @@ def test_awkward_field_names_get_columns_of_their_own(stage, make_records):
     assert_rows(stage.committed(THINGS).select(values), [tuple(range(len(names)))])
 
 
-def test_records_that_use_data_as_field_names_are_refused(stage, make_records):
-    body = {f"key{number}": 1 for number in range(operators.MAX_FIELDS + 1)}
-    with pytest.raises(ValueError, match="different fields"):
-        records.load_drifting_records(stage, make_records(("things", 1, body)), THINGS)
+def test_a_record_with_thousands_of_fields_is_loaded_whole(stage, make_records):
+    body = {f"key{number}": number for number in range(2001)}
+    records.load_drifting_records(stage, make_records(("things", 1, body)), THINGS)
+    assert body.items() <= stage.rows(THINGS).first().asDict().items()

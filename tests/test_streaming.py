@@ -1,20 +1,21 @@
 """The sinks give their batch result despite disorder, redelivery and a replay after a crash."""
 
-from dataclasses import replace
-
 import pytest
 from pyspark.sql import functions as F
 
 from stagewright import TableSpec
-from stagewright.files import materialize
 from stagewright.jobs import expected_sql
 from stagewright.jobs.export import REQUESTS, Export
-from stagewright.operators.actuals import latest_per_key
+from stagewright.operators.schema import conform
 from stagewright.star import DICT2, FACTS
 from stagewright.streaming import monitors, sinks
-from stagewright.streaming.current_table import CurrentTable
-from stagewright.streaming.inbox import in_state_deliveries, read_inbox
-from tests.support import assert_matches_sql, assert_rows
+from stagewright.streaming.inbox import (
+    in_mixed_deliveries,
+    in_state_deliveries,
+    read_inbox,
+    replay,
+)
+from tests.support import assert_matches_sql, assert_rows, data_folder, day
 
 
 @pytest.fixture
@@ -77,10 +78,8 @@ def test_requests_land_once_and_empty_batches_are_no_loads(export, stage, reques
     assert stage.ledger.read().count() == 2
 
 
-@pytest.mark.parametrize("buffer_share", [0, 1000], ids=["folded", "buffered"])
-def test_late_updates_do_not_undo_newer_ones(export, requests, rough_ride, buffer_share):
+def test_late_updates_do_not_undo_newer_ones(export, requests, rough_ride):
     facts = sinks.updated_table(export.source_copy([FACTS]), FACTS)
-    facts = replace(facts, buffer_share=buffer_share)
     rough_ride(requests, lambda stream: sinks.apply_updates(stream, facts))
     check(export, facts.read().select(*FACTS.columns, "change_id"), "stream_upsert")
 
@@ -109,19 +108,46 @@ def test_a_replayed_state_leaves_the_history_alone(export, dataset, rough_ride):
     check(export, dataset.read(DICT2.name), "stream_scd2")
 
 
-def test_small_batches_show_at_once_but_rewrite_the_table_only_together(spark, dataset):
-    def ranked(count: int, rank: int):
-        return materialize(spark.range(0, count, 1, 1).withColumn("rank", F.lit(rank)))
-
-    def settle(rows):
-        return latest_per_key(rows, ["id"], ["rank"])
-
-    table = CurrentTable(dataset, TableSpec("items", key=("id",)), settle)
-    table.add(ranked(100_000, 1))
-    files_before = dataset.read("items").inputFiles()
-    table.add(ranked(10, 3))
-    assert dataset.read("items").inputFiles() == files_before
-    assert_rows(table.read().groupBy("rank").count(), [(1, 99_990), (3, 10)])
-    table.add(ranked(10_000, 2))
-    assert_rows(dataset.read("items").groupBy("rank").count(), [(1, 90_000), (2, 9990), (3, 10)])
-    assert dataset.read("items__buffer").count() == 0
+def test_copies_of_a_row_are_dealt_to_different_deliveries(spark):
+    requests = Export(spark, data_folder("sf0.01")).read(REQUESTS)
+    first, *later = ([row.change_id for row in d.collect()] for d in in_mixed_deliveries(requests))
+    assert len(first) + sum(map(len, later)) == requests.count() and set(first) & set(later[0])
+
+
+def test_ten_rows_into_a_large_table_show_in_the_catalog_at_once(spark, stage, no_broadcast):
+    store, stamp = stage.store, F.lit(day(1).isoformat()).cast("timestamp_ntz")
+    blank = conform(spark.range(0, 200_000, 1, 8), FACTS.schema)
+    changed = blank.where("id < 10").withColumn("comments", F.lit("new"))
+    for load_id in ("first", "second"):
+        stage.ledger.record(load_id, "full", day(1))
+
+    def check_stored(batch, sink):
+        before = set(store.read(FACTS.name).inputFiles())
+        replay([batch], sink)
+        stored = spark.newSession().table(store.qualified(FACTS.name))
+        assert_rows(stored.groupBy("comments").count(), [(None, 199_990), ("new", 10)])
+        assert len(before - set(stored.inputFiles())) == 1
+
+    store.replace(FACTS.name, blank)
+    request = {"op": F.lit("update"), "change_id": F.col("id"), "changed_at": stamp}
+    updated = sinks.updated_table(store, FACTS)
+    check_stored(changed.withColumns(request), lambda stream: sinks.apply_updates(stream, updated))
+
+    store.replace(FACTS.name, blank.withColumns({"load_id": F.lit("first"), "loaded_at": stamp}))
+    actual = sinks.actual_table(store, FACTS, stage.ledger.read())
+    staged = changed.withColumn("load_id", F.lit("second"))
+    check_stored(staged, lambda stream: sinks.keep_current(stream, actual))
+
+
+def test_a_replica_takes_deletes_and_restores_in_any_order(dataset, frame, rough_ride):
+    items, schema = TableSpec("items", key=("id",)), "id long, text string"
+    first_state = frame([(1, "kept"), (2, "deleted"), (3, "restored")], schema)
+    newest = [(2, None, day(3), True), (3, "back", day(3), False)]
+    older = [(2, "too late", day(2), False), (3, None, day(2), True), (4, "new", day(2), False)]
+    changes = f"{schema}, changed_at timestamp_ntz, is_deleted boolean"
+    rough_ride(
+        [frame(rows, changes) for rows in (newest, older, older + newest)],
+        lambda stream: sinks.keep_current(stream, sinks.replica(dataset, items, first_state)),
+    )
+    assert_rows(dataset.read("items"), [(1, "kept", None, False), *newest, older[2]])
+    assert_rows(dataset.read("items_live").select("id"), [(1,), (3,), (4,)])
