@@ -8,6 +8,7 @@ from stagewright.sources.folder import FolderSource
 from stagewright.sources.frames import FrameSource
 from stagewright.sources.resources import (
     Resource,
+    database_query_resource,
     generator_resource,
     query_resource,
     table_resource,
@@ -30,6 +31,7 @@ __all__ = [
     "TableSpec",
     "append_table_by_table",
     "build_session",
+    "database_query_resource",
     "generator_resource",
     "load_resources",
     "publish_actual_views",

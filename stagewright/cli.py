@@ -1,7 +1,8 @@
 """Set up, load and inspect a stage of the star from the command line or a scheduler.
 
-A location is a JDBC URL, NAME=FOLDER for a dataset in Spark's catalog or, for a source that is only
-read, a folder of Parquet tables. Put arguments that hold a password in a file and pass it as @FILE.
+A location is a JDBC URL, NAME=URL for a named schema of that database, NAME=FOLDER for a dataset in
+Spark's catalog or, for a source that is only read, a folder of Parquet tables. Put arguments that
+hold a password in a file and pass it as @FILE.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
@@ -34,7 +36,9 @@ def open_store(spark: SparkSession, location: str) -> Store:
         return JdbcDatabase(spark, location)
     name, _, root = location.partition("=")
     if not (name.isidentifier() and root):
-        raise ValueError("A location to write to must be a JDBC URL or NAME=FOLDER")
+        raise ValueError("A location to write to must be a JDBC URL, NAME=URL or NAME=FOLDER")
+    if root.startswith("jdbc:"):
+        return JdbcDatabase(spark, root, schema=name)
     return Dataset(spark, name, root).create()
 
 
@@ -63,7 +67,12 @@ def _modify(spark: SparkSession, args: argparse.Namespace) -> None:
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the source into the stage."""
     source, stage = open_source(spark, args.source), Stage(open_store(spark, args.stage))
-    print(run_load(source, stage, args.mode, args.strategy, tables=TABLES, include=args.include))
+    days = dict(args.day_column)
+    tables = [
+        replace(t, cursor=replace(t.cursor, day_column=days.get(t.name))) if t.cursor else t
+        for t in TABLES
+    ]
+    print(run_load(source, stage, args.mode, args.strategy, tables=tables, include=args.include))
 
 
 def _append_each(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -82,8 +91,9 @@ def _views(spark: SparkSession, args: argparse.Namespace) -> None:
 def _counts(spark: SparkSession, args: argparse.Namespace) -> None:
     """Count the rows, and the updated rows, of a source or a stage."""
     source = open_source(spark, args.location)
+    relations = len(source.tables() + source.views())
     for counts in (count_relations(source, args.include), count_stamped(source, args.include)):
-        counts.show(_ROWS_SHOWN, truncate=False)
+        counts.show(relations, truncate=False)
 
 
 def _clear(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -105,10 +115,15 @@ def _job(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(_ROWS_SHOWN)
 
 
-def _table_count(text: str) -> tuple[str, int]:
-    name, _, count = text.partition("=")
+def _table_setting(text: str) -> tuple[str, str]:
+    name, _, value = text.partition("=")
     if name not in (table.name for table in TABLES):
         raise argparse.ArgumentTypeError(f"unknown table {name!r}")
+    return name, value
+
+
+def _table_count(text: str) -> tuple[str, int]:
+    name, count = _table_setting(text)
     return name, int(count)
 
 
@@ -120,6 +135,13 @@ _ARGUMENTS = {
     "--source": {"required": True, "metavar": "LOCATION"},
     "--stage": {"required": True, "metavar": "LOCATION"},
     "--include": {"nargs": "+", "metavar": "TABLE", "help": "only these tables"},
+    "--day-column": {
+        "nargs": "+",
+        "type": _table_setting,
+        "default": [],
+        "metavar": "TABLE=COLUMN",
+        "help": "the date of the cursor by which a file source is partitioned",
+    },
     "--facts": {"type": int, "default": seeding.SEED_FACTS},
     "--rows": {"nargs": "+", "type": _table_count, "default": [], "metavar": "TABLE=COUNT"},
     "--seed": {"type": int, "default": 0},
@@ -140,7 +162,7 @@ def _parser() -> argparse.ArgumentParser:
     command("setup", _setup, "--source", "--stage", "--facts")
     command("populate", _populate, "--source", "--rows", "--seed")
     command("modify", _modify, "--source", "--rows", "--seed")
-    command("load", _load, "mode", "strategy", "--source", "--stage", "--include")
+    command("load", _load, "mode", "strategy", "--source", "--stage", "--include", "--day-column")
     command("append-each", _append_each, "--source", "--stage")
     command("views", _views, "--stage", "--include")
     command("counts", _counts, "location", "--include")

@@ -1,4 +1,4 @@
-"""Loads beside the standard one: chosen tables, SQL queries, unknown datasets and databases."""
+"""Loads beside the standard one: chosen tables, SQL queries, generators and unknown datasets."""
 
 from __future__ import annotations
 
@@ -20,9 +20,8 @@ from stagewright.sources.resources import (
     query_resource,
     table_resource,
 )
-from stagewright.spec import INCREMENTAL, INITIAL, LOAD_ID, Field, TableSpec
-from stagewright.star import DICT1, DICT2, FACTS
-from stagewright.stores.jdbc import JdbcDatabase
+from stagewright.spec import LOAD_ID, Field, TableSpec
+from stagewright.star import DICT1, DICT2
 
 # Plain SQL, as a user writes it. Adaptive execution splits the partitions of hot parents.
 FACTS_WITH_PARENT_VALUES = """
@@ -95,14 +94,15 @@ def _alias_resource(export: Export) -> Resource:
     def aliases(record: dict) -> Iterator[dict]:
         try:
             listed = json.loads(record["payload"])["aliases"]
-        except (ValueError, TypeError, KeyError):
+        except (ValueError, TypeError, KeyError, RecursionError):
             return
         for alias_no, alias in enumerate(listed if isinstance(listed, list) else [], 1):
             if isinstance(alias, str):
                 yield {"record_id": record["record_id"], "alias_no": alias_no, "alias": alias}
 
     records = export.read(RECORDS).where(F.col("resource") == DICT1.name)
-    return generator_resource(ALIASES, records.distinct(), aliases, "replace")
+    payloads = records.select("record_id", "payload").distinct()
+    return generator_resource(ALIASES, payloads, aliases, "replace")
 
 
 def custom_resource(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,17 +138,3 @@ def load_discovered_database(
             for name, rows in source.scan().items()
         }
     )
-
-
-def database_to_database_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the facts between two relational databases: in full, then twice by cursor.
-
-    Both databases are embedded in this process, so the job needs a `local` master. On a cluster,
-    give `run_load` two `JdbcDatabase` objects with the URLs of real servers.
-    """
-    source = JdbcDatabase.embedded(spark, "source")
-    stage = Stage(JdbcDatabase.embedded(spark, "stage"))
-    source.append(FACTS.name, Export(spark, folder).read(FACTS.name))
-    modes = (INITIAL, INCREMENTAL, INCREMENTAL)
-    runs = [run_load(source, stage, mode, tables=[FACTS]).load_id for mode in modes]
-    return stage.rows(FACTS).select(*FACTS.columns, run_number(runs))

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from itertools import islice
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
 from stagewright.operators.schema import apply_hints
 from stagewright.sources.base import Source
+from stagewright.sources.loose_records import Extractor, yielded_rows
 from stagewright.spec import TableSpec
+from stagewright.stores.jdbc import JdbcDatabase
 
 POLICIES = ("append", "replace", "merge")
 
@@ -23,7 +22,8 @@ class Resource:
     """A table to load, the function that produces its rows, and how they are written.
 
     `policy` is 'append', 'replace' or 'merge'. A merge upserts a table that has a cursor and keeps
-    type-2 history of one that has none. `hints` force column types.
+    type-2 history of one that has none. `hints` force column types; a row with a value that does not
+    convert goes to the table's quarantine.
     """
 
     table: TableSpec
@@ -53,27 +53,37 @@ def query_resource(
     policy: str = "replace",
     hints: Mapping[str, DataType | str] | None = None,
 ) -> Resource:
-    """The result of a SQL query over the source."""
+    """The result of a query in Spark's SQL over the source's tables, named without a qualifier."""
     return Resource(TableSpec(name), lambda: source.query(sql), policy, hints or {})
 
 
+def database_query_resource(
+    database: JdbcDatabase,
+    name: str,
+    sql: str,
+    policy: str = "replace",
+    hints: Mapping[str, DataType | str] | None = None,
+    split_by: str | None = None,
+) -> Resource:
+    """The result of a query that the database runs itself; see `JdbcDatabase.native_query`."""
+    return Resource(TableSpec(name), lambda: database.native_query(sql, split_by), policy, hints or {})
+
+
 def generator_resource(
     table: TableSpec,
     splits: DataFrame,
-    extract: Callable[[dict], Iterable[dict]],
+    extract: Extractor,
     policy: str = "append",
+    hints: Mapping[str, DataType | str] | None = None,
     batch_rows: int = 10_000,
 ) -> Resource:
-    """The rows that a Python generator yields as dicts, typed by the table's declared columns.
+    """The rows that a Python generator yields as dicts. No field need be declared, and none is lost.
+
+    The table's declared columns and the `hints` have their stated types; all others are inferred
+    from all the records. A record that cannot be stored goes to the table's quarantine.
 
     `extract` runs on the executors, once for each row of `splits`: a page of an API, a file, a key
     range. It may run again after a failure, so it must have no side effects.
     """
-    arrow_schema = to_arrow_schema(table.schema)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for split in batch.to_pylist() for row in extract(split))
-        while chunk := list(islice(rows, batch_rows)):
-            yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
-
-    return Resource(table, lambda: splits.mapInArrow(run, table.schema), policy)
+    types = {declared.name: declared.data_type for declared in table.fields} | dict(hints or {})
+    return Resource(table, lambda: yielded_rows(splits, extract, types, batch_rows), policy)

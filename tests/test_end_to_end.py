@@ -112,14 +112,16 @@ def test_a_new_process_carries_on_from_the_metastore(tmp_path):
         return [line for line in done.stdout.splitlines() if "LoadReport" in line]
 
     _, first = in_new_process(["load", *both], ["load", "incremental", *both], ["views", *both[2:]])
-    [second] = in_new_process(["load", "incremental", "merge", *both], ["counts", both[3]])
+    merge, counts = ["load", "incremental", "merge", *both], ["counts", both[3]]
+    second, _ = in_new_process(merge, counts, ["load", *both], counts)
     assert "'dict1_data': 0" not in first
     assert "'dict1_data': 0" in second and "'dict2_data': 0" in second
 
 
 def test_the_commands_work_between_two_databases(spark):
-    source, stage = (JdbcDatabase.embedded(spark, label) for label in ("source", "stage"))
-    both = ["--source", source.url, "--stage", stage.url]
+    source = JdbcDatabase.embedded(spark, "source")
+    stage = JdbcDatabase.embedded(spark, "stage", schema="raw")
+    both = ["--source", source.url, "--stage", f"raw={stage.url}"]
     main(["setup", *both])
     main(["populate", *both[:2]])
     main(["load", *both])

@@ -1,5 +1,8 @@
 """Folders, SQL queries and generators as sources."""
 
+from datetime import date
+from decimal import Decimal
+
 import pytest
 from pyspark.sql.types import LongType, TimestampNTZType
 
@@ -42,7 +45,9 @@ def test_hints_type_columns_that_are_null_absent_or_text(spark, frame, stage):
     load_resources(stage, [resource])
     loaded = stage.committed(resource.table).drop("load_id")
     assert dict(loaded.dtypes) == hints
-    assert_rows(loaded, [(7, None, None), (None, None, None)])
+    assert_rows(loaded, [(7, None, None)])
+    refused = stage.committed(TableSpec("typed_quarantine")).drop("load_id")
+    assert_rows(refused, [("invalid n", '{"n":"seven"}')])
 
 
 def test_a_generator_runs_once_per_split(spark, stage):
@@ -50,11 +55,54 @@ def test_a_generator_runs_once_per_split(spark, stage):
 
     def page(split):
         for number in range(split["id"]):
-            yield {"id": split["id"] * 10 + number, "created": start, "undeclared": "ignored"}
+            yield {"id": split["id"] * 10 + number, "created": start, "undeclared": "kept"}
 
     times = [Field(name, TimestampNTZType()) for name in ("created", "modified")]
     table = TableSpec("pages", fields=(Field("id", LongType()), *times))
     report = load_resources(stage, [generator_resource(table, spark.range(4), page, batch_rows=2)])
     assert report.row_counts == {"pages": 6}
-    expected = [(key, start, None) for key in (10, 20, 21, 30, 31, 32)]
+    expected = [(key, start, None, "kept") for key in (10, 20, 21, 30, 31, 32)]
     assert_rows(stage.committed(table).drop("load_id"), expected)
+
+
+def load_yielded(spark, stage, records: list, **hints: str) -> dict[str, int]:
+    def one_record(split):
+        yield records[split["id"]]
+
+    splits = spark.range(0, len(records), 1, 2)
+    resource = generator_resource(TableSpec("loose"), splits, one_record, "replace", hints)
+    return load_resources(stage, [resource]).row_counts
+
+
+def test_a_generator_needs_only_hints_and_loses_no_field(spark, stage):
+    rare = {"on": date(2024, 1, 2), "raw": b"\x00\xff", "price": Decimal("1.25"), "ok": False}
+    records = [
+        {"id": 1, "text": "2024-01-01 00:00:00", "at": day(69.1), "never": None, "tags": ["é"]},
+        {"text": "7", "id": 2**63 - 1, "Text": "other", "sizes": [1, None]},
+        {"id": 0.1, "a.b": {"k": 1}, **rare},
+    ]
+    assert load_yielded(spark, stage, records, modified="timestamp_ntz", sizes="array<int>") == {
+        "loose": 3
+    }
+    loaded = stage.committed(TableSpec("loose")).drop("load_id")
+    types = {"id": "bigint", "text": "string", "at": "timestamp_ntz", "modified": "timestamp_ntz"}
+    assert types.items() <= dict(loaded.dtypes).items() and "never" not in loaded.columns
+    assert_rows(
+        [{k: v for k, v in row.asDict().items() if v is not None} for row in loaded.collect()],
+        [
+            {"id": 1, "text": "2024-01-01 00:00:00", "at": day(69.1), "tags": '["é"]'},
+            {"text": "7", "id": 2**63 - 1, "Text__string": "other", "sizes": [1, None]},
+            {"id__double": 0.1, "a.b": '{"k": 1}', **rare},
+        ],
+    )
+
+
+def test_records_that_cannot_be_stored_go_to_the_quarantine(spark, stage):
+    # Made up for the test: half an emoji, a value against its hint, and things that are no data.
+    bad = [{"id": 2, "alias": "\ud83d"}, {"id": "three"}, {"id": 4, "alias": range(3)}, "text"]
+    counts = load_yielded(spark, stage, [{"id": "1", "alias": "a"}, *bad], id="bigint")
+    assert counts == {"loose": 1, "loose_quarantine": 4}
+    assert_rows(stage.committed(TableSpec("loose")).drop("load_id"), [(1, "a")])
+    refused = " ".join(row.record for row in stage.store.read("loose_quarantine").collect())
+    assert all(part in refused for part in ("ud83d", "three", "range(0, 3)", "text"))
+    assert load_yielded(spark, stage, []) == {"loose": 0, "loose_quarantine": 0}
