@@ -82,13 +82,14 @@ class Vocabulary:
         model, splitter = saved["model"], saved.get("pre_tokenizer") or {}
         added = saved.get("added_tokens", [])
         variants = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+        matching = ("single_word", "lstrip", "rstrip")
         if (
             (model.get("type"), splitter.get("type")) != ("BPE", "ByteLevel")
             or saved.get("normalizer")
             or splitter.get("add_prefix_space")
             or not splitter.get("use_regex", True)
             or any(model.get(name) for name in variants)
-            or any(token.get(name) for token in added for name in ("single_word", "lstrip", "rstrip"))
+            or any(token.get(name) for token in added for name in matching)
         ):
             raise ValueError(f"{path} is not a plain byte-level BPE vocabulary")
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]

@@ -21,6 +21,7 @@ _BLOCKS = _TEXT_HOLDERS | frozenset(
     "article aside body br center details dialog div fieldset footer form header hr html main menu "
     "nav search section table tbody td tfoot th thead tr".split()
 )
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 # An open element of these kinds ends where the next one begins.
@@ -40,8 +41,8 @@ _FURNITURE_TAGS = frozenset(
     "video".split()
 )
 _FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner comment complementary contentinfo dialog form menu menubar navigation "
-    "search toolbar".split()
+    "alert alertdialog banner comment complementary contentinfo dialog form menu menubar "
+    "navigation search toolbar".split()
 )
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment "
@@ -132,7 +133,7 @@ class BlockReader:
         self._page, self._pieces, self._link_chars = Page(), [], 0
         self._stack, self._open = [_Open("", 0, 0, False, Section(0, 0))], Counter()
         self._holder = self._stack[0]
-        parts = _MARKUP.split((html or "").removeprefix("﻿"))
+        parts = _MARKUP.split((html or "").removeprefix("\ufeff"))
         for text, source in zip(parts[::3], [*parts[2::3], None]):
             if text:
                 self._add(text)
@@ -151,7 +152,7 @@ class BlockReader:
         # Furniture within a line, such as a button, is skipped without breaking the line.
         if self._stack[-1].furniture == self._holder.furniture:
             if "&" in text:
-                text = unescape(_OVERLONG_REFERENCE.sub("�", text))
+                text = unescape(_OVERLONG_REFERENCE.sub("\ufffd", text))
             self._pieces.append(text)
             if self._open["a"]:
                 self._link_chars += len(text.strip())
@@ -208,8 +209,8 @@ def _describe(source: str) -> _Tag:
     words: set[str] = set()
     if name not in ("html", "body", "main"):
         # The id of a heading is usually made from its text.
-        for label in classes if name in _TEXT_HOLDERS - {"ul"} else [*classes, attributes.get("id")]:
-            own = {word.lower() for word in _NAME_WORD.findall(label or "")}
+        for label in [*classes, "" if name in _HEADINGS else attributes.get("id", "")]:
+            own = {word.lower() for word in _NAME_WORD.findall(label)}
             words |= set() if own & _QUALIFIERS else own
     is_block = name in _BLOCKS
     is_furniture = (

@@ -11,8 +11,8 @@ Repeats alone would misjudge three things, so the markup has a say:
   markup names as furniture goes whether it repeats or not.
 - Articles get republished, and quote each other. Within a page's article, a block goes only if most
   of the host's original articles have it too, and an article that is itself a copy keeps the rest.
-- A unique run is not part of the article if it lies apart from it, or in a slot of the template that
-  holds repeats on other pages.
+- A unique run is not part of the article if it lies apart from it, or in a slot of the template
+  that holds repeats on other pages.
 """
 
 from __future__ import annotations

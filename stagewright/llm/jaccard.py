@@ -236,11 +236,12 @@ class _Product:
         components = connected_components(found.selectExpr("node AS a", "root AS b"), self._store)
         labelled = self._store(self._homes.join(components, "node", "left"))
         sizes = labelled.dropna(subset="component").groupBy("home", "component").count()
-        largest = self._store(sizes.groupBy("home").agg(F.max_by("component", "count").alias("top")))
+        largest = sizes.groupBy("home").agg(F.max_by("component", "count").alias("top"))
         # A crowded home's largest component becomes a home of its own, with no tiles within it.
         together = F.coalesce(F.col("component") == F.col("top"), F.lit(False))
         rehomed = {"home": F.xxhash64("home", together), "together": together}
-        placed = self._deal(labelled.join(largest, "home", "left").withColumns(rehomed))
+        ranked = labelled.join(self._store(largest), "home", "left")
+        placed = self._deal(ranked.withColumns(rehomed))
         return found.union(self._multiply(placed, self._open_tiles(placed)))
 
     def _deal(self, homes: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ Every job takes `(spark, folder)` and returns a frame. The folder is only read,
 - `pages.parquet`: `page_id`, `url`, `html`
 - `embeddings.parquet`: `vec_id`, `embedding`
 
-Where an operator's output is as large as its input, the job reports digests of it, by which two runs
-can be compared. `sql/` states the results that SQL can state, for DuckDB.
+Where an operator's output is as large as its input, the job reports digests of it, by which two
+runs can be compared. `sql/` states the results that SQL can state, for DuckDB.
 """
 
 from __future__ import annotations
@@ -58,7 +58,7 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """What each document loses to 50-word passages of earlier ones, and a digest of what is left."""
+    """What each document loses to 50-word passages of earlier ones, and a digest of the rest."""
     cut = remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
     kept_words = F.concat_ws(" ", F.regexp_extract_all("text", F.lit(quality.WORD), 0))
     digest = _sha256(kept_words).alias("kept_sha256")
@@ -76,7 +76,9 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     return scan_licenses(read_table(spark, folder, "documents"))
 
 
-def bpe_round_trip(spark: SparkSession, folder: str, vocabulary_path: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, folder: str, vocabulary_path: str | None = None
+) -> DataFrame:
     """Encode every document and decode it again; report digests of the ids and of the text."""
     vocabulary = bpe.Vocabulary.load(vocabulary_path)
     texts = read_table(spark, folder, "documents").select("doc_id", "text")

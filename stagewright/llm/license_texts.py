@@ -96,8 +96,8 @@ General Public License for more details.
 You should have received a copy of the GNU General Public License along with this program. If not,
 see <https://www.gnu.org/licenses/>."""
 
-_MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.
-If a copy of the MPL was not distributed with this file, You can obtain one at
+_MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License,
+v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at
 https://mozilla.org/MPL/2.0/."""
 
 # Each licence's text, and the titles that may stand above it.
@@ -155,7 +155,7 @@ def known_texts() -> Iterator[tuple[str, str, str]]:
 
 def _spellings(license_id: str, version: str, names: tuple[str, ...]) -> Iterator[str]:
     numbers = dict.fromkeys([version, version.removesuffix(".0")])
-    editions = [f"{word} {n}" for n in numbers for word in ("", "v", "version")] if version else [""]
+    editions = [f"{word} {n}" for n in numbers if n for word in ("", "v", "version")] or [""]
     if license_id.startswith("CC-"):
         editions.append(f"{version} International")
     yield from (license_id, f"{license_id} License")

@@ -68,7 +68,9 @@ class Policy:
 
 
 BASE = Policy("base-1", ("too_few_words", "repeated_phrases"))
-STANDARD = Policy("standard-1", (*BASE.enforced, "symbols", "word_length", "few_letters", "capitals"))
+STANDARD = Policy(
+    "standard-1", (*BASE.enforced, "symbols", "word_length", "few_letters", "capitals")
+)
 STRICT = Policy(
     "strict-1", (*STANDARD.enforced, "duplicate_lines", "bullet_lines", "cut_off_lines", "abuse")
 )
@@ -95,10 +97,8 @@ def apply_policy(
     ledger: DataFrame, policy: Policy = STANDARD, rules: Sequence[Rule] = RULES
 ) -> DataFrame:
     """The ledger with `kept`, `policy` and `rejected_by`, in place of any earlier verdict."""
-    bits = F.col("failure_bits")
-    reasons = [
-        F.when(bits.bitwiseAND(policy.mask(rules) & 1 << rule.bit) != 0, rule.name) for rule in rules
-    ]
+    bits, mask = F.col("failure_bits"), policy.mask(rules)
+    reasons = [F.when(bits.bitwiseAND(mask & (1 << rule.bit)) != 0, rule.name) for rule in rules]
     return ledger.select(
         *map(named, other_columns(ledger, ["kept", "policy", "rejected_by"])),
         policy.keeps(bits, rules).alias("kept"),

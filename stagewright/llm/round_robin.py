@@ -17,7 +17,7 @@ import numpy as np
 
 from stagewright.llm.arrays import Groups, owners, ranges, run_heads
 
-# Credit is counted in parts of a token, so that it adds up exactly. That leaves room for 2⁴⁷ tokens.
+# Credit is counted in parts of a token, so that it adds up exactly. A queue may hold 2⁴⁶ tokens.
 _FRACTION_BITS = 16
 _CELLS_AT_ONCE = 1 << 20
 

@@ -73,7 +73,7 @@ def links(left: RowBlock, right: RowBlock | None, threshold: Fraction) -> dict[s
     for band in spans(np.full(len(left), len(other)), _CELLS_AT_ONCE):
         # Jaccard similarity t needs an overlap of t / (1 + t) times the sum of the sizes.
         needed = (left.sizes[band, None] + other.sizes) * threshold.numerator
-        linked[band] = shared[band] * np.int64(threshold.numerator + threshold.denominator) >= needed
+        linked[band] = shared[band] * np.int64((1 + threshold).numerator) >= needed
 
     if right is None:
         np.fill_diagonal(linked, True)

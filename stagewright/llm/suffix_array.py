@@ -33,7 +33,8 @@ class SuffixArray:
         self._witnesses = self._interval[first_of_stream], stream[first_of_stream]
 
     def repeated(self, counted: np.ndarray, at_least: float) -> np.ndarray:
-        """Marks tokens in `depth` or more in a row that `at_least` of the `counted` streams have."""
+        """Marks the substrings of `depth` tokens that `at_least` of the `counted` streams have."""
         interval, stream = self._witnesses
         n_streams = np.bincount(interval, counted[stream])
-        return covered(self.suffixes[n_streams[self._interval] >= at_least], self._depth, self._size)
+        starts = self.suffixes[n_streams[self._interval] >= at_least]
+        return covered(starts, self._depth, self._size)

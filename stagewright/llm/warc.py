@@ -317,7 +317,8 @@ def _describe(record: bytes) -> dict:
         "refers_to": _number(fields.get("refers-to-page-id")),
     }
     if found["record_type"] == "revisit":
-        return found | {"payload_bytes": _number(http.get("content-length")), "payload_digest": stated}
+        size = _number(http.get("content-length"))
+        return found | {"payload_bytes": size, "payload_digest": stated}
     digest = payload_digest(payload)
     return found | {
         "payload": payload,

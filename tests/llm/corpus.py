@@ -11,7 +11,7 @@ from tests.support import data_folder
 
 DOCUMENTS = "doc_id long, text string"
 
-# Null and repeated ids and rows, texts without words, and characters that are not ASCII white space.
+# Null and repeated ids and rows, texts without words, and spaces that are not ASCII ones.
 ODD_ROWS = [
     (900, None),
     (901, ""),

@@ -88,7 +88,7 @@ def test_a_notice_within_every_article_goes():
         ("<header>site</header><nav>m</nav><p>a</p><aside>s</aside><footer>f</footer>", "a"),
         ("<p>a <button>Buy</button>b<span hidden>c</span></p><form><p>Name</p></form>", "a b"),
         ("<article><header><h1>Title</h1><p>by me</p></header><p>a</p></article>", "Title\na"),
-        ('<article>a<div class="ad-slot">x</div>b<div id="cookieNotice">y</div></article>z', "a\nb"),
+        ('<article>a<div class="ad-slot">x</div>b<p id="cookieNotice">y</p></article>z', "a\nb"),
         (
             '<body class="sidebar"><article class="has-comments">a</article>'
             '<section id="comments"><article>a much longer comment</article></section>',

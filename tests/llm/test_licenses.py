@@ -30,10 +30,11 @@ def test_layout_spelling_and_copyright_lines_do_not_matter(frame, no_broadcast):
         MIT.replace("sublicense", "sub-licence").replace('"', "“").replace(" and ", " & "): "MIT",
         f"Copyright 1999 Example\nAll rights reserved.\n\n{BSD}": "BSD-3-Clause",
         f"/* Copyright (C) Example. All rights reserved.\n{BSD} */": "BSD-3-Clause",
-        BSD.replace("1.", " * ").replace("2.", "(b)").replace("T HOLDER", "T OWNER"): "BSD-3-Clause",
+        BSD.replace("1.", " * ").replace("2.", "(b)").replace("HOLDER", "OWNER"): "BSD-3-Clause",
         ZLIB.replace("acknowledgment", "acknowledgement"): "Zlib",
     }
-    assert scan(frame, list(variants)) == [([name], "permissive", True) for name in variants.values()]
+    expected = [([name], "permissive", True) for name in variants.values()]
+    assert scan(frame, list(variants)) == expected
 
 
 def test_changed_terms_and_mere_mentions_are_not_recognised(frame):

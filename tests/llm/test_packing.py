@@ -94,7 +94,7 @@ def test_windows_hold_the_target_shares_until_a_source_runs_out(frame, vocabular
 
 
 @pytest.mark.parametrize("n_documents, last_window", [(11, [9, 9, 9, *[5] * 5]), (12, [9] * 4)])
-def test_only_a_length_that_is_no_power_of_two_is_padded(frame, vocabulary, n_documents, last_window):
+def test_a_power_of_two_needs_no_padding(frame, vocabulary, n_documents, last_window):
     documents = frame([(n, "", "web") for n in range(n_documents)], SOURCED)
     pieces = pack_documents(documents, vocabulary, window=8, end_id=9)
     rest = n_documents - 8

@@ -63,7 +63,8 @@ def test_ablations_equal_judging_again(frame):
     for row in found:
         policy = policies[row.policy]
         switched = quality.Policy("switched", tuple(set(policy.enforced) ^ {row.rule}))
-        kept, then = ([n for bits, n in patterns if not bits & p.mask()] for p in (policy, switched))
+        masks = policy.mask(), switched.mask()
+        kept, then = ([n for bits, n in patterns if not bits & mask] for mask in masks)
         assert row.enforced == (row.rule in policy.enforced)
         assert (row.n_kept, row.words_kept) == (len(kept), sum(kept))
         assert (row.n_kept_if_switched, row.words_kept_if_switched) == (len(then), sum(then))

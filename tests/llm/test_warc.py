@@ -109,7 +109,7 @@ def test_the_records_before_any_damage_are_kept(frame, tmp_path):
     for number, data in enumerate([b"", *damaged]):
         (tmp_path / f"{number}.warc.gz").write_bytes(data)
     archives = frame([(None,), *((str(path),) for path in tmp_path.iterdir())], "archive string")
-    empty, *reports = warc.normalise_archives(archives, str(tmp_path / "out")).sort("source").collect()
+    empty, *reports = sorted(warc.normalise_archives(archives, str(tmp_path / "out")).collect())
     assert (empty.n_records, empty.damage, len(reports)) == (0, None, len(damaged))
     for report in reports:
         assert report.damage and gzip.decompress(local(report.archive).read_bytes()) == good
