@@ -49,7 +49,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     if "n_chars" in docs.columns:
         length = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
         row = row.withField("n_chars", length.cast(docs.schema["n_chars"].dataType))
-    return cut.where("n_removed = 0 OR n_removed < n_words").select(row.alias("row")).select("row.*")
+    remaining = cut.where("n_removed = 0 OR n_removed < n_words")
+    return remaining.select(row.alias("row")).select("row.*")
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
