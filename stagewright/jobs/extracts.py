@@ -13,7 +13,6 @@ from stagewright.jobs.export import RECORDS, Export, empty_stage, run_number
 from stagewright.operators.reconcile import compare_content
 from stagewright.operators.schema import stack_labelled
 from stagewright.plans.loading import load_resources, run_load
-from stagewright.plans.stage import Stage
 from stagewright.sources.resources import (
     Resource,
     generator_resource,

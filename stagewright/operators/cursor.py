@@ -29,7 +29,7 @@ _BACKLOG_COUNTS = (
 
 
 def cursor_loads(ledger: DataFrame) -> tuple[DataFrame, tuple[str, datetime] | None]:
-    """The completed incremental loads since the last cursor reset, and the last one's id and end."""
+    """The completed incremental loads since the last reset, and the last one's id and end."""
     place = F.struct(F.col("inserted_at").alias(LOADED_AT), LOAD_ID)
     newest = (F.max(F.when(F.col("load_mode") == m, place)) for m in (INCREMENTAL, CURSOR_RESET))
     last, reset = ledger.where(F.col("status") == COMPLETED).coalesce(1).agg(*newest).first()
@@ -44,8 +44,8 @@ def cursor_loads_since(ledger: DataFrame, since: datetime) -> dict[str, datetime
     """When each of the `cursor_loads` ended, oldest first, leaving out those before `since`."""
     relevant = (F.col("status") == COMPLETED) & F.col("load_mode").isin(INCREMENTAL, CURSOR_RESET)
     recent = ledger.where(relevant & (F.col("inserted_at") >= zoneless(since)))
-    loads = {}
-    for ended, load_id, mode in sorted(recent.select("inserted_at", LOAD_ID, "load_mode").collect()):
+    entries, loads = recent.select("inserted_at", LOAD_ID, "load_mode").collect(), {}
+    for ended, load_id, mode in sorted(entries):
         if mode == CURSOR_RESET:
             loads.clear()
         else:

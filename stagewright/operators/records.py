@@ -133,7 +133,7 @@ def _stored_value(token: Column, kind: str) -> Column:
 
 
 def fields_by_batch(parsed: DataFrame) -> Iterator[tuple[int, list[tuple[str, str]]]]:
-    """Each batch in turn, with the `(field, kind)` pairs that have a value in it, commonest first."""
+    """Each batch in turn, with the `(field, kind)` pairs of its values, commonest first."""
     named = parsed.withColumn("field_name", F.explode_outer(F.array_distinct("names")))
     kind = _storage_kind(json.token_of(F.col("field_name"))).alias("kind")
     counts = named.groupBy(BATCH_NO, "field_name", kind).count()

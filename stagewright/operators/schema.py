@@ -75,8 +75,8 @@ def fit_to(rows: DataFrame, stored: StructType) -> DataFrame:
 def apply_hints(rows: DataFrame, hints: Mapping[str, DataType | str]) -> DataFrame:
     """Force the hinted types, adding any column that is absent.
 
-    If a column changes its type, the result has a `FAULT` column. It is set in the rows with a value
-    that does not convert, and keeps them as they were.
+    If a column changes its type, the result has a `FAULT` column. It is set in the rows with a
+    value that does not convert, and keeps them as they were.
     """
     present = _by_name(rows.schema)
     values = {name: column(name) if name.lower() in present else F.lit(None) for name in hints}

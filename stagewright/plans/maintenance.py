@@ -20,7 +20,7 @@ from stagewright.stores.base import AS_GIVEN, Layout, RowCounter
 def _shrink(
     stage: Stage, table: TableSpec, kept: Callable[[], DataFrame], layout: Layout = AS_GIVEN
 ) -> None:
-    # Finishes any earlier load, and saves the cursor position: dropped rows may be its last evidence.
+    # Finishes any earlier load, and saves the cursor, of which dropped rows may be the last trace.
     stage.position(table)
     stage.store.publish(stage.store.draft(stage.stored_name(table), kept(), layout=layout))
 

@@ -64,9 +64,8 @@ def _describe_drafts(drafts: Sequence[Draft], afresh: Collection[str]) -> str |
 
 def _listed_drafts(described: str | None) -> Iterator[tuple[Draft, bool]]:
     for entry in json.loads(described or "[]"):
-        afresh = entry.pop("afresh")
-        entry.update(schema=StructType.fromJson(entry["schema"]), upsert_key=(*entry["upsert_key"],))
-        yield Draft(**entry), afresh
+        afresh, schema = entry.pop("afresh"), StructType.fromJson(entry.pop("schema"))
+        yield Draft(**entry, schema=schema), afresh
 
 
 class Stage:
@@ -81,6 +80,7 @@ class Stage:
         self.prefix = prefix
         self.ledger = Ledger(store)
         self._recovering = Lock()
+        self._recovered: str | None = None
 
     def stored_name(self, table: TableSpec) -> str:
         return self.prefix + table.name
@@ -147,14 +147,19 @@ class Stage:
         return Load(self, mode, at, collapse)
 
     def recover(self) -> None:
-        """Finish publishing a load that died after its ledger entry. Every writer starts with this."""
+        """Finish publishing a load that died after its ledger entry. All writers do so first."""
         with self._recovering:
-            for draft, afresh in _listed_drafts(self.ledger.newest_drafts()):
+            described = self.ledger.newest_drafts()
+            if described == self._recovered:
+                return
+            for draft, afresh in _listed_drafts(described):
                 if self.store.awaits(draft):
                     logger.warning("Publishing %s for a load that did not finish", draft.table)
                     self.publish(draft, afresh)
+            self._recovered = described
 
     def publish(self, draft: Draft, afresh: bool) -> None:
+        """Show a load's draft. A table that starts `afresh` first loses its saved cursor."""
         if afresh:
             self.store.drop_table(bookmark_name(draft.table))
         self.store.publish(draft)
@@ -184,7 +189,7 @@ class Load:
         self._afresh: set[str] = set()
 
     def position(self, table: TableSpec) -> Position:
-        """Where the cursor stood before this load. A rewrite saves it first, as it may drop rows."""
+        """Where the cursor stood before this load. Rewrites save it first: they may drop rows."""
         if table not in self._positions:
             stage, position = self.stage, Position(table)
             if table.cursor and stage.has(table):
@@ -286,9 +291,16 @@ class Load:
         """List the load as completed, then show the rewritten tables.
 
         In the other order their new rows would not count yet, and readers would lose those keys.
+        Only new tables, which have no keys to lose, are shown first.
         """
-        self._record(drafts=_describe_drafts(self._drafts, self._afresh))
+        rewrites = []
         for draft in self._drafts:
+            if self.stage.store.has(draft.table):
+                rewrites.append(draft)
+            else:
+                self.stage.publish(draft, afresh=True)
+        self._record(drafts=_describe_drafts(self._drafts, self._afresh))
+        for draft in rewrites:
             self.stage.publish(draft, afresh=draft.table in self._afresh)
         logger.info("Load %s (%s) completed: %s", self.id, self.mode, self.row_counts)
 

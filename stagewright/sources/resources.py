@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType
@@ -22,8 +23,8 @@ class Resource:
     """A table to load, the function that produces its rows, and how they are written.
 
     `policy` is 'append', 'replace' or 'merge'. A merge upserts a table that has a cursor and keeps
-    type-2 history of one that has none. `hints` force column types; a row with a value that does not
-    convert goes to the table's quarantine.
+    type-2 history of one that has none. `hints` force column types; a row with a value that does
+    not convert goes to the table's quarantine.
     """
 
     table: TableSpec
@@ -66,7 +67,8 @@ def database_query_resource(
     split_by: str | None = None,
 ) -> Resource:
     """The result of a query that the database runs itself; see `JdbcDatabase.native_query`."""
-    return Resource(TableSpec(name), lambda: database.native_query(sql, split_by), policy, hints or {})
+    produce = partial(database.native_query, sql, split_by)
+    return Resource(TableSpec(name), produce, policy, hints or {})
 
 
 def generator_resource(
@@ -77,7 +79,7 @@ def generator_resource(
     hints: Mapping[str, DataType | str] | None = None,
     batch_rows: int = 10_000,
 ) -> Resource:
-    """The rows that a Python generator yields as dicts. No field need be declared, and none is lost.
+    """The rows that a Python generator yields as dicts. No field is lost, declared or not.
 
     The table's declared columns and the `hints` have their stated types; all others are inferred
     from all the records. A record that cannot be stored goes to the table's quarantine.

@@ -44,14 +44,16 @@ class Draft:
     """New content for a table, written at `location` but not yet shown to readers.
 
     It is the table's whole content or, if `upsert_key` is set, replaces just its own keys.
-    `replaces` is the table's location when the draft was made, where tables have locations.
+    Where tables have locations, `replaces` is the one that the table had when the draft was made,
+    and `drops` names the columns that it had beyond the draft's.
     """
 
     table: str
     location: str
     schema: StructType
-    upsert_key: tuple[str, ...] = ()
+    upsert_key: Sequence[str] = ()
     replaces: str = ""
+    drops: Sequence[str] = ()
 
 
 class Layout(NamedTuple):

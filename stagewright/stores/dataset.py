@@ -32,9 +32,6 @@ from stagewright.stores.base import (
     untapped,
 )
 
-# A Hive metastore holds 4,000 characters of a location.
-LOCATION_LENGTH = 3500
-
 _FILE = "_file"
 _APART = "_apart"
 _LOAD_FOLDER = re.compile(r"/version-\w+/load-([^/]+)/[^/]+$")
@@ -131,7 +128,8 @@ class Dataset(Store):
         """Create a table over Parquet files that exist already, without copying them.
 
         Files outside the root are only ever read. An append makes the table span them and a folder
-        of its own, or copies them if they lie on another file system.
+        of its own, or copies them if they lie on another file system. Subfolders are read too, but
+        their names yield no partition columns.
         """
         layout = ""
         if bucketing:
@@ -180,7 +178,7 @@ class Dataset(Store):
             self.publish(Draft(name, location, stored.schema))
         self._add_columns(name, added)
         try:
-            self._write(rows, parts[-1], _bucketing(description), tap, layout)
+            self._write(rows, parts[-1], description, tap, layout)
         finally:
             self.spark.catalog.refreshTable(self.qualified(name))
 
@@ -188,8 +186,11 @@ class Dataset(Store):
         self, name: str, rows: DataFrame, tap: Tap = untapped, layout: Layout = AS_GIVEN
     ) -> Draft:
         description, folder = self._describe(name), self._new_version(name)
-        self._write(rows, folder, _bucketing(description), tap, layout)
-        return Draft(name, folder, rows.schema, replaces=description.get("location", ""))
+        self._write(rows, folder, description, tap, layout)
+        if not description:
+            return Draft(name, folder, rows.schema)
+        drops = [field.name for field in added_fields(rows.schema, self.read(name).schema)]
+        return Draft(name, folder, rows.schema, replaces=description["location"], drops=drops)
 
     def draft_upsert(self, name: str, winners: DataFrame, key: Sequence[str]) -> Draft:
         if not self.has(name):
@@ -213,21 +214,17 @@ class Dataset(Store):
         if len(paths) > 1:
             found = touched(stored.withColumn(_FILE, stored.metadataColumn("_metadata").file_path))
             stale = {locations.as_path(uri) for (uri,) in found.select(_FILE).distinct().collect()}
-
-        # If the location would be too long, the smallest folders are folded into the new one.
-        smallest_last = _by_folder(set(paths) - stale)
-        while not _fits(location := locations.join([*locations.without(parts, paths, stale), folder])):
-            stale.update(smallest_last.pop())
-
+        location, stale = locations.swapping(parts, paths, stale, folder)
         rows = change(stored if len(stale) == len(paths) else self._read_files(stored, stale))
-        self._write(rows, folder, _bucketing(description), tap, layout)
+        self._write(rows, folder, description, tap, layout)
         return Draft(name, location, rows.schema, replaces=description["location"])
 
     def awaits(self, draft: Draft) -> bool:
-        location = self._describe(draft.table).get("location", "")
-        if location == draft.location:
-            return set(self.read(draft.table).columns) != set(draft.schema.names)
-        return location == draft.replaces
+        location = self._describe(draft.table).get("location")
+        if location != draft.location:
+            return location == draft.replaces
+        stored = self.read(draft.table).schema
+        return bool(added_fields(stored, draft.schema) or set(stored.names) & set(draft.drops))
 
     def publish(self, draft: Draft) -> None:
         """Point the table at the draft in one catalog update. The table is never absent.
@@ -284,8 +281,11 @@ class Dataset(Store):
         return self.spark.read.schema(table.schema).parquet(*literal, recursiveFileLookup=True)
 
     def _write(
-        self, rows: DataFrame, location: str, bucketing: Bucketing | None, tap: Tap, layout: Layout
+        self, rows: DataFrame, location: str, description: dict, tap: Tap, layout: Layout
     ) -> None:
+        bucketing = _bucketing(description)
+        if description and not _reads_subfolders(description):
+            layout = Layout(layout.key)
         rows = tap(_arranged(rows, bucketing, layout.key))
         if layout.load_id:
             location = f"{location}/load-{layout.load_id}"
@@ -342,16 +342,10 @@ def _paths(table: DataFrame) -> list[str]:
     return [locations.as_path(uri) for uri in table.inputFiles()]
 
 
-def _by_folder(paths: Collection[str]) -> list[list[str]]:
-    """The files of each folder, the folder with the most first."""
-    folders = defaultdict(list)
-    for path in sorted(paths):
-        folders[path.rpartition("/")[0]].append(path)
-    return sorted(folders.values(), key=len, reverse=True)
-
-
-def _fits(location: str | None) -> bool:
-    return location is not None and (len(location) <= LOCATION_LENGTH or "{" not in location)
+def _reads_subfolders(description: dict) -> bool:
+    """A table that was not created here would not see files below its own folder."""
+    options = {name.lower(): on for name, on in description.get("storage_properties", {}).items()}
+    return options.get("recursivefilelookup") == "true"
 
 
 def _is_named(folder: str, named: Collection[str]) -> bool:

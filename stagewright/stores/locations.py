@@ -7,12 +7,16 @@ them one catalog update can swap a few files of a table and leave all its others
 from __future__ import annotations
 
 import re
+import sys
 from bisect import bisect_left
 from collections.abc import Collection, Sequence
 from itertools import groupby
 from os.path import commonprefix
 from urllib.parse import unquote
 
+# A Hive metastore holds 4,000 characters of a location.
+MAX_LENGTH = 3500
+
 _PLAIN_PART = re.compile(r"(?P<system>[\w+.-]+:(//[^/]*)?)/[^{},*?\[\]\\]+\*?")
 _GLOB = re.compile(r"(?P<common>[^{}]*)\{(?P<choices>.*,.*)\}")
 _CHOICE = re.compile(r"(?:[^{},]|\{[^{}]*\})+")
@@ -33,7 +37,7 @@ def join(parts: Sequence[str]) -> str | None:
     plain = [_PLAIN_PART.fullmatch(part) for part in parts]
     if not all(plain) or len({match["system"] for match in plain}) > 1:
         return None
-    by_folder = [list(own) for _, own in groupby(parts, lambda part: part.rpartition("/")[0])]
+    by_folder = [list(own) for _, own in groupby(parts, _parent)]
     return _braced([_braced(own) for own in by_folder])
 
 
@@ -62,17 +66,48 @@ def without(parts: Sequence[str], files: Collection[str], dropped: Collection[st
     """Parts for those of the `files`, which are all that `parts` hold, that are not `dropped`.
 
     A part that loses no file stays as it is. Any other gives way to the shortest prefixes that tell
-    its remaining files from the dropped ones, so the result grows with those and not with the table.
+    its remaining files from the dropped ones, so the result grows with those, not with the table.
     """
     unwanted, remaining = sorted(dropped), sorted(set(files) - set(dropped))
     kept = []
     for part in parts:
-        own = [path for path in remaining if holds(part, path)]
-        if own and not any(holds(part, path) for path in unwanted):
+        own, lost = _held(part, remaining), _held(part, unwanted)
+        if own and not lost:
             kept.append(part)
             continue
         for path in own:
-            at = bisect_left(unwanted, path)
-            shared = max(len(commonprefix([path, near])) for near in unwanted[max(at - 1, 0) : at + 1])
-            kept.append(path if shared == len(path) else f"{path[: shared + 1]}*")
-    return list(dict.fromkeys(kept))
+            if not kept or not holds(kept[-1], path):
+                at = bisect_left(lost, path)
+                neighbours = lost[max(at - 1, 0) : at + 1]
+                shared = max(len(commonprefix([path, other])) for other in neighbours)
+                kept.append(path if shared == len(path) else f"{path[: shared + 1]}*")
+    return kept
+
+
+def _held(part: str, sorted_files: list[str]) -> list[str]:
+    prefix = part.removesuffix("*")
+    first, stop = (bisect_left(sorted_files, prefix + end) for end in ("", chr(sys.maxunicode)))
+    return [path for path in sorted_files[first:stop] if holds(part, path)]
+
+
+def swapping(
+    parts: Sequence[str], files: Collection[str], dropped: Collection[str], folder: str
+) -> tuple[str, set[str]]:
+    """The location in which `folder` takes the place of some files, and those files.
+
+    They are the `dropped` ones and, if the location is too long, those of the smallest folders.
+    """
+    dropped = set(dropped)
+    others = groupby(sorted(set(files) - dropped, key=_parent), _parent)
+    smallest_first, count = sorted((list(own) for _, own in others), key=len), 1
+    while kept := without(parts, files, dropped):
+        location = join([*kept, folder])
+        if location and len(location) <= MAX_LENGTH:
+            return location, dropped
+        dropped.update(*smallest_first[:count])
+        count *= 2
+    return folder, dropped
+
+
+def _parent(path: str) -> str:
+    return path.rpartition("/")[0]

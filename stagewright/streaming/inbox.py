@@ -42,7 +42,7 @@ def in_state_deliveries(snapshots: DataFrame, count: int = DELIVERIES) -> list[D
     delivery = F.ntile(count).over(Window.orderBy(SNAPSHOT_AT))
     times = snapshots.select(SNAPSHOT_AT).distinct().withColumn("delivery", delivery)
     spans = sorted(times.groupBy("delivery").agg(F.min(SNAPSHOT_AT), F.max(SNAPSHOT_AT)).collect())
-    within = (F.col(SNAPSHOT_AT).between(zoneless(first), zoneless(last)) for _, first, last in spans)
+    within = (F.col(SNAPSHOT_AT).between(*map(zoneless, ends)) for _, *ends in spans)
     return list(map(snapshots.where, within)) or [snapshots]
 
 

@@ -76,8 +76,8 @@ def keep_current(stream: DataFrame, target: CurrentTable) -> DataStreamWriter:
 def replica(dataset: Dataset, table: TableSpec, first_state: DataFrame) -> CurrentTable:
     """A copy of a table for `keep_current` to feed with whole-row writes and deletes.
 
-    A change has the table's columns, `changed_at` and `is_deleted`, and the latest of a key decides;
-    a delete wins a tie. A deleted key keeps a marked row, so that a late write cannot revive it. The
+    A change has the table's columns, `changed_at` and `is_deleted`, and a key's latest decides; a
+    delete wins a tie. A deleted key keeps a marked row, so that a late write cannot revive it. The
     view `<table>_live` hides those rows. A replica that exists already is resumed as it is.
     """
     settle = partial(latest_per_key, key=table.key, order=[CHANGED_AT, IS_DELETED])

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from stagewright import Dataset, TableSpec, files, publish_actual_views
+from stagewright import Dataset, Stage, TableSpec, files, publish_actual_views
 from stagewright.plans.inventory import count_relations, count_stamped
 from stagewright.star import DICT1
 from stagewright.stores import locations
@@ -99,8 +99,8 @@ def test_an_upsert_keeps_the_files_of_other_keys(spark, dataset, no_broadcast, b
     dataset.replace("items", ranked(spark, 0, 1200, n_files=12))
     before = set(dataset.read("items").inputFiles())
     for key in (250, 5000):
-        reopened = dataset.reopened()
-        reopened.publish(reopened.draft_upsert("items", ranked(spark, key, key + 1, rank=1), ["id"]))
+        reopened, row = dataset.reopened(), ranked(spark, key, key + 1, rank=1)
+        reopened.publish(reopened.draft_upsert("items", row, ["id"]))
         assert len(before - set(dataset.read("items").inputFiles())) == 1
     dataset.append("items", ranked(spark, 6000, 6001))
     expected = [(key, int(key in (250, 5000))) for key in (*range(1200), 5000, 6000)]
@@ -119,7 +119,7 @@ def test_a_merge_lays_scattered_rows_out_by_key(spark, dataset, settings, no_bro
 
 def test_small_folders_are_folded_together_before_a_location_grows_too_long(spark, monkeypatch):
     dataset = Dataset.scratch(spark, "test", versions_kept=1)
-    monkeypatch.setattr("stagewright.stores.dataset.LOCATION_LENGTH", len(dataset.root) + 130)
+    monkeypatch.setattr(locations, "MAX_LENGTH", len(dataset.root) + 130)
     dataset.replace("items", ranked(spark, 0, 100, n_files=6))
     base = set(dataset.read("items").inputFiles())
     for key in range(100, 105):
@@ -156,6 +156,26 @@ def test_a_managed_table_is_not_dropped(dataset, frame):
     assert dataset.read("theirs").count() == 1
 
 
+def test_loads_show_in_a_table_that_was_created_by_other_means(spark, stage, frame):
+    name, folder = stage.store.qualified("items"), f"{stage.store.root}/items/theirs"
+    spark.sql(f"CREATE TABLE {name} (id long, load_id string) USING parquet LOCATION '{folder}'")
+    for write in ("append", "replace"):
+        with stage.begin("full") as load:
+            getattr(load, write)(ITEMS, frame([(1,)], "id long"))
+        assert_rows(spark.table(name), [(1, load.id)])
+
+
+def test_changes_made_after_a_load_are_not_taken_for_an_unfinished_one(stage, frame):
+    rows, other = frame([(1,)], "id long"), TableSpec("other")
+    with stage.begin("full") as load:
+        load.replace(ITEMS, rows)
+        load.replace(other, rows)
+    stage.store.append("items", rows.withColumn("added", F.lit(2)))
+    stage.store.drop_table("other")
+    Stage(stage.store.reopened()).recover()
+    assert "added" in stage.rows(ITEMS).columns and not stage.has(other)
+
+
 def test_views_need_a_ledger(stage, frame, caplog):
     stage.store.replace("items", frame([(1, "x")], "id long, load_id string"))
     with caplog.at_level(logging.WARNING):

@@ -144,7 +144,7 @@ def test_the_cursor_outlives_the_rows_that_set_it(load, stage, frame, rewrite):
         ("merge", "stagewright.plans.ledger.Ledger.record"),
     ],
 )
-def test_a_crash_before_the_ledger_entry_shows_nothing_and_loses_nothing(load, stage, strategy, step):
+def test_a_crash_before_the_ledger_entry_shows_and_loses_nothing(load, stage, strategy, step):
     load([(1, "old", day(1)), (2, "kept", day(1))], strategy=strategy)
     assert stage.position(ITEMS).mark == day(1)
     changed = [(1, "new", day(2)), (2, "kept", day(1))]
