@@ -11,12 +11,15 @@ swamp the tasks that get them. So the group-by and the join back are done on pac
 4. Spark brings the answers back to their bundle.
 
 Shards are as many as keep each near `SHARD_KEYS`, so a task's memory does not follow the corpus.
+Where that takes more than `FAN_OUT`, packets would dwindle to single keys and a common n-gram would
+still arrive once from every bundle. So bundles deal to that many wide ranges, and *relays* each
+aggregate a shard's worth of a range's packets and take the part of a bundle towards its shards.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -26,12 +29,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stagewright.files import Spooler
 from stagewright.functions.literals import column as named
-from stagewright.llm.arrays import Groups, binary_array, flat_bytes, offsets_of, run_heads
-from stagewright.llm.frames import BATCH_BYTES, bounded_batches, checkpoint
+from stagewright.llm.arrays import Groups, binary_array, flat_bytes, mix, offsets_of, run_heads
+from stagewright.llm.frames import BATCH_BYTES, Steps, bounded_batches, checkpoint, stored
 from stagewright.llm.words import Words
 
 SHARD_KEYS = 1_500_000
+FAN_OUT = 4096
 
 _PACKETS = "shard int, bundle long, keys binary, values binary"
 _ANSWERS = "bundle long, shard int, totals binary"
@@ -72,54 +77,103 @@ def _unpack(rows: pa.Scalar) -> pa.Table:
     return pa.ipc.open_stream(rows.as_buffer()).read_all()
 
 
-@dataclass(frozen=True)
+def _deal(
+    bundle: int, keys: np.ndarray, values: np.ndarray, shards: range, key_bytes: int
+) -> pa.RecordBatch:
+    """One packet for each of the `shards` that the ascending `keys` reach."""
+    numbers = ((keys >> np.uint64(32)) * np.uint64(len(shards))) >> np.uint64(32)
+    starts = np.flatnonzero(run_heads(numbers))
+    offsets = np.append(starts, len(keys))
+    short = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :key_bytes]
+    return pa.record_batch(
+        {
+            "shard": numbers[starts].astype(np.int32) + shards.start,
+            "bundle": np.full(len(starts), bundle, np.int64),
+            "keys": binary_array(short.ravel(), offsets * key_bytes),
+            "values": _to_varints(values, offsets),
+        }
+    )
+
+
+class _Received:
+    """Packets of one hash range, aggregated: their distinct `keys`, and the `totals` of these."""
+
+    def __init__(self, packets: pa.Table, key_bytes: int, combine: np.ufunc):
+        data, bounds = flat_bytes(packets["keys"])
+        keys = np.zeros((len(data) // key_bytes, 8), np.uint8)
+        keys[:, :key_bytes] = data.reshape(-1, key_bytes)
+        self._packets, self._offsets = packets, bounds // key_bytes
+        self._groups = Groups(mix(keys.view("<u8").ravel()))
+        self.keys = self._groups.keys
+        self.totals = self._groups.reduce(combine, _from_varints(packets["values"]))
+
+    def answers(self, totals: np.ndarray) -> pa.Table:
+        """Join a total for each of `keys` to the packets."""
+        joined = _to_varints(totals[self._groups.index], self._offsets)
+        return self._packets.select(["bundle", "shard"]).append_column("totals", joined)
+
+
 class Tally:
     """A table of totals by 64-bit key, partitioned by hash.
 
     `n_keys` bounds the keys that all bundles send together. Within a shard, keys are told apart by
-    their lowest `key_bytes` bytes; two that agree there share a total.
+    `key_bytes` bytes; two that agree in those share a total.
     """
 
-    name: str
-    n_keys: int
-    key_bytes: int
-    combine: np.ufunc = np.add
+    def __init__(self, name: str, n_keys: int, key_bytes: int, combine: np.ufunc = np.add):
+        self._name, self._key_bytes, self._combine = name, key_bytes, combine
+        n_shards = n_keys // SHARD_KEYS + 1
+        self._n_ranges = min(n_shards, FAN_OUT)
+        self._shards_per_range = math.ceil(n_shards / self._n_ranges)
+        self._range_key_bytes = min(key_bytes + math.ceil(math.log2(self._shards_per_range) / 8), 8)
 
     def deal(self, bundle: int, keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-        """One packet for each shard that the ascending `keys` reach."""
-        n_shards = np.uint64(self.n_keys // SHARD_KEYS + 1)
-        shards = ((keys >> np.uint64(32)) * n_shards) >> np.uint64(32)
-        starts = np.flatnonzero(run_heads(shards))
-        offsets = np.append(starts, len(keys))
-        short = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, : self.key_bytes]
-        return pa.record_batch(
-            {
-                "shard": shards[starts].astype(np.int32),
-                "bundle": np.full(len(starts), bundle, np.int64),
-                "keys": binary_array(short.ravel(), offsets * self.key_bytes),
-                "values": _to_varints(values, offsets),
-            }
-        )
+        """A bundle's ascending `keys` and their values, as packets."""
+        return _deal(bundle, keys, values, range(self._n_ranges), self._range_key_bytes)
 
-    def answer(self, packets: DataFrame) -> DataFrame:
-        """Total the packets by key and join the totals to each packet that names its bundle."""
+    def answer(
+        self, packets: DataFrame, store: Spooler = stored, unanswered: DataFrame | None = None
+    ) -> DataFrame:
+        """Total all packets by key, the `unanswered` too; store the answers to `packets`."""
+        if unanswered is not None:
+            packets = packets.union(unanswered.withColumn("bundle", F.bitwise_not("bundle")))
+        with Steps() as passing:
+            is_direct = self._shards_per_range == 1
+            answers = self._join(packets) if is_direct else self._relay(packets, passing)
+            return store(answers.where("bundle >= 0").withColumn("tally", F.lit(self._name)))
+
+    def totals(self, answers: pa.Table) -> np.ndarray:
+        """From a bundle's answers, the total of each key that it sent, in the same order."""
+        return _in_order_sent(answers.filter(pc.equal(answers["tally"], self._name)))
 
+    def _join(self, packets: DataFrame) -> DataFrame:
         def join_shard(shard: pa.Table) -> pa.Table:
-            data, bounds = flat_bytes(shard["keys"])
-            keys = np.zeros((len(data) // self.key_bytes, 8), np.uint8)
-            keys[:, : self.key_bytes] = data.reshape(-1, self.key_bytes)
-            groups = Groups(keys.view("<u8").ravel())
-            table = groups.reduce(self.combine, _from_varints(shard["values"]))
-            totals = _to_varints(table[groups.index], bounds // self.key_bytes)
-            return shard.select(["bundle", "shard"]).append_column("totals", totals)
+            received = _Received(shard, self._key_bytes, self._combine)
+            return received.answers(received.totals)
 
-        answers = packets.groupBy("shard").applyInArrow(join_shard, _ANSWERS)
-        return answers.where("bundle IS NOT NULL").withColumn("tally", F.lit(self.name))
+        return packets.groupBy("shard").applyInArrow(join_shard, _ANSWERS)
 
-    def totals(self, answers: pa.Table) -> np.ndarray:
-        """From a bundle's answers, the total of each key that it sent, in the same order."""
-        own = answers.filter(pc.equal(answers["tally"], self.name))
-        return _from_varints(own.sort_by("shard")["totals"])
+    def _relay(self, packets: DataFrame, store: Steps) -> DataFrame:
+        ways = self._shards_per_range
+
+        def pass_on(own: pa.Table) -> pa.Table:
+            received = _Received(own, self._range_key_bytes, self._combine)
+            relay, first = own["relay"][0].as_py(), own["shard"][0].as_py() * ways
+            shards = range(first, first + ways)
+            return pa.table(_deal(relay, received.keys, received.totals, shards, self._key_bytes))
+
+        def pass_back(own: pa.Table, answers: pa.Table) -> pa.Table:
+            received = _Received(own, self._range_key_bytes, self._combine)
+            return received.answers(_in_order_sent(answers))
+
+        relay = F.col("shard").cast("long") * ways + F.pmod(F.xxhash64("bundle"), F.lit(ways))
+        relays = store(packets.withColumn("relay", relay)).groupBy("relay")
+        answers = store(self._join(relays.applyInArrow(pass_on, _PACKETS)))
+        return relays.cogroup(answers.groupBy("bundle")).applyInArrow(pass_back, _ANSWERS)
+
+
+def _in_order_sent(answers: pa.Table) -> np.ndarray:
+    return _from_varints(answers.sort_by("shard")["totals"])
 
 
 class Bundles:

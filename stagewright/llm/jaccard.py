@@ -122,7 +122,7 @@ def _group(bundles: Bundles, width: int, similarity: float, count_links: bool) -
     with Steps() as store:
         packets = bundles.packets(frequencies, partial(_count_documents, width=width))
         describe = partial(_describe_sets, tally=frequencies, width=width, threshold=threshold)
-        sets = store(bundles.with_answers([store(frequencies.answer(packets))], describe, _SETS))
+        sets = store(bundles.with_answers([frequencies.answer(packets, store)], describe, _SETS))
 
         classes = store(
             sets.where("digest IS NOT NULL")

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from stagewright.llm.arrays import Groups, chain, sums
 from stagewright.llm.bundles import Bundles, Tally
-from stagewright.llm.frames import stored
 from stagewright.llm.words import Words, window_hashes
 
 # With six bytes besides its shard, about one n-gram in 200 million shares another's count.
@@ -58,11 +57,12 @@ def score_documents(
     # One order at a time, so that only one order's shuffle files exist at once.
     joined = []
     for n, table in enumerate(tables, 1):
-        packets = counted.packets(table, partial(_count_ngrams, n=n, weight=1))
-        if corpus is not None:
+        counts = counted.packets(table, partial(_count_ngrams, n=n, weight=1))
+        if corpus is None:
+            joined.append(table.answer(counts))
+        else:
             lookups = scored.packets(table, partial(_count_ngrams, n=n, weight=0))
-            packets = lookups.unionByName(packets.drop("bundle"), allowMissingColumns=True)
-        joined.append(stored(table.answer(packets)))
+            joined.append(table.answer(lookups, unanswered=counts))
 
     score = partial(
         _score, tables=tables, n_counted=counted.n_words, backoff=backoff, leave_out=corpus is None

@@ -33,7 +33,7 @@ from stagewright.llm.arrays import (
     sums,
 )
 from stagewright.llm.bundles import Bundles, Tally, bundle_id
-from stagewright.llm.frames import other_columns, stored
+from stagewright.llm.frames import other_columns
 from stagewright.llm.words import Words, window_hashes
 
 _FINDINGS = "n_words long, n_removed long, removed_spans array<struct<start: long, length: long>>"
@@ -69,8 +69,8 @@ def remove_repeats(
         anchors=Tally("anchors", bundles.n_words, key_bytes=4),
         extensions=Tally("extensions", bundles.n_words, key_bytes=8, combine=np.minimum),
     )
-    hits = stored(search.anchors.answer(bundles.packets(search.anchors, search.index_and_probe)))
-    firsts = stored(search.extensions.answer(bundles.with_answers([hits], search.extend)))
+    hits = search.anchors.answer(bundles.packets(search.anchors, search.index_and_probe))
+    firsts = search.extensions.answer(bundles.with_answers([hits], search.extend))
 
     schema = StructType([*bundles.schema.fields[2:], *findings.fields])
     cut = bundles.with_answers([hits, firsts], search.cut, schema)

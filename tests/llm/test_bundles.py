@@ -1,10 +1,14 @@
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from stagewright.llm import bundles
 from stagewright.llm.bundles import Tally
 from stagewright.llm.words import Words, window_hashes
 from tests.llm.corpus import words_of
@@ -41,3 +45,22 @@ def test_values_survive_packets_that_arrive_in_any_order(values):
     answers = packets.rename_columns({"values": "totals"}).sort_by([("shard", "descending")])
     answers = answers.append_column("tally", pa.array(["test"] * len(answers), pa.string()))
     assert tally.totals(answers).tolist() == sent.tolist()
+
+
+@pytest.mark.parametrize("fan_out", [100, 3], ids=["direct", "relayed"])
+def test_every_bundle_gets_the_totals_of_its_own_keys(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(bundles, "SHARD_KEYS", 100)
+    monkeypatch.setattr(bundles, "FAN_OUT", fan_out)
+    tally, draw = Tally("test", n_keys=2000, key_bytes=4), np.random.default_rng(1)
+    known = draw.integers(0, 2**64, 300, np.uint64)
+    sent = [np.unique([known[0], *draw.choice(known, 5 * number)]) for number in range(24)]
+    totals = sum((Counter(dict.fromkeys(keys, n + 1)) for n, keys in enumerate(sent)), Counter())
+    packets = [tally.deal(n, keys, np.full(len(keys), n + 1)) for n, keys in enumerate(sent)]
+    asking, silent = (pa.Table.from_batches(part) for part in (packets[:20], packets[20:]))
+
+    answers = tally.answer(spark.createDataFrame(asking), unanswered=spark.createDataFrame(silent))
+    received = answers.toArrow()
+    assert set(received["bundle"].to_pylist()) == set(range(20))
+    for number, keys in enumerate(sent[:20]):
+        own = received.filter(received["bundle"].to_numpy() == number)
+        assert tally.totals(own).tolist() == [totals[key] for key in keys]

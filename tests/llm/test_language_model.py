@@ -52,7 +52,8 @@ def test_scores_equal_those_from_a_dictionary_of_counts(frame, many_bundles, ord
     assert_scores(score_documents(documents, order=order).collect(), scored_slowly(rows, order))
 
 
-def test_a_separate_corpus_prefers_text_like_its_own(frame, many_bundles):
+def test_a_separate_corpus_prefers_text_like_its_own(frame, many_bundles, monkeypatch):
+    monkeypatch.setattr("stagewright.llm.bundles.FAN_OUT", 1)
     corpus = [(n, f"the cat sat on the mat {prose(n, 30, 20)}") for n in range(30)]
     rows = [(1, "The cat sat on the mat"), (2, "mat the on sat cat the"), (3, "dogs bark loudly")]
     found = score_documents(frame(rows, DOCUMENTS), frame(corpus, DOCUMENTS)).collect()
