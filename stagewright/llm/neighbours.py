@@ -58,6 +58,7 @@ def nearest_neighbours(
     asked = _usable(queries, id_column, vector_column)
     offered = _usable(candidates, id_column, vector_column)
     n_rows, n_columns = (_count_blocks(side, block_values) for side in (asked, offered))
+    n_columns = max(n_columns, queries.sparkSession.sparkContext.defaultParallelism // n_rows)
 
     def every(n_blocks: int) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1)))
