@@ -114,62 +114,66 @@ class _Received:
 
 
 class Tally:
-    """A table of totals by 64-bit key, partitioned by hash.
+    """The layout of a table of totals by 64-bit key, partitioned by hash.
 
     `n_keys` bounds the keys that all bundles send together. Within a shard, keys are told apart by
     `key_bytes` bytes; two that agree in those share a total.
     """
 
     def __init__(self, name: str, n_keys: int, key_bytes: int, combine: np.ufunc = np.add):
-        self._name, self._key_bytes, self._combine = name, key_bytes, combine
+        self.name, self.key_bytes, self.combine = name, key_bytes, combine
         n_shards = n_keys // SHARD_KEYS + 1
-        self._n_ranges = min(n_shards, FAN_OUT)
-        self._shards_per_range = math.ceil(n_shards / self._n_ranges)
-        self._range_key_bytes = min(key_bytes + math.ceil(math.log2(self._shards_per_range) / 8), 8)
+        self.n_ranges = min(n_shards, FAN_OUT)
+        self.shards_per_range = math.ceil(n_shards / self.n_ranges)
+        self.range_key_bytes = min(key_bytes + math.ceil(math.log2(self.shards_per_range) / 8), 8)
 
     def deal(self, bundle: int, keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
         """A bundle's ascending `keys` and their values, as packets."""
-        return _deal(bundle, keys, values, range(self._n_ranges), self._range_key_bytes)
-
-    def answer(
-        self, packets: DataFrame, store: Spooler = stored, unanswered: DataFrame | None = None
-    ) -> DataFrame:
-        """Total all packets by key, the `unanswered` too; store the answers to `packets`."""
-        if unanswered is not None:
-            packets = packets.union(unanswered.withColumn("bundle", F.bitwise_not("bundle")))
-        with Steps() as passing:
-            is_direct = self._shards_per_range == 1
-            answers = self._join(packets) if is_direct else self._relay(packets, passing)
-            return store(answers.where("bundle >= 0").withColumn("tally", F.lit(self._name)))
+        return _deal(bundle, keys, values, range(self.n_ranges), self.range_key_bytes)
 
     def totals(self, answers: pa.Table) -> np.ndarray:
         """From a bundle's answers, the total of each key that it sent, in the same order."""
-        return _in_order_sent(answers.filter(pc.equal(answers["tally"], self._name)))
+        return _in_order_sent(answers.filter(pc.equal(answers["tally"], self.name)))
+
+
+def join_totals(
+    tally: Tally, packets: DataFrame, store: Spooler = stored, unanswered: DataFrame | None = None
+) -> DataFrame:
+    """Total all packets by key, the `unanswered` too, and store the answers to `packets`."""
+    if unanswered is not None:
+        packets = packets.union(unanswered.withColumn("bundle", F.bitwise_not("bundle")))
+    with Steps() as passing:
+        if tally.shards_per_range == 1:
+            answers = _join_in_shards(tally, packets)
+        else:
+            answers = _join_by_relays(tally, packets, passing)
+        return store(answers.where("bundle >= 0").withColumn("tally", F.lit(tally.name)))
+
+
+def _join_in_shards(tally: Tally, packets: DataFrame) -> DataFrame:
+    def join_shard(shard: pa.Table) -> pa.Table:
+        received = _Received(shard, tally.key_bytes, tally.combine)
+        return received.answers(received.totals)
 
-    def _join(self, packets: DataFrame) -> DataFrame:
-        def join_shard(shard: pa.Table) -> pa.Table:
-            received = _Received(shard, self._key_bytes, self._combine)
-            return received.answers(received.totals)
+    return packets.groupBy("shard").applyInArrow(join_shard, _ANSWERS)
 
-        return packets.groupBy("shard").applyInArrow(join_shard, _ANSWERS)
 
-    def _relay(self, packets: DataFrame, store: Steps) -> DataFrame:
-        ways = self._shards_per_range
+def _join_by_relays(tally: Tally, packets: DataFrame, store: Steps) -> DataFrame:
+    ways = tally.shards_per_range
 
-        def pass_on(own: pa.Table) -> pa.Table:
-            received = _Received(own, self._range_key_bytes, self._combine)
-            relay, first = own["relay"][0].as_py(), own["shard"][0].as_py() * ways
-            shards = range(first, first + ways)
-            return pa.table(_deal(relay, received.keys, received.totals, shards, self._key_bytes))
+    def pass_on(own: pa.Table) -> pa.Table:
+        received = _Received(own, tally.range_key_bytes, tally.combine)
+        relay, first = own["relay"][0].as_py(), own["shard"][0].as_py() * ways
+        shards = range(first, first + ways)
+        return pa.table(_deal(relay, received.keys, received.totals, shards, tally.key_bytes))
 
-        def pass_back(own: pa.Table, answers: pa.Table) -> pa.Table:
-            received = _Received(own, self._range_key_bytes, self._combine)
-            return received.answers(_in_order_sent(answers))
+    def pass_back(own: pa.Table, answers: pa.Table) -> pa.Table:
+        return _Received(own, tally.range_key_bytes, tally.combine).answers(_in_order_sent(answers))
 
-        relay = F.col("shard").cast("long") * ways + F.pmod(F.xxhash64("bundle"), F.lit(ways))
-        relays = store(packets.withColumn("relay", relay)).groupBy("relay")
-        answers = store(self._join(relays.applyInArrow(pass_on, _PACKETS)))
-        return relays.cogroup(answers.groupBy("bundle")).applyInArrow(pass_back, _ANSWERS)
+    relay = F.col("shard").cast("long") * ways + F.pmod(F.xxhash64("bundle"), F.lit(ways))
+    relays = store(packets.withColumn("relay", relay)).groupBy("relay")
+    answers = store(_join_in_shards(tally, relays.applyInArrow(pass_on, _PACKETS)))
+    return relays.cogroup(answers.groupBy("bundle")).applyInArrow(pass_back, _ANSWERS)
 
 
 def _in_order_sent(answers: pa.Table) -> np.ndarray:

@@ -43,7 +43,7 @@ from stagewright.llm.arrays import (
     run_heads,
     sums,
 )
-from stagewright.llm.bundles import Bundles, Tally, bundle_id
+from stagewright.llm.bundles import Bundles, Tally, bundle_id, join_totals
 from stagewright.llm.components import connected_components
 from stagewright.llm.frames import Steps, other_columns, stored
 from stagewright.llm.sparse_product import RowBlock, links
@@ -122,7 +122,8 @@ def _group(bundles: Bundles, width: int, similarity: float, count_links: bool) -
     with Steps() as store:
         packets = bundles.packets(frequencies, partial(_count_documents, width=width))
         describe = partial(_describe_sets, tally=frequencies, width=width, threshold=threshold)
-        sets = store(bundles.with_answers([frequencies.answer(packets, store)], describe, _SETS))
+        totals = join_totals(frequencies, packets, store)
+        sets = store(bundles.with_answers([totals], describe, _SETS))
 
         classes = store(
             sets.where("digest IS NOT NULL")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagewright.llm.arrays import Groups, chain, sums
-from stagewright.llm.bundles import Bundles, Tally
+from stagewright.llm.bundles import Bundles, Tally, join_totals
 from stagewright.llm.words import Words, window_hashes
 
 # With six bytes besides its shard, about one n-gram in 200 million shares another's count.
@@ -59,10 +59,10 @@ def score_documents(
     for n, table in enumerate(tables, 1):
         counts = counted.packets(table, partial(_count_ngrams, n=n, weight=1))
         if corpus is None:
-            joined.append(table.answer(counts))
+            joined.append(join_totals(table, counts))
         else:
             lookups = scored.packets(table, partial(_count_ngrams, n=n, weight=0))
-            joined.append(table.answer(lookups, unanswered=counts))
+            joined.append(join_totals(table, lookups, unanswered=counts))
 
     score = partial(
         _score, tables=tables, n_counted=counted.n_words, backoff=backoff, leave_out=corpus is None

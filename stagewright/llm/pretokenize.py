@@ -8,7 +8,6 @@ The result is that of the customary pattern, but comes from character classes in
 from __future__ import annotations
 
 import numpy as np
-from tokenizers import Regex, normalizers
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 
@@ -25,6 +24,9 @@ def character_classes() -> np.ndarray:
     They are read from the regular expressions of `tokenizers`, because Python's own tables follow
     another version of Unicode and differ in some thousand letters.
     """
+    # Imported here, as executors get the table ready-made and need not have the package.
+    from tokenizers import Regex, normalizers
+
     classes = np.full(_CLASSIFIED + 1, _OTHER, np.uint8)
     characters = "".join(map(chr, [*range(0xD800), *range(0xE000, _CLASSIFIED)]))
     for kind, others in ((_LETTER, r"\P{L}+"), (_NUMBER, r"\P{N}+"), (_SPACE, r"\S+")):

@@ -32,7 +32,7 @@ from stagewright.llm.arrays import (
     ranges,
     sums,
 )
-from stagewright.llm.bundles import Bundles, Tally, bundle_id
+from stagewright.llm.bundles import Bundles, Tally, bundle_id, join_totals
 from stagewright.llm.frames import other_columns
 from stagewright.llm.words import Words, window_hashes
 
@@ -69,8 +69,8 @@ def remove_repeats(
         anchors=Tally("anchors", bundles.n_words, key_bytes=4),
         extensions=Tally("extensions", bundles.n_words, key_bytes=8, combine=np.minimum),
     )
-    hits = search.anchors.answer(bundles.packets(search.anchors, search.index_and_probe))
-    firsts = search.extensions.answer(bundles.with_answers([hits], search.extend))
+    hits = join_totals(search.anchors, bundles.packets(search.anchors, search.index_and_probe))
+    firsts = join_totals(search.extensions, bundles.with_answers([hits], search.extend))
 
     schema = StructType([*bundles.schema.fields[2:], *findings.fields])
     cut = bundles.with_answers([hits, firsts], search.cut, schema)

@@ -56,10 +56,10 @@ def test_every_bundle_gets_the_totals_of_its_own_keys(spark, monkeypatch, fan_ou
     sent = [np.unique([known[0], *draw.choice(known, 5 * number)]) for number in range(24)]
     totals = sum((Counter(dict.fromkeys(keys, n + 1)) for n, keys in enumerate(sent)), Counter())
     packets = [tally.deal(n, keys, np.full(len(keys), n + 1)) for n, keys in enumerate(sent)]
-    asking, silent = (pa.Table.from_batches(part) for part in (packets[:20], packets[20:]))
+    dealt = spark.createDataFrame(pa.Table.from_batches(packets))
+    asking, silent = dealt.where("bundle < 20"), dealt.where("bundle >= 20")
 
-    answers = tally.answer(spark.createDataFrame(asking), unanswered=spark.createDataFrame(silent))
-    received = answers.toArrow()
+    received = bundles.join_totals(tally, asking, unanswered=silent).toArrow()
     assert set(received["bundle"].to_pylist()) == set(range(20))
     for number, keys in enumerate(sent[:20]):
         own = received.filter(received["bundle"].to_numpy() == number)

@@ -1,8 +1,13 @@
 from __future__ import annotations
 
+import os
+import subprocess
+import sys
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_ROWS, edited, prose
@@ -57,3 +62,20 @@ def test_an_empty_table_passes_through_with_its_columns(spark, frame):
         assert docs.dtypes == empty.dtypes
         docs = stage(spark, docs, "")
     assert docs.collect() == []
+
+
+def test_executors_need_not_have_the_library_installed(frame, tmp_path):
+    rows = [document(n, edited(prose(1, 200), n, 1)) for n in range(2)]
+    frame(rows, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    script = Path(corpus_pipeline.__file__).resolve()
+    arguments = "--master local[2] --conf spark.sql.shuffle.partitions=2 pyspark-shell"
+    done = subprocess.run(
+        [sys.executable, script, tmp_path, tmp_path / "pieces"],
+        cwd=tmp_path,
+        env={**os.environ, "PYTHONPATH": "", "PYSPARK_SUBMIT_ARGS": arguments},
+        capture_output=True,
+        text=True,
+        timeout=600,
+    )
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert set(pq.read_table(tmp_path / "pieces")["doc_id"].to_pylist()) == {0}
