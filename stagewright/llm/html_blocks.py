@@ -168,7 +168,9 @@ class BlockReader:
         self._pieces, self._link_chars = [], 0
 
     def _start(self, tag: _Tag) -> None:
-        if tag.is_empty:
+        # Plain inline elements are not tracked, so a stray end tag of one can close no block.
+        matters = tag.is_block or tag.is_furniture or tag.name == "a" or self._open[tag.name]
+        if tag.is_empty or not matters:
             return
         if tag.is_block:
             self._close("p")

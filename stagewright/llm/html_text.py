@@ -42,6 +42,8 @@ _COVERED_SHARE = 0.8
 _SLOT_SHARE = 0.15
 # What repeated text weighs against unique text, in finding an article that is not marked.
 _COPY_WEIGHT = 0.25
+# Markup is overruled by a part of the page with this many times as much text.
+_DWARFS = 4
 
 _PAGE_OVERHEAD = 256
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
@@ -62,12 +64,12 @@ def extract_main_text(
     joined by a line break. A block is kept or dropped whole.
 
     A host with more than `slice_bytes` of HTML is dealt by hash into slices of about that size,
-    each with its own suffix array. Thresholds are shares of pages, so every slice finds the
-    host's template. Pages without a host in their url are treated as one host.
+    each with its own suffix array. Thresholds are shares of pages, so every slice finds the host's
+    template. Pages without a host in their url are treated as one host.
 
     A null html, like a page of nothing but boilerplate, gives an empty text. Rows with the same
-    content count as one page. Ids are only passed on, so they may be null or
-    repeat. Other columns are ignored.
+    content count as one page. Ids are only passed on, so they may be null or repeat. Other columns
+    are ignored.
     """
     if min_repeat_tokens < 1 or slice_bytes < 1:
         raise ValueError("min_repeat_tokens and slice_bytes must be positive")
@@ -147,14 +149,14 @@ class _Article:
         self._by_furniture: dict[int, list[int]] = defaultdict(list)
         for number, block in enumerate(page.blocks):
             self._by_furniture[block.furniture].append(number)
-        scope = self._largest(page, main_rank=1) or Section(0, 0)
+        scope = self._largest(page, main_rank=1) or self._body()
         self._nearby = self._own_blocks(scope)
         marked = self._largest(page, main_rank=2)
         self._inside = self._own_blocks(marked) if marked else []
         # An article element with little of the unique text and no headline is a teaser.
         self._is_marked = bool(marked) and (
             self._has_headline(self._inside)
-            or 4 * self._length(self._inside) >= self._length(self._unique(self._nearby))
+            or _DWARFS * self._length(self._inside) >= self._length(self._unique(self._nearby))
         )
         if not self._is_marked and self._nearby:
             densest = range(len(self._blocks))[self._densest_part()]
@@ -196,6 +198,16 @@ class _Article:
                 seen_to[section.furniture] = own[-1] + 1
         return best
 
+    def _body(self) -> Section:
+        """The whole page, unless a form or a misnamed element wraps its headline and most prose."""
+        page = Section(0, 0)
+        wrapper = next((block.section for block in self._blocks if block.is_headline), page)
+        while wrapper.parent and wrapper.parent.furniture == wrapper.furniture:
+            wrapper = wrapper.parent
+        wrapped = [n for n in self._own_blocks(wrapper) if not self._blocks[n].is_headline]
+        outside = self._length(self._unique(self._own_blocks(page)))
+        return wrapper if self._length(self._unique(wrapped)) > _DWARFS * outside else page
+
     def _densest_part(self) -> slice:
         """The section that itself holds most unique text, or most text if the page is a copy."""
         prose = [number for number in self._nearby if not self._blocks[number].is_links]

@@ -96,6 +96,8 @@ def test_a_notice_within_every_article_goes():
         ),
         ("<nav><a>unclosed<article><h1>Title</h1>a</article>", "Title\na"),
         ("<div>x</div><main><p>a</p></main><div>a longer text beside it</div>", "a"),
+        ("<form><div><h1>Title</h1></div><p>a</p><nav>m</nav></form>", "Title\na"),
+        ("<span><article>a</span><p>b</p></article>", "a\nb"),
         ("<nav>nothing but a menu</nav>", ""),
     ],
 )
