@@ -122,11 +122,11 @@ def write_archives(
 
 
 def find_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The `archive` address of every `.warc` and `.warc.gz` file under `folder`."""
+    """The `archive` address and `n_bytes` of every `.warc` and `.warc.gz` file under `folder`."""
     files = spark.read.load(
         folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True
     )
-    return files.select(F.col("path").alias("archive"))
+    return files.select(F.col("path").alias("archive"), F.col("length").alias("n_bytes"))
 
 
 def normalise_archives(archives: DataFrame, folder: str, *, level: int = 6) -> DataFrame:

@@ -91,7 +91,8 @@ def test_records_are_copied_byte_for_byte_into_members_that_the_sidecar_locates(
         assert list(map(gzip.decompress, members)) == records and b"".join(members) == data
         assert (report.n_records, report.n_bytes, report.damage) == (20, len(data), None)
 
-    wanted = warc.read_index(normalised).where("url = 'http://a.example/7'")
+    found_again = warc.find_archives(spark, str(tmp_path / "out"))
+    wanted = warc.read_index(found_again).where("url = 'http://a.example/7'")
     assert_rows(warc.read_records(wanted).select("payload"), [(prose(7, 350).encode(),)] * 3)
 
 
