@@ -64,13 +64,15 @@ def actual_rows(staged: DataFrame, loads: DataFrame, key: Sequence[str]) -> Data
     return latest_per_key(with_load_time(staged, loads), key, RECENCY)
 
 
-def actual_rows_sql(staged: str, ledger: str, key: Sequence[str], broadcast_ledger: bool) -> str:
-    """`actual_rows` as the text of a view over two quoted table names, without `loaded_at`."""
+def actual_rows_sql(staged: str, ledger: str, key: Sequence[str]) -> str:
+    """`actual_rows` as the text of a view over two quoted table names, without `loaded_at`.
+
+    A view outlives any check of the ledger's size, so it leaves the broadcast to Spark's own.
+    """
     partition = ", ".join(quote("staged", part) for part in key)
-    hint = "/*+ BROADCAST(loads) */" if broadcast_ledger else ""
     return f"""
         SELECT * EXCEPT (_rank) FROM (
-            SELECT {hint} staged.*, row_number() OVER (
+            SELECT staged.*, row_number() OVER (
                 PARTITION BY {partition} ORDER BY loads.inserted_at DESC, staged.{LOAD_ID} DESC
             ) AS _rank
             FROM {staged} AS staged JOIN {ledger} AS loads ON staged.{LOAD_ID} = loads.{LOAD_ID}

@@ -3,22 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType
 
 from stagewright.functions.compare import all_of
-from stagewright.functions.literals import column, columns, typed_literal
+from stagewright.functions.literals import column, columns
+from stagewright.operators.key_ranges import KeyRanges
 from stagewright.operators.skew import SALT, salted
 from stagewright.spec import VALID_FROM, VALID_TO
 
-# A batch's keys are summed up in this many cells, and those in this many ranges for a filter.
-_KEY_CELLS = 4096
-_KEY_RANGES = 48
-
 
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of all that a frame reads. An input of unknown size counts as huge."""
@@ -43,33 +37,11 @@ def broadcast_if_small(rows: DataFrame, limit: int | None = None) -> DataFrame:
     return F.broadcast(rows) if is_small(rows, limit) else rows
 
 
-def in_key_ranges_of(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """At least the table's rows whose key is in the batch, by a filter that reaches the files.
-
-    The batch's leading key is covered by a few ranges that leave out its widest gaps, so one stray
-    old key among recent ones adds one row group to the scan and not all that lies between them.
-    """
-    leading, data_type = column(key[0]), batch.schema[key[0]].dataType
-    if is_small(table) or not isinstance(data_type, IntegralType | StringType):
-        return table
-    ends = F.min(leading), F.max(leading)
-    cells = [tuple(batch.agg(*ends).first())]
-    low, high = cells[0]
-    if isinstance(low, int):
-        cell = F.call_function("div", leading, F.lit((high - low) // _KEY_CELLS + 1))
-        filled = batch.where(leading.isNotNull()).groupBy(cell).agg(*ends)
-        cells = sorted(row[1:] for row in filled.collect())
-    widest_first = sorted(range(1, len(cells)), key=lambda n: cells[n - 1][1] - cells[n][0])
-    starts = [0, *sorted(widest_first[: _KEY_RANGES - 1])]
-    ranges = [(cells[a][0], cells[b - 1][1]) for a, b in zip(starts, [*starts[1:], len(cells)])]
-    within = (leading.between(*(typed_literal(end, data_type) for end in one)) for one in ranges)
-    return table.where(reduce(or_, within))
-
-
 def with_keys_of(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The table's rows whose key is in the batch."""
-    keys = batch.select(columns(key)).distinct()
-    return lookup(in_key_ranges_of(table, batch, key), keys, key, "left_semi")
+    """The table's rows whose key is in the batch. A large table skips the other ranges of keys."""
+    if not is_small(table):
+        table = table.where(KeyRanges.of(batch, key).condition)
+    return lookup(table, batch.select(columns(key)).distinct(), key, "left_semi")
 
 
 def narrowed_to(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -22,6 +22,7 @@ from stagewright.operators.actuals import actual_rows, rows_of_loads, with_load_
 from stagewright.operators.cursor import Position
 from stagewright.operators.history import CLOSED_BY, VERSION_NO, States, next_versions
 from stagewright.operators.joins import with_keys_of
+from stagewright.operators.key_ranges import KeyRanges
 from stagewright.operators.reconcile import rows_to_repair
 from stagewright.operators.schema import fit_to
 from stagewright.plans.bookmarks import Bookmark, bookmark_name
@@ -202,12 +203,12 @@ class Load:
         """The source rows past the table's cursor; all of them if it has no cursor."""
         return self.position(table).pending(source) if table.cursor else source
 
-    def append(self, table: TableSpec, rows: DataFrame, by_key: bool = False) -> int:
+    def append(self, table: TableSpec, rows: DataFrame, ranges: KeyRanges | None = None) -> int:
         """Add rows, and any columns that the table lacks. The cost is that of the rows alone.
 
-        With `by_key` they are sorted into ranges of the key, for tables that are searched by it.
+        Given `ranges` that hold their keys, they are filed by those, to be found by key later.
         """
-        layout = Layout(table.key if by_key else (), load_id=self.id)
+        layout = Layout(table.key if ranges else (), load_id=self.id, ranges=ranges)
         with self._counting(table) as (name, counter):
             self.stage.store.append(name, self._stamp(rows), counter, layout)
         return counter.count

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stagewright.functions.literals import local_frame
+from stagewright.operators.key_ranges import KeyRanges
 from stagewright.sources.base import Source
 from stagewright.spec import LOAD_ID, TableSpec
 
@@ -60,12 +61,13 @@ class Layout(NamedTuple):
     """How to arrange written rows so that later work finds them in few files. It changes no result.
 
     Files hold ranges of `key`, and rows that differ in `apart` never share one. `load_id` is the
-    stamp that all the rows have, if they have just one.
+    stamp that all the rows have, if they have just one, and `ranges` hold all their keys.
     """
 
     key: Sequence[str] = ()
     apart: Column | None = None
     load_id: str | None = None
+    ranges: KeyRanges | None = None
 
 
 AS_GIVEN = Layout()
@@ -168,6 +170,10 @@ class Store(Source):
         """The rows of a stage table that these loads stamped."""
         return self.read(name).where(F.col(LOAD_ID).isin(list(load_ids)))
 
+    def read_ranges(self, name: str, ranges: KeyRanges) -> DataFrame:
+        """The rows whose key lies in these ranges."""
+        return self.read(name).where(ranges.condition)
+
     def replace(self, name: str, rows: DataFrame, tap: Tap = untapped) -> None:
         """Make these rows the table's whole content."""
         self.publish(self.draft(name, rows, tap))

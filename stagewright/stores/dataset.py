@@ -6,17 +6,18 @@ import json
 import re
 import uuid
 from collections import defaultdict, deque
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from stagewright import files
-from stagewright.functions.literals import columns, quote, sql_text
-from stagewright.operators.actuals import LEDGER_BROADCAST_BYTES, actual_rows_sql
+from stagewright.functions.literals import column, columns, quote, sql_text
+from stagewright.operators.actuals import actual_rows_sql
 from stagewright.operators.joins import is_small, with_keys_of
+from stagewright.operators.key_ranges import KeyRanges
 from stagewright.operators.merge import upsert
 from stagewright.operators.schema import added_fields, conform, retyped_names, stack
 from stagewright.spec import LOAD_ID
@@ -34,7 +35,8 @@ from stagewright.stores.base import (
 
 _FILE = "_file"
 _APART = "_apart"
-_LOAD_FOLDER = re.compile(r"/version-\w+/load-([^/]+)/[^/]+$")
+_LOAD_FOLDER = re.compile(r"/version-\w+/load-([^/]+)/")
+_RANGE_FOLDER = re.compile(rf"/{_APART}=(\w+)\.(-?\d+)\.(-?\d+)/")
 
 
 class Dataset(Store):
@@ -101,12 +103,18 @@ class Dataset(Store):
 
     def read_loads(self, name: str, load_ids: Collection[str]) -> DataFrame:
         """The files that other loads wrote for themselves alone are not opened."""
-        stored, wanted = self.read(name), set(load_ids)
-        paths = _paths(stored)
-        own = [p for p in paths if not (load := _LOAD_FOLDER.search(p)) or load[1] in wanted]
-        if len(own) < len(paths):
-            stored = self._read_files(stored, own)
-        return stored.where(F.col(LOAD_ID).isin(list(load_ids)))
+        own = self._read_folders(name, _LOAD_FOLDER, set(load_ids).__contains__)
+        return own.where(F.col(LOAD_ID).isin(list(load_ids)))
+
+    def read_ranges(self, name: str, ranges: KeyRanges) -> DataFrame:
+        """Files that were written for other ranges of this key are not opened."""
+
+        def is_wanted(key: str, least: str, greatest: str) -> bool:
+            return key != ranges.name or ranges.overlap(int(least), int(greatest))
+
+        if not ranges.are_integers:
+            return super().read_ranges(name, ranges)
+        return self._read_folders(name, _RANGE_FOLDER, is_wanted).where(ranges.condition)
 
     def refresh(self) -> None:
         for name in self.tables():
@@ -153,9 +161,8 @@ class Dataset(Store):
     def create_actual_view(
         self, name: str, staged: str, ledger: str, key: Sequence[str], comment: str
     ) -> None:
-        small = is_small(self.read(ledger), LEDGER_BROADCAST_BYTES)
         tables = self.qualified(staged), self.qualified(ledger)
-        self.create_view(name, actual_rows_sql(*tables, key, broadcast_ledger=small), comment)
+        self.create_view(name, actual_rows_sql(*tables, key), comment)
 
     def drop_view(self, name: str) -> None:
         self.spark.sql(f"DROP VIEW IF EXISTS {self.qualified(name)}")
@@ -274,6 +281,13 @@ class Dataset(Store):
         )
         return [folder for folder in versions if not _is_named(folder, in_use)]
 
+    def _read_folders(self, name: str, label: re.Pattern, is_wanted: Callable) -> DataFrame:
+        """A table without the files whose folder has a `label` that is not wanted."""
+        stored = self.read(name)
+        paths = _paths(stored)
+        own = [p for p in paths if not (found := label.search(p)) or is_wanted(*found.groups())]
+        return stored if len(own) == len(paths) else self._read_files(stored, own)
+
     def _read_files(self, table: DataFrame, paths: Collection[str]) -> DataFrame:
         if not paths:
             return table.limit(0)
@@ -290,10 +304,10 @@ class Dataset(Store):
         if layout.load_id:
             location = f"{location}/load-{layout.load_id}"
         if not bucketing:
-            if layout.apart is None:
+            if (apart := _folder_label(layout)) is None:
                 rows.write.parquet(location, "append")
             else:
-                rows.withColumn(_APART, layout.apart).write.parquet(location, "append", _APART)
+                rows.withColumn(_APART, apart).write.parquet(location, "append", _APART)
             return
         # Spark writes buckets only through the catalog, so a passing table is laid over the folder.
         passing = f"writing_{uuid.uuid4().hex}"
@@ -342,6 +356,14 @@ def _paths(table: DataFrame) -> list[str]:
     return [locations.as_path(uri) for uri in table.inputFiles()]
 
 
+def _folder_label(layout: Layout) -> Column | None:
+    """What rows that share a file must agree in: the range of their key, or else `apart`."""
+    if not (layout.ranges and layout.ranges.are_integers):
+        return layout.apart
+    name, bounds = layout.ranges.name, layout.ranges.bounds
+    return F.coalesce(*(F.when(column(name).between(a, b), f"{name}.{a}.{b}") for a, b in bounds))
+
+
 def _reads_subfolders(description: dict) -> bool:
     """A table that was not created here would not see files below its own folder."""
     options = {name.lower(): on for name, on in description.get("storage_properties", {}).items()}

@@ -24,7 +24,7 @@ from stagewright.operators.schema import stack_labelled
 from stagewright.plans.stage import Stage
 from stagewright.sources.base import Source
 from stagewright.spec import STREAM, TableSpec
-from stagewright.streaming.sinks import append_unseen, each_batch, unseen_rows
+from stagewright.streaming.sinks import add_unseen, append_unseen, each_batch
 
 COUNTED_REQUESTS = TableSpec("counted_requests", key=(REQUEST_ID,))
 HOURLY_SUBTOTALS = TableSpec("hourly_subtotals")
@@ -53,8 +53,7 @@ def count_requests(
 
     def apply(batch: DataFrame) -> None:
         load = stage.begin(STREAM)
-        unseen = unseen_rows(stage, COUNTED_REQUESTS, batch)
-        added = load.append(COUNTED_REQUESTS, unseen, by_key=True)
+        added = add_unseen(load, COUNTED_REQUESTS, batch)
         counted = stage.rows_of(COUNTED_REQUESTS, load.id)
         load.append(HOURLY_SUBTOTALS, _subtotals(counted, late_after))
         if added:

@@ -16,11 +16,17 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from stagewright.functions.compare import any_null
 from stagewright.functions.literals import columns
-from stagewright.operators.actuals import actual_rows, completed_loads, latest_per_key
+from stagewright.operators.actuals import (
+    actual_rows,
+    completed_loads,
+    latest_per_key,
+    rows_of_loads,
+)
 from stagewright.operators.constraints import CHANGED_AT, OPERATION, REQUEST_ID
-from stagewright.operators.joins import in_key_ranges_of, narrowed_to
+from stagewright.operators.joins import narrowed_to
+from stagewright.operators.key_ranges import KeyRanges
 from stagewright.plans.history import merge_snapshots
-from stagewright.plans.stage import Stage
+from stagewright.plans.stage import Load, Stage
 from stagewright.spec import LOADED_AT, STREAM, TableSpec
 from stagewright.stores.base import Layout, Store
 from stagewright.stores.dataset import Dataset
@@ -34,22 +40,24 @@ def each_batch(stream: DataFrame, apply: Callable[[DataFrame], None]) -> DataStr
     return stream.writeStream.foreachBatch(lambda batch, _batch_id: apply(batch))
 
 
-def unseen_rows(stage: Stage, table: TableSpec, batch: DataFrame) -> DataFrame:
-    """The batch's rows whose key no completed load holds, once each. Rows of one key are copies.
+def add_unseen(load: Load, table: TableSpec, batch: DataFrame) -> int:
+    """Append the batch's rows whose key no completed load holds, once each, and count them.
 
-    The table is stored in ranges of its key, and only the ranges that the batch reaches are read.
+    Rows of one key are copies. They are filed by ranges of the key, and only the ranges that a
+    batch reaches are read, so with rising keys a batch does not get dearer as the table grows.
     """
-    if not stage.has(table):
-        return batch.distinct()
-    stored = in_key_ranges_of(stage.committed(table), batch, table.key).select(columns(table.key))
-    seen = narrowed_to(stored, batch, table.key)
-    return batch.distinct().join(seen, list(table.key), "left_anti")
+    stage, rows, ranges = load.stage, batch.distinct(), KeyRanges.of(batch, table.key)
+    if stage.has(table):
+        nearby = stage.store.read_ranges(stage.stored_name(table), ranges)
+        stored = rows_of_loads(nearby, stage.ledger.completed()).select(columns(table.key))
+        rows = rows.join(narrowed_to(stored, batch, table.key), list(table.key), "left_anti")
+    return load.append(table, rows, ranges)
 
 
 def append_unseen(stage: Stage, table: TableSpec, batch: DataFrame) -> None:
-    """Append the `unseen_rows` as one load, which is recorded only if there are any."""
+    """`add_unseen` as a load of its own, which is recorded only if it adds any rows."""
     load = stage.begin(STREAM)
-    if load.append(table, unseen_rows(stage, table, batch), by_key=True):
+    if add_unseen(load, table, batch):
         load.commit()
 
 

@@ -26,7 +26,6 @@ def shuffles(rows) -> int:
     [
         (steps.join_completed_loads, 0),
         (views.actual_fact_rows, 1),
-        (views.create_actual_views, 3),
         (audits.stale_actual_rows, 1),
         (audits.reconcile_rows, 6),
         (history.fact_version_history, 1),
@@ -41,6 +40,13 @@ def test_each_table_is_shuffled_no_more_than_it_must_be(spark, job, expected):
     assert not re.search("SinglePartition|NestedLoop|Cartesian|Python", plan_of(result))
 
 
+def test_a_view_broadcasts_the_ledger_only_while_that_is_small(spark, settings):
+    published = views.create_actual_views(spark, FOLDER)
+    assert shuffles(published) == 3
+    settings("spark.sql.autoBroadcastJoinThreshold", 100)
+    assert "Broadcast" not in plan_of(published.select("*"))
+
+
 def test_the_newest_row_is_picked_before_the_shuffle_too(spark):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(steps.latest_per_key(spark, FOLDER)))
 
@@ -67,8 +73,7 @@ def test_a_small_batch_leaves_a_large_target_unshuffled(spark, settings):
     assert_rows(folded, [(key, 1) for key in range(1999)] + [(1999, 2), (2000, 0)])
 
 
-@pytest.mark.usefixtures("no_broadcast")
-def test_a_bucketed_table_is_viewed_and_upserted_without_shuffling_it(spark, stage):
+def test_a_bucketed_table_is_viewed_and_upserted_without_shuffling_it(spark, stage, settings):
     table = TableSpec("items", key=("id",), fields=(Field("id", LongType()),))
     stage.declare(table, buckets=4)
     for write in ("append", "append", "upsert", "append"):
@@ -76,6 +81,7 @@ def test_a_bucketed_table_is_viewed_and_upserted_without_shuffling_it(spark, sta
             getattr(load, write)(table, spark.range(500 if write == "upsert" else 1000))
     [view] = publish_actual_views(stage, [table])
     assert shuffles(stage.store.read(view)) == 0
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
     assert shuffles(merge.upsert(stage.committed(table), spark.range(10), ["id"])) == 1
     assert_rows(stage.store.read(view), [(key, load.id) for key in range(1000)])
     assert stage.rows(table).count() == 2500

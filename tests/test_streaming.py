@@ -1,5 +1,7 @@
 """The sinks give their batch result despite disorder, redelivery and a replay after a crash."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -108,6 +110,18 @@ def test_a_replayed_state_leaves_the_history_alone(export, dataset, rough_ride):
     check(export, dataset.read(DICT2.name), "stream_scd2")
 
 
+def test_an_old_redelivery_opens_only_the_files_of_its_own_range(spark, stage):
+    landed = TableSpec("landed", key=("id",))
+    for start in (-1000, 0, 1000):
+        sinks.append_unseen(stage, landed, spark.range(start, start + 1000))
+    between = stage.rows(landed).where("id >= 0").select(F.input_file_name()).distinct()
+    # Files corrupted on purpose, so that merely opening one would fail.
+    for (address,) in between.collect():
+        Path(address.removeprefix("file://")).write_bytes(b"no longer Parquet")
+    batch = spark.range(2000, 2100).union(spark.range(-900, -899))
+    assert sinks.add_unseen(stage.begin("stream"), landed, batch) == 100
+
+
 def test_copies_of_a_row_are_dealt_to_different_deliveries(spark):
     requests = Export(spark, data_folder("sf0.01")).read(REQUESTS)
     first, *later = ([row.change_id for row in d.collect()] for d in in_mixed_deliveries(requests))
