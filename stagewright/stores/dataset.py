@@ -175,15 +175,14 @@ class Dataset(Store):
             self.publish(self.draft(name, rows, tap, layout))
             return
         stored, parts = self.read(name), locations.split(description["location"])
-        added = added_fields(stored.schema, rows.schema)
-        rows = conform(rows, StructType(stored.schema.fields + added))
+        rows = _fitted(rows, stored.schema)
         if not parts[-1].startswith(f"{self.root}/"):
             parts.append(self._new_version(name))
             if not (location := locations.join(parts)):
                 self.replace(name, stack([stored, rows]), tap)
                 return
             self.publish(Draft(name, location, stored.schema))
-        self._add_columns(name, added)
+        self._add_columns(name, added_fields(stored.schema, rows.schema))
         try:
             self._write(rows, parts[-1], description, tap, layout)
         finally:
@@ -223,6 +222,7 @@ class Dataset(Store):
             stale = {locations.as_path(uri) for (uri,) in found.select(_FILE).distinct().collect()}
         location, stale = locations.swapping(parts, paths, stale, folder)
         rows = change(stored if len(stale) == len(paths) else self._read_files(stored, stale))
+        rows = _fitted(rows, stored.schema)
         self._write(rows, folder, description, tap, layout)
         return Draft(name, location, rows.schema, replaces=description["location"])
 
@@ -352,6 +352,11 @@ class Dataset(Store):
             folder.remove()
 
 
+def _fitted(rows: DataFrame, stored: StructType) -> DataFrame:
+    """Rows that can lie beside the stored files: in those columns and types, then any new ones."""
+    return conform(rows, StructType(stored.fields + added_fields(stored, rows.schema)))
+
+
 def _paths(table: DataFrame) -> list[str]:
     return [locations.as_path(uri) for uri in table.inputFiles()]
 

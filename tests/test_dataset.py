@@ -129,11 +129,12 @@ def test_small_folders_are_folded_together_before_a_location_grows_too_long(spar
     assert len(files.list_names(spark, f"{dataset.root}/items")) <= 3
 
 
-def test_appends_stay_in_place_under_a_root_with_a_space(spark, frame, tmp_path):
+def test_appends_and_upserts_stay_in_place_under_a_root_with_a_space(spark, frame, tmp_path):
     dataset = Dataset(spark, "spaced", str(tmp_path / "a root")).create()
     for key in range(3):
         dataset.append("items", frame([(key,)], "id long"))
-    assert dataset.read("items").count() == 3
+    dataset.publish(dataset.draft_upsert("items", frame([(1,)], "id int"), ["id"]))
+    assert_rows(dataset.read("items"), [(0,), (1,), (2,)])
     assert dataset.unused_folders() == []
 
 
