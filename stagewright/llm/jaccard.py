@@ -45,7 +45,7 @@ from stagewright.llm.arrays import (
 )
 from stagewright.llm.bundles import Bundles, Tally, bundle_id, join_totals
 from stagewright.llm.components import connected_components
-from stagewright.llm.frames import Steps, other_columns, stored
+from stagewright.llm.frames import Steps, checkpoint, other_columns, stored
 from stagewright.llm.sparse_product import RowBlock, links
 from stagewright.llm.words import Words, window_hashes
 
@@ -280,11 +280,13 @@ class _Product:
 
     def _multiply(self, placed: DataFrame, tiles: DataFrame) -> DataFrame:
         threshold = self._threshold
-        blocks = self._store(
+        # Blocks of near copies compress so well that their size in Parquet would bound neither a
+        # broadcast nor a reader's batch. So they are checkpointed, and joined by merging.
+        blocks = checkpoint(
             self._rows.join(placed.select("node", "block"), "node")
             .groupBy("block")
             .agg(F.collect_list(F.struct("node", "copies", "n_shingles", "shingles")).alias("rows"))
-        )
+        ).hint("merge")
 
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -296,10 +298,10 @@ class _Product:
                     {name: np.concatenate([tile[name] for tile in found]) for name in found[0]}
                 )
 
+        # One `block` may be in most tiles. Joined last, its partition is large and gets split.
         return self._store(
-            self._store(tiles)
+            tiles.join(blocks.toDF("other", "other_rows"), "other")
             .join(blocks, "block")
-            .join(blocks.toDF("other", "other_rows"), "other")
             .selectExpr("rows", "if(block = other, NULL, other_rows) AS other_rows")
             .mapInArrow(multiply, "node long, root long, n_links long")
         )
