@@ -23,6 +23,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 PHRASE_WORDS = 3
 
+# A phrase's key has its position in these lower bits, and its hash in the others.
+_POSITION_BITS = 31
+
 # Insults that the strict policy will not have in quantity.
 ABUSIVE_WORDS = ("dumb", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "worthless")
 
@@ -77,6 +80,13 @@ STRICT = Policy(
 POLICIES = (BASE, STANDARD, STRICT)
 
 
+def split_words(text: Column) -> Column:
+    """The matches of `WORD`. Splitting at one plain character is much faster than the pattern."""
+    for space in "\t\n\x0b\x0c\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
+
+
 def rule_ledger(
     documents: DataFrame,
     rules: Sequence[Rule] = RULES,
@@ -167,13 +177,15 @@ def _entries(
     text = F.coalesce(named(text_column).cast("string"), F.lit(""))
     split = documents.select(carried.alias("carried"), text.alias("text")).withColumns(
         {
-            "words": F.regexp_extract_all("text", F.lit(WORD), 0),
+            "words": split_words(F.col("text")),
             "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
         }
     )
     measurements = _measurements()
-    measured = split.withColumn("phrases", _sorted_phrases(F.col("words"))).select(
-        "carried", *(value.cast("long").alias(name) for name, value in measurements.items())
+    measured = (
+        split.withColumn("keys", _phrase_keys(F.col("words")))
+        .withColumn("phrases", _suspected_phrases(F.col("words"), F.col("keys")))
+        .select("carried", *(n.cast("long").alias(name) for name, n in measurements.items()))
     )
     flags = [F.when(F.expr(rule.fails), 1 << rule.bit).otherwise(0) for rule in rules]
     failure_bits = reduce(lambda bits, flag: bits.bitwiseOR(flag), flags, F.lit(0).cast("long"))
@@ -185,6 +197,8 @@ def _entries(
 
 def _measurements() -> dict[str, Column]:
     text, words, lines = F.col("text"), F.col("words"), F.col("lines")
+    joined = F.concat_ws("", words)
+    abuse = rf" (?i:{'|'.join(ABUSIVE_WORDS)})s?\b"
 
     def matches(pattern: str) -> Column:
         return F.regexp_count(text, F.lit(pattern))
@@ -194,28 +208,47 @@ def _measurements() -> dict[str, Column]:
 
     return {
         "n_words": F.size(words),
-        "word_chars": F.length(F.concat_ws("", words)),
+        "word_chars": F.length(joined),
         "n_symbols": matches(SYMBOL),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _words_in_repeated_phrases(F.col("phrases")),
         "n_lines": F.size(lines),
-        "n_letters": F.length(F.regexp_replace(text, r"[^\p{L}\p{M}]+", "")),
+        "n_letters": F.length(joined) - F.regexp_count(joined, F.lit(r"\P{IsAlphabetic}")),
         "n_capitals": matches(r"\p{Lu}"),
         "n_bullet_lines": F.size(F.filter(lines, lambda line: line.rlike(r"^\s*[-*•‣◦]\s"))),
         "n_cut_off_lines": F.size(F.filter(lines, ends_cut_off)),
-        "n_abusive_words": matches(rf"(?i)(?<![^\s(\"'])(?:{'|'.join(ABUSIVE_WORDS)})s?\b"),
+        "n_abusive_words": F.regexp_count(F.concat_ws(" ", F.lit(""), words), F.lit(abuse)),
     }
 
 
-def _sorted_phrases(words: Column) -> Column:
-    """Every window of `PHRASE_WORDS` words with its position, sorted so that equal ones adjoin."""
+def _phrase_keys(words: Column) -> Column:
+    """A key for every window of `PHRASE_WORDS` words, sorted so that equal hashes adjoin."""
 
-    def phrase(word: Column, at: Column) -> Column:
-        rest = (words[at + step] for step in range(1, PHRASE_WORDS))
-        return F.struct(F.concat_ws(" ", word, *rest).alias("text"), at.alias("at"))
+    def key(word: Column, at: Column) -> Column:
+        hashed = F.xxhash64(word, *(words[at + step] for step in range(1, PHRASE_WORDS)))
+        return F.shiftleft(hashed, _POSITION_BITS).bitwiseOR(at)
 
     n_phrases = F.greatest(F.size(words) - (PHRASE_WORDS - 1), F.lit(0))
-    return F.sort_array(F.transform(F.slice(words, 1, n_phrases), phrase))
+    return F.sort_array(F.transform(F.slice(words, 1, n_phrases), key))
+
+
+def _suspected_phrases(words: Column, keys: Column) -> Column:
+    """The text and position of the few phrases that share a hash, sorted so that equal ones adjoin.
+
+    Numbers sort much faster than texts, and comparing these texts makes the count exact.
+    """
+
+    def if_alike(key: Column, following: Column) -> Column:
+        is_alike = F.shiftright(key.bitwiseXOR(following), _POSITION_BITS) == 0
+        return F.when(is_alike, F.array(key, following))
+
+    def phrase(key: Column) -> Column:
+        at = key.bitwiseAND((1 << _POSITION_BITS) - 1).cast("int")
+        text = F.concat_ws(" ", *(words[at + step] for step in range(PHRASE_WORDS)))
+        return F.struct(text.alias("text"), at.alias("at"))
+
+    pairs = F.array_compact(F.zip_with(keys, F.slice(keys, 2, F.size(keys)), if_alike))
+    return F.sort_array(F.transform(F.array_distinct(F.flatten(pairs)), phrase))
 
 
 def _words_in_repeated_phrases(phrases: Column) -> Column:

@@ -76,7 +76,7 @@ def test_the_filter_keeps_clashing_columns_and_splits_each_text_once(frame, spar
     frame(rows, schema).write.parquet(str(tmp_path / "rows"))
     kept = quality.keep_passing(spark.read.parquet(str(tmp_path / "rows")))
     plan = plan_of(kept)
-    assert plan.count(quality.WORD + ", 0)") == 1
+    assert plan.count("array_remove(split(") == plan.count("xxhash64(") == 1
     assert not any(node in plan for node in ("Python", "Arrow", "Exchange"))
     assert_rows(kept, rows[:2])
 
