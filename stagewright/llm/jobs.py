@@ -60,7 +60,7 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses to 50-word passages of earlier ones, and a digest of the rest."""
     cut = remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
-    kept_words = F.concat_ws(" ", F.regexp_extract_all("text", F.lit(quality.WORD), 0))
+    kept_words = F.concat_ws(" ", quality.split_words(F.col("text")))
     digest = _sha256(kept_words).alias("kept_sha256")
     return cut.select("doc_id", "n_words", "n_removed", digest, "removed_spans")
 
