@@ -4,7 +4,7 @@
 | --- | --- |
 | `warc` | Write web archives, make whole-file gzip archives seekable, and read them by index |
 | `html_text` | Extract the main text of pages, learning each host's template from its repeats |
-| `quality` | Record rule failures in a ledger, and judge it by versioned policies |
+| `quality` | Record rule failures in a ledger, and apply versioned policies to it |
 | `licenses` | Recognise licence texts and notices |
 | `language_model` | Score documents with a stupid-backoff n-gram model |
 | `jaccard` | Group near duplicates by the exact Jaccard similarity of their shingles |
