@@ -111,8 +111,26 @@ class Section:
 
 @dataclass
 class Page:
+    """`sections` are in the order of their start tags, after one for the whole page."""
+
+    sections: list[Section] = field(default_factory=list)
     blocks: list[Block] = field(default_factory=list)
-    marked: list[Section] = field(default_factory=list)
+
+    def flat(self) -> tuple[list[tuple], list[tuple]]:
+        """The sections and blocks as plain values that can be stored, with sections by number."""
+        numbers = {section: number for number, section in enumerate(self.sections)}
+        sections = [
+            (own.first, own.furniture, own.main_rank, numbers.get(own.parent), own.stop)
+            for own in self.sections
+        ]
+        return sections, [(*block[:-1], numbers[block.section]) for block in self.blocks]
+
+    @classmethod
+    def from_flat(cls, sections: list[tuple], blocks: list[tuple]) -> Page:
+        built: list[Section] = []
+        for *values, parent, stop in sections:
+            built.append(Section(*values, None if parent is None else built[parent], stop))
+        return cls(built, [Block(*values, built[number]) for *values, number in blocks])
 
 
 class _Open(NamedTuple):
@@ -130,8 +148,8 @@ class BlockReader:
         self._tags: dict[str, _Tag] = {}
 
     def read(self, html: str | None) -> Page:
-        self._page, self._pieces, self._link_chars = Page(), [], 0
-        self._stack, self._open = [_Open("", 0, 0, False, Section(0, 0))], Counter()
+        self._page, self._pieces, self._link_chars = Page([Section(0, 0)]), [], 0
+        self._stack, self._open = [_Open("", 0, 0, False, self._page.sections[0])], Counter()
         self._holder = self._stack[0]
         parts = _MARKUP.split((html or "").removeprefix("\ufeff"))
         for text, source in zip(parts[::3], [*parts[2::3], None]):
@@ -182,8 +200,7 @@ class BlockReader:
             path = crc32(tag.signature, path)
             if tag.name not in _TEXT_HOLDERS:
                 section = Section(len(self._page.blocks), furniture, tag.main_rank, section)
-                if tag.main_rank:
-                    self._page.marked.append(section)
+                self._page.sections.append(section)
         in_header = tag.is_header or (in_header and not tag.main_rank)
         self._stack.append(_Open(tag.name, path, furniture, in_header, section))
         self._open[tag.name] += 1

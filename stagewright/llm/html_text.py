@@ -1,24 +1,19 @@
-"""Extracts the main text of web pages, learning each host's boilerplate from a suffix array.
+"""Extracts the main text of web pages, learning each host's boilerplate from suffix arrays.
 
-A page becomes a stream of tokens: its words, and around every block a token for the block's place
-in the markup. The streams of a host are concatenated, and a suffix array finds the long substrings
+The token streams of a host's pages are concatenated, and a suffix array finds the long substrings
 that distinct pages share. Blocks that these cover are boilerplate; the unique runs between them are
-the text.
+the text. `html_hosts` says what is counted, and `html_article` what the markup adds.
 
-Repeats alone would misjudge three things, so the markup has a say:
-
-- Reader comments and rotating adverts are unique, and a host may have a single page. What the
-  markup names as furniture goes whether it repeats or not.
-- Articles get republished, and quote each other. Within a page's article, a block goes only if most
-  of the host's original articles have it too, and an article that is itself a copy keeps the rest.
-- A unique run is not part of the article if it lies apart from it, or in a slot of the template
-  that holds repeats on other pages.
+A host that fits one task is settled there. A larger one is dealt into slices, which are parsed once
+and stored; Spark then adds up their votes and hands the outcome back. Both give the same texts.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import Counter, defaultdict
+import pickle
+from collections.abc import Callable, Iterator
+from dataclasses import replace
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,27 +21,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagewright.functions.literals import column as named
-from stagewright.llm.arrays import Groups, offsets_of, ranges, sums
 from stagewright.llm.frames import BATCH_BYTES, stored
-from stagewright.llm.html_blocks import BlockReader, Page, Section
-from stagewright.llm.suffix_array import SuffixArray
-from stagewright.llm.words import Words
-
-# Beside an article, text is boilerplate once two pages, and one page in a hundred, have it.
-_REPEATED_PAGES, _REPEATED_SHARE = 2, 0.01
-# Within an article it takes this many original articles, and this share of them.
-_SITE_WIDE_PAGES, _SITE_WIDE_SHARE = 4, 0.8
-# How much of a block repeats must cover. The rest allows for a date or a counter in it.
-_COVERED_SHARE = 0.8
-# A slot of the template is for boilerplate if repeats cover this much of its words over all pages.
-_SLOT_SHARE = 0.15
-# What repeated text weighs against unique text, in finding an article that is not marked.
-_COPY_WEIGHT = 0.25
-# Markup is overruled by a part of the page with this many times as much text.
-_DWARFS = 4
+from stagewright.llm.html_blocks import Page
+from stagewright.llm.html_hosts import BALLOTS, Host, HostSlice, ParsedPages
+from stagewright.operators.joins import is_small, lookup
 
 _PAGE_OVERHEAD = 256
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
+# Slices are gathered in turns, so that only part of their HTML lies in shuffle files at a time.
+_TURNS = 2
+
+_SLICE = ["host", "slice"]
+_SLICES = "host long, slice long, contents array<long>, sources array<long>, pages binary"
+_VOTES = "host long, field string, key long, pages long, needed long, margin long"
+_TEXTS = "page_id long, url string, text string"
+
+# Takes a slice's `host`, `page_id` and `url`, its pages, and what is known of its host.
+_Work = Callable[[pa.Table, HostSlice, Host], pa.Table]
 
 
 def extract_main_text(
@@ -63,9 +54,9 @@ def extract_main_text(
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by a line break. A block is kept or dropped whole.
 
-    A host with more than `slice_bytes` of HTML is dealt by hash into slices of about that size,
-    each with its own suffix array. Thresholds are shares of pages, so every slice finds the host's
-    template. Pages without a host in their url are treated as one host.
+    Repeats are counted over all pages of a host; those without a host in their url are treated as
+    one host. A task holds about `slice_bytes` of HTML at a time, which has no bearing on the
+    result. `pages` is scanned several times, so store it first if it is costly to compute.
 
     A null html, like a page of nothing but boilerplate, gives an empty text. Rows with the same
     content count as one page. Ids are only passed on, so they may be null or repeat. Other columns
@@ -78,164 +69,119 @@ def extract_main_text(
         named(url_column).cast("string").alias("url"),
         F.coalesce(named(html_column).cast("string"), F.lit("")).alias("html"),
     )
-
-    def extract(pages: pa.Table) -> pa.Table:
-        texts = main_texts(pages["html"].to_pylist(), min_repeat_tokens)
-        return pages.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
-
-    sliced = _slice_hosts(rows, slice_bytes).groupBy("host", "slice")
-    return sliced.applyInArrow(extract, "page_id long, url string, text string")
-
-
-def _slice_hosts(rows: DataFrame, slice_bytes: int) -> DataFrame:
     host = F.regexp_extract(F.lower(F.coalesce("url", F.lit(""))), _HOST, 1)
     rows = rows.withColumn("host", F.xxhash64(host))
     n_slices = F.ceil(F.sum(F.octet_length("html") + _PAGE_OVERHEAD) / slice_bytes)
     large = stored(rows.groupBy("host").agg(n_slices.alias("n_slices")).where("n_slices > 1"))
-    number = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("n_slices", F.lit(1)))
-    return rows.join(large, "host", "left").withColumn("slice", number).drop("n_slices")
+
+    def extract(own: pa.Table) -> pa.Table:
+        return _with_texts(own, main_texts(own["html"].to_pylist(), min_repeat_tokens))
+
+    if large.isEmpty():
+        return rows.groupBy("host").applyInArrow(extract, _TEXTS)
+    rows = lookup(rows, large, ["host"])
+    whole = rows.where("n_slices IS NULL").groupBy("host").applyInArrow(extract, _TEXTS)
+    number = F.pmod(F.xxhash64("page_id", "url", "html"), "n_slices")
+    sliced = rows.where("n_slices IS NOT NULL").withColumn("slice", number)
+    return whole.union(_LargeHosts(sliced, min_repeat_tokens).texts())
 
 
 def main_texts(htmls: list[str], min_repeat_tokens: int = 5) -> list[str]:
-    """The main text of each of these pages of one host."""
-    reader, distinct = BlockReader(), list(dict.fromkeys(htmls))
-    pages = [reader.read(html) for html in distinct]
-    page_bounds = offsets_of(np.array([len(page.blocks) for page in pages], np.int64))
-    tokens, block_bounds = _token_stream(pages)
-    suffixes = SuffixArray(tokens, np.diff(block_bounds[page_bounds]), min_repeat_tokens)
-    n_words = np.diff(block_bounds) - 2
-
-    def repeated_words(counted: np.ndarray, n_pages: int, share: float) -> np.ndarray:
-        marks = suffixes.repeated(counted, max(n_pages, share * counted.sum()))
-        marks[block_bounds[:-1]] = marks[block_bounds[1:] - 1] = False
-        return sums(marks, block_bounds)
-
-    def by_page(per_block: np.ndarray) -> list[np.ndarray]:
-        return np.split(per_block, page_bounds[1:-1])
-
-    # Pages that differ only in furniture or scripts are one page served twice.
-    contents = [tuple(block.text for block in page.blocks if not block.furniture) for page in pages]
-    is_distinct = np.zeros(len(pages), bool)
-    by_html = sorted(range(len(pages)), key=distinct.__getitem__)
-    is_distinct[list({contents[number]: number for number in by_html}.values())] = True
-
-    repeated = repeated_words(is_distinct, _REPEATED_PAGES, _REPEATED_SHARE)
-    articles = list(map(_Article, pages, by_page(repeated >= _COVERED_SHARE * n_words)))
-    slots = Groups(tokens[block_bounds[:-1]])
-    is_template = slots.reduce(np.add, repeated) >= _SLOT_SHARE * slots.reduce(np.add, n_words)
-
-    is_original = is_distinct & np.array([article.is_original for article in articles], bool)
-    site_wide = repeated_words(is_original, _SITE_WIDE_PAGES, _SITE_WIDE_SHARE)
-    verdicts = by_page(site_wide >= _COVERED_SHARE * n_words), by_page(is_template[slots.index])
-    texts = dict(zip(distinct, map(_Article.text, articles, *verdicts)))
-    return [texts[html] for html in htmls]
-
-
-def _token_stream(pages: list[Page]) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens of all blocks, each between two tokens for its path, and the blocks' offsets."""
-    blocks = [block for page in pages for block in page.blocks]
-    words = Words(pa.array([block.text for block in blocks], pa.large_string()))
-    bounds = offsets_of(words.counts + 2)
-    tokens = np.repeat(np.array([block.path for block in blocks], np.uint64), words.counts + 2)
-    tokens[ranges(bounds[:-1] + 1, words.counts)] = words.hashes()
-    return tokens, bounds
-
-
-class _Article:
-    """Where a page's article lies: as the markup says, or else where most unique text is."""
-
-    def __init__(self, page: Page, repeated: np.ndarray):
-        self._blocks, self._repeated = page.blocks, repeated.tolist()
-        self._by_furniture: dict[int, list[int]] = defaultdict(list)
-        for number, block in enumerate(page.blocks):
-            self._by_furniture[block.furniture].append(number)
-        scope = self._largest(page, main_rank=1) or self._body()
-        self._nearby = self._own_blocks(scope)
-        marked = self._largest(page, main_rank=2)
-        self._inside = self._own_blocks(marked) if marked else []
-        # An article element with little of the unique text and no headline is a teaser.
-        self._is_marked = bool(marked) and (
-            self._has_headline(self._inside)
-            or _DWARFS * self._length(self._inside) >= self._length(self._unique(self._nearby))
+    """The main text of each of these pages, which are all of one host."""
+    parsed = ParsedPages.of(htmls)
+    counted = parsed.least_sources()
+    pages, host = HostSlice(parsed, counted, min_repeat_tokens), Host(len(counted))
+    for ballot in BALLOTS:
+        carried = {field: votes.carried() for field, votes in ballot(pages, host).items()}
+        host = replace(host, **carried)
+    return pages.texts(host)
+
+
+class _LargeHosts:
+    """The stored slices of the hosts that have several, and the pages that each one counts."""
+
+    def __init__(self, rows: DataFrame, depth: int):
+        turns = (rows.where(F.col("slice") % _TURNS == turn) for turn in range(_TURNS))
+        parsed = [stored(turn.groupBy(_SLICE).applyInArrow(_parse, _SLICES)) for turn in turns]
+        self._slices, self._depth = reduce(DataFrame.union, parsed), depth
+        counted = (
+            self._slices.select(*_SLICE, F.inline(F.arrays_zip("contents", "sources")))
+            .groupBy("host", "contents")
+            .agg(F.min(F.struct("sources", "slice")).alias("least"))
+            .select("host", "least.*")
+            .groupBy(_SLICE)
+            .agg(F.collect_list("sources").alias("counted"))
         )
-        if not self._is_marked and self._nearby:
-            densest = range(len(self._blocks))[self._densest_part()]
-            self._inside = [number for number in self._nearby if number in densest]
-        self.is_original = 2 * self._length(self._unique(self._inside)) > self._length(self._inside)
-
-    def text(self, site_wide: np.ndarray, in_template_slot: np.ndarray) -> str:
-        kept = [number for number in self._inside if not site_wide[number]]
-        if kept and not self._is_marked:
-            kept = self._with_unique_runs(kept, in_template_slot)
-        return "\n".join(self._blocks[number].text for number in kept)
-
-    def _length(self, numbers: list[int]) -> int:
-        return sum(len(self._blocks[number].text) for number in numbers)
-
-    def _unique(self, numbers: list[int]) -> list[int]:
-        return [n for n in numbers if not self._repeated[n] and not self._blocks[n].is_links]
-
-    def _has_headline(self, numbers: list[int]) -> bool:
-        return any(self._blocks[number].is_headline for number in numbers)
-
-    def _own_blocks(self, section: Section) -> list[int]:
-        """The blocks of a section that are not furniture within it."""
-        numbers = self._by_furniture[section.furniture]
-        stop = len(numbers) if section.stop is None else bisect_left(numbers, section.stop)
-        return numbers[bisect_left(numbers, section.first) : stop]
-
-    def _largest(self, page: Page, main_rank: int) -> Section | None:
-        """The marked section with most text. One within furniture counts only with a headline."""
-        best, best_score, seen_to = None, (False, False, 0), Counter()
-        for section in page.marked:
-            if section.main_rank != main_rank or section.first < seen_to[section.furniture]:
-                continue
-            own = self._own_blocks(section)
-            score = (not section.furniture, self._has_headline(own), self._length(own))
-            if own and any(score[:2]) and score > best_score:
-                best, best_score = section, score
-            if own:
-                seen_to[section.furniture] = own[-1] + 1
-        return best
-
-    def _body(self) -> Section:
-        """The whole page, unless a form or a misnamed element wraps its headline and most prose."""
-        page = Section(0, 0)
-        wrapper = next((block.section for block in self._blocks if block.is_headline), page)
-        while wrapper.parent and wrapper.parent.furniture == wrapper.furniture:
-            wrapper = wrapper.parent
-        wrapped = [n for n in self._own_blocks(wrapper) if not self._blocks[n].is_headline]
-        outside = self._length(self._unique(self._own_blocks(page)))
-        return wrapper if self._length(self._unique(wrapped)) > _DWARFS * outside else page
-
-    def _densest_part(self) -> slice:
-        """The section that itself holds most unique text, or most text if the page is a copy."""
-        prose = [number for number in self._nearby if not self._blocks[number].is_links]
-        weights: Counter[Section] = Counter()
-        for number in prose or self._nearby:
-            block = self._blocks[number]
-            section = block.section
-            # An element around a single block is a paragraph by another name.
-            while section.parent and section.stop == section.first + 1:
-                section = section.parent
-            weights[section] += len(block.text) * (_COPY_WEIGHT if self._repeated[number] else 1)
-        [(section, _)] = weights.most_common(1)
-        return slice(section.first, section.stop)
-
-    def _with_unique_runs(self, inside: list[int], in_template_slot: np.ndarray) -> list[int]:
-        """Settle an article that no markup delimits.
-
-        Its own slots of the template are those that hold its unique text, or its prose if it is a
-        copy. Repeated blocks stay only in those. Beyond it, the unique runs stay that adjoin it or
-        go on in one of its slots.
-        """
-        paths = [block.path for block in self._blocks]
-        prose = [number for number in inside if not self._blocks[number].is_links]
-        slots = {paths[n] for n in (self._unique(inside) if self.is_original else prose or inside)}
-        core = {n for n in inside if paths[n] in slots or self._blocks[n].is_headline}
-        unique = self._unique(self._nearby)
-        others = (n for n in unique if paths[n] in slots or not in_template_slot[n])
-        candidates = np.array(sorted(core.union(others)), np.int64)
-        runs = np.split(candidates, np.flatnonzero(np.diff(candidates) > 1) + 1)
-        kept = [run for run in runs if any(n in core or paths[n] in slots for n in run)]
-        return [number for run in kept for number in run]
+        self._counted = stored(self._slices.select(_SLICE).join(counted, _SLICE, "left"))
+
+    def texts(self) -> DataFrame:
+        n_pages = F.sum(F.array_size("counted")).alias("n_pages")
+        hosts = stored(self._counted.groupBy("host").agg(n_pages))
+        for ballot, fields in BALLOTS.items():
+            keys = [F.collect_list(F.when(F.col("field") == name, F.col("key"))) for name in fields]
+            carried = (
+                self._visit(hosts, partial(_vote, ballot), _VOTES)
+                .groupBy("host", "field", "key", "needed")
+                .agg(F.sum("pages").alias("pages"), F.sum("margin").alias("margin"))
+                .where("pages >= needed AND margin >= 0")
+                .groupBy("host")
+                .agg(*keys)
+                .toDF("host", *fields)
+            )
+            hosts = stored(hosts.drop("candidates").join(carried, "host", "left"))
+        return self._visit(hosts, _extract, _TEXTS)
+
+    def _visit(self, hosts: DataFrame, work: _Work, schema: str) -> DataFrame:
+        """Apply `work` to every slice. The slices are shuffled once at most, and never by host."""
+        if is_small(hosts):
+            rows = self._slices.join(self._counted, _SLICE).join(F.broadcast(hosts), "host")
+        else:
+            rows = self._slices.join(lookup(self._counted, hosts, ["host"]), _SLICE)
+        depth = self._depth
+
+        def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row in batch.to_struct_array():
+                    known = {name: value or () for name, value in row.as_py().items()}
+                    own, parsed = _unpack(known.pop("pages"))
+                    pages = HostSlice(parsed, known.pop("counted"), depth, own["host"][0].as_py())
+                    yield from work(own, pages, Host(**known)).to_batches()
+
+        return rows.drop(*_SLICE, "contents", "sources").mapInArrow(visit, schema)
+
+
+def _parse(rows: pa.Table) -> pa.Table:
+    """A slice as one row. It is compressed here, so that it stays small in shuffles too."""
+    parsed, packed = ParsedPages.of(rows["html"].to_pylist()), pa.BufferOutputStream()
+    flat = parsed._replace(pages=[page.flat() for page in parsed.pages])
+    with pa.CompressedOutputStream(packed, "zstd") as stream:
+        stream.write(pickle.dumps((rows.select(["host", "page_id", "url"]), *flat)))
+    return pa.table(
+        {name: rows[name][:1] for name in _SLICE}
+        | {"contents": [parsed.contents], "sources": [parsed.sources]}
+        | {"pages": [packed.getvalue().to_pybytes()]}
+    )
+
+
+def _unpack(packed: bytes) -> tuple[pa.Table, ParsedPages]:
+    with pa.CompressedInputStream(pa.BufferReader(packed), "zstd") as stream:
+        rows, *fields, pages = pickle.loads(stream.read())
+    return rows, ParsedPages(*fields, [Page.from_flat(*page) for page in pages])
+
+
+def _vote(ballot: Callable, rows: pa.Table, pages: HostSlice, host: Host) -> pa.Table:
+    tables = []
+    for field, votes in ballot(pages, host).items():
+        size = len(votes.key)
+        labels = {"host": pa.repeat(rows["host"][0], size), "field": pa.repeat(field, size)}
+        amounts = {name: np.full(size, value, np.int64) for name, value in votes._asdict().items()}
+        tables.append(pa.table(labels | amounts))
+    return pa.concat_tables(tables)
+
+
+def _extract(rows: pa.Table, pages: HostSlice, host: Host) -> pa.Table:
+    return _with_texts(rows, pages.texts(host))
+
+
+def _with_texts(rows: pa.Table, texts: list[str]) -> pa.Table:
+    return rows.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))

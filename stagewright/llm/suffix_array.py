@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from stagewright.llm.arrays import Groups, covered, owners, ranges, run_heads
+from stagewright.llm.arrays import Groups, owners, ranges, run_heads
 
 
 class SuffixArray:
@@ -16,7 +16,6 @@ class SuffixArray:
     """
 
     def __init__(self, tokens: np.ndarray, lengths: np.ndarray, depth: int):
-        self._size, self._depth = len(tokens), depth
         ranks, sorted_to = Groups(tokens).index, 1
         while sorted_to < depth:
             step = min(sorted_to, depth - sorted_to)
@@ -27,14 +26,16 @@ class SuffixArray:
         ordered = np.sort(ranks[whole] << 32 | whole)
         self.suffixes = ordered & 0xFFFFFFFF
         opens_interval = run_heads(ordered >> 32)
-        self._interval = np.cumsum(opens_interval) - 1
-        stream = owners(lengths)[self.suffixes]
+        self._heads = self.suffixes[opens_interval]
+        interval, stream = np.cumsum(opens_interval) - 1, owners(lengths)[self.suffixes]
         first_of_stream = opens_interval | run_heads(stream)
-        self._witnesses = self._interval[first_of_stream], stream[first_of_stream]
+        self._witnesses = interval[first_of_stream], stream[first_of_stream]
 
-    def repeated(self, counted: np.ndarray, at_least: float) -> np.ndarray:
-        """Marks the substrings of `depth` tokens that `at_least` of the `counted` streams have."""
+    def repeats(self, counted: np.ndarray, at_least: int) -> tuple[np.ndarray, np.ndarray]:
+        """The substrings of `depth` tokens that `at_least` of the `counted` streams have.
+
+        Returns where each first starts, and its number of such streams.
+        """
         interval, stream = self._witnesses
-        n_streams = np.bincount(interval, counted[stream])
-        starts = self.suffixes[n_streams[self._interval] >= at_least]
-        return covered(starts, self._depth, self._size)
+        n_streams = np.bincount(interval[counted[stream]], minlength=len(self._heads))
+        return self._heads[n_streams >= at_least], n_streams[n_streams >= at_least]

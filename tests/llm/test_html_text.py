@@ -35,19 +35,16 @@ def unmarked_page(text: str, visitors: int = 0) -> str:
     )
 
 
-@given(st.lists(st.lists(st.integers(0, 2), max_size=14), max_size=5), st.integers(1, 6))
+@given(st.lists(st.lists(st.integers(0, 2), max_size=14), max_size=6), st.integers(1, 6))
 @settings(deadline=None)
-def test_the_suffix_array_covers_what_a_search_of_all_substrings_does(streams, depth):
-    windows = [[tuple(s[at : at + depth]) for at in range(len(s) - depth + 1)] for s in streams]
-    seen = Counter(window for own in windows for window in set(own))
-    expected = [
-        any(seen[window] > 1 for window in own[max(0, at - depth + 1) : at + 1])
-        for stream, own in zip(streams, windows)
-        for at in range(len(stream))
-    ]
+def test_the_suffix_array_finds_what_a_search_of_all_substrings_does(streams, depth):
+    windows = [{tuple(s[at : at + depth]) for at in range(len(s) - depth + 1)} for s in streams]
+    seen = Counter(window for own in windows[1:] for window in own)
     tokens = np.array([token for stream in streams for token in stream], np.uint64)
     suffixes = SuffixArray(tokens, np.array(list(map(len, streams)), np.int64), depth)
-    assert suffixes.repeated(np.ones(len(streams), bool), 2).tolist() == expected
+    starts, counts = suffixes.repeats(np.arange(len(streams)) > 0, 2)
+    found = [(tuple(tokens[at : at + depth]), count) for at, count in zip(starts, counts)]
+    assert sorted(found) == sorted(entry for entry in seen.items() if entry[1] > 1)
 
 
 def test_repeats_remove_boilerplate_that_no_markup_names():
@@ -133,6 +130,38 @@ def test_a_large_host_is_sliced_and_hosts_do_not_mix(frame, no_broadcast):
     assert_rows(found, expected + [(n, url, page or "") for n, url, page in odd])
 
 
+def host_with_rare_repeats() -> tuple[list[str], list[str]]:
+    """600 made-up pages and copies of them, with their texts. Six pages make a repeat."""
+    lines = {n: prose(7001, 9) for n in range(6)} | {n: prose(7002, 9) for n in range(6, 11)}
+    pages = [f"<div>{paragraphs(story(n))}</div><p>{lines.get(n, '')}</p>" for n in range(600)]
+    pages[6:11] = [f"<div>{paragraphs(story(n))}</div><h6>{lines[n]}</h6>" for n in range(6, 11)]
+    texts = [f"{story(n)}\n{lines[n]}" if 6 <= n < 11 else story(n) for n in range(600)]
+    # Served again, as it is or with another menu, a page brings its line no nearer to six.
+    pages += [pages[6]] * 200 + [f"<nav>{prose(n, 3)}</nav>{pages[7]}" for n in range(100)]
+    return pages, texts + [texts[6]] * 200 + [texts[7]] * 100
+
+
+@pytest.mark.parametrize("slice_bytes", [5_000, 400_000, 10_000_000])
+def test_repeats_are_counted_over_the_whole_host_however_it_is_sliced(frame, slice_bytes):
+    pages, texts = host_with_rare_repeats()
+    rows = frame([(n, "//big.example", page) for n, page in enumerate(pages)], PAGES)
+    found = extract_main_text(rows, slice_bytes=slice_bytes)
+    assert_rows(found.select("page_id", "text"), enumerate(texts))
+
+
+def test_slices_of_single_pages_find_notices_and_slots_and_bear_any_depth(frame):
+    notice = "<p>Support our work by becoming a member.</p>"
+    adverts = [f"<div class=e>{prose(500 + n, 8)}</div>" for n in (0, 0, 1)]
+    hosts = {
+        "//a.example": [f"<article>{paragraphs(story(n))}{notice}</article>" for n in range(5)],
+        "//b.example": [f"<div>{paragraphs(story(n))}</div>{ad}" for n, ad in enumerate(adverts)],
+        "//c.example": ["<div>" * 30_000 + paragraphs(story(0))],
+    }
+    rows = [(n, url, page) for url, pages in hosts.items() for n, page in enumerate(pages)]
+    found = extract_main_text(frame([*rows, (None, None, None)], PAGES), slice_bytes=1)
+    assert_rows(found, [(n, url, story(n)) for n, url, _ in rows] + [(None, None, "")])
+
+
 def test_an_empty_table(frame):
     assert extract_main_text(frame([], PAGES)).isEmpty()
 
