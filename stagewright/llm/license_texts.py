@@ -1,7 +1,7 @@
 """The bundled catalogue of known licences: short licence texts, and one-line notices.
 
 The wordings are the public ones of the SPDX licence list, without their copyright lines. For more,
-give `scan_licenses` a catalogue frame of your own, such as the whole of that list.
+such as the long licences in full, give `scan_licenses` a frame from `read_catalogue`.
 """
 
 from __future__ import annotations

@@ -8,6 +8,7 @@ matched in part, so a licence with a changed word, or prose about a licence, is
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from stagewright.functions.literals import column as named
 from stagewright.functions.literals import local_frame
 from stagewright.llm.frames import stored
-from stagewright.llm.license_texts import RIGHTS_RESERVED, known_texts
+from stagewright.llm.license_texts import LICENSES, RIGHTS_RESERVED, known_texts
 
 # From the least to the most restrictive. Any other category counts as more restrictive still.
 CATEGORIES = ("public_domain", "permissive", "copyleft", "noncommercial", "proprietary")
@@ -60,6 +61,25 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     return local_frame(spark, list(known_texts()), "license string, category string, text string")
 
 
+def read_catalogue(
+    spark: SparkSession, folder: str, categories: Mapping[str, str] | None = None
+) -> DataFrame:
+    """A catalogue from a folder with one licence to a file, such as the SPDX list's plain texts.
+
+    A file's name, without `.txt`, is the licence. Its category is that in `categories`, else that
+    of the bundled licence of this name, else "unreviewed", which is the most restrictive. Unite the
+    result with `known_licenses` to recognise one-line notices too.
+    """
+    known = {name: category for name, (category, _, _) in LICENSES.items()} | dict(categories or {})
+    by_name = F.map_from_arrays(F.lit(list(known)), F.lit(list(known.values())))
+    escaped = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
+    name = F.regexp_replace(F.url_decode(escaped), r"\.txt$", "")
+    family = F.regexp_replace(name, "-(only|or-later)$", "")
+    category = F.coalesce(by_name[name], by_name[family], F.lit("unreviewed"))
+    files = spark.read.text(folder, wholetext=True)
+    return files.select(name, category, "value").toDF("license", "category", "text")
+
+
 def scan_licenses(
     documents: DataFrame,
     catalogue: DataFrame | None = None,

@@ -4,7 +4,7 @@ import textwrap
 
 from stagewright.llm import jobs
 from stagewright.llm.license_texts import RIGHTS_RESERVED, TEXTS, known_texts
-from stagewright.llm.licenses import scan_licenses
+from stagewright.llm.licenses import known_licenses, read_catalogue, scan_licenses
 from tests.llm.corpus import DOCUMENTS, ODD_ROWS, prose, sample_rows
 from tests.support import assert_rows, data_folder
 
@@ -72,6 +72,22 @@ def test_a_catalogue_of_ones_own(frame):
     assert found == [(["House-1", "Open-1"], "internal", False), *[([], None, False)] * 2]
 
 
+def test_a_catalogue_from_a_folder_of_licence_files(spark, frame, tmp_path):
+    # The wordings are made up for the test.
+    names = ["GPL-3.0-or-later.txt", "House 1+.txt", "Other-2.0"]
+    texts = ["\n".join(prose(1000 * n + line, 12) for line in range(600)) for n in range(3)]
+    for name, text in zip(names, texts):
+        (tmp_path / name).write_text(f"Copyright (C) 2007 Example\n\n{text}\n")
+    catalogue = read_catalogue(spark, str(tmp_path), {"House 1+": "proprietary"})
+    rewrapped = [textwrap.fill(text.upper(), 50) for text in texts]
+    assert scan(frame, [*rewrapped, MIT], catalogue.union(known_licenses(spark))) == [
+        (["GPL-3.0-or-later"], "copyleft", True),
+        (["House 1+"], "proprietary", True),
+        (["Other-2.0"], "unreviewed", True),
+        (["MIT"], "permissive", True),
+    ]
+
+
 def test_odd_rows_and_an_empty_table(frame):
     rows = frame([*ODD_ROWS, (903, MIT)], DOCUMENTS).selectExpr("*", "1 AS lines", "2 AS digest")
     expected = [(doc_id, [], None, False) for doc_id, _ in ODD_ROWS]
