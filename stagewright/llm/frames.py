@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructField, StructType
 
-from stagewright.files import OwnFolder, scratch_folder
+from stagewright.files import OwnFolder, qualify, scratch_folder
 from stagewright.functions.literals import column as named
+from stagewright.functions.literals import quote, sql_text
 from stagewright.llm.arrays import spans
 
 # Text handled at once inside a task. Its working arrays take some forty times as much.
@@ -86,12 +89,8 @@ class Steps:
         spark = rows.sparkSession
         folder = scratch_folder(spark, "step")
         self._folders.append(folder)
-        before = spark.conf.get(_RELEASE_SHUFFLES)
-        spark.conf.set(_RELEASE_SHUFFLES, "true")
-        try:
+        with _releasing_shuffles(spark):
             rows.write.parquet(folder.path, mode="append", compression="zstd")
-        finally:
-            spark.conf.set(_RELEASE_SHUFFLES, before)
         return spark.read.schema(rows.schema).parquet(folder.path)
 
     def __enter__(self) -> Steps:
@@ -105,3 +104,34 @@ class Steps:
 def stored(rows: DataFrame) -> DataFrame:
     """Store a step that a lazy result still reads."""
     return Steps()(rows)
+
+
+def stored_in_buckets(parts: Sequence[DataFrame], key: Sequence[str], n_buckets: int) -> DataFrame:
+    """Store frames of one schema, one after the other, so that no join on `key` shuffles them.
+
+    Spark knows buckets only from the catalog, so a passing table is laid over the folder. The frame
+    that is read from it outlives that entry.
+    """
+    spark, name = parts[0].sparkSession, f"buckets_{uuid.uuid4().hex}"
+    spark.sql(
+        f"CREATE TABLE {name} ({parts[0].schema.toNullable().toDDL()}) USING parquet "
+        f"CLUSTERED BY ({', '.join(map(quote, key))}) INTO {n_buckets} BUCKETS "
+        f"LOCATION {sql_text(qualify(spark, scratch_folder(spark, 'buckets').path))}"
+    )
+    try:
+        with _releasing_shuffles(spark):
+            for part in parts:
+                part.write.insertInto(name)
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)

@@ -13,7 +13,7 @@ from __future__ import annotations
 import pickle
 from collections.abc import Callable, Iterator
 from dataclasses import replace
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagewright.functions.literals import column as named
-from stagewright.llm.frames import BATCH_BYTES, stored
+from stagewright.llm.frames import BATCH_BYTES, stored, stored_in_buckets
 from stagewright.llm.html_blocks import Page
 from stagewright.llm.html_hosts import BALLOTS, Host, HostSlice, ParsedPages
-from stagewright.operators.joins import is_small, lookup
+from stagewright.operators.joins import lookup
+from stagewright.operators.skew import shuffle_width
 
 _PAGE_OVERHEAD = 256
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
@@ -101,9 +102,12 @@ class _LargeHosts:
     """The stored slices of the hosts that have several, and the pages that each one counts."""
 
     def __init__(self, rows: DataFrame, depth: int):
+        # Each task gathers the slices of just one bucket, and writes one file.
+        width = shuffle_width(rows)
         turns = (rows.where(F.col("slice") % _TURNS == turn) for turn in range(_TURNS))
-        parsed = [stored(turn.groupBy(_SLICE).applyInArrow(_parse, _SLICES)) for turn in turns]
-        self._slices, self._depth = reduce(DataFrame.union, parsed), depth
+        gathered = (turn.repartition(width, *_SLICE).groupBy(_SLICE) for turn in turns)
+        parsed = [slices.applyInArrow(_parse, _SLICES) for slices in gathered]
+        self._slices, self._depth = stored_in_buckets(parsed, _SLICE, width), depth
         counted = (
             self._slices.select(*_SLICE, F.inline(F.arrays_zip("contents", "sources")))
             .groupBy("host", "contents")
@@ -132,11 +136,8 @@ class _LargeHosts:
         return self._visit(hosts, _extract, _TEXTS)
 
     def _visit(self, hosts: DataFrame, work: _Work, schema: str) -> DataFrame:
-        """Apply `work` to every slice. The slices are shuffled once at most, and never by host."""
-        if is_small(hosts):
-            rows = self._slices.join(self._counted, _SLICE).join(F.broadcast(hosts), "host")
-        else:
-            rows = self._slices.join(lookup(self._counted, hosts, ["host"]), _SLICE)
+        """Apply `work` to every slice. The slices stay in their buckets, and the rest is sent."""
+        rows = self._slices.join(lookup(self._counted, hosts, ["host"]), _SLICE)
         depth = self._depth
 
         def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

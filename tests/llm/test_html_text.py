@@ -13,7 +13,7 @@ from stagewright.llm import jobs
 from stagewright.llm.html_text import extract_main_text, main_texts
 from stagewright.llm.suffix_array import SuffixArray
 from tests.llm.corpus import edited, prose, sample_rows
-from tests.support import assert_rows, data_folder
+from tests.support import assert_rows, data_folder, plan_of
 
 PAGES = "page_id long, url string, html string"
 
@@ -116,7 +116,7 @@ def test_hostile_markup_takes_linear_time():
     assert len(main_texts(pages)) == len(pages)
 
 
-def test_a_large_host_is_sliced_and_hosts_do_not_mix(frame, no_broadcast):
+def test_a_large_host_is_sliced_and_hosts_do_not_mix(spark, frame, no_broadcast):
     texts = [story(n) for n in range(150)] + [prose(1, 100_000)]
     urls = [f"{['https://Big', 'http://me@big'][n % 2]}.example:{n}/x?y" for n in range(len(texts))]
     rows = [(n, urls[n], unmarked_page(text, n)) for n, text in enumerate(texts)]
@@ -126,7 +126,9 @@ def test_a_large_host_is_sliced_and_hosts_do_not_mix(frame, no_broadcast):
         expected.append((n, f"//{host}", f"{' '.join(texts[n - 200].split())}\n{prose(7, 9)}"))
     odd = [(None, None, None), (300, "", ""), (300, None, "plain"), (300, None, "plain")]
     pages = frame(rows + odd, PAGES).selectExpr("*", "1 AS host", "2 AS slice", "3 AS text")
+    tables = spark.catalog.listTables()
     found = extract_main_text(pages, slice_bytes=200_000)
+    assert "Bucketed: true" in plan_of(found) and spark.catalog.listTables() == tables
     assert_rows(found, expected + [(n, url, page or "") for n, url, page in odd])
 
 
