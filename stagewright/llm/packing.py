@@ -35,9 +35,6 @@ from stagewright.llm.round_robin import DeficitRoundRobin
 
 BUCKET_TOKENS = 1 << 20
 
-# Sources beyond the weighted ones and this many of the largest share one queue.
-OWN_QUEUES = 255
-
 _PIECES = (
     "doc_id long, source string, doc_tokens long, "
     "start long, length long, sequence_id long, offset long, ids binary"
@@ -51,6 +48,7 @@ def pack_documents(
     window: int = 1024,
     weights: Mapping[str | None, float] | None = None,
     windows_per_round: int = 1,
+    own_queues: int = 255,
     end_id: int = 0,
     seed: int = 0,
     id_column: str = "doc_id",
@@ -64,6 +62,10 @@ def pack_documents(
     follow the others. A source that runs out leaves its share to the rest. With `windows_per_round`
     above 1, pieces are that much longer and the shares hold over that many windows.
 
+    A window cannot hold a share of each of a million sources. So those with a weight and the
+    `own_queues` largest others have a queue each; the rest are shuffled into one, and it is their
+    joint share that every window holds.
+
     Returns a row per piece: `doc_id`, `source`, `doc_tokens` (with the end token), `start` in the
     document, `length`, `sequence_id`, `offset` there, and `ids` as little-endian 32-bit integers.
     The result does not depend on how the input is partitioned.
@@ -72,8 +74,10 @@ def pack_documents(
     is packed, also a repeated one or one with a null id. Other columns are ignored.
     """
     weights = dict(weights or {})
-    if window < 1 or windows_per_round < 1 or end_id < 0:
-        raise ValueError("window and windows_per_round must be positive, and end_id not negative")
+    if window < 1 or windows_per_round < 1:
+        raise ValueError("window and windows_per_round must be positive")
+    if own_queues < 0 or end_id < 0:
+        raise ValueError("own_queues and end_id must not be negative")
     if not all(0 < weight < math.inf for weight in weights.values()):
         raise ValueError("weights must be positive; filter out a source to give it no share")
     id_type = np.dtype("<u2" if max(vocabulary.size - 1, end_id) < 1 << 16 else "<u4")
@@ -97,7 +101,7 @@ def pack_documents(
         )
     )
 
-    queue, sizes, shares = _queues(tokens, weights)
+    queue, sizes, shares = _queues(tokens, weights, own_queues)
     rotation = DeficitRoundRobin(sizes, shares, window * windows_per_round)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,7 +137,7 @@ def assemble_sequences(pieces: DataFrame, *, window: int = 1024, pad_id: int = 0
 
 
 def _queues(
-    tokens: DataFrame, weights: dict[str | None, float]
+    tokens: DataFrame, weights: dict[str | None, float], own_queues: int
 ) -> tuple[Column, list[int], list[float]]:
     """The queue of each row, and every queue's size and target share."""
     source = F.col("source")
@@ -141,7 +145,7 @@ def _queues(
     is_weighted |= source.isNull() & F.lit(None in weights)
     totals = tokens.groupBy("source").agg(F.sum("doc_tokens").alias("tokens"))
     ranked = totals.orderBy(is_weighted.desc(), F.desc("tokens"), "source")
-    own = dict(ranked.limit(len(weights) + OWN_QUEUES).collect())
+    own = dict(ranked.limit(len(weights) + own_queues).collect())
     pooled = (tokens.agg(F.sum("doc_tokens")).first()[0] or 0) - sum(own.values())
 
     unweighted = pooled + sum(size for name, size in own.items() if name not in weights)

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
@@ -60,12 +61,12 @@ def tokens_by_window(pieces: list, source: str | None) -> np.ndarray:
 
 def test_every_token_is_packed_once(frame, vocabulary, tokenizer, monkeypatch, no_broadcast):
     monkeypatch.setattr(packing, "BUCKET_TOKENS", 500)
-    monkeypatch.setattr(packing, "OWN_QUEUES", 3)
     texts = [*ODD_ROWS, *((n, prose(n, n)) for n in range(60)), (77, prose(77, 20_000))]
     rows = [(*row, [None, "hot", f"s{n}"][n % 3]) for n, row in enumerate(texts)]
     rows += [rows[-2]] * 2
     documents = frame(rows, SOURCED).selectExpr("*", "1 AS ids", "2 AS queue", "3 AS offset")
-    pieces = pack_documents(documents.repartition(3), vocabulary, window=64).collect()
+    pack = partial(pack_documents, vocabulary=vocabulary, window=64, own_queues=3)
+    pieces = pack(documents.repartition(3)).collect()
     assert_gapless(pieces, 64)
 
     expected = Counter()
@@ -77,7 +78,7 @@ def test_every_token_is_packed_once(frame, vocabulary, tokenizer, monkeypatch, n
         for piece in pieces
         for token in enumerate(np.frombuffer(piece.ids, "<u4").tolist(), piece.start)
     )
-    assert_rows(pack_documents(documents.repartition(5), vocabulary, window=64), pieces)
+    assert_rows(pack(documents.repartition(5)), pieces)
 
 
 def test_windows_hold_the_target_shares_until_a_source_runs_out(frame, vocabulary, monkeypatch):
