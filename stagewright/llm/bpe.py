@@ -4,6 +4,9 @@ The symbols of a batch's distinct words lie in one flat array. Each adjacent pai
 binary search in the sorted pair keys of the vocabulary. A round merges, in every word at once, the
 pairs of that word's lowest rank; only pairs next to a merge are looked up again, and words with
 nothing left to merge leave the array.
+
+A word takes a round for each rank in it. So words are first cut between any two bytes that no merge
+joins, which changes no token and keeps the rounds few on text without spaces.
 """
 
 from __future__ import annotations
@@ -73,6 +76,8 @@ class Vocabulary:
         keys = [tokens[left] * self.size + tokens[right] for left, right in merges]
         self._pair_keys = np.sort(np.array([*keys, self.size**2], np.int64))
         self._pair_ranks = np.append(np.argsort(keys), _NO_MERGE).astype(np.int32)
+        seams = [alphabet[left[-1]] << 8 | alphabet[right[0]] for left, right in merges]
+        self._never_joined = ~np.isin(np.arange(1 << 16), seams)
 
     @classmethod
     def load(cls, path: str | Path | None = None) -> Vocabulary:
@@ -100,6 +105,7 @@ class Vocabulary:
         data, bounds = flat_bytes(texts)
         starts, ends, special_ids = self._find_special(texts, data, bounds)
         heads = word_heads(data, np.concatenate([bounds, starts, ends]), self._classes)
+        heads[1:-1] |= self._never_joined[data[:-1].astype(np.uint16) << 8 | data[1:]]
         heads[ranges(starts + 1, ends - starts - 1)] = False
         word_bounds = np.flatnonzero(heads)
 

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import os
+import random
+import string
 from hashlib import sha256
 from pathlib import Path
 
@@ -41,6 +43,16 @@ def test_characters_of_all_planes_and_very_long_words(vocabulary, tokenizer):
     assert_like_the_library(vocabulary, tokenizer, texts)
 
 
+@pytest.mark.parametrize(
+    "letters",
+    [string.ascii_lowercase, string.digits, "ACGT", "".join(map(chr, range(0x4E00, 0x9FA5)))],
+    ids=["latin", "digits", "bases", "han"],
+)
+def test_text_without_spaces_is_encoded_as_one_word_would_be(vocabulary, tokenizer, letters):
+    text = "".join(random.Random(0).choices(letters, k=200_000))
+    assert_like_the_library(vocabulary, tokenizer, [text, f"{text[:9]}<|endoftext|>{text[:9]}"])
+
+
 @given(id_lists=st.lists(st.lists(st.integers(0, 300) | st.integers(0, 50_300), max_size=9)))
 @settings(deadline=None)
 def test_any_ids_are_decoded_as_the_library_does(vocabulary, tokenizer, id_lists):
