@@ -7,11 +7,12 @@ Repeats alone would misjudge three things, so the markup has a say:
 - Articles get republished, and quote each other. Within a page's article, a block goes only if most
   of the host's original articles have it too, and an article that is itself a copy keeps the rest.
 - A unique run is not part of the article if it lies apart from it, or in a slot of the template
-  that holds repeats on other pages.
+  that holds repeats on other pages. Nor is a copyright or cookie notice that merely adjoins it.
 """
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
 
@@ -23,6 +24,11 @@ from stagewright.llm.html_blocks import Page, Section
 _COPY_WEIGHT = 0.25
 # Markup is overruled by a part of the page with this many times as much text.
 _DWARFS = 4
+# How copyright and cookie notices begin.
+_NOTICE = re.compile(
+    r"©|\(c\) ?\d{4}|copyright (?:©|\(c\)|\d{4})|(?:we use|this (?:web)?site uses) cookies",
+    re.IGNORECASE,
+)
 
 
 class Article:
@@ -59,6 +65,9 @@ class Article:
     def _unique(self, numbers: list[int]) -> list[int]:
         return [n for n in numbers if not self._repeated[n] and not self._blocks[n].is_links]
 
+    def _is_notice(self, number: int) -> bool:
+        return bool(_NOTICE.match(self._blocks[number].text))
+
     def _has_headline(self, numbers: list[int]) -> bool:
         return any(self._blocks[number].is_headline for number in numbers)
 
@@ -118,7 +127,8 @@ class Article:
         slots = {paths[n] for n in (self._unique(inside) if self.is_original else prose or inside)}
         core = {n for n in inside if paths[n] in slots or self._blocks[n].is_headline}
         unique = self._unique(self._nearby)
-        others = (n for n in unique if paths[n] in slots or not in_template_slot[n])
+        boilerplate = {n for n in unique if in_template_slot[n] or self._is_notice(n)}
+        others = (n for n in unique if paths[n] in slots or n not in boilerplate)
         candidates = np.array(sorted(core.union(others)), np.int64)
         runs = np.split(candidates, np.flatnonzero(np.diff(candidates) > 1) + 1)
         kept = [run for run in runs if any(n in core or paths[n] in slots for n in run)]

@@ -21,7 +21,8 @@ _BLOCKS = _TEXT_HOLDERS | frozenset(
     "article aside body br center details dialog div fieldset footer form header hr html main menu "
     "nav search section table tbody td tfoot th thead tr".split()
 )
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
+_HEADINGS = _SUBHEADINGS | {"h1"}
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 # An open element of these kinds ends where the next one begins.
@@ -44,12 +45,29 @@ _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner comment complementary contentinfo dialog form menu menubar "
     "navigation search toolbar".split()
 )
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment "
-    "commentlist comments consent cookie cookies copyright disqus footer gdpr masthead menu modal "
-    "nav navbar navigation newsletter notice pager pagination popup promo recommended related "
-    "replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar "
-    "widget".split()
+# These count on inline elements too, where "comment" or "related" may well be part of the prose.
+_ADVERT_WORDS = frozenset(
+    "ad ads adsbygoogle advert advertisement advertising adverts sponsor sponsored".split()
+)
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    "banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright disqus footer "
+    "gdpr masthead menu modal nav navigation newsletter notice pager pagination popup promo "
+    "recommended related replies reply respond share sharing sidebar signup social subscribe "
+    "toolbar widget".split()
+)
+# Such a word run together with a place or a shape, as in "sitefooter" or "cookiebar".
+_FURNITURE_NAME = re.compile(
+    "(?:bottom|global|left|main|page|post|reader|right|side|site|sub|top|user)?"
+    f"(?:{'|'.join(sorted(_FURNITURE_WORDS))}){{1,2}}"
+    "(?:area|bar|block|box|container|form|links|list|panel|section|slot|unit|wrap|wrapper)?"
+)
+# Headings that announce furniture, in English, German, French and Spanish.
+_FURNITURE_HEADING = re.compile(
+    r"(?:\d+ |no )?(?:(?:reader |user )?comments?|replies|leave a (?:comment|reply)|advertisement"
+    r"|(?:popular|recent|related) (?:articles|posts|stories)|most read|you m(?:ay|ight) also like"
+    r"|kommentare?|anzeige|ähnliche artikel|commentaires?|publicité|à lire aussi"
+    r"|comentarios?|publicidad|artículos relacionados)(?: \(\d+\))? ?:?",
+    re.IGNORECASE,
 )
 # Words by which a class name describes a state or a topic, as in "has-sidebar" or "tag-social".
 _QUALIFIERS = frozenset("category has no tag with without".split())
@@ -177,6 +195,8 @@ class BlockReader:
 
     def _end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
+            if self._holder.name in _SUBHEADINGS and _FURNITURE_HEADING.fullmatch(text):
+                self._mark_announced_section()
             _, path, furniture, in_header, section = self._holder
             is_headline, is_links = self._open["h1"] > 0, 2 * self._link_chars > len(text)
             # A header is furniture, but for the headline in the header of an article.
@@ -185,6 +205,19 @@ class BlockReader:
             self._page.blocks.append(Block(text, path, furniture, is_links, is_headline, section))
         self._pieces, self._link_chars = [], 0
 
+    def _mark_announced_section(self) -> None:
+        """Make furniture of the element that begins with the heading just read, if one does."""
+        section = self._holder.section
+        if section.main_rank or not 0 < section.first == len(self._page.blocks):
+            return
+        section.furniture += 1
+        self._holder = self._holder._replace(furniture=self._holder.furniture + 1)
+        marked = []
+        while self._stack[-1].section is section:
+            entry = self._stack.pop()
+            marked.append(entry._replace(furniture=entry.furniture + 1))
+        self._stack += reversed(marked)
+
     def _start(self, tag: _Tag) -> None:
         # Plain inline elements are not tracked, so a stray end tag of one can close no block.
         matters = tag.is_block or tag.is_furniture or tag.name == "a" or self._open[tag.name]
@@ -226,16 +259,18 @@ def _describe(source: str) -> _Tag:
     classes, role = attributes.get("class", "").split(), attributes.get("role", "").lower()
 
     words: set[str] = set()
+    is_block, is_custom = name in _BLOCKS, "-" in name
     if name not in ("html", "body", "main"):
         # The id of a heading is usually made from its text.
-        for label in [*classes, "" if name in _HEADINGS else attributes.get("id", "")]:
+        labels = [*classes, "" if name in _HEADINGS else attributes.get("id", "")]
+        for label in [*labels, attributes.get("itemprop", ""), name if is_custom else ""]:
             own = {word.lower() for word in _NAME_WORD.findall(label)}
             words |= set() if own & _QUALIFIERS else own
-    is_block = name in _BLOCKS
     is_furniture = (
         name in _FURNITURE_TAGS
         or role in _FURNITURE_ROLES
-        or (is_block and not words.isdisjoint(_FURNITURE_WORDS))
+        or ((is_block or is_custom) and any(map(_FURNITURE_NAME.fullmatch, words)))
+        or not words.isdisjoint(_ADVERT_WORDS)
         or "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
         or bool(_INVISIBLE.search(attributes.get("style", "")))

@@ -96,13 +96,25 @@ def test_a_notice_within_every_article_goes():
         ("<form><div><h1>Title</h1></div><p>a</p><nav>m</nav></form>", "Title\na"),
         ("<span><article>a</span><p>b</p></article>", "a\nb"),
         ("<nav>nothing but a menu</nav>", ""),
+        ('<p>a <span class="ad">x</span>b <span class="comment">c</span></p>', "a b c"),
+        ("<p>a <my-term>b</my-term></p><amp-ad>x</amp-ad><cookie-bar><p>y</p></cookie-bar>", "a b"),
+        ('<article>a<div itemprop="comment">x</div></article>', "a"),
+        ('<p id="sitefooter">x</p><p class="shadow loading">a</p><p class="adbox">y</p>', "a"),
+        ("<article><p>a<section><h3>Comments (2)</h3><div>x</div><p>y</section>b", "a\nb"),
+        ("<div><p>a</p><p>b</p></div><div><h2>12 Kommentare</h2>a much longer one</div>", "a\nb"),
+        ("<article><p>a</p><h2>Comments</h2><p>b</p></article>", "a\nComments\nb"),
+        ("<article>a<section><h2>Comments in C</h2>b</section></article>", "a\nComments in C\nb"),
+        ("<div><p>a longer text</p><p>© b</p></div><div>© 2020 x</div>", "a longer text\n© b"),
     ],
 )
 def test_a_page_on_its_own(page, text):
     assert main_texts([page]) == [text]
 
 
-@given(st.lists(st.sampled_from([*"<>/=\"' a&#;!-", "<p>", "<nav>", "</nav>", "<article>", "<a "])))
+SOUP = [*"<>/=\"' a&#;!-", "<p>", "<nav>", "</nav>", "<article>", "<a ", "<div>", "</div>"]
+
+
+@given(st.lists(st.sampled_from([*SOUP, "<h2>Comments", "</h2>", "<amp-ad>", "</amp-ad>"])))
 @settings(deadline=None, max_examples=300)
 def test_any_tag_soup_gives_tidy_text(fragments):
     for text in main_texts(["".join(fragments), "".join(fragments[1:])]):
@@ -111,7 +123,7 @@ def test_any_tag_soup_gives_tidy_text(fragments):
 
 def test_hostile_markup_takes_linear_time():
     patterns = ["<a ", '<a b="', "<!--", "<script ", "<div>x", "</p>", "<article>x", "&#11"]
-    patterns += ["<nav><article>x", "<b><nav>", "<article><nav>x</nav>"]
+    patterns += ["<nav><article>x", "<b><nav>", "<article><nav>x</nav>", "<div><h2>Comments"]
     pages = [pattern * 30_000 for pattern in patterns] + ["&#" + "1" * 30_000]
     assert len(main_texts(pages)) == len(pages)
 
