@@ -14,15 +14,15 @@ below the threshold, and bounds derived from the set sizes say where:
 A tile accumulates the overlaps of whole sets, discards pairs below the overlap that their sizes
 demand, and returns one row per linked document, never the pairs themselves.
 
-Counting the links among n different near copies takes n² steps, spread over tiles. Finding their
-group does not: the rows of a crowded home that reach its first block are known to be together, and
-are not multiplied with each other.
+A large family of near copies is not multiplied with itself. To find its group, it is enough that
+its rows reach its first block. To count its links, each row is measured once against the family's
+core: those close enough to it are certain to link with each other, and only the rest need tiles.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial
 
@@ -46,7 +46,7 @@ from stagewright.llm.arrays import (
 from stagewright.llm.bundles import Bundles, Tally, bundle_id, join_totals
 from stagewright.llm.components import connected_components
 from stagewright.llm.frames import Steps, checkpoint, other_columns, stored
-from stagewright.llm.sparse_product import RowBlock, links
+from stagewright.llm.sparse_product import RowBlock, clique, links
 from stagewright.llm.words import Words, window_hashes
 
 # A block holds about this many rows or this many shingles, whichever is reached first.
@@ -222,8 +222,24 @@ class _Product:
         )
 
     def all_links(self) -> DataFrame:
+        """Every link. Those within a clique are counted from its size, without any tile."""
         placed = self._deal(self._homes.withColumn("together", F.lit(False)))
-        return self._multiply(placed, self._open_tiles(placed))
+        crowd = placed.where("parts > 1")
+        if crowd.isEmpty():
+            return self._multiply(placed, self._open_tiles(placed))
+
+        families = self._deal(self._families(crowd))
+        members = self._multiply(families, _to_first_block(families), clique)
+        members = members.toDF("node", "clique", "copies")
+        totals = [F.min("node").alias("root"), F.sum("copies").alias("size")]
+        cliques = self._store(members.groupBy("clique").agg(*totals))
+        found = members.join(cliques, "clique").selectExpr("node", "root", "size - copies")
+
+        together = F.isnotnull("clique")
+        home = F.xxhash64(F.coalesce("clique", "home"), together)
+        labelled = self._homes.join(members, "node", "left")
+        placed = self._deal(labelled.withColumns({"home": home, "together": together}))
+        return self._multiply(placed, self._open_tiles(placed)).union(self._store(found))
 
     def spanning_links(self) -> DataFrame:
         """Enough of the links to connect all that `all_links` does."""
@@ -232,8 +248,7 @@ class _Product:
         if crowd.isEmpty():
             return self._multiply(placed, self._open_tiles(placed))
 
-        to_first = crowd.select(_block("home", F.lit(0)), "block").toDF("block", "other")
-        found = self._multiply(crowd, to_first.distinct())
+        found = self._multiply(crowd, _to_first_block(crowd))
         components = connected_components(found.selectExpr("node AS a", "root AS b"), self._store)
         labelled = self._store(self._homes.join(components, "node", "left"))
         sizes = labelled.dropna(subset="component").groupBy("home", "component").count()
@@ -245,6 +260,18 @@ class _Product:
         placed = self._deal(ranked.withColumns(rehomed))
         return found.union(self._multiply(placed, self._open_tiles(placed)))
 
+    def _families(self, crowd: DataFrame) -> DataFrame:
+        """The rows that share a leading column with a crowded home, each in the largest such."""
+        column = F.explode("columns").alias("column")
+        claims = crowd.select(column, F.struct("parts", "home").alias("claim"))
+        largest = self._store(claims.groupBy("column").agg(F.max("claim").alias("claim")))
+        return self._store(
+            self._homes.select("node", "n_shingles", column)
+            .join(largest, "column")
+            .groupBy("node", "n_shingles")
+            .agg(F.max("claim")["home"].alias("home"))
+        )
+
     def _deal(self, homes: DataFrame) -> DataFrame:
         """Add the number of `parts` that each row's home needs, and the row's `block`."""
         share = F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / BLOCK_ROWS))
@@ -278,7 +305,7 @@ class _Product:
             )
         )
 
-    def _multiply(self, placed: DataFrame, tiles: DataFrame) -> DataFrame:
+    def _multiply(self, placed: DataFrame, tiles: DataFrame, work: Callable = links) -> DataFrame:
         threshold = self._threshold
         # Blocks of near copies compress so well that their size in Parquet would bound neither a
         # broadcast nor a reader's batch. So they are checkpointed, and joined by merging.
@@ -293,7 +320,7 @@ class _Product:
                 found = []
                 for own, other in zip(batch["rows"], batch["other_rows"]):
                     right = RowBlock(other.values) if other.is_valid else None
-                    found.append(links(RowBlock(own.values), right, threshold))
+                    found.append(work(RowBlock(own.values), right, threshold))
                 yield pa.record_batch(
                     {name: np.concatenate([tile[name] for tile in found]) for name in found[0]}
                 )
@@ -311,6 +338,11 @@ def _block(home: str, part: Column) -> Column:
     return F.xxhash64(home, part.cast("long"))
 
 
+def _to_first_block(placed: DataFrame) -> DataFrame:
+    """A tile of each block with the first block of its home."""
+    return placed.select(_block("home", F.lit(0)), "block").toDF("block", "other").distinct()
+
+
 def _label_rows(sets: DataFrame, classes: DataFrame, store: Steps) -> DataFrame:
     """Hand each class's component and links down to its rows, and name components by their ids."""
     members = store(sets.join(classes, "digest"))

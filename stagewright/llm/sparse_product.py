@@ -89,6 +89,24 @@ def links(left: RowBlock, right: RowBlock | None, threshold: Fraction) -> dict[s
     return {"node": nodes[found], "root": left.nodes[seeds[found]], "n_links": n_links[found]}
 
 
+def clique(first: RowBlock, other: RowBlock | None, threshold: Fraction) -> dict[str, np.ndarray]:
+    """The rows of `other`, or of `first`, that are so close to the core of `first` that all link.
+
+    The core is the columns that most rows of `first` have. Two rows with `p` and `q` of its `c`
+    columns overlap by `p + q - c` or more. A member's half of that, `p - c / 2`, is as much as its
+    own size adds to the overlap needed, so any two members link, whichever blocks they are in.
+
+    `root` names the core, and `n_links` is the number of links that a member gives to each other.
+    """
+    block = first if other is None else other
+    core = first.columns[2 * first.heights > len(first)]
+    in_core = np.flatnonzero(np.isin(block.columns, core, assume_unique=True))
+    twice_offered = 2 * np.bincount(block.rows_of(in_core), minlength=len(block)) - len(core)
+    found = twice_offered * (1 + threshold).numerator >= 2 * block.sizes * threshold.numerator
+    root = np.full(found.sum(), first.nodes.min())
+    return {"node": block.nodes[found], "root": root, "n_links": block.copies[found]}
+
+
 def _reach(linked: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each row and each column, the first row in `order` that reaches it; -1 without links."""
     of_row, of_column = np.full(linked.shape[0], -1), np.full(linked.shape[1], -1)

@@ -1,9 +1,14 @@
 from __future__ import annotations
 
 import random
+from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from stagewright.llm import jaccard, jobs, sparse_product
 from stagewright.llm.components import connected_components
@@ -81,20 +86,51 @@ def test_the_first_of_each_family_stays(frame, small_blocks):
     assert_rows(kept, [row for row in rows if row[0] in firsts])
 
 
-def test_a_large_family_is_not_multiplied_with_itself(frame, monkeypatch):
+@pytest.fixture
+def n_tiles(monkeypatch) -> list[int]:
+    """The number of tiles in each product that is computed, with blocks of 16 rows."""
     monkeypatch.setattr(jaccard, "BLOCK_ROWS", 16)
-    multiply, n_tiles = jaccard._Product._multiply, []
+    multiply, counts = jaccard._Product._multiply, []
 
-    def counting(product, placed, tiles):
-        n_tiles.append(tiles.count())
-        return multiply(product, placed, tiles)
+    def counting(product, placed, tiles, *work):
+        counts.append(tiles.count())
+        return multiply(product, placed, tiles, *work)
 
     monkeypatch.setattr(jaccard._Product, "_multiply", counting)
+    return counts
+
+
+def test_a_large_family_is_not_multiplied_with_itself(frame, n_tiles):
     rows = [(n, f"{prose(1, 100)} number{n}") for n in range(1600)]
     assert_rows(drop_near_duplicates(frame(rows, DOCUMENTS)), rows[:1])
     assert sum(n_tiles) <= 1600 / 16
 
 
+def test_links_in_a_close_family_are_counted_with_one_tile_per_block(frame, n_tiles):
+    words = prose(1, 200).split()
+    texts = (" ".join([*words[: n % 200], f"edit{n}", *words[n % 200 + 1 :]]) for n in range(1600))
+    found = similarity_groups(frame(list(enumerate(texts)), DOCUMENTS))
+    assert_rows(found, [(n, 196, 0, 1599) for n in range(1600)])
+    assert sum(n_tiles) <= 1600 / 16
+
+
+@given(
+    changes=st.lists(st.sets(st.integers(0, 24), max_size=5), min_size=2, max_size=9),
+    threshold=st.fractions(Fraction(1, 2), 1, max_denominator=10),
+)
+@settings(deadline=None, max_examples=300)
+def test_any_two_members_of_a_clique_link(changes, threshold):
+    sets = [set(range(20)) ^ change for change in changes]
+    rows = [
+        {"node": n, "copies": 1, "n_shingles": len(own), "shingles": np.uint64([*own]).tobytes()}
+        for n, own in enumerate(sets)
+    ]
+    first, other = (sparse_product.RowBlock(pa.array(rows[start::2])) for start in (0, 1))
+    found = [sparse_product.clique(first, block, threshold)["node"] for block in (None, other)]
+    for a, b in combinations(np.concatenate(found), 2):
+        assert len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])
+
+
 def test_rows_stay_unchanged_whatever_their_ids_and_columns(frame):
     one, other = prose(1, 200), prose(2, 200)
     schema = "bundle string, text string, doc_id long, `c.0` int"
