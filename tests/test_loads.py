@@ -21,6 +21,7 @@ from stagewright.plans.maintenance import (
     compact_history,
     purge_unfinished,
 )
+from stagewright.plans.stage import Load
 from stagewright.plans.views import publish_live_view, publish_open_view
 from stagewright.stores.dataset import Dataset
 from tests.support import assert_rows, day
@@ -422,3 +423,23 @@ def test_following_ends_with_a_load_that_began_after_the_stop(dataset, stage, fr
     stop.set()
     assert [report.row_counts for report in reports] == [{"items": 2}]
     assert_rows(trailing_report(dataset, stage, [ITEMS], day(0)), [("items", 2, 2, True)])
+
+
+@pytest.mark.parametrize("strategy", ["append", "merge"])
+def test_a_write_in_the_middle_of_a_load_is_taken_by_the_next(
+    dataset, stage, frame, monkeypatch, strategy
+):
+    dataset.replace("items", frame([(1, "a", day(1))], SCHEMA))
+    stop, pending = Event(), Load.pending
+
+    def write_once_the_load_has_read(load, table, rows):
+        taken = pending(load, table, rows)
+        if not stop.is_set():
+            dataset.append("items", frame([(2, "tie", day(1)), (3, "new", day(2))], SCHEMA))
+            stop.set()
+        return taken
+
+    monkeypatch.setattr(Load, "pending", write_once_the_load_has_read)
+    reports = list(follow_source(dataset, stage, [ITEMS], stop, strategy, pause_seconds=0))
+    assert len(reports) == 2 and sum(report.row_counts["items"] for report in reports) == 3
+    assert_rows(stage.committed(ITEMS).drop("load_id"), dataset.read("items"))
