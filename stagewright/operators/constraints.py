@@ -11,6 +11,7 @@ from stagewright.files import materialize
 from stagewright.functions.compare import all_of, any_null, comparable_columns
 from stagewright.functions.literals import column, columns
 from stagewright.operators.joins import lookup
+from stagewright.operators.skew import HotKeys
 from stagewright.spec import ForeignKey, TableSpec
 
 # Columns of a write request, beside those of the table that it writes to.
@@ -88,16 +89,18 @@ def check_requests(
     checked = requests.groupBy(columns(requests.columns)).agg(F.count("*").alias("deliveries"))
     output = columns(checked.columns)
     is_update = F.col(OPERATION) == "update"
+    own_key = [table.key] if table.name in tables else []
+    hot = HotKeys(requests, [*own_key, *([link.column] for link in table.foreign_keys)])
     if table.name in tables:
         known = tables[table.name].select(*columns(table.key), F.lit(True).alias("_known"))
-        checked = lookup(checked, known, table.key, like=requests)
+        checked = lookup(checked, known, table.key, hot=hot)
     else:
         checked = checked.withColumn("_known", F.lit(None))
     links_hold = []
     for number, link in enumerate(table.foreign_keys):
         found = f"_parent_{number}"
         parents = parent_keys(link, tables[link.parent.name], F.lit(True).alias(found))
-        checked = lookup(checked, parents, [link.column], like=requests)
+        checked = lookup(checked, parents, [link.column], hot=hot)
         links_hold.append(F.col(found).isNotNull() | column(link.column).isNull())
     verdict = (
         F.when(~F.col(OPERATION).isin("insert", "update").eqNullSafe(True), "bad_op")

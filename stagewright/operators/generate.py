@@ -11,6 +11,7 @@ from stagewright.files import Spooler, materialize
 from stagewright.functions.seeded import draw_below
 from stagewright.operators.joins import broadcast_if_small, lookup
 from stagewright.operators.numbering import number_rows
+from stagewright.operators.skew import HotKeys
 
 _ROWS_PER_TASK = 500_000
 _MIN_SLOTS = 65_536
@@ -43,7 +44,7 @@ def assign_parents(
 ) -> DataFrame:
     """Set a column to a parent drawn uniformly from `parent_keys`, whatever gaps those have.
 
-    `like` is a cheaper frame with the same `row_key` values, as for `lookup`.
+    `like` is a cheaper frame with the same `row_key` values, in which to look for hot keys.
     """
     numbered, parent_count = number_rows(parent_keys.toDF(name), [name], "_pick", 0, spool)
     if parent_count == 0 and not rows.isEmpty():
@@ -51,7 +52,7 @@ def assign_parents(
     pick = draw_below(max(parent_count, 1), seed, row_key)
     spread = (rows if like is None else like).select(pick.alias("_pick"))
     picked = rows.drop(name).withColumn("_pick", pick)
-    return lookup(picked, numbered, ["_pick"], like=spread).drop("_pick")
+    return lookup(picked, numbered, ["_pick"], hot=HotKeys(spread, [["_pick"]])).drop("_pick")
 
 
 def draw_from(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stagewright.functions.compare import all_of
 from stagewright.functions.literals import column, columns
 from stagewright.operators.key_ranges import KeyRanges
-from stagewright.operators.skew import SALT, salted
+from stagewright.operators.skew import SALT, HotKeys, salted
 from stagewright.spec import VALID_FROM, VALID_TO
 
 
@@ -59,7 +59,7 @@ def lookup(
     entries: DataFrame,
     key: Sequence[str],
     how: str = "left",
-    like: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join rows, whose key may be heavily skewed, to entries that hold each key once.
 
@@ -68,7 +68,7 @@ def lookup(
     """
     if is_small(entries):
         return rows.join(F.broadcast(entries), list(key), how)
-    rows, entries, salted_key = salted(rows, entries, key, like)
+    rows, entries, salted_key = salted(rows, entries, key, hot)
     return rows.join(entries, salted_key, how).drop(SALT)
 
 
@@ -77,7 +77,7 @@ def lookup_as_of(
     versions: DataFrame,
     key: Sequence[str],
     time: str,
-    like: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add to each row the values of the version of its key that was valid at the row's `time`.
 
@@ -97,7 +97,7 @@ def lookup_as_of(
 
     new_values = F.struct(*columns(values)).alias("_new")
     events = versions.select(*columns(key), start.alias(time), new_values)
-    probes, events, salted_key = salted(rows, events, key, like)
+    probes, events, salted_key = salted(rows, events, key, hot)
     is_probe = F.col("_new").isNull()
     so_far = (
         Window.partitionBy(*columns(salted_key))

@@ -19,6 +19,7 @@ from stagewright.operators.constraints import parent_keys
 from stagewright.operators.history import version_history
 from stagewright.operators.joins import lookup, lookup_as_of
 from stagewright.operators.schema import stack, stack_labelled
+from stagewright.operators.skew import HotKeys
 from stagewright.session import in_parallel
 from stagewright.spec import LOADED_AT, LOAD_ID, ForeignKey, TableSpec
 
@@ -44,15 +45,20 @@ def per_link(
     )
 
 
+def _hot_parents(staged: Tables, facts: TableSpec) -> HotKeys:
+    return HotKeys(staged[facts.name], ([link.column] for link in facts.foreign_keys))
+
+
 def star_join(
     staged: Tables, loads: DataFrame, facts: TableSpec, values: Mapping[str, Column]
 ) -> DataFrame:
     """The actual facts with, for each foreign key, a value of the parent's actual row or null."""
     joined = actual_rows(staged[facts.name], loads, facts.key).select(columns(facts.columns))
+    hot = _hot_parents(staged, facts)
     for link in facts.foreign_keys:
         entries = actual_rows(staged[link.parent.name], loads, link.parent.key)
         entries = parent_keys(link, entries, values[link.column])
-        joined = lookup(joined, entries, [link.column], like=staged[facts.name])
+        joined = lookup(joined, entries, [link.column], hot=hot)
     return joined.select(columns(dict.fromkeys([*facts.columns, *joined.columns])))
 
 
@@ -69,10 +75,10 @@ def point_in_time_join(
 
     links = [link.column for link in facts.foreign_keys]
     versions = staged[facts.name].select(columns([*facts.key, LOAD_ID, *links])).distinct()
-    joined = with_load_time(versions, loads)
+    joined, hot = with_load_time(versions, loads), _hot_parents(staged, facts)
     histories = in_parallel(loads.sparkSession, changes_of, facts.foreign_keys)
     for link, changes in zip(links, histories):
-        joined = lookup_as_of(joined, changes, [link], LOADED_AT, like=staged[facts.name])
+        joined = lookup_as_of(joined, changes, [link], LOADED_AT, hot=hot)
     return joined
 
 
@@ -81,7 +87,7 @@ def broken_links(staged: Tables, loads: DataFrame, facts: TableSpec, source: Tab
 
     `in_source` tells whether the source has the parent, so that reloading it would mend the link.
     """
-    joined = actual_rows(staged[facts.name], loads, facts.key)
+    joined, hot = actual_rows(staged[facts.name], loads, facts.key), _hot_parents(staged, facts)
     for link in facts.foreign_keys:
         on_stage = rows_of_loads(staged[link.parent.name], loads)
         sightings = stack(
@@ -89,7 +95,7 @@ def broken_links(staged: Tables, loads: DataFrame, facts: TableSpec, source: Tab
             for rows, is_staged in ((on_stage, True), (source[link.parent.name], False))
         )
         known = sightings.groupBy(link.column).agg(F.max("is_staged").alias(f"_{link.column}"))
-        joined = lookup(joined, known, [link.column], like=staged[facts.name])
+        joined = lookup(joined, known, [link.column], hot=hot)
     links = per_link(facts, lambda link: [column(f"_{link.column}").alias("is_staged")])
     return (
         joined.select(*columns(facts.key), links, LOAD_ID)
@@ -101,12 +107,12 @@ def broken_links(staged: Tables, loads: DataFrame, facts: TableSpec, source: Tab
 
 def late_parents(staged: Tables, loads: DataFrame, facts: TableSpec) -> DataFrame:
     """The parents staged later than a fact version that names them, or never, and the wait."""
-    joined = with_load_time(staged[facts.name], loads)
+    joined, hot = with_load_time(staged[facts.name], loads), _hot_parents(staged, facts)
     for link in facts.foreign_keys:
         entries = with_load_time(staged[link.parent.name], loads)
         arrivals = parent_keys(link, entries, F.col(LOADED_AT))
         first = arrivals.groupBy(link.column).agg(F.min(LOADED_AT).alias(f"_{link.column}"))
-        joined = lookup(joined, first, [link.column], like=staged[facts.name])
+        joined = lookup(joined, first, [link.column], hot=hot)
     links = per_link(facts, lambda link: [column(f"_{link.column}").alias("first_staged")])
     first_staged = F.col("first_staged")
     return (

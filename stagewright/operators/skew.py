@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,34 +21,52 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_key_condition(rows: DataFrame, key: Sequence[str]) -> Column | None:
-    """A condition for the keys that each fill over half a shuffle partition; None if none does.
+class HotKeys:
+    """The values of each of these `keys` that fill over half a shuffle partition.
 
-    There can be no more than two such keys per partition. They are found from a sample and only
-    steer the layout of the work, so a key that is mischecked costs time and never a row.
+    A key can have no more than two such values per partition. They are found from a sample and only
+    steer the layout of the work, so a value that is misjudged costs time and never a row. One scan
+    serves all the keys, and it is made only when one of them is asked for.
     """
-    most, schema = 2 * shuffle_width(rows), rows.schema.toNullable()
-    # The cast gives equal keys equal hashes also in a frame where they have another type.
-    key_hash = F.xxhash64(*(column(part).try_cast(schema[part].dataType) for part in key))
-    sample = rows.select(key_hash.alias("hash")).sample(_SAMPLE_SHARE, seed=0)
-    counts = dict(sample.rollup("hash").count().orderBy(F.desc("count")).take(most + 1))
-    threshold = max(counts.pop(None, 0) / most, _MIN_SAMPLED_ROWS)
-    hot = sorted(value for value, count in counts.items() if count > threshold)
-    return key_hash.isin(hot) if hot else None
+
+    def __init__(self, rows: DataFrame, keys: Iterable[Sequence[str]]):
+        self._rows, self._keys = rows, [tuple(key) for key in keys]
+
+    def condition(self, key: Sequence[str]) -> Column | None:
+        """A condition for the hot values of this key; None if it has none."""
+        number = self._keys.index(tuple(key))
+        hot = sorted(value for position, value in self._hot if position == number)
+        return self._hash(key).isin(hot) if hot else None
+
+    def _hash(self, key: Sequence[str]) -> Column:
+        # The cast gives equal keys equal hashes also in a frame where they have another type.
+        schema = self._rows.schema.toNullable()
+        return F.xxhash64(*(column(part).try_cast(schema[part].dataType) for part in key))
+
+    @cached_property
+    def _hot(self) -> list[tuple[int, int]]:
+        """The position of the key and the hash of the value, for each hot value."""
+        most = 2 * shuffle_width(self._rows) * len(self._keys)
+        hashes = self._rows.select(F.array(*map(self._hash, self._keys)).alias("hashes"))
+        sample = hashes.sample(_SAMPLE_SHARE, seed=0).select(F.posexplode("hashes"))
+        totals = sample.select(F.struct("*").alias("value")).rollup("value").count()
+        counts = dict(totals.orderBy(F.desc("count")).take(most + 1))
+        threshold = max(counts.pop(None, 0) / most, _MIN_SAMPLED_ROWS)
+        return [value for value, count in counts.items() if count > threshold]
 
 
 def salted(
-    rows: DataFrame, other: DataFrame, key: Sequence[str], like: DataFrame | None = None
+    rows: DataFrame, other: DataFrame, key: Sequence[str], hot: HotKeys | None = None
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Spread the hot keys of `rows` over many salts, and copy their rows of `other` to each.
 
-    Returns both frames and the key to bring them together on. Hot keys are looked for in `like`, if
-    given: a frame with about the same spread of keys as `rows` that is cheaper to scan.
+    Returns both frames and the key to bring them together on. `hot` may be that of another frame
+    with about the same spread of keys as `rows` that is cheaper to scan.
 
     The salt comes from the input partition: unlike a hash of the row it separates identical copies,
     and unlike `rand` it is the same when a lost task is run again.
     """
-    is_hot = hot_key_condition(rows if like is None else like, key)
+    is_hot = (hot or HotKeys(rows, [key])).condition(key)
     if is_hot is None:
         return rows, other, list(key)
     ways = shuffle_width(rows)
@@ -61,5 +80,5 @@ def without_hot_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
     A `distinct` would protect the window too, but would shuffle every row a second time.
     """
-    is_hot = hot_key_condition(rows, key)
+    is_hot = HotKeys(rows, [key]).condition(key)
     return rows if is_hot is None else rows.where(~is_hot).union(rows.where(is_hot).distinct())

@@ -44,6 +44,25 @@ def test_a_lookup_spreads_the_hot_key_and_keeps_every_row(spark, hot):
         assert_rows(joins.lookup(rows, entries, ["key"], how), rows.join(entries, "key", how))
 
 
+def test_one_scan_finds_the_hot_values_of_several_keys(spark):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    rows = spark.range(ROW_COUNT).selectExpr(
+        "if(id % 3 = 0, -1, id) AS a", "if(id % 4 = 0, NULL, -id) AS b", "id AS c"
+    )
+    hot = skew.HotKeys(rows.mapInArrow(counted, rows.schema), [["a"], ["b"], ["c"]])
+    assert scanned.value == 0
+    assert rows.where(hot.condition(["a"])).count() == ROW_COUNT // 3
+    assert rows.where(hot.condition(["b"])).count() == ROW_COUNT // 4
+    assert hot.condition(["c"]) is None
+    assert scanned.value == ROW_COUNT
+
+
 def test_a_side_is_broadcast_only_within_the_limit(spark, settings):
     rows, entries = spark.range(10**7).toDF("key"), spark.range(1000).toDF("key").distinct()
     assert "BroadcastHashJoin" in plan_of(joins.lookup(rows, entries, ["key"], "left_anti"))
