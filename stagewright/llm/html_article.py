@@ -32,9 +32,13 @@ _NOTICE = re.compile(
 
 
 class Article:
-    """Where a page's article lies: as the markup says, or else where most unique text is."""
+    """Where a page's article lies: as the markup says, or else where most unique text is.
 
-    def __init__(self, page: Page, repeated: np.ndarray):
+    `common` marks those `repeated` blocks that much of the host has. On a republished page
+    everything repeats, and only these tell the template from the article.
+    """
+
+    def __init__(self, page: Page, repeated: np.ndarray, common: np.ndarray | None = None):
         self._blocks, self._repeated = page.blocks, repeated.tolist()
         self._by_furniture: dict[int, list[int]] = defaultdict(list)
         for number, block in enumerate(page.blocks):
@@ -49,9 +53,17 @@ class Article:
             or _DWARFS * self._length(self._inside) >= self._length(self._unique(self._nearby))
         )
         if not self._is_marked and self._nearby:
-            densest = range(len(self._blocks))[self._densest_part()]
-            self._inside = [number for number in self._nearby if number in densest]
-        self.is_original = 2 * self._length(self._unique(self._inside)) > self._length(self._inside)
+            self._inside = self._densest_part(repeated)
+            if common is not None and not self.is_original:
+                self._inside = self._densest_part(common)
+
+    @property
+    def is_original(self) -> bool:
+        return 2 * self._length(self._unique(self._inside)) > self._length(self._inside)
+
+    def marked_blocks(self) -> list[int]:
+        """The article's blocks if the markup delimits it, and else none."""
+        return self._inside if self._is_marked else []
 
     def text(self, site_wide: np.ndarray, in_template_slot: np.ndarray) -> str:
         kept = [number for number in self._inside if not site_wide[number]]
@@ -101,7 +113,7 @@ class Article:
         outside = self._length(self._unique(self._own_blocks(page)))
         return wrapper if self._length(self._unique(wrapped)) > _DWARFS * outside else page
 
-    def _densest_part(self) -> slice:
+    def _densest_part(self, repeated: np.ndarray) -> list[int]:
         """The section that itself holds most unique text, or most text if the page is a copy."""
         prose = [number for number in self._nearby if not self._blocks[number].is_links]
         weights: Counter[Section] = Counter()
@@ -111,9 +123,10 @@ class Article:
             # An element around a single block is a paragraph by another name.
             while section.parent and section.stop == section.first + 1:
                 section = section.parent
-            weights[section] += len(block.text) * (_COPY_WEIGHT if self._repeated[number] else 1)
+            weights[section] += len(block.text) * (_COPY_WEIGHT if repeated[number] else 1)
         [(section, _)] = weights.most_common(1)
-        return slice(section.first, section.stop)
+        densest = range(len(self._blocks))[section.first : section.stop]
+        return [number for number in self._nearby if number in densest]
 
     def _with_unique_runs(self, inside: list[int], in_template_slot: np.ndarray) -> list[int]:
         """Settle an article that no markup delimits.

@@ -6,18 +6,22 @@ in the markup. The host's template is then settled in three ballots, each buildi
 1. `nominate`. A suffix array of the slice's streams names the substrings that are common in it. One
    that a hundredth of the host's pages have must be common in enough slices to be carried, so none
    is missed (Savasere, Omiecinski and Navathe, 1995).
-2. `confirm`. Every slice counts these candidates, which leaves exactly the host's repeats.
-3. `survey`. The repeats show where each article lies. That tells which of them are within most
-   articles, and which slots of the template are for boilerplate.
-
-Votes are sums over pages, so the outcome is the same however a host is sliced. Whatever is carried
-is on a fixed share of the pages, so its size follows that of a page and not that of the host.
+2. `confirm`. Every slice counts these candidates, which leaves exactly the host's repeats. It also
+   counts all its passages: the long runs and whole blocks outside of marked articles. Two pages
+   carry a passage on a host of any size, which finds the boilerplate of its small sections.
+3. `survey`. Repeats and passages show where each article lies. That tells which repeats are within
+   most articles, and which slots of the template are for boilerplate.
+
+Votes are sums over pages, so the outcome is the same however a host is sliced. A slice is told what
+is on a fixed share of the pages, and which of its own passages and slots are carried. Neither grows
+with the host.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from hashlib import blake2b
 from typing import NamedTuple
 
@@ -30,8 +34,11 @@ from stagewright.llm.html_blocks import BlockReader, Page
 from stagewright.llm.suffix_array import SuffixArray
 from stagewright.llm.words import Words, window_hashes
 
-# Beside an article, text is boilerplate once two pages, and one page in a hundred, have it.
+# Beside an article, text is boilerplate once two pages have it. A few words within a block recur by
+# chance on a large host, so these must also be on one page in a hundred.
 _REPEATED_PAGES, _REPEATED_ONE_IN = 2, 100
+# A run of this many tokens within a block is a passage, and so is a whole block of fewer.
+_PASSAGE_TOKENS = 8
 # A slice names the substrings that more than one in this many of its pages have.
 _NOMINATED_ONE_IN = 2 * _REPEATED_ONE_IN
 # Within an article, a repeat must also be in this many original articles, and this part of them.
@@ -49,6 +56,7 @@ class Host:
     n_pages: int
     candidates: Sequence[int] = ()
     repeats: Sequence[int] = ()
+    passages: Sequence[int] = ()
     site_wide: Sequence[int] = ()
     slots: Sequence[int] = ()
 
@@ -70,12 +78,14 @@ class ParsedPages(NamedTuple):
     """The different pages among `htmls`, with fingerprints of their `sources` and `contents`.
 
     Pages that differ only in furniture or scripts have the same content: they are one page served
-    twice, and the one with the least source stands for all.
+    twice, and the one with the least source stands for all. `marked` lists the blocks that each
+    page's markup names as its article.
     """
 
     page_of_row: list[int]
     sources: list[int]
     contents: list[int]
+    marked: list[list[int]]
     pages: list[Page]
 
     @classmethod
@@ -84,12 +94,38 @@ class ParsedPages(NamedTuple):
         pages = list(map(BlockReader().read, numbers))
         texts = ("\n".join(b.text for b in page.blocks if not b.furniture) for page in pages)
         sources, contents = list(map(_fingerprint, numbers)), list(map(_fingerprint, texts))
-        return cls([numbers[html] for html in htmls], sources, contents, pages)
+        marked = [Article(page, np.zeros(len(page.blocks), bool)).marked_blocks() for page in pages]
+        return cls([numbers[html] for html in htmls], sources, contents, marked, pages)
 
     def least_sources(self) -> list[int]:
         return list(dict(sorted(zip(self.contents, self.sources), reverse=True)).values())
 
 
+class _Passages:
+    """Every run of `width` tokens within some blocks, with its key and its start among `tokens`.
+
+    A shorter block is padded to one run, so that only an equal block matches it.
+    """
+
+    def __init__(
+        self, tokens: np.ndarray, firsts: np.ndarray, lengths: np.ndarray, width: int, salt: int
+    ):
+        bounds = offsets_of(np.maximum(lengths, width))
+        n_runs = np.diff(bounds) - width + 1
+        self._width, self._size = width, bounds[-1]
+        self._positions = ranges(firsts, lengths)
+        self._padded_positions = ranges(bounds[:-1], lengths)
+        self.starts, self._padded_starts = ranges(firsts, n_runs), ranges(bounds[:-1], n_runs)
+        padded = np.zeros(self._size, np.uint64)
+        padded[self._padded_positions] = tokens[self._positions]
+        self.keys = window_hashes(padded, width)[self._padded_starts].view(np.int64) ^ salt
+
+    def tokens_of(self, keys: np.ndarray) -> np.ndarray:
+        """The positions of all tokens in the passages with these keys."""
+        marks = covered(self._padded_starts[np.isin(self.keys, keys)], self._width, self._size)
+        return self._positions[marks[self._padded_positions]]
+
+
 class HostSlice:
     """Parsed pages as token streams. Only those whose source is `counted` have a vote.
 
@@ -98,7 +134,7 @@ class HostSlice:
     """
 
     def __init__(self, parsed: ParsedPages, counted: Sequence[int], depth: int, salt: int = 0):
-        self._parsed, self._depth = parsed, depth
+        self._parsed, self._depth, self._salt = parsed, depth, salt
         self._counted = np.isin(parsed.sources, _keys(counted))
         blocks = [block for page in parsed.pages for block in page.blocks]
         self._n_blocks = np.array([len(page.blocks) for page in parsed.pages], np.int64)
@@ -122,35 +158,51 @@ class HostSlice:
     def confirm(self, host: Host) -> dict[str, Votes]:
         keys = _keys(host.candidates)
         pages = self._count_pages(keys, self._starts_of(keys), self._counted)
-        return {"repeats": Votes(keys[pages > 0], pages[pages > 0], _quorum(host))}
+        passages = Groups(self._passages.keys)
+        with_passage = self._pages_with(passages, self._page_at(self._passages.starts))
+        return {
+            "repeats": Votes(keys[pages > 0], pages[pages > 0], _quorum(host)),
+            "passages": Votes(passages.keys, with_passage, _REPEATED_PAGES),
+        }
 
     def survey(self, host: Host) -> dict[str, Votes]:
         repeats = _keys(host.repeats)
         starts = self._starts_of(repeats)
-        repeated = self._words_covered(starts)
-        is_original = np.array([article.is_original for article in self._articles(repeated)], bool)
+        repeated = self._words_covered(starts, host.passages)
+        articles = self._articles(repeated, self._words_covered(starts))
+        is_original = np.array([article.is_original for article in articles], bool)
         is_original &= self._counted
         in_originals = self._count_pages(repeats, starts, is_original)
         lead = 100 * in_originals - _SITE_WIDE_PERCENT * is_original.sum()
 
-        page = owners(self._n_blocks)
-        voting = np.flatnonzero(self._counted[page])
-        slots = Groups(self._slots[voting])
-        with_slot = _count_distinct(slots.index, page[voting], len(slots.keys))
-        margin = slots.reduce(np.add, (100 * repeated - _SLOT_PERCENT * self._n_words)[voting])
+        page, slots = owners(self._n_blocks), Groups(self._slots)
+        surplus = 100 * repeated - _SLOT_PERCENT * self._n_words
+        margin = slots.reduce(np.add, surplus * self._counted[page])
         return {
             "site_wide": Votes(repeats, in_originals, _SITE_WIDE_PAGES, lead),
-            "slots": Votes(slots.keys, with_slot, _quorum(host, least=1), margin),
+            "slots": Votes(slots.keys, self._pages_with(slots, page), 1, margin),
         }
 
     def texts(self, host: Host) -> list[str]:
         """The main text of each row, once all ballots are done."""
-        articles = self._articles(self._words_covered(self._starts_of(_keys(host.repeats))))
+        starts = self._starts_of(_keys(host.repeats))
+        repeated = self._words_covered(starts, host.passages)
+        articles = self._articles(repeated, self._words_covered(starts))
         site_wide = self._words_covered(self._starts_of(_keys(host.site_wide)))
         in_template_slot = self._by_page(np.isin(self._slots, _keys(host.slots)))
         texts = list(map(Article.text, articles, self._blocks_covered(site_wide), in_template_slot))
         return [texts[number] for number in self._parsed.page_of_row]
 
+    @cached_property
+    def _passages(self) -> _Passages:
+        # With its own two tokens and one of either neighbour, a block must be as long as a repeat.
+        taken = self._n_words + 4 >= self._depth
+        for own, marked in zip(self._by_page(taken), self._parsed.marked):
+            own[marked] = False
+        firsts, lengths = self._block_bounds[:-1][taken], self._n_words[taken] + 2
+        width = max(self._depth, _PASSAGE_TOKENS)
+        return _Passages(self._tokens, firsts, lengths, width, self._salt)
+
     def _starts_of(self, keys: np.ndarray) -> np.ndarray:
         """Where the substrings with these fingerprints occur, within a page."""
         # Most substrings are unique, and a look at their last bits spares them the search.
@@ -169,17 +221,25 @@ class HostSlice:
         page, key = self._page_at(starts), np.searchsorted(keys, self._fingerprints[starts])
         return _count_distinct(key[among[page]], page[among[page]], len(keys))
 
-    def _words_covered(self, starts: np.ndarray) -> np.ndarray:
-        """For each block, its number of words in the substrings at `starts`."""
+    def _pages_with(self, found: Groups, page: np.ndarray) -> np.ndarray:
+        """For each key, its number of counted pages; 0 for one that only other pages have."""
+        voting = self._counted[page]
+        return _count_distinct(found.index[voting], page[voting], len(found.keys))
+
+    def _words_covered(self, starts: np.ndarray, passages: Sequence[int] = ()) -> np.ndarray:
+        """For each block, its number of words in the substrings at `starts` or in `passages`."""
         marks = covered(starts, self._depth, len(self._tokens))
+        if len(passages):
+            marks[self._passages.tokens_of(_keys(passages))] = True
         marks[self._block_bounds[:-1]] = marks[self._block_bounds[1:] - 1] = False
         return sums(marks, self._block_bounds)
 
     def _blocks_covered(self, words_covered: np.ndarray) -> list[np.ndarray]:
         return self._by_page(100 * words_covered >= _COVERED_PERCENT * self._n_words)
 
-    def _articles(self, words_repeated: np.ndarray) -> list[Article]:
-        return list(map(Article, self._parsed.pages, self._blocks_covered(words_repeated)))
+    def _articles(self, words_repeated: np.ndarray, words_common: np.ndarray) -> list[Article]:
+        repeated, common = self._blocks_covered(words_repeated), self._blocks_covered(words_common)
+        return list(map(Article, self._parsed.pages, repeated, common))
 
     def _by_page(self, per_block: np.ndarray) -> list[np.ndarray]:
         return np.split(per_block, offsets_of(self._n_blocks)[1:-1])
@@ -188,17 +248,19 @@ class HostSlice:
 # Each ballot in its turn, with the fields of `Host` that it settles.
 BALLOTS = {
     HostSlice.nominate: ("candidates",),
-    HostSlice.confirm: ("repeats",),
+    HostSlice.confirm: ("repeats", "passages"),
     HostSlice.survey: ("site_wide", "slots"),
 }
+# The fields that grow with the host. Of these, a slice needs only the keys that it voted on.
+SLICE_FIELDS = ("passages", "slots")
 
 
 def _fingerprint(text: str) -> int:
     return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), "little", signed=True)
 
 
-def _quorum(host: Host, least: int = _REPEATED_PAGES) -> int:
-    return max(least, -(-host.n_pages // _REPEATED_ONE_IN))
+def _quorum(host: Host) -> int:
+    return max(_REPEATED_PAGES, -(-host.n_pages // _REPEATED_ONE_IN))
 
 
 def _keys(fingerprints: Sequence[int]) -> np.ndarray:

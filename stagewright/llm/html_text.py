@@ -17,13 +17,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stagewright.functions.literals import column as named
-from stagewright.llm.frames import BATCH_BYTES, stored, stored_in_buckets
+from stagewright.llm.frames import BATCH_BYTES, Steps, stored, stored_in_buckets
 from stagewright.llm.html_blocks import Page
-from stagewright.llm.html_hosts import BALLOTS, Host, HostSlice, ParsedPages
+from stagewright.llm.html_hosts import BALLOTS, SLICE_FIELDS, Host, HostSlice, ParsedPages
 from stagewright.operators.joins import lookup
 from stagewright.operators.skew import shuffle_width
 
@@ -34,10 +34,10 @@ _TURNS = 2
 
 _SLICE = ["host", "slice"]
 _SLICES = "host long, slice long, contents array<long>, sources array<long>, pages binary"
-_VOTES = "host long, field string, key long, pages long, needed long, margin long"
+_VOTES = "host long, slice long, field string, key long, pages long, needed long, margin long"
 _TEXTS = "page_id long, url string, text string"
 
-# Takes a slice's `host`, `page_id` and `url`, its pages, and what is known of its host.
+# Takes a slice's `host`, `slice`, `page_id` and `url`, its pages, and what is known of its host.
 _Work = Callable[[pa.Table, HostSlice, Host], pa.Table]
 
 
@@ -59,6 +59,10 @@ def extract_main_text(
     one host. A task holds about `slice_bytes` of HTML at a time, which has no bearing on the
     result. `pages` is scanned several times, so store it first if it is costly to compute.
 
+    Beside an article, a whole block or a run of eight tokens (`min_repeat_tokens`, if that is more)
+    is a repeat once two pages have it, however large the host. Shorter runs within a block recur by
+    chance, so they must also be on a hundredth of its pages.
+
     A null html, like a page of nothing but boilerplate, gives an empty text. Rows with the same
     content count as one page. Ids are only passed on, so they may be null or repeat. Other columns
     are ignored.
@@ -121,23 +125,29 @@ class _LargeHosts:
     def texts(self) -> DataFrame:
         n_pages = F.sum(F.array_size("counted")).alias("n_pages")
         hosts = stored(self._counted.groupBy("host").agg(n_pages))
+        slices = self._counted
+        # A slice votes once on a key, so even the commonest has no more rows than there are slices.
+        same_key = Window.partitionBy("host", "field", "key")
+        totals = {name: F.sum(name).over(same_key) for name in ("pages", "margin")}
         for ballot, fields in BALLOTS.items():
-            keys = [F.collect_list(F.when(F.col("field") == name, F.col("key"))) for name in fields]
-            carried = (
-                self._visit(hosts, partial(_vote, ballot), _VOTES)
-                .groupBy("host", "field", "key", "needed")
-                .agg(F.sum("pages").alias("pages"), F.sum("margin").alias("margin"))
-                .where("pages >= needed AND margin >= 0")
-                .groupBy("host")
-                .agg(*keys)
-                .toDF("host", *fields)
-            )
-            hosts = stored(hosts.drop("candidates").join(carried, "host", "left"))
-        return self._visit(hosts, _extract, _TEXTS)
-
-    def _visit(self, hosts: DataFrame, work: _Work, schema: str) -> DataFrame:
+            with Steps() as step:
+                carried = step(
+                    self._visit(hosts, slices, partial(_vote, ballot), _VOTES)
+                    .withColumns(totals)
+                    .where("pages >= needed AND margin >= 0")
+                    .select(*_SLICE, "field", "key")
+                )
+                for field in fields:
+                    if field in SLICE_FIELDS:
+                        slices = _with_keys(slices, _SLICE, carried, field)
+                    else:
+                        hosts = _with_keys(hosts.drop("candidates"), ["host"], carried, field)
+        return self._visit(hosts, slices, _extract, _TEXTS)
+
+    def _visit(self, hosts: DataFrame, slices: DataFrame, work: _Work, schema: str) -> DataFrame:
         """Apply `work` to every slice. The slices stay in their buckets, and the rest is sent."""
-        rows = self._slices.join(lookup(self._counted, hosts, ["host"]), _SLICE)
+        # Slices have many keys in common, so their stored size is no measure for a broadcast.
+        rows = self._slices.join(lookup(slices, hosts, ["host"]).hint("merge"), _SLICE)
         depth = self._depth
 
         def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,12 +161,18 @@ class _LargeHosts:
         return rows.drop(*_SLICE, "contents", "sources").mapInArrow(visit, schema)
 
 
+def _with_keys(rows: DataFrame, by: list[str], carried: DataFrame, field: str) -> DataFrame:
+    """Store hosts or slices with the keys of `field` that they voted on and that were carried."""
+    own = carried.where(F.col("field") == field).groupBy(by)
+    return stored(rows.join(own.agg(F.collect_set("key").alias(field)), by, "left"))
+
+
 def _parse(rows: pa.Table) -> pa.Table:
     """A slice as one row. It is compressed here, so that it stays small in shuffles too."""
     parsed, packed = ParsedPages.of(rows["html"].to_pylist()), pa.BufferOutputStream()
     flat = parsed._replace(pages=[page.flat() for page in parsed.pages])
     with pa.CompressedOutputStream(packed, "zstd") as stream:
-        stream.write(pickle.dumps((rows.select(["host", "page_id", "url"]), *flat)))
+        stream.write(pickle.dumps((rows.select([*_SLICE, "page_id", "url"]), *flat)))
     return pa.table(
         {name: rows[name][:1] for name in _SLICE}
         | {"contents": [parsed.contents], "sources": [parsed.sources]}
@@ -174,7 +190,8 @@ def _vote(ballot: Callable, rows: pa.Table, pages: HostSlice, host: Host) -> pa.
     tables = []
     for field, votes in ballot(pages, host).items():
         size = len(votes.key)
-        labels = {"host": pa.repeat(rows["host"][0], size), "field": pa.repeat(field, size)}
+        labels = {name: pa.repeat(rows[name][0], size) for name in _SLICE}
+        labels["field"] = pa.repeat(field, size)
         amounts = {name: np.full(size, value, np.int64) for name, value in votes._asdict().items()}
         tables.append(pa.table(labels | amounts))
     return pa.concat_tables(tables)

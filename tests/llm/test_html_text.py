@@ -145,14 +145,25 @@ def test_a_large_host_is_sliced_and_hosts_do_not_mix(spark, frame, no_broadcast)
 
 
 def host_with_rare_repeats() -> tuple[list[str], list[str]]:
-    """600 made-up pages and copies of them, with their texts. Six pages make a repeat."""
+    """600 made-up pages and copies of them, with their texts.
+
+    Two pages make a repeat of a whole line, and six of a few words within one.
+    """
     lines = {n: prose(7001, 9) for n in range(6)} | {n: prose(7002, 9) for n in range(6, 11)}
     pages = [f"<div>{paragraphs(story(n))}</div><p>{lines.get(n, '')}</p>" for n in range(600)]
     pages[6:11] = [f"<div>{paragraphs(story(n))}</div><h6>{lines[n]}</h6>" for n in range(6, 11)]
-    texts = [f"{story(n)}\n{lines[n]}" if 6 <= n < 11 else story(n) for n in range(600)]
-    # Served again, as it is or with another menu, a page brings its line no nearer to six.
-    pages += [pages[6]] * 200 + [f"<nav>{prose(n, 3)}</nav>{pages[7]}" for n in range(100)]
-    return pages, texts + [texts[6]] * 200 + [texts[7]] * 100
+    texts = [story(n) for n in range(600)]
+    for seed, numbers in enumerate([range(11, 17), range(17, 22), range(22, 23)]):
+        for n in numbers:
+            line = f"{prose(7010 + seed, 4)} {n} {prose(7020 + seed, 4)}"
+            pages[n] += f"<div class={'xyz'[seed]}>{line}</div>"
+            texts[n] += f"\n{line}" if len(numbers) < 6 else ""
+    # Served again, as it is or with another menu, a page brings its line no nearer to two or six.
+    for same, with_menu in [(6, 7), (17, 18), (22, 22)]:
+        pages += [pages[same]] * 200
+        pages += [f"<nav>{prose(n, 3)}</nav>{pages[with_menu]}" for n in range(100)]
+        texts += [texts[same]] * 200 + [texts[with_menu]] * 100
+    return pages, texts
 
 
 @pytest.mark.parametrize("slice_bytes", [5_000, 400_000, 10_000_000])
@@ -163,6 +174,27 @@ def test_repeats_are_counted_over_the_whole_host_however_it_is_sliced(frame, sli
     assert_rows(found.select("page_id", "text"), enumerate(texts))
 
 
+@pytest.mark.parametrize("slice_bytes", [30_000, 10_000_000])
+def test_the_boilerplate_of_a_small_section_of_a_large_host_goes(frame, slice_bytes):
+    dated = [f"<div class=f>{prose(8001, 12)} {n} {prose(8002, 12)}</div>" for n in range(2)]
+    menus = ["<div class=m><div>Start</div><div>Our team</div></div>"] * 2
+    adverts = [f"<div class=e>{prose(8003 + n, 8)}</div>" for n in (0, 0, 1)]
+    longer_than_the_article = [f"<div class=t>{prose(8005, 150)}</div>"] * 2
+    beside = dict(enumerate([*dated, *menus, *adverts, *longer_than_the_article]))
+    texts = [story(n) for n in range(597)] + [edited(story(50), 1, 1)]
+    texts += [f"{story(n)}\n{prose(8006, 30)}" for n in (598, 599)]
+    pages = [f"<div>{paragraphs(text)}</div>{beside.get(n, '')}" for n, text in enumerate(texts)]
+    rows = frame([(n, "//big.example", page) for n, page in enumerate(pages)], PAGES)
+    found = extract_main_text(rows, slice_bytes=slice_bytes)
+    assert_rows(found.select("page_id", "text"), enumerate(texts))
+
+
+def test_a_short_article_republished_on_a_large_host_is_told_from_a_longer_footer():
+    texts = [story(n) for n in range(300)] + [f"{story(0)} again"]
+    footer = f"<div class=f>{prose(8007, 100)}</div>"
+    assert main_texts([f"<div>{paragraphs(text)}</div>{footer}" for text in texts]) == texts
+
+
 def test_slices_of_single_pages_find_notices_and_slots_and_bear_any_depth(frame):
     notice = "<p>Support our work by becoming a member.</p>"
     adverts = [f"<div class=e>{prose(500 + n, 8)}</div>" for n in (0, 0, 1)]
