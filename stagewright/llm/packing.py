@@ -32,6 +32,7 @@ from stagewright.llm.arrays import (
 from stagewright.llm.bpe import Vocabulary
 from stagewright.llm.frames import bounded_batches, map_column, stored
 from stagewright.llm.round_robin import DeficitRoundRobin
+from stagewright.operators.joins import lookup
 
 BUCKET_TOKENS = 1 << 20
 
@@ -63,8 +64,9 @@ def pack_documents(
     above 1, pieces are that much longer and the shares hold over that many windows.
 
     A window cannot hold a share of each of a million sources. So those with a weight and the
-    `own_queues` largest others have a queue each; the rest are shuffled into one, and it is their
-    joint share that every window holds.
+    `own_queues` largest others have a queue each; the rest share one, and every window holds their
+    joint share. There they take turns by whole documents, in proportion to their sizes: at any
+    point, each is within one of its documents of the same fraction of its tokens.
 
     Returns a row per piece: `doc_id`, `source`, `doc_tokens` (with the end token), `start` in the
     document, `length`, `sequence_id`, `offset` there, and `ids` as little-endian 32-bit integers.
@@ -162,19 +164,43 @@ def _queues(
 def _line_up(tokens: DataFrame, sizes: list[int]) -> DataFrame:
     """Add `before`, the tokens ahead of each document in its queue. Rows come queue by queue."""
     n_buckets = F.lit([size // BUCKET_TOKENS + 1 for size in sizes])[F.col("queue")]
-    dealt = tokens.withColumn("bucket", F.pmod("draw", n_buckets))
-
-    def earlier(amount: str, order: WindowSpec) -> Column:
-        running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    dealt = tokens.withColumns({"due": F.lit(0.0), "bucket": F.pmod("draw", n_buckets)})
+    if sizes[-1]:
+        is_pooled = F.col("queue") == len(sizes) - 1
+        pooled = _with_due(tokens.where(is_pooled))
+        pooled = pooled.withColumn("bucket", F.floor(F.col("due") * n_buckets))
+        dealt = dealt.where(~is_pooled).unionByName(pooled)
+    lined_up = _with_before(dealt, "queue", ["due", "draw", "doc_id"])
+    return lined_up.select("doc_id", "source", "doc_tokens", "ids", "queue", "before")
+
+
+def _with_due(tokens: DataFrame) -> DataFrame:
+    """Add `due`: the fraction of its source's tokens at which each document has its turn."""
+    # A null source would match nothing in a join, so it gets a name that no other has.
+    name = F.coalesce(F.concat(F.lit(":"), "source"), F.lit(""))
+    rows = tokens.withColumn("name", name)
+    totals = stored(rows.groupBy("name").agg(F.sum("doc_tokens").alias("total")))
+    bucket = F.pmod("draw", F.expr(f"total DIV {BUCKET_TOKENS} + 1"))
+    dealt = lookup(rows, totals, ["name"]).withColumn("bucket", bucket)
+    # A seeded point within each document keeps the sources with just one from all coming at once.
+    point = F.pmod(F.xxhash64("draw"), F.lit(1 << 32)) / (1 << 32)
+    due = (F.col("before") + point * F.col("doc_tokens")) / F.col("total")
+    lined_up = _with_before(dealt, "name", ["draw", "doc_id"])
+    return stored(lined_up.select(*tokens.columns, due.alias("due")))
+
+
+def _with_before(dealt: DataFrame, line: str, order: list[str]) -> DataFrame:
+    """Add `before`, the tokens ahead in the same `line`: by `bucket`, and within one by `order`."""
+
+    def earlier(amount: str, ordered: WindowSpec) -> Column:
+        running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return F.sum(amount).over(running) - F.col(amount)
 
-    buckets = dealt.groupBy("queue", "bucket").agg(F.sum("doc_tokens").alias("tokens"))
-    base = earlier("tokens", Window.partitionBy("queue").orderBy("bucket"))
-    bases = stored(buckets.select("queue", "bucket", base.alias("base")))
-    within = earlier("doc_tokens", Window.partitionBy("queue", "bucket").orderBy("draw", "doc_id"))
-    return dealt.join(bases, ["queue", "bucket"]).select(
-        "doc_id", "source", "doc_tokens", "ids", "queue", (F.col("base") + within).alias("before")
-    )
+    buckets = dealt.groupBy(line, "bucket").agg(F.sum("doc_tokens").alias("tokens"))
+    base = earlier("tokens", Window.partitionBy(line).orderBy("bucket"))
+    bases = stored(buckets.select(line, "bucket", base.alias("base")))
+    within = earlier("doc_tokens", Window.partitionBy(line, "bucket").orderBy(*order))
+    return dealt.join(bases, [line, "bucket"]).withColumn("before", F.col("base") + within)
 
 
 def _cut(

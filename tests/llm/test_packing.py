@@ -94,6 +94,19 @@ def test_windows_hold_the_target_shares_until_a_source_runs_out(frame, vocabular
         assert np.abs(surplus).max() <= 3 and np.abs(surplus.cumsum()).max() <= 3
 
 
+def test_sources_that_share_a_queue_are_each_served_in_proportion(frame, vocabulary, monkeypatch):
+    monkeypatch.setattr(packing, "BUCKET_TOKENS", 500)
+    pooled = {"news": 600, None: 300, "": 100}
+    sources = list(Counter({"web": 700, **pooled}).elements())
+    documents = frame([(n, "a b", source) for n, source in enumerate(sources)], SOURCED)
+    pieces = pack_documents(documents, vocabulary, window=64, own_queues=1).collect()
+    assert_gapless(pieces, 64)
+    served = {source: tokens_by_window(pieces, source).cumsum() for source in pooled}
+    for source, n_documents in pooled.items():
+        owed = sum(served.values()) * n_documents / sum(pooled.values())
+        assert np.abs(served[source] - owed).max() <= 2 * pieces[0].doc_tokens
+
+
 @pytest.mark.parametrize("n_documents, last_window", [(11, [9, 9, 9, *[5] * 5]), (12, [9] * 4)])
 def test_a_power_of_two_needs_no_padding(frame, vocabulary, n_documents, last_window):
     documents = frame([(n, "", "web") for n in range(n_documents)], SOURCED)
