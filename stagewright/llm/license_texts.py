@@ -1,12 +1,14 @@
-"""The bundled catalogue of known licences: short licence texts, and one-line notices.
+"""The bundled catalogue of known licences: licence texts, headers and one-line notices.
 
-The wordings are the public ones of the SPDX licence list, without their copyright lines. For more,
-such as the long licences in full, give `scan_licenses` a frame from `read_catalogue`.
+The wordings here are the public ones of the SPDX licence list, without their copyright lines. The
+long licences lie in `full_licenses`, verbatim as Debian ships them. For more, give `scan_licenses`
+a frame from `read_catalogue`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from importlib.resources import files
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
 software and associated documentation files (the "Software"), to deal in the Software without
@@ -147,12 +149,23 @@ def known_texts() -> Iterator[tuple[str, str, str]]:
     for license_id, (category, version, names) in LICENSES.items():
         body, titles = TEXTS.get(license_id, ("", ()))
         texts = [f"{title}\n{body}" for title in ("", *titles) if body]
+        texts += _full_texts(license_id)
         texts += [f"Licensed under {name}" for name in _spellings(license_id, version, names)]
         suffixes = ("", "-only", "-or-later") if "GPL" in license_id else ("",)
         texts += [f"SPDX-License-Identifier: {license_id}{suffix}" for suffix in suffixes]
         yield from ((license_id, category, text) for text in texts)
 
 
+def _full_texts(license_id: str) -> list[str]:
+    """A long licence, and its terms alone: copies often leave out the advice on how to apply it."""
+    file = files(__package__).joinpath("full_licenses", f"{license_id}.txt")
+    if not file.is_file():
+        return []
+    text = file.read_text(encoding="utf-8")
+    terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+    return [text, terms + end, terms] if end else [text]
+
+
 def _spellings(license_id: str, version: str, names: tuple[str, ...]) -> Iterator[str]:
     numbers = dict.fromkeys([version, version.removesuffix(".0")])
     editions = [f"{word} {n}" for n in numbers if n for word in ("", "v", "version")] or [""]

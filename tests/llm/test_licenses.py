@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import textwrap
+from importlib.resources import files
 
 from stagewright.llm import jobs
 from stagewright.llm.license_texts import RIGHTS_RESERVED, TEXTS, known_texts
@@ -37,6 +38,20 @@ def test_layout_spelling_and_copyright_lines_do_not_matter(frame, no_broadcast):
     assert scan(frame, list(variants)) == expected
 
 
+def test_long_licences_are_recognised_in_full_by_default(frame):
+    categories = {"Apache-2.0": "permissive", "CC0-1.0": "public_domain"}
+    categories |= dict.fromkeys(["GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0"], "copyleft")
+    expected = {}
+    for name, category in categories.items():
+        text = files("stagewright.llm").joinpath("full_licenses", f"{name}.txt").read_text("utf-8")
+        terms = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        for copy in (text, terms, textwrap.indent(text.upper(), "# ").replace("\n", "\r\n")):
+            expected[copy] = ([name], category, True)
+        # The changed terms are made up for the test.
+        expected[text.replace(" not ", " ")] = ([], None, False)
+    assert scan(frame, list(expected)) == list(expected.values())
+
+
 def test_changed_terms_and_mere_mentions_are_not_recognised(frame):
     texts = [
         MIT.replace("free of charge", "for a fee"),
