@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stagewright.functions.compare import any_null, comparable_columns, same_fields
@@ -12,17 +12,24 @@ from stagewright.functions.literals import column, columns
 from stagewright.operators.actuals import latest_per_key
 from stagewright.operators.joins import (
     broadcast_if_small,
+    input_bytes,
     is_small,
     lookup,
     narrowed_to,
     side_by_side,
 )
 from stagewright.operators.schema import stack
+from stagewright.operators.skew import SALT, salted, shuffle_width
 from stagewright.spec import LOAD_ID, TableSpec
 
 LAST_CHANGE = "last_change"
 DELETED = "deleted"
 
+# Stored bytes that one task sorts. In memory the rows take several times as much.
+RANGE_BYTES = 32 * 2**20
+# What Spark reports as the size of an input that it cannot measure.
+_UNKNOWN_BYTES = 2**63 - 1
+
 
 def batch_winners(batch: DataFrame, table: TableSpec, tie_break: Sequence[str] = ()) -> DataFrame:
     """One row per key: the greatest cursor wins, then `tie_break`, then the greatest content.
@@ -37,13 +44,23 @@ def batch_winners(batch: DataFrame, table: TableSpec, tie_break: Sequence[str] =
 
 
 def upsert(
-    target: DataFrame, winners: DataFrame, key: Sequence[str], unique: bool = False
+    target: DataFrame,
+    winners: DataFrame,
+    key: Sequence[str],
+    unique: bool = False,
+    in_ranges: bool = False,
 ) -> DataFrame:
     """Each winner replaces all target rows of its key, nulls included, or is added.
 
     Only the winners' keys meet the target, so a small batch passes it through without a shuffle.
     `unique` says that the target holds each key once, which saves looking for hot ones.
+
+    `in_ranges` gives the result as sorted ranges of the key instead. The shuffle into those also
+    brings each winner to the rows that it replaces, so a large batch needs no other. Those rows
+    count towards the size of their range, so one that loses many of them ends up smaller.
     """
+    if in_ranges:
+        return _upsert_in_ranges(target, winners, key)
     keys = winners.select(columns(key))
     if unique:
         kept = target.join(broadcast_if_small(keys), list(key), "left_anti")
@@ -52,6 +69,26 @@ def upsert(
     return stack([kept.select(columns(target.columns)), winners])
 
 
+def _upsert_in_ranges(target: DataFrame, winners: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A hot key is `salted` over several ranges. Its winner goes to each, and stays in one."""
+    sizes = [size for size in map(input_bytes, (target, winners)) if size < _UNKNOWN_BYTES]
+    needed = sum(sizes) // RANGE_BYTES
+    count = [needed] if needed > shuffle_width(target) else []
+
+    target, winners, salted_key = salted(target, winners, key)
+    parts, wins = columns(salted_key), F.col("_wins")
+    is_first_copy = F.col(SALT) == 0 if SALT in salted_key else F.lit(True)
+    is_unmatched = F.max(wins).over(Window.partitionBy(*parts)).isNull() | any_null(key)
+    return (
+        stack([target, winners.withColumn("_wins", F.lit(True))])
+        .repartitionByRange(*count, *parts)
+        .withColumn("_stays", F.when(wins, is_first_copy).otherwise(is_unmatched))
+        .where("_stays")
+        .sortWithinPartitions(*columns(key))
+        .drop("_wins", "_stays", *salted_key[len(key) :])
+    )
+
+
 def label_changes(winners: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add `last_change`: 'updated' if the target holds the winner's key, else 'inserted'."""
     held = narrowed_to(target.select(columns(key)), winners, key).distinct()
@@ -93,10 +130,15 @@ def update_by_key(target: DataFrame, changes: DataFrame, key: Sequence[str]) ->
 
 
 def replace_where(
-    target: DataFrame, batch: DataFrame, key: Sequence[str], within: Column, unique: bool = False
+    target: DataFrame,
+    batch: DataFrame,
+    key: Sequence[str],
+    within: Column,
+    unique: bool = False,
+    in_ranges: bool = False,
 ) -> DataFrame:
     """Put the batch in place of the target rows that are `within` a range or have its keys."""
-    return upsert(target.where(~within.eqNullSafe(True)), batch, key, unique)
+    return upsert(target.where(~within.eqNullSafe(True)), batch, key, unique, in_ranges)
 
 
 def synchronize(

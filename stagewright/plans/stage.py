@@ -284,6 +284,8 @@ class Load:
             if self._collapse or not self.stage.has(table):
                 draft = store.draft(name, change(target, unique=True), counter, layout)
             else:
+                if store.merges_in_ranges(name, batch):
+                    change, layout = partial(change, in_ranges=True), Layout()
                 draft = store.draft_change(name, touched, change, counter, layout)
             self._drafts.append(draft)
         return counter.count

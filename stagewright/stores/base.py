@@ -104,6 +104,10 @@ class Store(Source):
     def draft_upsert(self, name: str, winners: DataFrame, key: Sequence[str]) -> Draft:
         """Write what it takes for `winners` to replace the stored rows of their keys."""
 
+    def merges_in_ranges(self, name: str, batch: DataFrame) -> bool:
+        """Whether this batch is best merged `in_ranges`, and the result written as given."""
+        return False
+
     def draft_change(
         self,
         name: str,

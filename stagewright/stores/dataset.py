@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from stagewright import files
-from stagewright.functions.literals import column, columns, quote, sql_text
+from stagewright.functions.literals import column, columns, local_frame, quote, sql_text
 from stagewright.operators.actuals import actual_rows_sql
 from stagewright.operators.joins import is_small, with_keys_of
 from stagewright.operators.key_ranges import KeyRanges
-from stagewright.operators.merge import upsert
+from stagewright.operators.merge import RANGE_BYTES, upsert
 from stagewright.operators.schema import added_fields, conform, retyped_names, stack
 from stagewright.spec import LOAD_ID
 from stagewright.stores import locations
@@ -202,8 +202,19 @@ class Dataset(Store):
         if not self.has(name):
             return self.draft(name, winners, layout=Layout(key))
         touched = partial(with_keys_of, batch=winners, key=key)
-        change = partial(upsert, winners=winners, key=key)
-        return self.draft_change(name, touched, change, layout=Layout(key))
+        in_ranges = self.merges_in_ranges(name, winners)
+        change = partial(upsert, winners=winners, key=key, in_ranges=in_ranges)
+        layout = AS_GIVEN if in_ranges else Layout(key)
+        return self.draft_change(name, touched, change, layout=layout)
+
+    def merges_in_ranges(self, name: str, batch: DataFrame) -> bool:
+        """A join would shuffle the stored rows, unless the batch is small or they are bucketed.
+
+        It gives more even files, though, which is worth that shuffle while the table is small.
+        """
+        if is_small(batch) or _bucketing(self._describe(name)):
+            return False
+        return not is_small(self.read(name), RANGE_BYTES)
 
     def draft_change(
         self,
@@ -216,10 +227,7 @@ class Dataset(Store):
         """Parquet files cannot be changed, so those that hold a touched row are written anew."""
         description, stored, folder = self._describe(name), self.read(name), self._new_version(name)
         parts, paths = locations.split(description["location"]), _paths(stored)
-        stale = set(paths)
-        if len(paths) > 1:
-            found = touched(stored.withColumn(_FILE, stored.metadataColumn("_metadata").file_path))
-            stale = {locations.as_path(uri) for (uri,) in found.select(_FILE).distinct().collect()}
+        stale = _touched_paths(stored, touched) if len(paths) > 1 else set(paths)
         location, stale = locations.swapping(parts, paths, stale, folder)
         rows = change(stored if len(stale) == len(paths) else self._read_files(stored, stale))
         rows = _fitted(rows, stored.schema)
@@ -361,6 +369,22 @@ def _paths(table: DataFrame) -> list[str]:
     return [locations.as_path(uri) for uri in table.inputFiles()]
 
 
+def _touched_paths(table: DataFrame, touched: Transform) -> set[str]:
+    """The files that hold a touched row.
+
+    Rows carry a hash of their file's address, which would itself outweigh their keys in a join.
+    Files with equal hashes are rewritten together, and a hash that fits no file rewrites them all.
+    """
+    uris = [(uri.replace(":///", ":/", 1),) for uri in table.inputFiles()]
+    listed = local_frame(table.sparkSession, uris, "uri string")
+    hashes = dict(listed.select("uri", F.xxhash64("uri")).collect())
+    rows = table.withColumn(_FILE, F.xxhash64(table.metadataColumn("_metadata").file_path))
+    found = {value for (value,) in touched(rows).select(_FILE).distinct().collect()}
+    if not found.issubset(hashes.values()):
+        return set(_paths(table))
+    return {locations.as_path(uri) for uri, value in hashes.items() if value in found}
+
+
 def _folder_label(layout: Layout) -> Column | None:
     """What rows that share a file must agree in: the range of their key, or else `apart`."""
     if not (layout.ranges and layout.ranges.are_integers):
